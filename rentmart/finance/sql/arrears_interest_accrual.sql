@@ -1,5 +1,5 @@
 WITH RECURSIVE entries (tenancyid, day, charged, received) AS (
-  SELECT tenancyid, invoicedate, billed, 0 FROM billed_invoices
+  SELECT tenancyid, invoicedate, billed, 0::DECIMAL(14, 2) FROM billed_invoices
   UNION ALL
   SELECT tenancyid, transactiondate::DATE, 0, coalesce(receiptamount, 0) FROM live_receipts
 ),
