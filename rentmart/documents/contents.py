@@ -7,29 +7,32 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.payloads import is_byte_list, payload_bytes, text_pieces
 from rentmart.operators.frames import stacked
+from rentmart.operators.repeats import one_per_key
 from rentmart.sinks.warehouse import Location, open_warehouse
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 # Even at four bytes per character, a piece fits a text column of 65,535 bytes.
 CHUNK_WIDTH = 16_000
 
 
-def document_decode(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
+def document_decode(
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
+) -> DataFrame:
     """Store each document's bytes in ``document_contents`` and say what they turned out to be.
 
     The outcome is ``text`` for valid UTF-8, ``binary``, ``missing`` or ``malformed``. A malformed
     payload is kept as it came in ``document_quarantine``. Payloads are decoded before repeats are
     dropped, because the bytes are a quarter of the list's size to shuffle.
     """
-    documents = ExtractStore(spark, data_dir).typed_newest("tenancy_documents")
+    documents = open_store(spark, store).typed_newest("tenancy_documents")
     documents = documents.withColumnRenamed("id", "document_id")
     warehouse = open_warehouse(spark, warehouse)
     is_malformed = is_byte_list("document_data").eqNullSafe(False)
     contents = documents.where(~is_malformed).withColumn("content", payload_bytes("document_data"))
     warehouse.replace_all(
         {
-            "document_contents": contents.drop("document_data").dropDuplicates(["document_id"]),
-            "document_quarantine": documents.where(is_malformed).dropDuplicates(["document_id"]),
+            "document_contents": one_per_key(contents.drop("document_data"), ["document_id"]),
+            "document_quarantine": one_per_key(documents.where(is_malformed), ["document_id"]),
         }
     )
     decoded = (
@@ -51,13 +54,13 @@ def document_decode(spark: SparkSession, data_dir: str, warehouse: Location = No
     return stacked([decoded, malformed.selectExpr("document_id", "'malformed' AS outcome")])
 
 
-def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_duplicates(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The contents that several documents hold, and the bytes that keeping one copy would free.
 
     Each payload is decoded once, where it is read. Only its digest and size are shuffled.
     """
     digests = (
-        ExtractStore(spark, data_dir)
+        open_store(spark, store)
         .typed_newest("tenancy_documents")
         .where(is_byte_list("document_data"))
         .withColumn("content", payload_bytes("document_data"))
@@ -69,7 +72,7 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        digests.dropDuplicates(["id"])
+        one_per_key(digests, ["id"])
         .where("byte_count > 0")
         .groupBy("content_sha256", "byte_count")
         .agg(
@@ -83,11 +86,11 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_payload_chunks(
-    spark: SparkSession, data_dir: str, warehouse: Location = None, width: int = CHUNK_WIDTH
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None, width: int = CHUNK_WIDTH
 ) -> DataFrame:
     """Store each payload in ``document_chunks`` as numbered pieces that join up to it exactly."""
     chunks = (
-        ExtractStore(spark, data_dir)
+        open_store(spark, store)
         .current("tenancy_documents")
         .select("id", text_pieces("document_data", width).alias("pieces"))
         .withColumn("chunk_count", F.size("pieces"))

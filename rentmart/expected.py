@@ -43,6 +43,7 @@ _SHARED = (
     "payments/payment_lines",
     "payments/coded_receipts",
     "documents/document_contents",
+    "identity/full_names",
 )
 
 

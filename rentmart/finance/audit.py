@@ -9,18 +9,24 @@ from rentmart.functions.amounts import TOTAL
 from rentmart.functions.text import folded_code
 from rentmart.operators.joins import lookup
 from rentmart.operators.ordered import Reach, running_max, running_sum, with_running
-from rentmart.sources.store import ExtractStore
+from rentmart.operators.repeats import one_per_key
+from rentmart.sources.store import StoreOrPath, is_live, open_store
 
 SAMPLING_INTERVAL = 500_000
 _DOCUMENT_NUMBER = r"^ *[A-Za-z]+-[0-9]{1,18} *\z"
 
 
-def double_captured_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live receipts that repeat the transaction code and amount of one with a smaller id."""
+def double_captured_receipts(spark: SparkSession, store: StoreOrPath) -> DataFrame:
+    """The live receipts that repeat the transaction code and amount of one with a smaller id.
+
+    A row that was merely exported twice cannot change which id is the smallest or the greatest, so
+    such repeats are dropped among the findings rather than among all receipts.
+    """
     payment = ["reference", "amount"]
     receipts = (
-        ExtractStore(spark, data_dir)
-        .live("receipts")
+        open_store(spark, store)
+        .typed_newest("receipts")
+        .where(is_live())
         .select(
             F.col("id").alias("receipt_id"),
             "tenancy_id",
@@ -32,21 +38,18 @@ def double_captured_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     originals = (
         receipts.groupBy(*payment)
         .agg(
-            F.count("*").alias("captures"),
             F.min("receipt_id").alias("original_id"),
+            F.max("receipt_id").alias("last_id"),
             F.min_by("tenancy_id", "receipt_id").alias("original_tenancy_id"),
         )
-        .where("captures > 1")
+        .where("original_id < last_id")
     )
-    return (
-        lookup(receipts, originals, payment, spread_by="receipt_id", how="inner")
-        .where("receipt_id != original_id")
-        .selectExpr(
-            "receipt_id",
-            "original_id",
-            *payment,
-            "(tenancy_id = original_tenancy_id) IS TRUE AS same_tenancy",
-        )
+    captures = lookup(receipts, originals, payment, spread_by="receipt_id", how="inner")
+    return one_per_key(captures.where("receipt_id != original_id"), ["receipt_id"]).selectExpr(
+        "receipt_id",
+        "original_id",
+        *payment,
+        "(tenancy_id = original_tenancy_id) IS TRUE AS same_tenancy",
     )
 
 
@@ -72,13 +75,13 @@ def number_gaps(documents: DataFrame, column: str) -> DataFrame:
     )
 
 
-def receipt_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_number_gaps(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The receipt numbers that no current receipt has, cancelled or not, as runs per series."""
-    return number_gaps(ExtractStore(spark, data_dir).newest("receipts"), "receiptno")
+    return number_gaps(open_store(spark, store).newest("receipts"), "receiptno")
 
 
 def receipt_audit_sample(
-    spark: SparkSession, data_dir: str, interval: int = SAMPLING_INTERVAL
+    spark: SparkSession, store: StoreOrPath, interval: int = SAMPLING_INTERVAL
 ) -> DataFrame:
     """A monetary-unit sample: the receipts that hold the middle of each ``interval`` of money.
 
@@ -86,7 +89,7 @@ def receipt_audit_sample(
     same data always gives the same sample.
     """
     receipts = (
-        ExtractStore(spark, data_dir)
+        open_store(spark, store)
         .live("receipts")
         .selectExpr("id AS receipt_id", "receipt_amount AS amount")
         .where("amount > 0")

@@ -11,7 +11,7 @@ from rentmart.lettings.tenancies import tenancy_buildings
 from rentmart.lettings.utilities import UTILITIES
 from rentmart.operators.frames import stacked
 from rentmart.operators.joins import lookup
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 # The columns of the aging report, each with the days overdue that it covers.
 AGE_BANDS = {
@@ -24,9 +24,9 @@ AGE_BANDS = {
 }
 
 
-def invoice_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_balance(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Billed, paid and outstanding amounts, once per live invoice."""
-    return settled_invoices(ExtractStore(spark, data_dir)).select(
+    return settled_invoices(open_store(spark, store)).select(
         "invoice_id",
         "tenancy_id",
         "billed",
@@ -38,9 +38,9 @@ def invoice_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def arrears_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrears_aging(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Each tenancy's unpaid invoices by days overdue. An overpaid invoice offsets no other."""
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     bands = (
         total(F.when(F.expr(ages), F.col("outstanding"))).alias(band)
         for band, ages in AGE_BANDS.items()
@@ -54,12 +54,12 @@ def arrears_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_debtors_per_building(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def top_debtors_per_building(spark: SparkSession, store: StoreOrPath, top: int = 5) -> DataFrame:
     """The tenancies that owe most in each building, and their share of all that it is owed.
 
     Spark keeps only the ``top`` rows per building in each task before it shuffles the ranking.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     in_debt = account_balances(store).where("balance > 0")
     debtors = in_debt.join(tenancy_buildings(store), "tenancy_id")
     owed = debtors.groupBy("building_id").agg(F.sum("balance").alias("owed"))
@@ -78,9 +78,9 @@ def top_debtors_per_building(spark: SparkSession, data_dir: str, top: int = 5) -
     )
 
 
-def exit_settlement_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def exit_settlement_check(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Each move-out's refund against deposit less charges, and against what is still owed."""
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     exits = store.live("exits").selectExpr(
         "id AS exit_id",
         "tenancy_id",
@@ -97,13 +97,13 @@ def exit_settlement_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tenant_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_account_summary(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """One overview per current tenancy of its invoices, receipts, utilities, exit and documents.
 
     The tables are stacked rather than joined, so one aggregate does it all and none multiplies
     another.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     charges = " + ".join(f"coalesce({column}, 0)" for column in UTILITIES.values())
     events = stacked(
         [

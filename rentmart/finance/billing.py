@@ -10,7 +10,7 @@ from rentmart.functions.amounts import count_or_zero, or_zero, ratio, total
 from rentmart.functions.dates import each_between, month_number, month_of, month_start
 from rentmart.functions.text import folded
 from rentmart.lettings.tenancies import tenancy_buildings, tenancy_periods
-from rentmart.sources.store import ExtractStore, is_live
+from rentmart.sources.store import StoreOrPath, is_live, open_store
 
 # The kinds of charge that have a column of their own in the billing report.
 ITEM_COLUMNS = {
@@ -21,13 +21,13 @@ ITEM_COLUMNS = {
 }
 
 
-def building_monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_monthly_collections(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Billed and collected money per building and month, and the arrears built up by then.
 
     Entries are summed per tenancy and month before they look up their building, so no tenancy or
     building has more rows in a join or a window than the calendar has months.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     names = store.current("buildings").selectExpr("id AS building_id", "building_name")
     to_date = Window.partitionBy("building_id").orderBy("month")
     return (
@@ -48,9 +48,9 @@ def building_monthly_collections(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def billing_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_by_item(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Each month's billing on live invoices, with one column per kind of charge."""
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     is_kind = {column: F.col("item") == item for item, column in ITEM_COLUMNS.items()}
     is_kind["other"] = F.col("item").isNull() | ~F.col("item").isin(*ITEM_COLUMNS)
     per_invoice = (
@@ -70,9 +70,9 @@ def billing_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def billing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_completeness(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The months since billing began in which a running tenancy got no invoice, or several."""
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     billing_began = store.typed_newest("invoices").where(is_live()).agg(F.min("invoice_date"))
     due = (
         tenancy_periods(store)

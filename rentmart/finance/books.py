@@ -44,17 +44,23 @@ def settled_invoices(store: ExtractStore) -> DataFrame:
     )
 
 
-def with_punctuality(invoices: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Billed invoices with ``paid``, ``paid_in_time``, ``receipt_count`` and ``is_late``.
+def daily_payments(receipts: DataFrame) -> DataFrame:
+    """The ``amount`` and number of ``receipts`` per ``invoice_id`` and day ``paid_on``.
 
-    An invoice is late if the receipts dated up to its due day do not cover it. Receipts are summed
-    per invoice and day first, so an invoice meets at most one row per day of the calendar.
+    An invoice that is joined with these meets at most one row per day of the calendar.
     """
-    daily = receipts.groupBy("invoice_id", day_of("transaction_date").alias("paid_on")).agg(
+    return receipts.groupBy("invoice_id", day_of("transaction_date").alias("paid_on")).agg(
         F.sum("receipt_amount").alias("amount"), F.count("*").alias("receipts")
     )
+
+
+def with_punctuality(invoices: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Billed invoices with ``paid``, ``paid_in_time``, ``receipt_count`` and ``is_late``.
+
+    An invoice is late if the receipts dated up to its due day do not cover it.
+    """
     return (
-        invoices.join(daily, "invoice_id", "left")
+        invoices.join(daily_payments(receipts), "invoice_id", "left")
         .groupBy("invoice_id", "tenancy_id", "invoice_date", "due_date", "billed")
         .agg(
             total("amount").alias("paid"),

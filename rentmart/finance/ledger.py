@@ -15,15 +15,15 @@ from rentmart.functions.amounts import MONEY, TOTAL, total
 from rentmart.functions.dates import month_number
 from rentmart.operators.frames import stacked
 from rentmart.operators.ordered import Reach, running_count, running_max, running_sum, with_running
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 MONTHLY_INTEREST = Decimal("0.015")
 _COMPOUNDED = "decimal(38,2)"
 
 
-def tenant_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_ledger(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Each tenancy's statement of account: by date, invoices first, with a running balance."""
-    entries = account_entries(ExtractStore(spark, data_dir)).dropna()
+    entries = account_entries(open_store(spark, store)).dropna()
     ledger = with_running(
         entries,
         ["tenancy_id"],
@@ -36,14 +36,14 @@ def tenant_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def oldest_first_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def oldest_first_allocation(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Allocate each tenancy's receipts to its oldest unpaid invoices, whichever they name.
 
     Laid end to end, the debts and the payments each cover a line that starts at 0. A receipt pays
     of an invoice the length that their two stretches share, so no loop is needed. Money beyond the
     last invoice falls into an endless stretch whose ``invoice_id`` is null.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     debts = billed_invoices(store).selectExpr(
         "tenancy_id",
         "false AS is_receipt",
@@ -92,9 +92,9 @@ def oldest_first_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_payment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_payment_streaks(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Each tenancy's late invoices, with its longest and its latest unbroken run of them."""
-    invoices = due_invoices(ExtractStore(spark, data_dir)).where("tenancy_id IS NOT NULL")
+    invoices = due_invoices(open_store(spark, store)).where("tenancy_id IS NOT NULL")
     # Every invoice paid in time starts a new streak, so their count so far numbers the streaks.
     numbered = with_running(
         invoices.select("tenancy_id", "due_date", "invoice_id", "is_late"),
@@ -116,14 +116,14 @@ def late_payment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrears_interest_accrual(
-    spark: SparkSession, data_dir: str, monthly_rate: Decimal = MONTHLY_INTEREST
+    spark: SparkSession, store: StoreOrPath, monthly_rate: Decimal = MONTHLY_INTEREST
 ) -> DataFrame:
     """Compound interest on each tenancy's balance, from its first month to the report month.
 
     Rounding to cents makes each month depend on the one before. The entries are therefore netted
     per month first, which leaves each tenancy at most one value per month of the calendar to fold.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     net_by_month = F.collect_list(F.struct("month", F.expr("billed - paid")))
     accounts = (
         monthly_movements(account_entries(store).where("tenancy_id IS NOT NULL"))

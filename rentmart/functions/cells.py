@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentmart.catalog import Kind, SourceTable
+from rentmart.catalog import Field, Kind, SourceTable
 
 _DAY = "(19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
@@ -26,7 +26,8 @@ _FORMS = {
 }
 
 
-def _parsing(column: str, kind: Kind) -> str:
+def parsing_sql(column: str, kind: Kind) -> str:
+    """``parsed`` as SQL, for statements that type many columns at once."""
     if kind is Kind.TEXT:
         return column
     form, sql_type = _FORMS[kind]
@@ -35,26 +36,28 @@ def _parsing(column: str, kind: Kind) -> str:
 
 def parsed(column: str, kind: Kind) -> Column:
     """The value of a text column read as ``kind``, or null if it is unreadable."""
-    return F.expr(_parsing(column, kind))
+    return F.expr(parsing_sql(column, kind))
 
 
 def typed(raw: DataFrame, table: SourceTable) -> DataFrame:
-    """Raw rows with typed values under snake_case names. Other columns pass through."""
+    """Raw rows with the table's columns typed and under snake_case names. Others pass through."""
     own = [
-        f"{_parsing(column.raw_name, column.kind) if column.is_parsed else column.raw_name}"
+        f"{parsing_sql(column.raw_name, column.kind) if column.is_parsed else column.raw_name}"
         f" AS {column.name}"
         for column in table.fields
+        if column.raw_name in raw.columns
     ]
     return raw.selectExpr(*own, *(name for name in raw.columns if name not in table.raw_names))
 
 
 def unreadable_cells(raw: DataFrame, table: SourceTable) -> DataFrame:
     """One row for each cell of ``raw`` that holds text which ``typed`` turns into null."""
-    cells = ", ".join(
-        f"'{column.raw_name}', '{column.kind.value}',"
-        f" CASE WHEN ({_parsing(column.raw_name, column.kind)}) IS NULL THEN {column.raw_name} END"
-        for column in table.parsed_fields
-    )
+
+    def described(column: Field) -> str:
+        name, value = column.raw_name, parsing_sql(column.raw_name, column.kind)
+        return f"'{name}', '{column.kind.value}', IF(({value}) IS NULL, {name}, NULL)"
+
+    cells = ", ".join(map(described, table.parsed_fields))
     return raw.selectExpr(
         f"'{table.name}' AS table_name",
         f"CAST({table.key.raw_name} AS string) AS row_key",

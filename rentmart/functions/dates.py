@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -14,6 +15,18 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast(sql_type)
 
 
+def moments(times: Iterable[datetime]) -> Column:
+    """Timestamps without zone as a literal array."""
+    listed = ", ".join(f"'{time}'" for time in times)
+    return F.expr(f"CAST(array({listed}) AS array<timestamp_ntz>)")
+
+
+def partition_name(column: str, value: date | datetime) -> str:
+    """The name that Spark gives the folder of a partition with this date or time."""
+    text = str(value).rstrip("0") if "." in str(value) else str(value)
+    return f"{column}={text.replace(':', '%3A')}"
+
+
 def day_of(time: str) -> Column:
     """The date of a time column."""
     return F.expr(f"CAST({time} AS date)")
@@ -35,7 +48,7 @@ def month_start(number: str) -> Column:
 
 
 def each_between(first: Column, last: Column) -> Column:
-    """One row per integer from ``first`` to ``last``; none if they are reversed or null."""
+    """One row per integer or day from ``first`` to ``last``; none if reversed or null."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 

@@ -29,11 +29,9 @@ def salted_hash(column: str, salt: Column) -> Column:
 
 
 def fingerprint(columns: Iterable[str]) -> Column:
-    """A SHA-256 digest that stands in for whole rows when they only need to be compared.
+    """A 64-bit hash that stands in for a row when it is compared with another version of itself.
 
-    Each cell is preceded by its length, so text cannot move between cells unnoticed and null
-    differs from the empty text.
+    Only the two versions of one row are ever set against each other, so a change goes unnoticed
+    once in 2^64, however many rows there are. Null differs from every text.
     """
-    texts = (f"CAST({name} AS string)" for name in columns)
-    cells = ", ".join(f"coalesce(concat(octet_length({text}), ':', {text}), '-')" for text in texts)
-    return F.expr(f"unhex(sha2(concat({cells}), 256))")
+    return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})")

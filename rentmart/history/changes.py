@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.catalog import EXTRACTED, SOURCES, STAMP
+from rentmart.catalog import EXTRACTED, SOURCES, STAMP, SourceTable
+from rentmart.functions.dates import moments
 from rentmart.functions.identifiers import fingerprint
 from rentmart.operators.frames import stacked
+from rentmart.operators.repeats import one_per_key
 from rentmart.operators.versions import differing_columns, side_by_side, sightings
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import ExtractStore, StoreOrPath, open_store
+
+# The number of extracts whose versions of a row are set side by side at a time.
+_BLOCK = 8
 
 
 def latest_versions(store: ExtractStore, name: str, *columns: str) -> DataFrame:
@@ -29,17 +34,17 @@ def latest_versions(store: ExtractStore, name: str, *columns: str) -> DataFrame:
     )
 
 
-def tenant_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_latest_version(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The last known version of every tenant, including those that the source has since lost."""
     columns = ("first_name", "other_name", "phone_number", "status", "apartment_id", "tenancy_to")
-    return latest_versions(ExtractStore(spark, data_dir), "tenants", *columns)
+    return latest_versions(open_store(spark, store), "tenants", *columns)
 
 
 def snapshot_diff(store: ExtractStore, name: str) -> DataFrame:
     """Each id of a table's two newest extracts as added, removed, changed or same."""
     earlier = store.raw(name).where(F.col(STAMP) < store.newest_stamp(name))
     previous = store.raw(name).where(F.col(STAMP) == earlier.select(F.max(STAMP)).scalar())
-    old, new = (rows.drop(STAMP).dropDuplicates(["id"]) for rows in (previous, store.newest(name)))
+    old, new = (one_per_key(rows.drop(STAMP), ["id"]) for rows in (previous, store.newest(name)))
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
@@ -54,9 +59,9 @@ def snapshot_diff(store: ExtractStore, name: str) -> DataFrame:
     )
 
 
-def invoice_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_snapshot_diff(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """What happened to each invoice between the two newest extracts, and to which columns."""
-    return snapshot_diff(ExtractStore(spark, data_dir), "invoices")
+    return snapshot_diff(open_store(spark, store), "invoices")
 
 
 def field_changes(store: ExtractStore, name: str) -> DataFrame:
@@ -78,49 +83,58 @@ def field_changes(store: ExtractStore, name: str) -> DataFrame:
     )
 
 
-def tenant_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_field_changes(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The audit trail of the tenants: every field that changed, when, from what and to what."""
-    changes = field_changes(ExtractStore(spark, data_dir), "tenants")
+    changes = field_changes(open_store(spark, store), "tenants")
     return changes.withColumnRenamed("id", "tenant_id")
 
 
-def extract_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_change_summary(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """How many rows each extract added, removed and changed, and whether it needs loading at all.
 
-    Rows are reduced to fingerprints first, so all eleven tables share one narrow shuffle.
+    Rows are reduced to fingerprints, so all eleven tables share one narrow shuffle. One aggregate
+    drops the repeats and sets an id's fingerprints side by side, a block of extracts at a time.
     """
-    store = ExtractStore(spark, data_dir)
-    prints = stacked(
-        store.raw(table.name).select(
-            F.lit(table.name).alias("table_name"),
+    store = open_store(spark, store)
+    stamps = store.stamps_by_table(table.name for table in EXTRACTED)
+
+    def prints_of(table: SourceTable) -> DataFrame:
+        return store.raw(table.name).select(
+            F.lit(EXTRACTED.index(table)).alias("table_no"),
             "id",
-            STAMP,
+            (F.array_position(moments(stamps[table.name]), F.col(STAMP)) - 1).alias("extract_no"),
             fingerprint(table.raw_names[1:]).alias("print"),
         )
-        for table in EXTRACTED
+
+    # The last extract of a block is also slot 0 of the next one, as the predecessor of its first.
+    blocks = F.expr(f"sequence(extract_no DIV {_BLOCK}, (extract_no + 1) DIV {_BLOCK})")
+    slots = range(_BLOCK + 1)
+    versions = (
+        stacked(map(prints_of, EXTRACTED))
+        .withColumn("block", F.explode(blocks))
+        .withColumn("slot", F.expr(f"extract_no + 1 - block * {_BLOCK}"))
+        .groupBy("table_no", "id", "block")
+        .agg(*(F.expr(f"max(IF(slot = {slot}, print, NULL)) AS print_{slot}") for slot in slots))
     )
-    # From here on there is one row per table and pair of stamps.
-    steps = (
-        sightings(prints, ["table_name", "id"], ["print"])
-        .groupBy("table_name", f"now.{STAMP}", F.col(f"before.{STAMP}").alias("last_seen"))
-        .agg(F.count("*").alias("ids"), F.expr("count_if(now.print != before.print) AS altered"))
+    steps = ", ".join(
+        f"block * {_BLOCK} + {slot}, print_{slot}, print_{slot + 1}" for slot in slots[:-1]
     )
-    by_stamp = Window.partitionBy("table_name").orderBy(STAMP)
-    preceding = F.array_max(F.array_remove(F.collect_set(STAMP).over(by_stamp), F.col(STAMP)))
-    extracts = (
-        steps.withColumn("stayed", F.col("last_seen") == preceding)
-        .groupBy("table_name", STAMP)
+    counts = (
+        versions.selectExpr("table_no", f"stack({_BLOCK}, {steps}) AS (extract_no, old, new)")
+        .where("old IS NOT NULL OR new IS NOT NULL")
+        .groupBy("table_no", "extract_no")
         .agg(
-            F.sum("ids").alias("row_count"),
-            F.expr("sum(IF(stayed, ids, 0)) AS kept"),
-            F.expr("sum(IF(stayed, altered, 0)) AS changed"),
+            F.count("new").alias("row_count"),
+            F.expr("count_if(old IS NULL) AS added"),
+            F.expr("count_if(new IS NULL) AS removed"),
+            F.expr("count_if(old != new) AS changed"),
         )
+        .where("row_count > 0")
+    )
+    table_no = F.col("table_no")
+    return counts.select(
+        F.lit(list(stamps))[table_no].alias("table_name"),
+        F.array(*map(moments, stamps.values()))[table_no][F.col("extract_no")].alias(STAMP),
+        *counts.columns[2:],
+        F.expr("added + removed + changed = 0 AS is_identical"),
     )
-    return extracts.select(
-        "table_name",
-        STAMP,
-        "row_count",
-        (F.col("row_count") - F.col("kept")).alias("added"),
-        (F.lag("row_count", default=0).over(by_stamp) - F.col("kept")).alias("removed"),
-        "changed",
-    ).withColumn("is_identical", F.expr("added + removed + changed = 0"))

@@ -10,12 +10,12 @@ from rentmart.functions.amounts import TOTAL, or_zero, total
 from rentmart.functions.dates import month_of
 from rentmart.functions.text import says
 from rentmart.operators.joins import lookup
-from rentmart.sources.store import ExtractStore, is_live
+from rentmart.sources.store import StoreOrPath, is_live, open_store
 
 
-def invoice_rent_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_rent_as_of(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The rent on each live invoice next to the rent last listed for its apartment by that day."""
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     # One element per extract, newest first.
     listings = (
         store.typed_history("apartments")
@@ -36,8 +36,9 @@ def invoice_rent_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     def was_known(listing: Column) -> Column:
         return listing[STAMP].cast("date") <= F.col("invoice_date")
 
+    extract = store.typed_newest("invoices")
     return (
-        lookup(invoices, listings, "apartment_id", spread_by="invoice_id")
+        lookup(invoices, listings, "apartment_id", spread_by="invoice_id", keys_like=extract)
         .withColumn("listing", F.get(F.filter("listings", was_known), 0))
         .withColumn("billed_rent", or_zero("billed_rent"))
         .selectExpr(
@@ -52,9 +53,9 @@ def invoice_rent_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def closed_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_month_restatement(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """How the receipt totals of months that were closed at the oldest extract have moved since."""
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     receipts = store.typed_history("receipts")
     oldest, newest = receipts.select(F.min(STAMP)).scalar(), store.newest_stamp("receipts")
     marked = receipts.where((F.col(STAMP) == oldest) | (F.col(STAMP) == newest)).select(

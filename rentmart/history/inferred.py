@@ -9,17 +9,17 @@ from rentmart.functions.amounts import count_or_zero
 from rentmart.functions.text import folded_code
 from rentmart.operators.frames import stacked
 from rentmart.sinks.warehouse import Location, open_warehouse
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 
 def inferred_tenant_members(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Write ``dim_tenants_completed``, in which every tenancy that a fact names has a row.
 
     A placeholder takes its identity number from the copies that its facts carry.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     copied_number = folded_code("id_number").alias("copied_number")
     tenancy = F.col("tenancy_id").alias("tenant_id")
     facts = stacked(

@@ -12,8 +12,8 @@ from rentmart.functions.cells import typed
 from rentmart.functions.dates import moment
 from rentmart.operators.versions import differs, side_by_side
 from rentmart.sinks.increments import KeyedTable, batch_number
-from rentmart.sinks.warehouse import FolderWarehouse
-from rentmart.sources.store import ExtractStore
+from rentmart.sinks.warehouse import Location, open_folder
+from rentmart.sources.store import StoreOrPath, open_store
 
 _BOOKKEEPING = "first_seen timestamp_ntz, last_written timestamp_ntz, is_deleted boolean"
 
@@ -59,10 +59,12 @@ class MergedTable:
         self._stored.upsert(batch, changes)
 
 
-def receipts_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def receipts_upsert(
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
+) -> DataFrame:
     """Merge the receipt extracts, one at a time, into ``receipts_merged`` and return that table."""
-    store = ExtractStore(spark, data_dir)
-    folder = FolderWarehouse(spark, warehouse).path("receipts_merged")
+    store = open_store(spark, store)
+    folder = open_folder(spark, warehouse).path("receipts_merged")
     receipts = MergedTable(spark, folder, SOURCES["receipts"])
     for stamp in store.stamps("receipts"):
         receipts.merge(store.extract("receipts", stamp), stamp)

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 from rentmart.catalog import SOURCES, STAMP
 from rentmart.functions.amounts import MONEY
 from rentmart.functions.cells import typed
-from rentmart.functions.dates import moment
+from rentmart.functions.dates import moment, moments
 from rentmart.operators.versions import differs, side_by_side, sightings
 from rentmart.sinks.increments import KeyedTable, batch_number
-from rentmart.sinks.warehouse import FolderWarehouse
-from rentmart.sources.store import ExtractStore
+from rentmart.sinks.warehouse import Location, open_folder
+from rentmart.sources.store import StoreOrPath, open_store
 
 APARTMENT_VALUES = (
     f"building_id bigint, apartment_type_id bigint, monthly_rent {MONEY}, deposit {MONEY}"
@@ -46,7 +46,7 @@ class VersionHistory:
 
     def backfill(self, extracts: DataFrame, stamps: Sequence[datetime]) -> None:
         """Start the history from the extracts taken at ``stamps``, oldest first, in one pass."""
-        timeline = F.array(*map(moment, stamps))
+        timeline = moments(stamps)
         place, place_before = (
             F.array_position(timeline, F.col(f"{side}.{STAMP}")) for side in ("now", "before")
         )
@@ -92,15 +92,15 @@ class VersionHistory:
 
 
 def apartment_version_history(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Bring the history of each apartment's building, type, rent and deposit up to date.
 
     The first run backfills the earlier extracts together. From then on, each new extract is added
     to the stored history without reading older ones.
     """
-    store, apartments = ExtractStore(spark, data_dir), SOURCES["apartments"]
-    folder = FolderWarehouse(spark, warehouse).path("apartment_history")
+    store, apartments = open_store(spark, store), SOURCES["apartments"]
+    folder = open_folder(spark, warehouse).path("apartment_history")
     history = VersionHistory(spark, folder, APARTMENT_VALUES)
     stamps = store.stamps(apartments.name)
     if history.is_empty() and len(stamps) > 1:

@@ -25,7 +25,7 @@ from rentmart.operators.frames import literal_rows
 from rentmart.operators.joins import lookup
 from rentmart.runtime.scratch import materialize
 from rentmart.sinks.warehouse import Location, open_warehouse
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 # The compared columns, each with the form in which it is compared. Bit i of a pattern is field i.
 FIELDS = {
@@ -130,45 +130,53 @@ def pairs_by_pattern(coded: DataFrame, record_count: int) -> np.ndarray:
 
 def tenant_record_linkage(
     spark: SparkSession,
-    data_dir: str,
+    store: StoreOrPath,
     warehouse: Location = None,
     probability: float = MATCH_PROBABILITY,
 ) -> DataFrame:
     """One record per person, with the latest usable value of each field among their tenancies.
 
-    Also stores ``person_tenancies``, the person of each tenancy, and ``linkage_weights``.
+    Stores them in ``persons``, the person of each tenancy in ``person_tenancies``, and what was
+    learnt in ``linkage_weights``.
     """
     warehouse = open_warehouse(spark, warehouse)
-    tenants = ExtractStore(spark, data_dir).current("tenants")
+    tenants = open_store(spark, store).current("tenants")
     tenants = materialize(tenants.select("id", "tenancy_from", *FIELDS), "tenants")
     coded = materialize(shared_values(tenants), "shared-values")
     model = LinkageModel.fit(pairs_by_pattern(coded, tenants.count()))
 
     keys = _keys(coded, model.sufficient_patterns(probability))
     members = tenants.join(linked_groups(keys, ["pattern", *FIELDS]), "id", "left")
-    members = members.withColumn("person_id", F.coalesce("group_id", "id"))
-    rates = np.column_stack([model.agree_if_same, model.agree_by_chance, *model.weights()])
-    weights = literal_rows(
-        spark,
-        [(name, *values) for name, values in zip(FIELDS, rates.tolist())],
-        "field string, agree_if_same double, agree_by_chance double,"
-        " agreement_bits double, disagreement_bits double",
+    members = materialize(members.withColumn("person_id", F.coalesce("group_id", "id")), "members")
+    warehouse.replace_all(
+        {
+            "persons": _merged_records(members),
+            "person_tenancies": members.selectExpr("id AS tenant_id", "person_id"),
+            "linkage_weights": _weights_table(spark, model),
+        }
     )
-    tenancies = members.selectExpr("id AS tenant_id", "person_id")
-    warehouse.replace_all({"linkage_weights": weights, "person_tenancies": tenancies})
+    return warehouse.read("persons")
+
 
+def _merged_records(members: DataFrame) -> DataFrame:
     def latest(name: str) -> Column:
         is_usable = FIELDS[name](name).isNotNull()
         return F.max_by(name, F.when(is_usable, F.struct("tenancy_from", "id"))).alias(name)
 
-    return (
-        tenants.join(warehouse.read("person_tenancies").withColumnRenamed("tenant_id", "id"), "id")
-        .groupBy("person_id")
-        .agg(
-            F.count("*").alias("tenancy_count"),
-            F.min("tenancy_from").alias("tenant_since"),
-            *map(latest, FIELDS),
-        )
+    return members.groupBy("person_id").agg(
+        F.count("*").alias("tenancy_count"),
+        F.min("tenancy_from").alias("tenant_since"),
+        *map(latest, FIELDS),
+    )
+
+
+def _weights_table(spark: SparkSession, model: LinkageModel) -> DataFrame:
+    rates = np.column_stack([model.agree_if_same, model.agree_by_chance, *model.weights()])
+    return literal_rows(
+        spark,
+        [(name, *values) for name, values in zip(FIELDS, rates.tolist())],
+        "field string, agree_if_same double, agree_by_chance double,"
+        " agreement_bits double, disagreement_bits double",
     )
 
 

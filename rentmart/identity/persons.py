@@ -9,20 +9,22 @@ from rentmart.functions.identifiers import email_key, phone_key
 from rentmart.functions.text import folded, folded_code
 from rentmart.operators.components import linked_groups
 from rentmart.operators.joins import lookup, pair_up
+from rentmart.operators.repeats import one_per_key
 from rentmart.operators.spelling import near_spellings
 from rentmart.runtime.scratch import materialize
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import ExtractStore, StoreOrPath, open_store
 
 
-def tenant_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person of each tenancy, following shared identity numbers, phones and e-mail addresses."""
-    tenants = ExtractStore(spark, data_dir).typed_newest("tenants")
+def tenant_identity_clusters(spark: SparkSession, store: StoreOrPath) -> DataFrame:
+    """The person of each tenancy, by shared identity numbers, phones and e-mail addresses."""
+    tenants = open_store(spark, store).typed_newest("tenants")
     identified = tenants.select(
         "id",
         folded_code("identification_number").alias("identity"),
         phone_key("phone_number").alias("phone"),
         email_key("email_address").alias("email"),
-    ).dropDuplicates(["id"])
+    )
+    identified = materialize(one_per_key(identified, ["id"]), "identifiers")
     identifiers = identified.unpivot("id", None, "kind", "value").where("value IS NOT NULL")
     return (
         identified.select("id")
@@ -35,22 +37,50 @@ def tenant_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def similar_tenant_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_tenant_names(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Every pair of tenancies whose full names are at most two edits apart.
 
     Spellings are compared once per distinct name. Ids come in only at the end, where each joined
     row is a row of the result.
     """
-    name = F.concat(folded("first_name"), F.lit(" "), folded("other_name"))
-    tenants = ExtractStore(spark, data_dir).typed_newest("tenants").select("id", name.alias("text"))
-    tenants = materialize(tenants.distinct().where("text IS NOT NULL"), "names")
+    tenants = _full_names(open_store(spark, store))
     names = tenants.groupBy("text").count()
     namesakes = names.where("count > 1").selectExpr("text AS text_a", "text AS text_b", "0")
     spellings = materialize(near_spellings(names).union(namesakes), "spellings")
 
-    half_named = lookup(tenants.toDF("a", "text_a"), spellings, "text_a", spread_by="a", how="inner")
+    one_named = lookup(tenants.toDF("a", "text_a"), spellings, "text_a", spread_by="a", how="inner")
     return (
-        pair_up(half_named, tenants.toDF("b", "text_b"), "text_b", spread_by="a")
+        pair_up(one_named, tenants.toDF("b", "text_b"), "text_b", spread_by="a")
         .where("distance > 0 OR a < b")
         .selectExpr("least(a, b) AS tenant_id_a", "greatest(a, b) AS tenant_id_b", "distance")
     )
+
+
+def name_spelling_suggestions(spark: SparkSession, store: StoreOrPath) -> DataFrame:
+    """For each full name, the commonest spelling within two edits, if that is commoner than itself.
+
+    Ties go to the closer spelling and then to the first in order. There is one row per spelling at
+    most, so a placeholder name on a third of all tenancies costs nothing extra.
+    """
+    names = _full_names(open_store(spark, store)).groupBy("text").count()
+    neighbours = materialize(near_spellings(names), "spellings").selectExpr(
+        "stack(2, text_a, text_b, text_b, text_a) AS (name, suggestion)", "distance"
+    )
+    candidates = lookup(
+        neighbours, names.toDF("suggestion", "suggestion_count"), "suggestion", spread_by="name"
+    )
+    best = F.expr("min(struct(-suggestion_count, distance, suggestion, suggestion_count)) AS best")
+    return (
+        candidates.groupBy("name")
+        .agg(best)
+        .join(names.toDF("name", "name_count"), "name")
+        .select("name", "name_count", "best.suggestion", "best.suggestion_count", "best.distance")
+        .where("suggestion_count > name_count")
+    )
+
+
+def _full_names(store: ExtractStore) -> DataFrame:
+    """The ``id`` and, as ``text``, the folded name of the tenancies that have both its parts."""
+    name = F.concat(folded("first_name"), F.lit(" "), folded("other_name"))
+    tenants = store.typed_newest("tenants").select("id", name.alias("text"))
+    return materialize(tenants.distinct().where("text IS NOT NULL"), "names")

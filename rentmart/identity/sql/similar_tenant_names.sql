@@ -1,25 +1,4 @@
--- DuckDB counts edits in bytes, so the names are first respelt with one byte per code point.
-WITH names AS (
-  SELECT
-    id,
-    nullif(lower(trim(firstname, ' ')), '') || ' ' || nullif(lower(trim(othernames, ' ')), '')
-      AS name
-  FROM current_tenants
-),
-alphabet AS (
-  SELECT
-    string_agg(letter, '' ORDER BY place) AS letters,
-    string_agg(chr(place), '' ORDER BY place) AS bytes
-  FROM (
-    SELECT letter, (row_number() OVER (ORDER BY letter))::INTEGER AS place
-    FROM (SELECT DISTINCT unnest(regexp_extract_all(name, '(?s).')) AS letter FROM names)
-  )
-),
-respelt AS MATERIALIZED (
-  SELECT id, translate(name, (SELECT letters FROM alphabet), (SELECT bytes FROM alphabet)) AS name
-  FROM names
-)
-SELECT a.id AS tenant_id_a, b.id AS tenant_id_b, levenshtein(a.name, b.name)::INTEGER AS distance
-FROM respelt a
-JOIN respelt b ON a.id < b.id AND abs(length(a.name) - length(b.name)) <= 2
+SELECT a.id AS tenant_id_a, b.id AS tenant_id_b, levenshtein(a.code, b.code)::INTEGER AS distance
+FROM full_names a
+JOIN full_names b ON a.id < b.id AND abs(length(a.code) - length(b.code)) <= 2
 WHERE distance <= 2

@@ -10,12 +10,12 @@ from rentmart.functions.dates import each_between, month_number, month_start
 from rentmart.lettings.tenancies import tenancy_periods
 from rentmart.operators.intervals import uncovered_spans
 from rentmart.operators.joins import lookup
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 
-def monthly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_occupancy(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Occupied units and the rent lost to vacancy, per building on the last day of each month."""
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     periods = tenancy_periods(store)
     first_month = month_number(periods.agg(F.min("first_day")).scalar())
     last_month = month_number(store.report_date("tenants"))
@@ -61,9 +61,9 @@ def monthly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vacancy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def vacancy_spells(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The stretches in which each apartment stood empty, from its first let to the report date."""
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     apartments = store.current("apartments").selectExpr("id AS apartment_id")
     return (
         uncovered_spans(tenancy_periods(store), "apartment_id", store.report_date("tenants"))
@@ -78,12 +78,12 @@ def vacancy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tenancy_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenancy_survival(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Kaplan-Meier curves of tenancy length per apartment type, counting running tenancies too.
 
     The windows run over counts per length in days, whose number the calendar bounds.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     types = store.current("apartments").selectExpr("id AS apartment_id", "apartment_type_id")
     tenancies = (
         tenancy_periods(store)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.amounts import count_or_zero, ratio, total
 from rentmart.operators.frames import subtotals
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 
-def rent_roll(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_roll(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Units, listed rent and deposits per building and type, per building, and overall."""
     cells = (
-        ExtractStore(spark, data_dir)
+        open_store(spark, store)
         .current("apartments")
         .groupBy("building_id", "apartment_type_id")
         .agg(

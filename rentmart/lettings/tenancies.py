@@ -22,10 +22,10 @@ def tenancy_periods(store: ExtractStore) -> DataFrame:
 
 def tenancy_buildings(store: ExtractStore) -> DataFrame:
     """``tenancy_id`` and ``building_id`` of the tenancies whose apartment names a building."""
-    tenancies = store.current("tenants").selectExpr("id AS tenancy_id", "apartment_id")
+    tenancies, extract = store.current("tenants"), store.typed_newest("tenants")
     apartments = store.current("apartments").selectExpr("id AS apartment_id", "building_id")
     return (
-        lookup(tenancies, apartments, "apartment_id", spread_by="tenancy_id", how="inner")
+        lookup(tenancies, apartments, "apartment_id", spread_by="id", keys_like=extract)
         .where("building_id IS NOT NULL")
-        .select("tenancy_id", "building_id")
+        .selectExpr("id AS tenancy_id", "building_id")
     )

@@ -10,7 +10,7 @@ from rentmart.lettings.tenancies import tenancy_buildings
 from rentmart.operators.joins import lookup
 from rentmart.operators.ordered import with_preceding
 from rentmart.operators.quantiles import array_median, count_total_and_median
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 # What the reports call each utility, and its column among the typed bills.
 UTILITIES = {
@@ -25,17 +25,17 @@ FEWEST_BASELINE_BILLS = 3
 LEAK_FACTOR = 3
 
 
-def utility_cost_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+def utility_cost_by_building(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Count, total, exact median and share of each utility's charges in each building."""
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     bills = store.live("utility_bills").selectExpr(
         "id",
         "tenant_id AS tenancy_id",
         *(f"{column} AS {utility}" for utility, column in UTILITIES.items()),
     )
-    charges = lookup(bills, tenancy_buildings(store), "tenancy_id", spread_by="id").unpivot(
-        "building_id", list(UTILITIES), "utility", "amount"
-    )
+    extract = store.typed_newest("utility_bills").selectExpr("tenant_id AS tenancy_id")
+    bills = lookup(bills, tenancy_buildings(store), "tenancy_id", spread_by="id", keys_like=extract)
+    charges = bills.unpivot("building_id", list(UTILITIES), "utility", "amount")
     building_total = F.sum("total").over(Window.partitionBy("building_id"))
     return count_total_and_median(charges, ["building_id", "utility"], "amount").select(
         "building_id",
@@ -47,13 +47,13 @@ def utility_cost_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def water_bill_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def water_bill_outliers(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Water bills of more than three times the median of the tenancy's six bills before.
 
     The median keeps one earlier leak from hiding the next.
     """
     bills = (
-        ExtractStore(spark, data_dir)
+        open_store(spark, store)
         .live("utility_bills")
         .selectExpr("id AS bill_id", "tenant_id", "water")
         .dropna()

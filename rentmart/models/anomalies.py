@@ -17,7 +17,8 @@ from rentmart.models.records import ModelRecord
 from rentmart.operators.joins import lookup
 from rentmart.operators.ordered import running_count, with_running
 from rentmart.runtime.scratch import materialize
-from rentmart.sources.store import ExtractStore
+from rentmart.sinks.warehouse import Location
+from rentmart.sources.store import ExtractStore, StoreOrPath, open_store
 
 # Counts over all receipts weigh as much as this many receipts of the context itself.
 PRIOR_RECEIPTS = 10
@@ -41,10 +42,10 @@ _UNREADABLE_BAND = -999
 
 
 def receipt_anomaly_scores(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Every live receipt with its score, its rank from the most unusual, and the main reason."""
-    receipts = materialize(_described_receipts(ExtractStore(spark, data_dir)), "receipts")
+    receipts = materialize(_described_receipts(open_store(spark, store)), "receipts")
     traits = ", ".join(
         f"{place}, xxhash64({context}), coalesce(CAST({band} AS int), {_UNREADABLE_BAND})"
         for place, (context, band) in enumerate(TRAITS.values())
@@ -52,7 +53,8 @@ def receipt_anomaly_scores(
     observed = receipts.selectExpr(
         "receipt_id", f"stack({len(TRAITS)}, {traits}) AS (trait, context, band)"
     )
-    habits = ModelRecord(spark, warehouse, "receipt_anomalies").keep_parameters(_habits(observed))
+    record = ModelRecord(spark, warehouse, "receipt_anomalies")
+    habits = record.keep_parameters(_habits(observed))
 
     main_trait = F.max_by("trait", F.col("surprise") - F.col("trait") * 1e-9)
     scores = (
@@ -70,7 +72,7 @@ def receipt_anomaly_scores(
         "-coalesce(score, 0) AS descending",
     )
     ranked = with_running(scored, [], ["descending", "receipt_id"], anomaly_rank=running_count())
-    return ranked.drop("descending")
+    return record.keep_results(ranked.drop("descending"))
 
 
 def _described_receipts(store: ExtractStore) -> DataFrame:
@@ -86,7 +88,8 @@ def _described_receipts(store: ExtractStore) -> DataFrame:
         folded("captured_by").alias("clerk"),
         folded("payment_mode").alias("mode"),
     )
-    return lookup(receipts, invoices, "invoice_id", spread_by="receipt_id")
+    extract = store.typed_newest("receipts")
+    return lookup(receipts, invoices, "invoice_id", spread_by="receipt_id", keys_like=extract)
 
 
 def _habits(observed: DataFrame) -> DataFrame:

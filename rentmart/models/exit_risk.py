@@ -16,7 +16,8 @@ from rentmart.models.logistic import (
 )
 from rentmart.models.records import ModelRecord
 from rentmart.runtime.scratch import materialize
-from rentmart.sources.store import ExtractStore
+from rentmart.sinks.warehouse import Location
+from rentmart.sources.store import ExtractStore, StoreOrPath, open_store
 
 HORIZON_DAYS = 180
 TRAINING_HORIZONS = 3
@@ -24,13 +25,15 @@ SETTLING_IN_DAYS = 120
 FEATURES = ("late_share", "ignored_share", "experience", "tenure", "newness")
 
 
-def exit_risk_model(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def exit_risk_model(
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
+) -> DataFrame:
     """Score the tenancies that were running 180 days before the report date, as of that day.
 
     The model learns from the same question asked one, two and three horizons earlier, whose
     answers were all known by then. At each of these days only what was dated before it is seen.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     record = ModelRecord(spark, warehouse, "exit_risk")
     cases = materialize(_running_tenancies(store), "running-tenancies")
 

@@ -10,7 +10,8 @@ from rentmart.functions.dates import month_number, month_start
 from rentmart.lettings.tenancies import tenancy_buildings
 from rentmart.models.records import ModelRecord
 from rentmart.runtime.scratch import materialize
-from rentmart.sources.store import ExtractStore
+from rentmart.sinks.warehouse import Location
+from rentmart.sources.store import StoreOrPath, open_store
 
 HORIZON_MONTHS = 3
 # The candidates for a month's weight relative to the month after it. Ties go to the first.
@@ -18,14 +19,14 @@ DECAYS = (0.8, 0.7, 0.9, 0.6, 0.5, 0.3, 0.0)
 
 
 def collections_forecast(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Forecast the last three full months from the months before, next to what really came in.
 
     How fast old months fade is chosen by making the same forecast three months earlier with each
     candidate. One pass over the monthly sums computes all candidates at both origins.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     record = ModelRecord(spark, warehouse, "collections_forecast")
     origin = month_number(store.report_date("receipts")) - HORIZON_MONTHS
     buildings = (

@@ -16,7 +16,8 @@ from rentmart.models.logistic import (
 from rentmart.models.records import ModelRecord
 from rentmart.operators.joins import lookup
 from rentmart.runtime.scratch import materialize
-from rentmart.sources.store import ExtractStore
+from rentmart.sinks.warehouse import Location
+from rentmart.sources.store import StoreOrPath, open_store
 
 HELD_OUT_DAYS = 90
 FEATURES = ("late_share", "ignored_share", "experience", "has_charge")
@@ -25,7 +26,7 @@ _RECORD = ("invoices", "late", "ignored")
 
 
 def late_payment_model(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Score the invoices due in the last 90 days from each tenancy's record before those days.
 
@@ -33,7 +34,7 @@ def late_payment_model(
     held-out days reaches the model. In training, too, an invoice sees only the months before its
     own.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     record = ModelRecord(spark, warehouse, "late_payment")
     cutoff = F.date_sub(store.report_date("invoices"), HELD_OUT_DAYS)
     invoices = due_invoices(store).select(

@@ -7,7 +7,7 @@ import logging
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
-from rentmart.sinks.warehouse import FolderWarehouse
+from rentmart.sinks.warehouse import Location, open_folder
 
 log = logging.getLogger(__name__)
 
@@ -15,8 +15,8 @@ log = logging.getLogger(__name__)
 class ModelRecord:
     """The folders ``<name>_model``, ``<name>_results`` and ``<name>_quality`` of a warehouse."""
 
-    def __init__(self, spark: SparkSession, warehouse: str | None, name: str) -> None:
-        self._tables = FolderWarehouse(spark, warehouse)
+    def __init__(self, spark: SparkSession, warehouse: Location, name: str) -> None:
+        self._tables = open_folder(spark, warehouse)
         self._name = name
 
     def keep_model(self, model: Model) -> None:

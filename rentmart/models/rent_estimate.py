@@ -16,7 +16,8 @@ from rentmart.models.records import ModelRecord
 from rentmart.operators.frames import literal_rows, stacked
 from rentmart.operators.joins import lookup
 from rentmart.runtime.scratch import materialize
-from rentmart.sources.store import ExtractStore
+from rentmart.sinks.warehouse import Location
+from rentmart.sources.store import StoreOrPath, open_store
 
 FACTORS = ("apartment_type_id", "building_id", "floor")
 HELD_OUT_ONE_IN = 5
@@ -62,11 +63,11 @@ def with_estimated_rent(apartments: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def rent_estimate_model(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
-    """Estimate the rent of the unpriced apartments, and of a held-out fifth to test the model on."""
+    """Estimate the rent of the unpriced apartments, and of a held-out fifth as a test."""
     record = ModelRecord(spark, warehouse, "rent_estimate")
-    apartments = ExtractStore(spark, data_dir).current("apartments")
+    apartments = open_store(spark, store).current("apartments")
     apartments = apartments.select("id", "monthly_rent", *FACTORS)
     is_priced = F.expr("(monthly_rent > 0) IS TRUE")
     is_training = is_priced & (F.col("id") % HELD_OUT_ONE_IN != 0)
@@ -94,9 +95,12 @@ def _with_expected(
     rows: DataFrame, base: float | None, effects: Mapping[str, DataFrame], spread_by: Sequence[str]
 ) -> DataFrame:
     """The rows with ``expected``: the logarithm of the rent that the given effects add up to."""
-    rows = rows.withColumn("expected", F.lit(base).cast("double"))
+    summed = rows.withColumn("expected", F.lit(base).cast("double"))
     for factor, levels in effects.items():
         levels = levels.selectExpr(f"level AS {factor}", "effect")
-        rows = lookup(rows, levels, factor, spread_by=spread_by)
-        rows = rows.withColumn("expected", F.expr("expected + coalesce(effect, 0)")).drop("effect")
-    return rows
+        summed = (
+            lookup(summed, levels, factor, spread_by=spread_by, keys_like=rows)
+            .withColumn("expected", F.expr("expected + coalesce(effect, 0)"))
+            .drop("effect")
+        )
+    return summed

@@ -11,7 +11,8 @@ from rentmart.finance.books import due_invoices
 from rentmart.models.records import ModelRecord
 from rentmart.operators.frames import literal_rows
 from rentmart.runtime.scratch import materialize
-from rentmart.sources.store import ExtractStore
+from rentmart.sinks.warehouse import Location
+from rentmart.sources.store import StoreOrPath, open_store
 
 SEGMENTS = 4
 FEWEST_INVOICES = 3
@@ -25,11 +26,11 @@ _SEED = 7
 
 
 def tenant_payment_segments(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Each tenancy's paying habits and segment. Segment 0 is the most punctual, 3 the least."""
     habits = (
-        due_invoices(ExtractStore(spark, data_dir))
+        due_invoices(open_store(spark, store))
         .where("tenancy_id IS NOT NULL")
         .groupBy("tenancy_id")
         .agg(
@@ -41,7 +42,8 @@ def tenant_payment_segments(
     )
     habits = materialize(habits, "habits")
     centres = _centres(habits)
-    ModelRecord(spark, warehouse, "payment_segments").keep_parameters(
+    record = ModelRecord(spark, warehouse, "payment_segments")
+    record.keep_parameters(
         literal_rows(
             spark,
             [(segment, *centre) for segment, centre in enumerate(centres)],
@@ -50,7 +52,7 @@ def tenant_payment_segments(
     )
     distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return habits.withColumn("segment", nearest.cast("int"))
+    return record.keep_results(habits.withColumn("segment", nearest.cast("int")))
 
 
 def _centres(habits: DataFrame) -> list[list[float]]:

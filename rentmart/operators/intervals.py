@@ -36,6 +36,28 @@ def overlapping_pairs(periods: DataFrame, key: str) -> DataFrame:
     )
 
 
+def crowded_spans(periods: DataFrame, key: str) -> DataFrame:
+    """The longest runs of days that several periods of a ``key`` hold, and the ``most`` at once.
+
+    Starts and ends are netted per day first, so a key has at most one row per day of the calendar
+    when it is sorted, and no pairs are formed.
+    """
+    by_day = Window.partitionBy(key).orderBy("day")
+    begins = F.expr("running >= 2 AND running - change < 2")
+    return (
+        periods.selectExpr(key, "stack(2, first_day, 1, last_day + 1, -1) AS (day, change)")
+        .where("day IS NOT NULL")
+        .groupBy(key, "day")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("running", F.sum("change").over(by_day))
+        .withColumn("until", F.lead("day").over(by_day) - 1)
+        .withColumn("first_day", F.max(F.when(begins, F.col("day"))).over(by_day))
+        .where("running >= 2")
+        .groupBy(key, "first_day")
+        .agg(F.max_by("until", "day").alias("last_day"), F.max("running").alias("most"))
+    )
+
+
 def uncovered_spans(periods: DataFrame, key: str, until: Column) -> DataFrame:
     """The longest runs of days, from a key's first start to ``until``, that no period holds.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.runtime.session import shuffle_partitions
@@ -36,27 +36,32 @@ def lookup(
     *,
     spread_by: str | Sequence[str],
     how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that has one row, or a few, per key.
 
     ``spread_by`` names columns that tell the rows of one key apart, such as their own id. ``how``
-    is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Counting the keys takes a second pass
+    over ``rows``. Where those are costly, ``keys_like`` gives cheaper rows with about the same
+    keys to count instead. It affects how evenly the work is spread, never the result.
     """
     keys = _listed(on)
     if _fits_broadcast(dimension):
         return rows.join(dimension, keys, how)
-    dealt, copied = _salted(rows, dimension, keys, spread_by, _rows_per_salt(rows))
+    hot = _hot_keys(rows if keys_like is None else keys_like, keys, _rows_per_salt(rows))
+    dealt, copied = _salted(rows, dimension, keys, spread_by, hot)
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT, _SALTS)
 
 
 def with_children(
     parents: DataFrame, children: DataFrame, on: str | Sequence[str], *, child_key: str
 ) -> DataFrame:
-    """Each parent once per child, or once with nulls if it has none. ``child_key`` is never null."""
+    """Each parent once per child, or once with nulls if it has none. No ``child_key`` is null."""
     keys = _listed(on)
     if _fits_broadcast(children):
         return parents.join(children, keys, "left")
-    dealt, copied = _salted(children, parents, keys, child_key, _rows_per_salt(children))
+    hot = _hot_keys(children, keys, _rows_per_salt(children))
+    dealt, copied = _salted(children, parents, keys, child_key, hot)
     # A hot parent does have children, so a copy of it that was dealt none stands for nothing.
     is_idle_copy = F.col(_SALTS).isNotNull() & F.col(child_key).isNull()
     return copied.join(dealt, [*keys, _SALT], "left").where(~is_idle_copy).drop(_SALT, _SALTS)
@@ -71,28 +76,20 @@ def pair_up(
     number of partitions is fixed so that adaptive execution does not merge them again.
     """
     keys = _listed(on)
-    rows_per_salt = min(PAIRING_ROWS_PER_SALT, _rows_per_salt(left))
+    hot = _hot_keys(left, keys, min(PAIRING_ROWS_PER_SALT, _rows_per_salt(left)))
     partitions = shuffle_partitions(left.sparkSession)
     dealt, copied = (
         side.repartition(partitions, *keys, _SALT)
-        for side in _salted(left, right, keys, spread_by, rows_per_salt)
+        for side in _salted(left, right, keys, spread_by, hot)
     )
     return dealt.join(copied, [*keys, _SALT]).drop(_SALT, _SALTS)
 
 
-def _salted(
-    many: DataFrame,
-    partners: DataFrame,
-    keys: list[str],
-    spread_by: str | Sequence[str],
-    rows_per_salt: int,
-) -> tuple[DataFrame, DataFrame]:
-    """``many`` with one salt per row, and ``partners`` with one copy per salt of their key."""
-    most_salts = SALTS_PER_PARTITION * shuffle_partitions(many.sparkSession)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts))
-    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    hot = F.broadcast(
-        many.where(has_key)
+def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
+    """The most frequent keys, each with the number of salts that its rows need."""
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_most_salts(rows)))
+    return F.broadcast(
+        rows.where(_has_key(keys))
         .groupBy(*keys)
         .count()
         .where(F.col("count") > rows_per_salt)
@@ -100,8 +97,18 @@ def _salted(
         .limit(HOT_KEY_SLOTS)
         .select(*keys, salts.alias(_SALTS))
     )
+
+
+def _salted(
+    many: DataFrame,
+    partners: DataFrame,
+    keys: list[str],
+    spread_by: str | Sequence[str],
+    hot: DataFrame,
+) -> tuple[DataFrame, DataFrame]:
+    """``many`` with one salt per row, and ``partners`` with one copy per salt of their key."""
     # Rows without a key match nothing, so they can go to any task.
-    ways = F.when(has_key, F.coalesce(_SALTS, F.lit(1))).otherwise(most_salts)
+    ways = F.when(_has_key(keys), F.coalesce(_SALTS, F.lit(1))).otherwise(_most_salts(many))
     salt = F.pmod(F.xxhash64(*_listed(spread_by)), ways)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(_SALTS, F.lit(1)) - 1))
     return (
@@ -118,6 +125,14 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def _has_key(keys: list[str]) -> Column:
+    return F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
+def _most_salts(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
 def _rows_per_salt(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
 

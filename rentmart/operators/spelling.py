@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.operators.joins import pair_up
+from rentmart.runtime.session import shuffle_partitions
 
 MOST_EDITS = 2
 SEGMENTS = 5
@@ -22,6 +23,8 @@ def near_spellings(texts: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     would share with a text up to two characters shorter. No pair is missed. More ``segments``
     mean more keys per text, and fewer texts that share a key by chance.
     """
+    # A text makes some sixty keys, so even a small input is worth spreading over all tasks.
+    texts = texts.repartition(shuffle_partitions(texts.sparkSession), "text")
     gaps = list(combinations(range(segments), MOST_EDITS))
     probes = [
         (first, second, longer_by, shift)

@@ -10,7 +10,7 @@ from rentmart.functions.dates import month_of
 from rentmart.functions.text import folded
 from rentmart.operators.frames import subtotals
 from rentmart.sinks.warehouse import Location, open_warehouse
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import ExtractStore, StoreOrPath, open_store
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 SKETCH_PRECISION = 14
@@ -31,15 +31,15 @@ def _dated_receipts(store: ExtractStore) -> DataFrame:
 
 
 def approx_distinct_payers(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Paying tenancies per month and payment mode, per month, and overall.
 
     Distinct counts cannot be added up but their sketches can. One is stored per month and mode in
-    ``payer_sketches``, and every figure comes from that table rather than from the receipts.
+    ``payer_sketches``, and every figure of ``payer_estimates`` comes from that table alone.
     """
     sketches = (
-        _dated_receipts(ExtractStore(spark, data_dir))
+        _dated_receipts(open_store(spark, store))
         .where("tenancy_id IS NOT NULL")
         .groupBy(*_CELL)
         .agg(
@@ -47,22 +47,24 @@ def approx_distinct_payers(
             F.hll_sketch_agg("tenancy_id", SKETCH_PRECISION).alias("sketch"),
         )
     )
-    return subtotals(
-        open_warehouse(spark, warehouse).publish("payer_sketches", sketches),
+    warehouse = open_warehouse(spark, warehouse)
+    estimates = subtotals(
+        warehouse.publish("payer_sketches", sketches),
         {"mode": _CELL, "month": ["month"], "total": []},
         count_or_zero(F.sum("receipt_count")).alias("receipt_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("payers"),
     )
+    return warehouse.publish("payer_estimates", estimates)
 
 
-def approx_receipt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_receipt_quantiles(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Median and upper quantiles of the receipt amounts per month and payment mode.
 
     The sketch runs on whole cents, so each estimate is exactly one of the amounts.
     """
     cents = (F.col("receipt_amount") * 100).cast("bigint")
     summaries = (
-        _dated_receipts(ExtractStore(spark, data_dir))
+        _dated_receipts(open_store(spark, store))
         .where("receipt_amount IS NOT NULL")
         .groupBy(*_CELL)
         .agg(

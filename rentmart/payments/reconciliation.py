@@ -10,7 +10,7 @@ from rentmart.functions.text import folded, folded_code, says
 from rentmart.operators.frames import stacked
 from rentmart.operators.nearest import nearest_in_time
 from rentmart.payments.statement import is_payment
-from rentmart.sources.store import ExtractStore, is_live
+from rentmart.sources.store import StoreOrPath, is_live, open_store
 
 MATCH_WINDOW_HOURS = 24
 
@@ -19,12 +19,12 @@ def _is_mobile_money() -> Column:
     return says("payment_mode", "mobile money")
 
 
-def statement_receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_receipt_reconciliation(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Each transaction code of the statement or the receipts, and whether the two sides agree.
 
     The sides are stacked and aggregated, so a code that many rows share is never paired up.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     lines = store.current("mpesa_statements", is_payment()).select(
         folded("mpesa_id").alias("reference"), F.lit(True).alias("is_line"), "amount"
     )
@@ -60,13 +60,13 @@ def statement_receipt_reconciliation(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def unreferenced_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreferenced_receipt_match(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Suggest a statement line for each mobile-money receipt that lost its transaction code.
 
     The candidates are the payment lines that no receipt claims, of the same tenancy and amount and
     at most a day away. The nearest in time is suggested.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     code = folded_code("reference_no")
     receipts = store.live("receipts", _is_mobile_money() & code.isNull()).selectExpr(
         "id", "tenancy_id AS tenant_id", "receipt_amount AS amount", "transaction_date AS at"

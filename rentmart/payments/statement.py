@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentmart.functions.amounts import total
 from rentmart.functions.dates import day_of
 from rentmart.functions.text import folded, says
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 
 def is_payment() -> Column:
@@ -16,10 +16,10 @@ def is_payment() -> Column:
     return says("transaction_type", "payment")
 
 
-def statement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_daily(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Lines, money and distinct tenancies per day and kind of transaction."""
     return (
-        ExtractStore(spark, data_dir)
+        open_store(spark, store)
         .current("mpesa_statements")
         .groupBy(day_of("transaction_date").alias("day"), folded("transaction_type").alias("kind"))
         .agg(

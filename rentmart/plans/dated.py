@@ -11,17 +11,11 @@ from pyspark.sql import functions as F
 
 from rentmart.catalog import EXTRACTED
 from rentmart.functions.amounts import total
+from rentmart.plans.controls import REJECTS, stored_keys_and_amounts
 from rentmart.plans.staging import StagedExtracts
-from rentmart.plans.star import (
-    DATED_STAR,
-    DOCUMENTS,
-    REJECTS,
-    Target,
-    in_load_order,
-    stored_keys_and_amounts,
-)
+from rentmart.plans.star import DATED_STAR, DOCUMENTS, built, in_load_order
 from rentmart.runtime.files import Files
-from rentmart.runtime.parallel import for_each
+from rentmart.runtime.scratch import scratch_scope
 from rentmart.sinks.warehouse import Slice, Warehouse, open_warehouse
 from rentmart.sources.headers import ExtractError
 
@@ -51,15 +45,13 @@ def append_date(
         log.info("%s is loaded already", day)
         return []
 
-    extracts = StagedExtracts(spark, f"{root}/{day}", EXTRACTED, read_once={DOCUMENTS.source})
-    tables = {target: target.build(extracts.typed) for target in (*DATED_STAR, DOCUMENTS)}
-
-    def load(target: Target) -> None:
-        warehouse.append_once(target.name, tables[target], part)
-
-    warehouse.append_once(REJECTS, extracts.rejects(), part)
-    for targets in in_load_order(pending):
-        for_each(spark, load, targets)
+    dimensions, facts = in_load_order(pending)
+    with scratch_scope(spark):
+        extracts = StagedExtracts(spark, f"{root}/{day}", EXTRACTED, wanted)
+        tables = {REJECTS: extracts.rejects(), **built((*DATED_STAR, DOCUMENTS), extracts.typed)}
+        first = [REJECTS, *(target.name for target in dimensions)]
+        for names in (first, [target.name for target in facts]):
+            warehouse.append_all_once({name: tables[name] for name in names}, part)
     return [target.name for target in pending]
 
 

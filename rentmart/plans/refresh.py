@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.catalog import SOURCES
+from rentmart.plans.controls import REJECTS, control_totals
 from rentmart.plans.staging import StagedExtracts
-from rentmart.plans.star import REFRESHED_STAR, REJECTS, Target, control_totals, in_load_order
-from rentmart.runtime.parallel import for_each
+from rentmart.plans.star import REFRESHED_STAR, built, in_load_order
+from rentmart.runtime.scratch import scratch_scope
 from rentmart.sinks.warehouse import Warehouse, open_warehouse
 
 
@@ -19,12 +20,9 @@ def refresh_star(spark: SparkSession, folder: str, warehouse: Warehouse | str) -
     job twice leaves the same warehouse as running it once.
     """
     warehouse = open_warehouse(spark, warehouse)
-    extracts = StagedExtracts(spark, folder, SOURCES.values(), read_once={"invoice_items"})
-
-    def load(target: Target) -> None:
-        warehouse.replace(target.name, target.build(extracts.typed))
-
-    warehouse.replace(REJECTS, extracts.rejects())
-    for targets in in_load_order(REFRESHED_STAR):
-        for_each(spark, load, targets)
+    dimensions, facts = in_load_order(REFRESHED_STAR)
+    with scratch_scope(spark):
+        extracts = StagedExtracts(spark, folder, SOURCES.values(), REFRESHED_STAR)
+        warehouse.replace_all({REJECTS: extracts.rejects(), **built(dimensions, extracts.typed)})
+        warehouse.replace_all(built(facts, extracts.typed))
     return control_totals(warehouse, REFRESHED_STAR)

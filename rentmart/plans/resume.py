@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from rentmart.operators.frames import literal_rows, stacked
 from rentmart.plans.star import DATED_STAR, Target, in_load_order
-from rentmart.runtime.parallel import for_each
+from rentmart.runtime.parallel import JOBS_AT_ONCE, for_each
 from rentmart.runtime.scratch import scratch_path
 from rentmart.sinks.releases import PublishedTables, Release
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import ExtractStore, StoreOrPath, open_store
 
 
 class LoadStopped(Exception):
@@ -34,16 +34,18 @@ def release_of(store: ExtractStore, root: str) -> Release:
 
 def load_star(
     spark: SparkSession,
-    data_dir: str,
+    store: StoreOrPath,
     root: str,
     after_write: Callable[[Target], None] = lambda target: None,
+    facts_at_once: int = JOBS_AT_ONCE,
 ) -> dict[str, int]:
     """Load the tables that are not complete yet, then publish all ten together.
 
     An unfinished table is written afresh over whatever was left of it. ``after_write`` is called
-    between writing a table and recording it. Returns the attempt that completed each table.
+    between writing a table and recording it. The fewer ``facts_at_once``, the less work a stop can
+    cost. Returns the attempt that completed each table.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     release = release_of(store, root)
     attempt = release.begin_attempt()
     completed = release.completed()
@@ -55,13 +57,12 @@ def load_star(
 
     dimensions, facts = in_load_order([each for each in DATED_STAR if each.name not in completed])
     for_each(spark, load, dimensions)
-    # One fact fills the cluster, and taking them in turn means that a stop costs only one.
-    for_each(spark, load, facts, at_once=1)
+    for_each(spark, load, facts, facts_at_once)
     release.publish(target.name for target in DATED_STAR)
     return release.completed()
 
 
-def star_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_load_resume(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """A restart drill: stop a load at its first fact, resume it, and report what readers saw."""
     root = scratch_path(spark, "restart-drill")
 
@@ -70,9 +71,9 @@ def star_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
             raise LoadStopped(target.name)
 
     with suppress(LoadStopped):
-        load_star(spark, data_dir, root, stop_at_first_fact)
+        load_star(spark, store, root, stop_at_first_fact, facts_at_once=1)
     after_stop = _visible_rows(spark, root, "after_stop")
-    completed = load_star(spark, data_dir, root)
+    completed = load_star(spark, store, root)
     at_end = _visible_rows(spark, root, "at_end")
 
     record = literal_rows(spark, completed.items(), "table_name string, completed_in int")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 
 def squares(numbers: DataFrame) -> DataFrame:
@@ -19,6 +19,6 @@ def first_five_squares(spark: SparkSession) -> list[int]:
     return [int(row.squared) for row in squares(spark.range(1, 6)).collect()]
 
 
-def smoke_map_square(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoke_map_square(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Square the id of every stored receipt row, which also shows that the store can be read."""
-    return squares(ExtractStore(spark, data_dir).raw("receipts"))
+    return squares(open_store(spark, store).raw("receipts"))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentmart.catalog import SOURCES, SourceTable
+from rentmart.catalog import SOURCES, Field, Kind, SourceTable
 from rentmart.functions.cells import typed
-from rentmart.plans.star import rejects_of
+from rentmart.operators.repeats import one_per_key
+from rentmart.plans.controls import rejects_of
+from rentmart.plans.star import Target
 from rentmart.runtime.parallel import for_each
 from rentmart.runtime.scratch import materialize
-from rentmart.sources.csv_extracts import SOURCE_FILE, find_extracts, read_layouts
+from rentmart.sources.csv_extracts import find_extracts, read_layouts
 
 
 class StagedExtracts:
@@ -19,7 +21,7 @@ class StagedExtracts:
 
     Parsing CSV is the costliest part of a load, and a source can feed several targets and the
     rejects. Staging also meets every missing file, missing column and broken record before the
-    warehouse is touched. Tables that are ``read_once`` at most are checked but not staged.
+    warehouse is touched. Text that none of the ``targets`` keeps is left behind before the shuffle.
     """
 
     def __init__(
@@ -27,14 +29,13 @@ class StagedExtracts:
         spark: SparkSession,
         folder: str,
         tables: Iterable[SourceTable],
-        read_once: Collection[str] = (),
+        targets: Sequence[Target],
     ) -> None:
         layouts = find_extracts(spark, folder, tables)
 
         def stage(name: str) -> DataFrame:
-            rows = read_layouts(spark, layouts[name]).drop(SOURCE_FILE)
-            rows = rows.dropDuplicates([SOURCES[name].key.raw_name])
-            return rows if name in read_once else materialize(rows, name)
+            fed = [target for target in targets if target.source == name]
+            return _staged(read_layouts(spark, layouts[name]), SOURCES[name], fed)
 
         self._raw = dict(zip(layouts, for_each(spark, stage, layouts)))
 
@@ -43,3 +44,17 @@ class StagedExtracts:
 
     def rejects(self) -> DataFrame:
         return rejects_of(self._raw)
+
+
+def _staged(rows: DataFrame, table: SourceTable, fed: Sequence[Target]) -> DataFrame:
+    key = [table.key.raw_name]
+    if not fed and not table.parsed_fields:
+        # Neither a target nor the rejects need these rows, so they stay unread until asked for.
+        return one_per_key(rows.select(*table.raw_names), key)
+
+    def is_needed(column: Field) -> bool:
+        is_kept = any(target.keeps(column.name) for target in fed)
+        return is_kept or column.kind is not Kind.TEXT or column is table.key
+
+    rows = rows.selectExpr(*(column.raw_name for column in table.fields if is_needed(column)))
+    return materialize(one_per_key(rows, key) if fed else rows, table.name)

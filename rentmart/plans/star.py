@@ -1,110 +1,48 @@
 """The tables of the star schema, in the two layouts that the warehouse exists in.
 
 The *refreshed* star is replaced whole on every run and keeps the column names that its reports
-have always used. The *dated* star gains one slice per day and has snake_case names. Both are built
-from the typed source tables, in which each key occurs once, so no lookup can multiply rows.
+have always used. The *dated* star gains one slice per day and has snake_case names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rentmart.catalog import SOURCES
-from rentmart.functions.amounts import MONEY, total
-from rentmart.functions.cells import unreadable_cells
-from rentmart.operators.frames import literal_rows, stacked
-from rentmart.operators.joins import lookup, with_children
-from rentmart.sinks.warehouse import Warehouse
-
-Sources = Callable[[str], DataFrame]
-
-REJECTS = "rejects"
+from rentmart.plans.joins import Sources, invoice_payments, resolved_apartments
 
 
 @dataclass(frozen=True)
 class Target:
     """A warehouse table: where its rows come from, and the columns that control totals use.
 
-    Its rows are those of ``source`` unless ``join`` makes them. ``columns`` picks and renames;
-    without it all columns stay.
+    Its rows are the typed rows of ``source`` unless ``join`` makes them. ``columns`` picks some of
+    their columns and gives each its stored name. By default all stay, but for those in ``without``.
     """
 
     name: str
     source: str
     key: str = "id"
     amount: str | None = None
-    columns: str = "*"
+    columns: Mapping[str, str] | None = None
+    without: tuple[str, ...] = ()
     join: Callable[[Sources], DataFrame] | None = None
 
     @property
     def is_dimension(self) -> bool:
         return self.name.startswith("dim_")
 
+    def keeps(self, column: str) -> bool:
+        """Whether a typed column of the source is stored."""
+        return column not in self.without if self.columns is None else column in self.columns
+
     def build(self, sources: Sources) -> DataFrame:
         rows = self.join(sources) if self.join else sources(self.source)
-        return rows.selectExpr(*self.columns.split(","))
-
-
-def resolved_apartments(sources: Sources) -> DataFrame:
-    """Apartments whose building and type keys are null unless the lookup has them."""
-    apartments = sources("apartments")
-    rows = apartments
-    for key, parent in (("building_id", "buildings"), ("apartment_type_id", "apartment_types")):
-        known = sources(parent).selectExpr(f"id AS {key}", "id AS known_id")
-        rows = lookup(rows, known, key, spread_by="id").drop(key).withColumnRenamed("known_id", key)
-    return rows.select(*apartments.columns)
-
-
-def described_apartments(sources: Sources) -> DataFrame:
-    """Apartments with their own keys, and with the building's and the type's description."""
-    buildings = sources("buildings").selectExpr(
-        "id AS building_id", "building_name", "physical_address"
-    )
-    types = sources("apartment_types").selectExpr(
-        "id AS apartment_type_id", "description AS apartment_type"
-    )
-    rows = lookup(sources("apartments"), buildings, "building_id", spread_by="id")
-    return lookup(rows, types, "apartment_type_id", spread_by="id").selectExpr(
-        "id AS apartment_id",
-        *buildings.columns,
-        *types.columns,
-        "floor",
-        "apartment_number",
-        "monthly_rent",
-        "deposit",
-    )
-
-
-def described_tenants(sources: Sources) -> DataFrame:
-    """Tenants with the description of their kind of identity document."""
-    tenants = sources("tenants")
-    types = sources("identification_types").selectExpr(
-        "id AS identification_type_id", "description AS identification_type"
-    )
-    rows = lookup(tenants, types, "identification_type_id", spread_by="id")
-    return rows.select(*tenants.columns, "identification_type")
-
-
-def invoice_payments(sources: Sources) -> DataFrame:
-    """Every invoice once per receipt that names it, or once if none does."""
-    invoices = sources("invoices").selectExpr(
-        "id AS invoice_id",
-        "tenancy_id",
-        "apartment_id",
-        "invoice_date",
-        "status",
-        "due_date",
-        "arrear_amount",
-    )
-    receipts = sources("receipts").selectExpr(
-        "invoice_id", "id AS receipt_id", "receipt_amount AS paid_amount"
-    )
-    rows = with_children(invoices, receipts, "invoice_id", child_key="receipt_id")
-    return rows.select("invoice_id", "receipt_id", *invoices.columns[1:], "paid_amount")
+        if self.columns is None:
+            return rows.drop(*self.without)
+        return rows.selectExpr(*(f"{name} AS {stored}" for name, stored in self.columns.items()))
 
 
 # The table and column names of the refreshed star, spelt as its existing readers expect them.
@@ -113,67 +51,92 @@ REFRESHED_STAR = (
         "dim_tenants",
         "tenants",
         key="tenant_id",
-        columns="""
-            id AS tenant_id, first_name AS Firstname, other_name AS Othername, gender AS Gender,
-            phone_number AS Phonenumber, email_address AS Emailaddress,
-            identification_type_id AS Identificationtypeid,
-            identification_number AS Identificationnumber, employer AS Employer,
-            job_description AS Jobdescription, next_of_kin_name AS Nextofkinname,
-            next_of_kin_phone AS Nextofkinphone, next_of_kin_email AS Nextofkinemail,
-            apartment_id AS Apartmentid, tenancy_from, tenancy_to, status AS Status,
-            tenancy_no AS tenancyNo
-        """,
+        columns={
+            "id": "tenant_id",
+            "first_name": "Firstname",
+            "other_name": "Othername",
+            "gender": "Gender",
+            "phone_number": "Phonenumber",
+            "email_address": "Emailaddress",
+            "identification_type_id": "Identificationtypeid",
+            "identification_number": "Identificationnumber",
+            "employer": "Employer",
+            "job_description": "Jobdescription",
+            "next_of_kin_name": "Nextofkinname",
+            "next_of_kin_phone": "Nextofkinphone",
+            "next_of_kin_email": "Nextofkinemail",
+            "apartment_id": "Apartmentid",
+            "tenancy_from": "tenancy_from",
+            "tenancy_to": "tenancy_to",
+            "status": "Status",
+            "tenancy_no": "tenancyNo",
+        },
     ),
     Target(
         "dim_apartments",
         "apartments",
         key="apartment_id",
         amount="Monthlyrent",
-        columns="""
-            id AS apartment_id, building_id, floor AS Floor, apartment_number AS apartmentNumber,
-            apartment_type_id AS apartmenttype_id, monthly_rent AS Monthlyrent, deposit AS Deposit,
-            electricity_meter_no AS Electricitymeterno, water_meter_no AS Watermeterno
-        """,
+        columns={
+            "id": "apartment_id",
+            "building_id": "building_id",
+            "floor": "Floor",
+            "apartment_number": "apartmentNumber",
+            "apartment_type_id": "apartmenttype_id",
+            "monthly_rent": "Monthlyrent",
+            "deposit": "Deposit",
+            "electricity_meter_no": "Electricitymeterno",
+            "water_meter_no": "Watermeterno",
+        },
     ),
     Target(
         "dim_buildings",
         "buildings",
         key="building_id",
-        columns="""
-            id AS building_id, building_name AS Buildingname, building_number AS Buildingnumber,
-            physical_address AS Physicaladdress, paybill_number AS Paybillnumber
-        """,
+        columns={
+            "id": "building_id",
+            "building_name": "Buildingname",
+            "building_number": "Buildingnumber",
+            "physical_address": "Physicaladdress",
+            "paybill_number": "Paybillnumber",
+        },
     ),
     Target(
         "dim_apartmenttypes",
         "apartment_types",
         key="apartmenttype_id",
-        columns="id AS apartmenttype_id, description AS Description",
+        columns={"id": "apartmenttype_id", "description": "Description"},
     ),
     Target(
         "dim_identificationtypes",
         "identification_types",
         key="identification_type_id",
-        columns="id AS identification_type_id, description AS Description",
+        columns={"id": "identification_type_id", "description": "Description"},
     ),
     Target(
         "dim_mpesastatements",
         "mpesa_statements",
         key="MpesaId",
         amount="amount",
-        columns="""
-            mpesa_id AS MpesaId, transaction_date AS TransactionDate, amount,
-            transaction_type AS transactionType, tenant_id AS tenantid
-        """,
+        columns={
+            "mpesa_id": "MpesaId",
+            "transaction_date": "TransactionDate",
+            "amount": "amount",
+            "transaction_type": "transactionType",
+            "tenant_id": "tenantid",
+        },
     ),
     Target(
         "dim_tenancydocuments",
         "tenancy_documents",
         key="document_id",
-        columns="""
-            id AS document_id, tenant_id AS tenantId, document_data AS documentData,
-            filename AS Filename, filetype AS Filetype
-        """,
+        columns={
+            "id": "document_id",
+            "tenant_id": "tenantId",
+            "document_data": "documentData",
+            "filename": "Filename",
+            "filetype": "Filetype",
+        },
     ),
     Target(
         "fact_invoices",
@@ -181,42 +144,60 @@ REFRESHED_STAR = (
         key="invoice_id",
         amount="PaidAmount",
         join=invoice_payments,
-        columns="""
-            invoice_id, tenancy_id AS Tenencyid, apartment_id AS Apartmentid,
-            invoice_date AS Invoicedate, status AS Status, due_date AS dueDate,
-            arrear_amount AS Arrearamount, paid_amount AS PaidAmount
-        """,
+        columns={
+            "invoice_id": "invoice_id",
+            "tenancy_id": "Tenencyid",
+            "apartment_id": "Apartmentid",
+            "invoice_date": "Invoicedate",
+            "status": "Status",
+            "due_date": "dueDate",
+            "arrear_amount": "Arrearamount",
+            "paid_amount": "PaidAmount",
+        },
     ),
     Target(
         "fact_receipts",
         "receipts",
         key="receipt_id",
         amount="Recieptamount",
-        columns="""
-            id AS receipt_id, invoice_id AS InvoiceId, transaction_date AS Transactiondate,
-            payment_mode AS Paymentmode, receipt_amount AS Recieptamount
-        """,
+        columns={
+            "id": "receipt_id",
+            "invoice_id": "InvoiceId",
+            "transaction_date": "Transactiondate",
+            "payment_mode": "Paymentmode",
+            "receipt_amount": "Recieptamount",
+        },
     ),
     Target(
         "fact_utilitybills",
         "utility_bills",
         key="utility_bill_id",
         amount="Water",
-        columns="""
-            id AS utility_bill_id, tenant_id AS Tenantid, water AS Water,
-            electricity AS Electricity, garbage AS Garbage, others AS Others
-        """,
+        columns={
+            "id": "utility_bill_id",
+            "tenant_id": "Tenantid",
+            "water": "Water",
+            "electricity": "Electricity",
+            "garbage": "Garbage",
+            "others": "Others",
+        },
     ),
     Target(
         "fact_exits",
         "exits",
         key="exit_id",
         amount="Netrefundable",
-        columns="""
-            id AS exit_id, tenancy_id AS Tenancyid, exit_date AS Exitdate,
-            effective_date AS Effectivedate, deposit_payable AS Depositpayable, status AS Status,
-            charges AS Charges, date_paid AS Datepaid, net_refundable AS Netrefundable
-        """,
+        columns={
+            "id": "exit_id",
+            "tenancy_id": "Tenancyid",
+            "exit_date": "Exitdate",
+            "effective_date": "Effectivedate",
+            "deposit_payable": "Depositpayable",
+            "status": "Status",
+            "charges": "Charges",
+            "date_paid": "Datepaid",
+            "net_refundable": "Netrefundable",
+        },
     ),
 )
 
@@ -228,12 +209,8 @@ APARTMENT_TYPES = Target("dim_apartmenttypes", "apartment_types")
 IDENTIFICATION_TYPES = Target("dim_identificationtypes", "identification_types")
 DOCUMENTS = Target("dim_tenancydocuments", "tenancy_documents")
 EXITS = Target("fact_exits", "exits", amount="net_refundable")
-INVOICES = Target(
-    "fact_invoices", "invoices", amount="arrear_amount", columns="* EXCEPT (apartment_id)"
-)
-RECEIPTS = Target(
-    "fact_receipts", "receipts", amount="receipt_amount", columns="* EXCEPT (invoice_id)"
-)
+INVOICES = Target("fact_invoices", "invoices", amount="arrear_amount", without=("apartment_id",))
+RECEIPTS = Target("fact_receipts", "receipts", amount="receipt_amount", without=("invoice_id",))
 UTILITY_BILLS = Target("fact_utilitybills", "utility_bills", amount="water")
 INVOICE_ITEMS = Target("fact_invoiceitems", "invoice_items", amount="amount")
 
@@ -251,46 +228,12 @@ DATED_STAR = (
 )
 
 
-def in_load_order(targets: Sequence[Target]) -> Iterator[list[Target]]:
+def in_load_order(targets: Sequence[Target]) -> tuple[list[Target], list[Target]]:
     """The dimensions and then the facts, so that a stored fact never precedes its dimension."""
-    yield [target for target in targets if target.is_dimension]
-    yield [target for target in targets if not target.is_dimension]
-
-
-def rejects_of(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The unreadable cells of raw source tables. Repeats are dropped among these few rows only."""
-    return stacked(
-        unreadable_cells(rows, SOURCES[name])
-        for name, rows in raw_tables.items()
-        if SOURCES[name].parsed_fields
-    ).distinct()
-
-
-def stored_keys_and_amounts(
-    warehouse: Warehouse, targets: Iterable[Target], *columns: str
-) -> DataFrame:
-    """The ``key`` and ``amount`` of every stored row of the targets, for control totals."""
-    return stacked(
-        warehouse.read(target.name).selectExpr(
-            f"'{target.name}' AS table_name",
-            f"CAST({target.key} AS string) AS key",
-            f"CAST({target.amount or 'NULL'} AS {MONEY}) AS amount",
-            "true AS is_stored",
-            *columns,
-        )
-        for target in targets
-    )
+    dimensions = [target for target in targets if target.is_dimension]
+    return dimensions, [target for target in targets if not target.is_dimension]
 
 
-def control_totals(warehouse: Warehouse, targets: Sequence[Target]) -> DataFrame:
-    """Rows, distinct keys and summed amount of each target as stored, empty ones included."""
-    names = literal_rows(warehouse.spark, [(each.name,) for each in targets], "table_name string")
-    return (
-        stacked([stored_keys_and_amounts(warehouse, targets), names])
-        .groupBy("table_name")
-        .agg(
-            F.count("is_stored").alias("row_count"),
-            F.count_distinct("key").alias("key_count"),
-            total("amount").alias("amount_total"),
-        )
-    )
+def built(targets: Iterable[Target], sources: Sources) -> dict[str, DataFrame]:
+    """The rows of each target under its name."""
+    return {target.name: target.build(sources) for target in targets}

@@ -9,109 +9,125 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.operators.frames import stacked
-from rentmart.plans import star
+from rentmart.plans import joins, star
+from rentmart.plans.controls import rejects_of
 from rentmart.plans.star import Target
 from rentmart.sinks.warehouse import Location, open_warehouse
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 
-def _load(spark: SparkSession, data_dir: str, warehouse: Location, target: Target) -> DataFrame:
-    rows = target.build(ExtractStore(spark, data_dir).current)
+def _load(
+    spark: SparkSession, store: StoreOrPath, warehouse: Location, target: Target
+) -> DataFrame:
+    rows = target.build(open_store(spark, store).current)
     return open_warehouse(spark, warehouse).publish(target.name, rows)
 
 
-def dim_tenants_load(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
+def dim_tenants_load(
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
+) -> DataFrame:
     """Tenants with real tenancy dates. Unreadable dates go to ``dim_tenants_rejects``."""
-    store, warehouse = ExtractStore(spark, data_dir), open_warehouse(spark, warehouse)
+    store, warehouse = open_store(spark, store), open_warehouse(spark, warehouse)
     name = star.TENANTS.name
-    rejects = star.rejects_of({"tenants": store.newest("tenants")})
+    rejects = rejects_of({"tenants": store.newest("tenants")})
     warehouse.replace_all({name: star.TENANTS.build(store.current), f"{name}_rejects": rejects})
     return warehouse.read(name)
 
 
 def dim_tenants_described(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Tenants with the description of their kind of identity document, null if it is unknown."""
-    target = Target("dim_tenants_described", "tenants", join=star.described_tenants)
-    return _load(spark, data_dir, warehouse, target)
+    target = Target("dim_tenants_described", "tenants", join=joins.described_tenants)
+    return _load(spark, store, warehouse, target)
 
 
 def dim_apartments_load(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Apartments with only those building and type keys that resolve."""
-    return _load(spark, data_dir, warehouse, star.APARTMENTS)
+    return _load(spark, store, warehouse, star.APARTMENTS)
 
 
 def dim_apartments_described(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Apartments with their own keys, resolving or not, and the descriptions they lead to."""
-    target = Target("dim_apartments_described", "apartments", join=star.described_apartments)
-    return _load(spark, data_dir, warehouse, target)
+    target = Target("dim_apartments_described", "apartments", join=joins.described_apartments)
+    return _load(spark, store, warehouse, target)
 
 
-def dim_buildings_load(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
+def dim_buildings_load(
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
+) -> DataFrame:
     """Buildings, with their numbers kept as text so that leading zeros survive."""
-    return _load(spark, data_dir, warehouse, star.BUILDINGS)
+    return _load(spark, store, warehouse, star.BUILDINGS)
 
 
-def dim_lookups_load(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
+def dim_lookups_load(
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
+) -> DataFrame:
     """Apartment types and identification types, returned together under their table's name."""
-    store, warehouse = ExtractStore(spark, data_dir), open_warehouse(spark, warehouse)
-    lookups = (star.APARTMENT_TYPES, star.IDENTIFICATION_TYPES)
-    tables = {target.name: target.build(store.current) for target in lookups}
+    store, warehouse = open_store(spark, store), open_warehouse(spark, warehouse)
+    tables = star.built([star.APARTMENT_TYPES, star.IDENTIFICATION_TYPES], store.current)
     warehouse.replace_all(tables)
     return stacked(
         warehouse.read(name).selectExpr(f"'{name}' AS table_name", "*") for name in tables
     )
 
 
-def dim_documents_load(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
+def dim_documents_load(
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
+) -> DataFrame:
     """Documents with their payload untouched, however long it is."""
-    return _load(spark, data_dir, warehouse, star.DOCUMENTS)
+    return _load(spark, store, warehouse, star.DOCUMENTS)
 
 
 def fact_statements_load(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """The mobile-money statement, one typed row per transaction."""
-    return _load(spark, data_dir, warehouse, Target("dim_mpesastatements", "mpesa_statements"))
+    return _load(spark, store, warehouse, Target("dim_mpesastatements", "mpesa_statements"))
 
 
 def fact_invoice_payments_load(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """The invoice fact at the refresh job's grain: one row per invoice and receipt."""
-    target = Target(star.INVOICES.name, "invoices", join=star.invoice_payments)
-    return _load(spark, data_dir, warehouse, target)
+    target = Target(star.INVOICES.name, "invoices", join=joins.invoice_payments)
+    return _load(spark, store, warehouse, target)
 
 
-def fact_invoices_load(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
+def fact_invoices_load(
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
+) -> DataFrame:
     """The invoice fact at the dated job's grain: one row per invoice."""
-    return _load(spark, data_dir, warehouse, star.INVOICES)
+    return _load(spark, store, warehouse, star.INVOICES)
 
 
-def fact_receipts_load(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
+def fact_receipts_load(
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
+) -> DataFrame:
     """Receipts with the columns of both stars, so with the invoice that each pays."""
-    return _load(spark, data_dir, warehouse, Target(star.RECEIPTS.name, "receipts"))
+    return _load(spark, store, warehouse, Target(star.RECEIPTS.name, "receipts"))
 
 
 def fact_utility_bills_load(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Utility bills with four typed charges. A missing charge is null, not 0."""
-    return _load(spark, data_dir, warehouse, star.UTILITY_BILLS)
+    return _load(spark, store, warehouse, star.UTILITY_BILLS)
 
 
-def fact_exits_load(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
+def fact_exits_load(
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
+) -> DataFrame:
     """Move-outs with typed dates, and deposit amounts as the source gives them."""
-    return _load(spark, data_dir, warehouse, star.EXITS)
+    return _load(spark, store, warehouse, star.EXITS)
 
 
 def fact_invoice_items_load(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None
 ) -> DataFrame:
     """Invoice lines with typed amounts."""
-    return _load(spark, data_dir, warehouse, star.INVOICE_ITEMS)
+    return _load(spark, store, warehouse, star.INVOICE_ITEMS)

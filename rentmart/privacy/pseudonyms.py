@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentmart.functions.identifiers import salted_hash
 from rentmart.operators.frames import literal_rows
 from rentmart.sinks.warehouse import Location, open_warehouse
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 # Public, and so only accepted for a trial run whose table is not kept.
 TRIAL_SALT = "test-salt"
@@ -38,10 +38,10 @@ def pseudonymized(tenants: DataFrame, salt: str) -> DataFrame:
 
 
 def tenant_pseudonymize(
-    spark: SparkSession, data_dir: str, warehouse: Location = None, salt: str = TRIAL_SALT
+    spark: SparkSession, store: StoreOrPath, warehouse: Location = None, salt: str = TRIAL_SALT
 ) -> DataFrame:
     """Publish ``dim_tenants_pseudonymized``. Writing it to a ``warehouse`` takes a secret salt."""
     if warehouse is not None and salt in ("", TRIAL_SALT):
         raise ValueError("a table that is kept needs a secret salt")
-    tenants = pseudonymized(ExtractStore(spark, data_dir).current("tenants"), salt)
+    tenants = pseudonymized(open_store(spark, store).current("tenants"), salt)
     return open_warehouse(spark, warehouse).publish("dim_tenants_pseudonymized", tenants)

@@ -19,7 +19,7 @@ from rentmart.operators.frames import literal_rows, stacked
 from rentmart.operators.joins import lookup
 from rentmart.runtime.parallel import for_each
 from rentmart.runtime.scratch import materialize, scratch_path
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import ExtractStore, StoreOrPath, open_store
 
 RETENTION_DAYS = 365
 
@@ -97,12 +97,14 @@ def purge_store(
     )
 
 
-def tenant_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_retention_purge(
+    spark: SparkSession, store: StoreOrPath, retention_days: int = RETENTION_DAYS
+) -> DataFrame:
     """Rehearse the purge on a working copy of the tables with personal data. The input stays."""
-    source = ExtractStore(spark, data_dir)
+    source = open_store(spark, store)
     working = ExtractStore(spark, scratch_path(spark, "working-store"))
     for_each(spark, lambda erasure: working.put(erasure.table, source.raw(erasure.table)), ERASURES)
-    return purge_store(spark, working.folder)
+    return purge_store(spark, working.folder, retention_days)
 
 
 def _purge_table(
@@ -138,5 +140,5 @@ def _purge_table(
         store.put(erasure.table, kept.where(is_rewritten).select(*stored.columns))
     for extract in due:
         if not erasure.cleared and extract.hit == extract.rows:
-            store.empty_extract(erasure.table, extract[STAMP])
+            store.put_empty(erasure.table, extract[STAMP])
     return [(erasure.table, extract[STAMP], extract.rows, extract.hit) for extract in extracts]

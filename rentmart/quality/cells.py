@@ -7,34 +7,35 @@ from pyspark.sql import functions as F
 
 from rentmart.catalog import EXTRACTED, SOURCES, STAMP, Kind, SourceTable
 from rentmart.operators.frames import stacked
-from rentmart.plans.star import REJECTS, rejects_of
+from rentmart.plans.controls import REJECTS, rejects_of
 from rentmart.sinks.warehouse import Location, open_warehouse
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 # Values with more characters than this are shuffled as their SHA-256 digest.
 _LONGEST_SHUFFLED = 64
 
 
-def typed_rejects(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
+def typed_rejects(spark: SparkSession, store: StoreOrPath, warehouse: Location = None) -> DataFrame:
     """Write ``typed_<table>`` for every table with amounts, dates or numbers, and the rejects.
 
     An unreadable cell is null in its typed table and one row of the returned ``typed_rejects``.
     """
-    store, warehouse = ExtractStore(spark, data_dir), open_warehouse(spark, warehouse)
+    store, warehouse = open_store(spark, store), open_warehouse(spark, warehouse)
     names = [table.name for table in SOURCES.values() if table.parsed_fields]
+    store.stamps_by_table(name for name in names if SOURCES[name].is_extracted)
     tables = {REJECTS: rejects_of({name: store.newest(name) for name in names})}
     tables.update((name, store.current(name)) for name in names)
     warehouse.replace_all({f"typed_{name}": rows for name, rows in tables.items()})
     return warehouse.read(f"typed_{REJECTS}")
 
 
-def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_profile(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """Rows, nulls, blanks, exact distinct values and longest value of each column and extract.
 
     Each table is scanned once. Equal cells are counted together before the shuffle, and a cell
     carries a small number in place of its table's and its column's name.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     columns = [(table, column) for table in EXTRACTED for column in table.fields]
 
     def cells_of(table: SourceTable) -> DataFrame:

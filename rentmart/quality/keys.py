@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentmart.catalog import SOURCES, STAMP, SourceTable
 from rentmart.functions.text import folded
 from rentmart.operators.frames import stacked
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 # The tables whose keys are checked, each with the number that should be unique besides its id.
 BUSINESS_KEYS = {
@@ -25,13 +25,13 @@ BUSINESS_KEYS = {
 KEY_SCOPES = {"apartmentnumber": "buildingid"}
 
 
-def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def fk_orphans(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The ids that current rows point to but no current parent has, over all relations.
 
     Pointers are counted before they meet their parents, so a hot one is a single row.
     ``seen_before`` tells a deleted parent from one that never existed.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     relations = {
         table: [column for column in table.fields if column.parent] for table in SOURCES.values()
     }
@@ -76,12 +76,12 @@ def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_duplicates(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The ids and business keys that several rows of a newest extract hold.
 
     An ``id_count`` of 1 marks a row that was merely exported twice.
     """
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
 
     def keys_of(name: str) -> DataFrame:
         keys = [F.lit("id"), F.col("id").cast("string")]

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.text import folded
 from rentmart.lettings.tenancies import tenancy_periods
-from rentmart.operators.intervals import overlapping_pairs
+from rentmart.operators.intervals import crowded_spans, overlapping_pairs
 from rentmart.operators.joins import lookup
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 _METER = ["meter_kind", "meter_no"]
 
 
-def shared_meter_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_meter_units(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """One row per apartment and meter that it shares, with the meter's unit and building counts.
 
     This form holds however many units carry one number, as a placeholder such as ``0`` may.
     """
-    apartments = ExtractStore(spark, data_dir).current("apartments")
+    apartments = open_store(spark, store).current("apartments")
     meters = (
         apartments.select(
             F.col("id").alias("apartment_id"),
@@ -41,21 +41,21 @@ def shared_meter_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(meters, shared, _METER, spread_by="apartment_id", how="inner")
 
 
-def shared_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_meters(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """One row per meter number that several apartments carry, listing their ids.
 
     The list is one value and so has to fit one task; ``shared_meter_units`` has no such limit.
     """
     return (
-        shared_meter_units(spark, data_dir)
+        shared_meter_units(spark, store)
         .groupBy(*_METER, "unit_count", "building_count")
         .agg(F.sort_array(F.collect_list("apartment_id")).alias("apartment_ids"))
     )
 
 
-def tenancy_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenancy_overlaps(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The pairs of tenancies that held one apartment on the same days, and those days."""
-    periods = tenancy_periods(ExtractStore(spark, data_dir)).where("apartment_id IS NOT NULL")
+    periods = tenancy_periods(open_store(spark, store)).where("apartment_id IS NOT NULL")
     return (
         overlapping_pairs(periods, "apartment_id")
         .selectExpr(
@@ -69,9 +69,25 @@ def tenancy_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def invoice_copy_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_let_spells(spark: SparkSession, store: StoreOrPath) -> DataFrame:
+    """The stretches in which an apartment was let more than once; ``let_to`` is null if endless.
+
+    A bulk unit with thousands of tenancies at a time is one row here, and millions of pairs in
+    ``tenancy_overlaps``.
+    """
+    periods = tenancy_periods(open_store(spark, store)).where("apartment_id IS NOT NULL")
+    return crowded_spans(periods, "apartment_id").selectExpr(
+        "apartment_id",
+        "first_day AS let_from",
+        "last_day AS let_to",
+        "datediff(last_day, first_day) + 1 AS let_days",
+        "most AS most_tenancies",
+    )
+
+
+def invoice_copy_mismatches(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The unit, building and identity numbers on invoices that disagree with the master records."""
-    store = ExtractStore(spark, data_dir)
+    store = open_store(spark, store)
     buildings = store.current("buildings").selectExpr("id AS building_id", "building_number")
     apartments = store.current("apartments").selectExpr(
         "id AS apartment_id", "building_id", "apartment_number"
@@ -81,9 +97,10 @@ def invoice_copy_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "apartment_id", "tenancy_id", "apartment_no", "building_no", "id_number"
     )
     units = lookup(apartments, buildings, "building_id", spread_by="apartment_id")
-    invoices = lookup(invoices, units, "apartment_id", spread_by="id")
+    extract = store.typed_newest("invoices")
+    invoices = lookup(invoices, units, "apartment_id", spread_by="id", keys_like=extract)
     return (
-        lookup(invoices, tenants, "tenancy_id", spread_by="id")
+        lookup(invoices, tenants, "tenancy_id", spread_by="id", keys_like=extract)
         .selectExpr(
             "id AS invoice_id",
             """stack(3,

@@ -8,6 +8,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _READ_SIZE = 1024
@@ -23,35 +24,36 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system that a path lies in, and the path as Hadoop takes it."""
         located = self._path(path)
         return located.getFileSystem(self._settings), located
 
     def exists(self, path: str) -> bool:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.exists(located)
 
     def names(self, folder: str) -> list[str]:
         """The visible names in a folder, sorted; none if the folder is missing."""
-        system, located = self._locate(folder)
+        system, located = self.locate(folder)
         if not system.exists(located):
             return []
         names = (status.getPath().getName() for status in system.listStatus(located))
         return sorted(filter(_is_visible, names))
 
-    def data_files(self, location: str) -> list[str]:
-        """The file at ``location``, or all visible files below it if it is a folder."""
-        system, located = self._locate(location)
-        found = []
+    def data_files(self, location: str) -> dict[str, int]:
+        """The size in bytes of the file at ``location``, or of each visible file below it."""
+        system, located = self.locate(location)
+        found = {}
         for status in system.listStatus(located):
             path = status.getPath().toString()
             if _is_visible(path.rsplit("/", 1)[-1]):
-                found += self.data_files(path) if status.isDirectory() else [path]
-        return sorted(found)
+                found |= self.data_files(path) if status.isDirectory() else {path: status.getLen()}
+        return dict(sorted(found.items()))
 
     def first_line(self, path: str) -> bytes:
         """The first line of a plain or compressed file, with its line end."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.open(located)
         if not path.lower().endswith(".csv"):
             codec = self._codecs(self._settings).getCodec(located)
@@ -66,34 +68,40 @@ class Files:
         return start.splitlines(keepends=True)[0] if start else b""
 
     def read_text(self, path: str) -> str:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         with closing(system.open(located)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str = "") -> None:
         """Create a small file so that a reader finds either all of it or none of it."""
         draft = f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
-        system, located = self._locate(draft)
+        system, located = self.locate(draft)
         with closing(system.create(located, False)) as stream:
             stream.write(bytearray(text.encode()))
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
-        system, located = self._locate(target)
+        system, located = self.locate(target)
         if system.exists(located):
             raise FileExistsError(target)
         system.mkdirs(located.getParent())
         if not system.rename(self._path(source), located):
             raise OSError(f"could not rename {source} to {target}")
 
-    def create_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a folder with a new random name, which goes away when the application ends."""
-        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        system, located = self._locate(path)
-        system.mkdirs(located)
-        system.deleteOnExit(located)
-        return path
+
+class TemporaryFolder:
+    """A folder under a new random name, which goes away when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._made = Files(spark).locate(self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)
 
 
 def _is_visible(name: str) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,14 +24,17 @@ def for_each(
 ) -> list[Result]:
     """Run ``action`` on every item and return the results in the items' order.
 
-    The jobs keep the caller's job group and scheduler pool. A failure is raised once the running
-    actions have ended; actions that have not started by then never do.
+    The jobs keep the caller's job group, scheduler pool and working space. A failure is raised once
+    the running actions have ended; actions that have not started by then never do.
     """
     if at_once == 1:
         return [action(item) for item in items]
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -9,35 +9,42 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentmart.runtime.files import Files
+from rentmart.runtime.files import TemporaryFolder
 from rentmart.runtime.session import runs_in_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[tuple[str, str | None], str] = {}
+_application_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
 _lock = threading.Lock()
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def _own_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared and not runs_in_one_process(spark):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    owner = (context.applicationId, shared)
-    with _lock:
-        if owner not in _own_folders:
-            parent = shared or f"file:{Path(tempfile.gettempdir()).as_posix()}"
-            _own_folders[owner] = Files(spark).create_temporary_folder(parent, "rentmart")
-        return _own_folders[owner]
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in the working space that nothing has used yet."""
+    return f"{_folder_in_use(spark).path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the application's working space that nothing has used yet."""
-    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the working space that a block uses when the block ends.
+
+    A run of many loads thus needs room for one of them, not for all. Whatever is to outlast the
+    block must have been written to a warehouse by then.
+    """
+    folder = TemporaryFolder(spark, _folder_in_use(spark).path, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -46,7 +53,27 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     The result has no lineage to recompute after an executor is lost, can be scanned column by
     column, and has a true size for Spark to choose joins by.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return stored_at(rows, scratch_path(rows.sparkSession, label))
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a path that is still free and read them back."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _folder_in_use(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _application_folder(spark)
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared and not runs_in_one_process(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    owner = (context.applicationId, shared)
+    with _lock:
+        if owner not in _application_folders:
+            parent = shared or f"file:{Path(tempfile.gettempdir()).as_posix()}"
+            _application_folders[owner] = TemporaryFolder(spark, parent, "rentmart")
+        return _application_folders[owner]

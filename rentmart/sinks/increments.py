@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentmart.operators.frames import literal_rows
+from rentmart.operators.repeats import one_per_key
 from rentmart.runtime.files import Files
 
 REMOVED = "_removed"
@@ -61,6 +62,10 @@ class BatchLog:
             return literal_rows(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def size(self, batch: int) -> int:
+        """The bytes that a batch takes up."""
+        return sum(self._files.data_files(self._path(batch)).values())
+
     def _path(self, batch: int) -> str:
         return f"{self._folder}/batch-{batch:020}"
 
@@ -68,8 +73,9 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per key, changed by batches of new, replaced and removed rows.
 
-    Readers take each key's row from the last batch that has one. After ``longest_log`` batches
-    the next is written as a whole table, so reading never has more than that many to merge.
+    Readers take each key's row from the last batch that has one. Every ``tidy_every`` batches the
+    table is written whole if its changes outweigh it by then. That keeps reading cheap without
+    ever rewriting a large table for the sake of a few small batches.
     """
 
     def __init__(
@@ -78,12 +84,12 @@ class KeyedTable:
         folder: str,
         schema: str,
         key: Sequence[str],
-        longest_log: int = 16,
+        tidy_every: int = 16,
     ) -> None:
         self._log = BatchLog(spark, folder, f"{schema}, {REMOVED} boolean, {_BATCH} bigint")
         self._columns = StructType.fromDDL(schema).names
         self._key = list(key)
-        self._longest_log = longest_log
+        self._tidy_every = tidy_every
 
     def is_empty(self) -> bool:
         """Whether no batch has been stored yet."""
@@ -110,15 +116,19 @@ class KeyedTable:
             changes = changes.withColumn(REMOVED, F.lit(False))
         changes = changes.select(*self._columns, REMOVED, F.lit(batch).cast("bigint").alias(_BATCH))
         batches = self._log.batches()
-        if len(batches) < self._longest_log:
-            self._log.append(batch, changes)
-        else:
+        if self._is_worth_rewriting(batches):
             everything = self._log.read(batches).unionByName(changes)
             self._log.append(batch, self._surviving(everything, len(batches) + 1), whole=True)
+        else:
+            self._log.append(batch, changes)
+
+    def _is_worth_rewriting(self, batches: list[int]) -> bool:
+        if not batches or len(batches) % self._tidy_every:
+            return False
+        base, *changes = map(self._log.size, batches)
+        return sum(changes) >= base
 
     def _surviving(self, rows: DataFrame, batch_count: int) -> DataFrame:
         if batch_count > 1:
-            values = F.struct(*(name for name in rows.columns if name not in self._key))
-            newest = rows.groupBy(*self._key).agg(F.max_by(values, _BATCH).alias("newest"))
-            rows = newest.select(*self._key, "newest.*")
+            rows = one_per_key(rows, self._key, greatest=_BATCH)
         return rows.where(f"{REMOVED} IS NOT TRUE")

@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rentmart.functions.dates import moment
+from rentmart.functions.dates import moment, partition_name
 from rentmart.runtime.files import Files
 from rentmart.runtime.parallel import for_each
 from rentmart.runtime.scratch import scratch_path
@@ -51,12 +51,16 @@ class Warehouse(ABC):
 
     @abstractmethod
     def append_once(self, table: str, rows: DataFrame, part: Slice) -> bool:
-        """Add ``rows``, tagged as this slice, unless the table holds it. True if they were added."""
+        """Add ``rows``, tagged as this slice, unless the table holds it. True if they are new."""
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables side by side."""
         for_each(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
+    def append_all_once(self, tables: Mapping[str, DataFrame], part: Slice) -> None:
+        """Add one slice to several independent tables side by side."""
+        for_each(self.spark, lambda name: self.append_once(name, tables[name], part), tables)
+
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table and return it as stored."""
         self.replace(table, rows)
@@ -77,7 +81,7 @@ class FolderWarehouse(Warehouse):
 
     def path(self, table: str, part: Slice | None = None) -> str:
         folder = f"{self.root}/{table}"
-        return folder if part is None else f"{folder}/{str(part).replace(':', '%3A')}"
+        return folder if part is None else f"{folder}/{partition_name(part.column, part.value)}"
 
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read
@@ -112,3 +116,11 @@ Location = Warehouse | str | None
 def open_warehouse(spark: SparkSession, location: Location) -> Warehouse:
     """The given warehouse, the one in the given folder, or a new one in the working space."""
     return location if isinstance(location, Warehouse) else FolderWarehouse(spark, location)
+
+
+def open_folder(spark: SparkSession, location: Location) -> FolderWarehouse:
+    """Like ``open_warehouse``, for jobs that keep more than plain tables and so need files."""
+    warehouse = open_warehouse(spark, location)
+    if not isinstance(warehouse, FolderWarehouse):
+        raise ValueError("this job needs a warehouse in a folder, not in a database")
+    return warehouse

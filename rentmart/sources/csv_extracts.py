@@ -1,13 +1,13 @@
 """Reading and writing headered CSV extracts without altering a character.
 
-Cells may hold line breaks, so Spark cannot split one file between tasks. A large extract should
-come as a folder of part files, each with the header; every reader here takes such a folder
-wherever it takes a file.
+Every reader here takes a folder of part files, each with the header, wherever it takes a file.
+A file is read by one task unless it is large and uncompressed, in which case it is split.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,15 @@ from rentmart.runtime.files import Files
 from rentmart.runtime.parallel import for_each
 from rentmart.sinks.warehouse import Warehouse
 from rentmart.sources.headers import ExtractError, Layout, find_layouts
+from rentmart.sources.large_files import split_records
 
 log = logging.getLogger(__name__)
 
 SOURCE_FILE = "source_file"
 
+UNSPLIT_BYTES_SETTING = "spark.rentmart.largestUnsplitFile"
+UNSPLIT_BYTES = 1024**3
+
 # A quote inside a cell is doubled, a backslash is an ordinary character and spaces are data.
 DIALECT = {
     "escape": '"',
@@ -63,8 +67,8 @@ def read_drifting_extract(location: str, table: SourceTable, warehouse: Warehous
     spark = warehouse.spark
     layouts = find_layouts(spark, [location], table, required=[table.key])
     findings = [
-        (each.files[0], len(each.files), *map(",".join, (each.missing, each.extra, each.misspelt)))
-        for each in layouts
+        (one.first_file, len(one.files), *map(",".join, (one.missing, one.extra, one.misspelt)))
+        for one in layouts
     ]
     schema = "first_file string, file_count int, missing string, extra string, misspelt string"
     warehouse.replace(f"{table.name}_header_drift", literal_rows(spark, findings, schema))
@@ -82,7 +86,9 @@ def find_extracts(
 
     def check(table: SourceTable) -> list[Layout] | ExtractError:
         wanted = f"{table.file_stem}.csv"
-        found = [name for name in names if name.lower() == wanted] or [wanted]
+        found = [name for name in names if name.lower() == wanted]
+        if not found:
+            return ExtractError(f"no file {wanted}")
         try:
             return find_layouts(spark, [f"{folder}/{name}" for name in found], table)
         except ExtractError as problem:
@@ -91,7 +97,7 @@ def find_extracts(
     outcomes = for_each(spark, check, tables)
     problems = [str(outcome) for outcome in outcomes if isinstance(outcome, ExtractError)]
     if problems:
-        raise ExtractError("; ".join(problems))
+        raise ExtractError(f"{folder}: {'; '.join(problems)}")
     return {layouts[0].table.name: layouts for layouts in outcomes}
 
 
@@ -104,21 +110,42 @@ def _read_layout(spark: SparkSession, layout: Layout) -> DataFrame:
     if layout.missing or layout.extra or layout.misspelt:
         log.warning(
             "header of %s: missing %s, extra %s, misspelt %s",
-            layout.files[0],
+            layout.first_file,
             layout.missing,
             layout.extra,
             layout.misspelt,
         )
-    schema = ", ".join(
-        f"{column.raw_name} {column.raw_type}" if column else f"unknown_{position} string"
-        for position, column in enumerate(layout.fields)
-    )
     columns = (
         column.raw_name
         if column in layout.fields
         else F.lit(None).cast(column.raw_type).alias(column.raw_name)
         for column in layout.table.fields
     )
-    records = spark.read.schema(schema).options(**READ_OPTIONS, lineSep=layout.line_end)
-    source_file = F.col("_metadata.file_path").alias(SOURCE_FILE)
-    return records.csv(list(layout.files)).select(*columns, source_file)
+    limit = int(spark.conf.get(UNSPLIT_BYTES_SETTING, str(UNSPLIT_BYTES)))
+    by_reader = defaultdict(list)
+    for path, size in layout.files.items():
+        is_split = size > limit and path.lower().endswith(".csv")
+        by_reader[_read_split if is_split else _read_unsplit].append(path)
+    parts = (read(spark, layout, paths) for read, paths in by_reader.items())
+    return stacked(parts).select(*columns, SOURCE_FILE)
+
+
+def _read_unsplit(spark: SparkSession, layout: Layout, paths: list[str]) -> DataFrame:
+    reader = spark.read.schema(_schema(layout)).options(**READ_OPTIONS, lineSep=layout.line_end)
+    return reader.csv(paths).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
+def _read_split(spark: SparkSession, layout: Layout, paths: list[str]) -> DataFrame:
+    cells = F.from_csv("record", _schema(layout), {**DIALECT, "mode": READ_OPTIONS["mode"]})
+    return (
+        split_records(spark, paths, layout.line_end)
+        .where(~F.col("record").isin("", layout.header_line))
+        .select(F.inline(F.array(cells)), F.col("file").alias(SOURCE_FILE))
+    )
+
+
+def _schema(layout: Layout) -> str:
+    return ", ".join(
+        f"{column.raw_name} {column.raw_type}" if column else f"unknown_{position} string"
+        for position, column in enumerate(layout.fields)
+    )

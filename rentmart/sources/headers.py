@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import csv
 from collections import Counter, defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -28,15 +28,22 @@ class ExtractError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """Files with one and the same header line. ``fields`` is ``None`` under an unknown header."""
+    """Files with one and the same header line, each with its size in bytes.
+
+    ``fields`` has the column under each header, or ``None`` where the header is unknown.
+    """
 
     table: SourceTable
-    files: tuple[str, ...]
+    files: Mapping[str, int]
     header_line: str
     line_end: str
     headers: tuple[str, ...]
     fields: tuple[Field | None, ...]
 
+    @property
+    def first_file(self) -> str:
+        return next(iter(self.files))
+
     @property
     def missing(self) -> list[str]:
         return [column.header for column in self.table.fields if column not in self.fields]
@@ -66,25 +73,25 @@ def find_layouts(
     lacks a ``required`` one. By default all of the table's columns are required.
     """
     files = Files(spark)
-    paths = []
+    sizes: dict[str, int] = {}
     for location in locations:
-        found = files.data_files(location) if files.exists(location) else []
+        found = files.data_files(location) if files.exists(location) else {}
         if not found:
             raise ExtractError(f"{table.name}: no file at {location}")
-        paths += found
+        sizes |= found
 
-    readers = min(1 + len(paths) // _FILES_PER_READER, _MOST_READERS)
-    by_line = defaultdict(list)
-    for path, line in zip(paths, for_each(spark, files.first_line, paths, readers)):
-        by_line[line].append(path)
+    readers = min(1 + len(sizes) // _FILES_PER_READER, _MOST_READERS)
+    by_line: dict[bytes, dict[str, int]] = defaultdict(dict)
+    for path, line in zip(sizes, for_each(spark, files.first_line, sizes, readers)):
+        by_line[line][path] = sizes[path]
 
-    layouts = [_layout(table, line, tuple(group)) for line, group in by_line.items()]
+    layouts = [_layout(table, line, group) for line, group in by_line.items()]
     for layout in layouts:
         _check(layout, table.fields if required is None else required)
     return layouts
 
 
-def _layout(table: SourceTable, line: bytes, files: tuple[str, ...]) -> Layout:
+def _layout(table: SourceTable, line: bytes, files: Mapping[str, int]) -> Layout:
     text = line.decode("utf-8-sig", errors="replace")
     cells = text.rstrip("\r\n")
     headers = tuple(header.strip() for header in next(csv.reader([cells]), []))
@@ -98,7 +105,7 @@ def _layout(table: SourceTable, line: bytes, files: tuple[str, ...]) -> Layout:
 
 
 def _check(layout: Layout, required: Collection[Field]) -> None:
-    where = f"{layout.table.name}: {layout.files[0]}"
+    where = f"{layout.table.name}: {layout.first_file}"
     lacking = [column.header for column in required if column not in layout.fields]
     if lacking:
         raise ExtractError(f"{where} has no column {', '.join(lacking)}")

@@ -1,0 +1,65 @@
+"""Splitting one large CSV file between tasks although its cells may hold line breaks.
+
+Spark reads such a file in a single task, because a task that starts in the middle cannot know
+whether it is inside a quoted cell. Counting quotes settles that. A record that spans several lines
+has an odd number of quotes in its first and its last line and an even number in all others. So a
+line continues a record exactly if an odd number of such *odd lines* come before it in its file.
+
+This takes a cell with a quote in it to be quoted, as the CSV standard demands.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_SPLIT = ["file", "split_start", "split_length"]
+
+
+def split_records(spark: SparkSession, files: Sequence[str], line_end: str) -> DataFrame:
+    """The ``file`` and the text of every ``record`` of uncompressed CSV files, headers included.
+
+    Files without line breaks in cells need no shuffle. Otherwise each split is sorted on its own,
+    and only the lines of the broken records are brought together.
+    """
+    lines = spark.read.text(list(files), lineSep=line_end).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split_start",
+        "_metadata.file_block_length AS split_length",
+        "value AS line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_odd""",
+    )
+    if lines.where("is_odd").isEmpty():
+        return lines.selectExpr("file", "line AS record")
+
+    counted = _with_odd_lines_before(lines)
+    is_piece = F.expr("is_odd OR odd_before % 2 = 1")
+    pieces = F.sort_array(F.collect_list(F.struct("split_start", "place", "line")))
+    rejoined = (
+        counted.where(is_piece)
+        .groupBy("file", F.expr("odd_before DIV 2"))
+        .agg(F.array_join(pieces["line"], line_end).alias("record"))
+    )
+    whole = counted.where(~is_piece).selectExpr("file", "line AS record")
+    return whole.union(rejoined.select("file", "record"))
+
+
+def _with_odd_lines_before(lines: DataFrame) -> DataFrame:
+    """Add each line's ``place`` in its split, and the number of odd lines before it in its file."""
+    earlier = (Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file").orderBy("split_start").rowsBetween(*earlier)
+    in_split = Window.partitionBy(*_SPLIT).orderBy("place").rowsBetween(*earlier)
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.count_if("is_odd").alias("odd_lines"))
+        .select(*_SPLIT, F.zeroifnull(F.sum("odd_lines").over(in_file)).alias("before_split"))
+    )
+    before_split = F.coalesce("before_split", F.raise_error("a file was split in two ways"))
+    return (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .withColumn("within_split", F.count_if("is_odd").over(in_split))
+        .join(splits, _SPLIT, "left")
+        .withColumn("odd_before", before_split + F.col("within_split"))
+    )

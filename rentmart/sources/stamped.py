@@ -7,18 +7,19 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.catalog import EXTRACTED, STAMP, SourceTable
+from rentmart.catalog import EXTRACTED, SOURCES, STAMP, SourceTable
 from rentmart.operators.frames import literal_rows, stacked
 from rentmart.runtime.files import Files
 from rentmart.runtime.parallel import for_each
 from rentmart.sources.csv_extracts import SOURCE_FILE, read_layouts
 from rentmart.sources.headers import find_layouts
-from rentmart.sources.store import ExtractStore
+from rentmart.sources.store import StoreOrPath, open_store
 
 _NAME = r"(\d{4}-\d\d-\d\d)_(\d\d-\d\d(?:-\d\d(?:\.\d{1,6})?)?)_([A-Za-z]+)\.(?i:csv)"
 _PATH = rf"/{_NAME}(?:/[^/]+)?$"
@@ -37,9 +38,11 @@ def stamp_in(path: str) -> Column:
     return F.concat_ws(" ", day, clock).cast("timestamp_ntz")
 
 
-def stamped_files(spark: SparkSession, folder: str) -> dict[SourceTable, list[str]]:
+def stamped_files(
+    spark: SparkSession, folder: str, wanted: Iterable[SourceTable]
+) -> dict[SourceTable, list[str]]:
     """The stamped extracts in ``folder`` by table. Files with other names are ignored."""
-    tables = {table.file_stem: table for table in EXTRACTED}
+    tables = {table.file_stem: table for table in wanted}
     found = defaultdict(list)
     for name in Files(spark).names(folder):
         parts = re.fullmatch(_NAME, name)
@@ -51,18 +54,17 @@ def stamped_files(spark: SparkSession, folder: str) -> dict[SourceTable, list[st
 def read_stamped(spark: SparkSession, table: SourceTable, paths: list[str]) -> DataFrame:
     """The raw rows of one table's stamped files, each tagged with the stamp of its file."""
     rows = read_layouts(spark, find_layouts(spark, paths, table))
-    return rows.withColumn(STAMP, stamp_in(SOURCE_FILE)).drop(SOURCE_FILE)
+    return rows.withColumn(table.stamp, stamp_in(SOURCE_FILE)).drop(SOURCE_FILE)
 
 
 def catalogue_stamped_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stamped extract in ``folder``, with its number of records and range of ids."""
-    found = stamped_files(spark, folder)
+    found = stamped_files(spark, folder, EXTRACTED)
 
     def ids_of(table: SourceTable) -> DataFrame:
         rows = read_stamped(spark, table, found[table])
-        return rows.select(F.lit(table.file_stem).alias("table_name"), STAMP, "id", is_record)
+        return rows.selectExpr(f"'{table.file_stem}' AS table_name", STAMP, "id", "true AS is_row")
 
-    is_record = F.lit(True).alias("is_record")
     # The listing keeps a file that holds nothing but its header in the catalogue.
     listing = literal_rows(
         spark,
@@ -72,13 +74,13 @@ def catalogue_stamped_files(spark: SparkSession, folder: str) -> DataFrame:
         "table_name",
         stamp_in("path").alias(STAMP),
         F.lit(None).cast("bigint").alias("id"),
-        F.lit(False).alias("is_record"),
+        F.lit(False).alias("is_row"),
     )
     return (
         stacked([listing, *for_each(spark, ids_of, found)])
         .groupBy("table_name", STAMP)
         .agg(
-            F.count_if("is_record").alias("row_count"),
+            F.count_if("is_row").alias("row_count"),
             F.count_distinct("id").alias("key_count"),
             F.min("id").alias("min_id"),
             F.max("id").alias("max_id"),
@@ -86,13 +88,14 @@ def catalogue_stamped_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def land_stamped_files(spark: SparkSession, folder: str, store_folder: str) -> list[str]:
+def land_stamped_files(spark: SparkSession, folder: str, store: StoreOrPath) -> list[str]:
     """Put the stamped extracts of ``folder`` into an extract store, and name the tables landed.
 
-    Each extract becomes one partition, so landing a file again changes nothing.
+    Each extract becomes one partition, so landing a file again changes nothing. The lines of a
+    statement download count as received at its stamp.
     """
-    found = stamped_files(spark, folder)
-    store = ExtractStore(spark, store_folder)
+    found = stamped_files(spark, folder, SOURCES.values())
+    store = open_store(spark, store)
 
     def land(table: SourceTable) -> str:
         store.put(table.name, read_stamped(spark, table, found[table]))

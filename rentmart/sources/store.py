@@ -8,18 +8,22 @@ feed rather than a series of copies, so all of its lines are current.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.catalog import SOURCES, STAMP
 from rentmart.functions.cells import typed
-from rentmart.functions.dates import moment
+from rentmart.functions.dates import moment, partition_name
 from rentmart.functions.text import says
 from rentmart.operators.frames import literal_rows, stacked
+from rentmart.operators.repeats import one_per_key
+from rentmart.runtime.files import Files
+from rentmart.runtime.scratch import scratch_path, stored_at
 
 
 def is_live() -> Column:
@@ -38,6 +42,7 @@ class ExtractStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._newest: dict[str, datetime] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -55,14 +60,18 @@ class ExtractStore:
         return self.stamps_by_table([name])[name]
 
     def stamps_by_table(self, names: Iterable[str]) -> dict[str, list[datetime]]:
-        """The ``stamps`` of several tables, found in one job."""
+        """The ``stamps`` of several tables, found in one job that spares later ones the search."""
         stamps: dict[str, list[datetime]] = {name: [] for name in names}
         extracts = stacked(self.raw(name).selectExpr(f"'{name}' AS name", STAMP) for name in stamps)
         for name, stamp in sorted(extracts.distinct().collect()):
             stamps[name].append(stamp)
+        self._newest |= {name: found[-1] for name, found in stamps.items() if found}
         return stamps
 
     def newest_stamp(self, name: str) -> Column:
+        """The time of a table's newest extract; null if it has none."""
+        if name in self._newest:
+            return moment(self._newest[name])
         return self.raw(name).selectExpr(f"max({STAMP})").scalar()
 
     def report_date(self, name: str) -> Column:
@@ -71,7 +80,7 @@ class ExtractStore:
 
     def extract(self, name: str, stamp: datetime) -> DataFrame:
         """The raw rows of one extract, each once."""
-        return self.raw(name).where(F.col(STAMP) == moment(stamp)).dropDuplicates(["id"])
+        return one_per_key(self.raw(name).where(F.col(STAMP) == moment(stamp)), ["id"])
 
     def newest(self, name: str) -> DataFrame:
         """The raw rows of the newest extract, repeats included."""
@@ -93,23 +102,57 @@ class ExtractStore:
         """The typed current rows. ``where`` is applied before the shuffle that drops repeats."""
         rows = self.typed_newest(name)
         rows = rows if where is None else rows.where(where)
-        return rows.dropDuplicates([SOURCES[name].key.name])
+        return one_per_key(rows, [SOURCES[name].key.name])
 
     def live(self, name: str, where: Column | None = None) -> DataFrame:
         """The typed current rows that are not cancelled."""
         return self.current(name, is_live() if where is None else is_live() & where)
 
     def put(self, name: str, extracts: DataFrame) -> None:
-        """Store raw rows as one partition per extract, replacing just the extracts among them."""
-        writer = extracts.write.partitionBy(STAMP).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(name))
-        self._opened.pop(name, None)
+        """Store raw rows as one partition per stamp, replacing just the extracts among them."""
+        writer = extracts.write.partitionBy(SOURCES[name].stamp).mode("overwrite")
+        with self._changing(name) as folder:
+            writer.option("partitionOverwriteMode", "dynamic").parquet(folder)
 
-    def empty_extract(self, name: str, stamp: datetime) -> None:
-        """Leave an extract's partition without rows, which ``put`` has no way to express."""
-        partition = F.regexp_extract("_metadata.file_path", f"^(.*/{STAMP}=[^/]+)/[^/]+$", 1)
-        rows = self.raw(name).where(F.col(STAMP) == moment(stamp))
+    def put_empty(self, name: str, stamp: datetime) -> None:
+        """Store an extract that has no rows, which ``put`` has no way to express."""
         nothing = literal_rows(self.spark, [], SOURCES[name].raw_schema)
-        for (folder,) in rows.select(partition).distinct().collect():
-            nothing.write.mode("overwrite").parquet(unquote(folder))
+        with self._changing(name) as folder:
+            nothing.write.mode("overwrite").parquet(f"{folder}/{partition_name(STAMP, stamp)}")
+
+    @contextmanager
+    def _changing(self, name: str) -> Iterator[str]:
+        folder, partition = self.path(name), f"{SOURCES[name].stamp}="
+        if not all(entry.startswith(partition) for entry in Files(self.spark).names(folder)):
+            raise ValueError(f"{folder} must have one partition per stamp to be written to")
+        yield folder
         self._opened.pop(name, None)
+        self._newest.pop(name, None)
+
+
+class SharedStore(ExtractStore):
+    """A store for running many jobs in a row on extracts that do not change meanwhile.
+
+    Typing a table and dropping its repeats is most of the cost of most reports. This store does it
+    when the first job asks, and keeps the current rows in the working space for the others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._kept_in = scratch_path(spark, "current")
+        self._kept: dict[str, DataFrame] = {}
+        self._locks = {name: threading.Lock() for name in SOURCES}
+
+    def current(self, name: str, where: Column | None = None) -> DataFrame:
+        with self._locks[name]:
+            if name not in self._kept:
+                self._kept[name] = stored_at(super().current(name), f"{self._kept_in}/{name}")
+        return self._kept[name] if where is None else self._kept[name].where(where)
+
+
+StoreOrPath = ExtractStore | str
+
+
+def open_store(spark: SparkSession, store: StoreOrPath) -> ExtractStore:
+    """The given store, or the one in the given folder."""
+    return store if isinstance(store, ExtractStore) else ExtractStore(spark, store)

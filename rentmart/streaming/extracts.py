@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from rentmart.catalog import STAMP, SourceTable
 from rentmart.functions.cells import typed, typed_schema
-from rentmart.streaming.tables import StreamedTable
+from rentmart.operators.repeats import one_per_key
+from rentmart.sinks.increments import BatchLog
+from rentmart.streaming.tables import StreamedTable, reused, span_of
 
 
 class ExtractHistory(StreamedTable):
     """The typed rows of every extract of a table, once per stamp and id.
 
-    The table's key absorbs a row that comes again in a later file, so the stream keeps no state
-    and no extract is ever too late.
+    A batch is checked against the stored rows of its own stamps only. So the stream keeps no state,
+    no extract is ever too late, and the history is never rewritten.
     """
 
     key = (STAMP, "id")
@@ -24,11 +26,19 @@ class ExtractHistory(StreamedTable):
         self.schema = f"{STAMP} timestamp_ntz, {typed_schema(source)}"
         super().__init__(spark, folder)
 
+    def open_table(self, folder: str) -> BatchLog:
+        return BatchLog(self.spark, folder, self.schema)
+
     def prepare(self, extracts: DataFrame) -> DataFrame:
         return typed(extracts, self._source)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(batch, rows.dropDuplicates(list(self.key)))
+        with reused(one_per_key(rows, self.key)) as arrived:
+            span = span_of(arrived, STAMP, STAMP)
+            if span is None:
+                return
+            stored = self.table.read().where(F.col(STAMP).between(*span))
+            self.table.append(batch, arrived.join(stored, list(self.key), "left_anti"))
 
 
 class LatestRows(StreamedTable):
@@ -45,15 +55,13 @@ class LatestRows(StreamedTable):
         return typed(extracts, self._source)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        newest = F.max_by(F.struct(*rows.drop("id").columns), STAMP).alias("newest")
         stored = self.table.read().selectExpr("id", f"{STAMP} AS stored_ts")
         newer = (
-            rows.groupBy("id")
-            .agg(newest)
+            one_per_key(rows, self.key, greatest=STAMP)
             .join(stored, "id", "left")
-            .where(f"stored_ts IS NULL OR newest.{STAMP} > stored_ts")
+            .where(f"stored_ts IS NULL OR {STAMP} > stored_ts")
         )
-        self.table.upsert(batch, newer.select("id", "newest.*"))
+        self.table.upsert(batch, newer)
 
     def read(self) -> DataFrame:
         """The rows, with ``is_removed`` for those that the newest extract so far lacks."""

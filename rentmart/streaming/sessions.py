@@ -1,4 +1,4 @@
-"""Split payments: sums that a tenant sends in quick succession because each transfer has a limit."""
+"""Split payments: sums that a tenant sends in quick succession, as each transfer has a limit."""
 
 from __future__ import annotations
 
@@ -43,7 +43,8 @@ class PaymentSessions(StreamedTable):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         minute = "timestampdiff(MINUTE, TIMESTAMP_NTZ '1900-01-01', transaction_date)"
-        slots = rows.groupBy("tenant_id", F.expr(f"{minute} DIV {SESSION_GAP_MINUTES} AS slot")).agg(
+        slot = F.expr(f"{minute} DIV {SESSION_GAP_MINUTES} AS slot")
+        slots = rows.groupBy("tenant_id", slot).agg(
             F.min("transaction_date").alias("session_start"),
             F.max("transaction_date").alias("session_end"),
             F.count("*").alias("line_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentmart.functions.dates import moment
-from rentmart.sinks.increments import KeyedTable
+from rentmart.sinks.increments import BatchLog, KeyedTable
 
 
 class StreamedTable(ABC):
@@ -28,7 +28,11 @@ class StreamedTable(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.table = KeyedTable(spark, f"{self.folder}/rows", self.schema, self.key)
+        self.table = self.open_table(f"{self.folder}/rows")
+
+    def open_table(self, folder: str) -> KeyedTable | BatchLog:
+        """Where the rows are kept: by default in a table in which a batch replaces rows by key."""
+        return KeyedTable(self.spark, folder, self.schema, self.key)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

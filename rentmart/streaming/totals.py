@@ -2,7 +2,7 @@
 
 Overlapping downloads repeat lines, so each job first drops the transaction codes it has seen.
 Where no line may be lost to lateness, that memory cannot expire. It is spread by code over all
-state partitions, and belongs in the RocksDB state store once it outgrows the executors' heap.
+state partitions, and ``open_session`` keeps it in RocksDB, off the executors' heap.
 """
 
 from __future__ import annotations
@@ -30,13 +30,15 @@ class DailyTotals(StreamedTable):
     """Lines and money per day and kind. Very late and undated lines are set aside instead.
 
     The feed comes in the order of ``received_ts`` and a repeat carries its original's, so a code
-    is only remembered for ``disorder``: the most by which the feed may be out of order.
+    need only be remembered for ``disorder``, such as ``7 days``: the most by which the feed can be
+    out of order. A line that is older on arrival is taken for a repeat. Without ``disorder`` every
+    code is remembered and any order is safe.
     """
 
     schema = f"day date, kind string, line_count bigint, total {TOTAL}"
     key = ("day", "kind")
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = "7 days") -> None:
+    def __init__(self, spark: SparkSession, folder: str, disorder: str | None = None) -> None:
         super().__init__(spark, folder)
         self._disorder = disorder
         self.set_aside = KeyedTable(
@@ -50,13 +52,18 @@ class DailyTotals(StreamedTable):
         is_late = F.col(FEED.stamp) > F.col("transaction_date") + hours(LATE_AFTER_HOURS)
         reason = F.when(F.col("transaction_date").isNull(), "undated").when(is_late, "late")
         lines = typed(feed.withColumn("line", F.struct("*")), FEED).withColumn("reason", reason)
+        timely = lines.where("reason IS NULL").select(
+            "mpesa_id",
+            F.col(FEED.stamp).cast("timestamp").alias("received"),
+            day_of("transaction_date").alias("day"),
+            folded("transaction_type").alias("kind"),
+            "amount",
+        )
+        if self._disorder:
+            timely = timely.withWatermark("received", self._disorder)
         totals = (
-            lines.where("reason IS NULL")
-            .withColumn("received", F.col(FEED.stamp).cast("timestamp"))
-            .withWatermark("received", self._disorder)
-            .select("mpesa_id", "received", "transaction_date", "transaction_type", "amount")
-            .dropDuplicates(["mpesa_id", "received"])
-            .groupBy(day_of("transaction_date").alias("day"), folded("transaction_type").alias("kind"))
+            timely.dropDuplicates(["mpesa_id", "received"])
+            .groupBy(*self.key)
             .agg(F.count("*").alias("line_count"), total("amount").alias("total"))
         )
         return stacked([totals, lines.where("reason IS NOT NULL").select("line", "reason")])
@@ -136,9 +143,9 @@ class BuildingCollections(StreamedTable):
                 .withColumn("days_in", each_between(F.lit(0), F.lit(WINDOW_DAYS - 1)))
                 .withColumn("first_day", F.date_sub("day", "days_in"))
             )
-            stored = self.table.read((F.col("last_day") >= span[0]) & (F.col("first_day") <= span[1]))
+            is_touched = (F.col("last_day") >= span[0]) & (F.col("first_day") <= span[1])
             changed = (
-                stacked([stored, added])
+                stacked([self.table.read(is_touched), added])
                 .groupBy(*self.key)
                 .agg(*sums, F.count("day").alias("days_added"))
                 .where("days_added > 0")
