@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from rentmart.catalog import SOURCES, STAMP, Field, Kind, SourceTable
@@ -141,7 +141,8 @@ def _cell(draw: random.Random, column: Field) -> int | str | None:
         case Kind.WHOLE:
             return str(draw.randrange(4))
         case Kind.DATE:
-            return str(date(2025, 6, 15) + timedelta(15 * draw.randrange(-40, 4) + draw.randrange(2)))
+            days = 15 * draw.randrange(-40, 4) + draw.randrange(2)
+            return str(STAMPS[-1].date() + timedelta(days))
         case Kind.TIME:
             return _time(draw).isoformat(draw.choice(" T")) + draw.choice(("", "", "", ".000001"))
     return _text(draw, column.raw_name)
