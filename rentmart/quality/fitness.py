@@ -14,21 +14,13 @@ from pyspark.sql import functions as F
 
 from rentmart.catalog import EXTRACTED, STAMP, Field, SourceTable
 from rentmart.functions.cells import parsing_sql
-from rentmart.functions.dates import moment
+from rentmart.functions.dates import day_of, moment
 from rentmart.operators.frames import stacked
-from rentmart.sources.store import ExtractStore, StoreOrPath, open_store
+from rentmart.sources.store import StoreOrPath, open_store
 
 # The most that each check lets pass.
 LIMITS = {"days_behind": 0, "rows_lost": 0.05, "cells_emptied": 0.2, "cells_unreadable": 0.05}
 
-# The checks of a whole table are made on the row of its id column.
-_MEASURES = {
-    "days_behind": "NULL, IF(column_name = 'id', days_behind, NULL)",
-    "rows_lost": "NULL, IF(column_name = 'id', 1 - row_count / before.row_count, NULL)",
-    "cells_emptied": "column_name, before.filled / before.row_count - filled / row_count",
-    "cells_unreadable": "column_name, try_divide(filled - readable, filled)",
-}
-
 
 def extract_fitness(
     spark: SparkSession, store: StoreOrPath, limits: Mapping[str, float] = LIMITS
@@ -37,41 +29,73 @@ def extract_fitness(
 
     ``days_behind`` is how much older a table's newest extract is than the newest of all. The others
     are shares: of rows lost and of cells emptied since the extract before, and of filled cells that
-    cannot be read. The two newest extracts are scanned once, and only counts are shuffled.
+    cannot be read. Only the two newest extracts are read, and only their ids are shuffled.
     """
     store = open_store(spark, store)
     stamps = store.stamps_by_table(table.name for table in EXTRACTED)
     newest = max((stamp for found in stamps.values() for stamp in found), default=datetime.min)
-    in_order = Window.partitionBy("table_name", "column_name").orderBy(STAMP)
-    checks = ", ".join(f"'{name}', {_MEASURES[name]}, {limit}D" for name, limit in limits.items())
+
+    def two_newest(table: SourceTable) -> DataFrame:
+        since = min(stamps[table.name][-2:], default=newest)
+        rows = store.raw(table.name).where(F.col(STAMP) >= moment(since))
+        return rows.withColumn("table_name", F.lit(table.name))
+
+    extracts = {table: two_newest(table) for table in EXTRACTED}
+    allowed = F.create_map(*(F.lit(part) for limit in limits.items() for part in limit))
     return (
-        stacked(_counts(store, table, stamps[table.name][-2:]) for table in EXTRACTED)
-        .withColumn("before", F.lag(F.struct("row_count", "filled")).over(in_order))
-        .withColumn("is_newest", F.lead(STAMP).over(in_order).isNull())
-        .where("is_newest")
-        .withColumn("days_behind", F.datediff(moment(newest.date()), STAMP).cast("double"))
-        .selectExpr(
-            "table_name",
-            f"stack({len(limits)}, {checks}) AS (check_name, column_name, measured, allowed)",
-        )
-        .where("measured IS NOT NULL")
+        stacked([_column_checks(extracts), _table_checks(extracts, newest)])
+        .withColumn("allowed", F.try_element_at(allowed, "check_name").cast("double"))
         .withColumn("passed", F.col("measured") <= F.col("allowed"))
+        .where("passed IS NOT NULL")
     )
 
 
-def _counts(store: ExtractStore, table: SourceTable, stamps: Sequence[datetime]) -> DataFrame:
-    """The rows, and the filled and the readable cells, of each column in the given extracts."""
+def _table_checks(extracts: Mapping[SourceTable, DataFrame], newest: datetime) -> DataFrame:
+    sizes = (
+        stacked(rows.select("table_name", STAMP, "id") for rows in extracts.values())
+        .groupBy("table_name", STAMP)
+        .agg(F.count_distinct("id").alias("ids"))
+    )
+    measures = {
+        "days_behind": F.datediff(moment(newest.date()), day_of(STAMP)),
+        "rows_lost": 1 - F.col("ids") / F.col("before"),
+    }
+    return (
+        _newest_and_before(sizes, ["table_name"], "ids")
+        .withColumns(measures)
+        .unpivot("table_name", list(measures), "check_name", "measured")
+    )
 
-    def counted(column: Field) -> str:
-        name = column.raw_name
-        readable = f"count({parsing_sql(name, column.kind)})" if column.is_parsed else "NULL"
-        return f"struct('{name}' AS column_name, count({name}) AS filled, {readable} AS readable)"
 
-    columns = F.expr(f"array({', '.join(map(counted, table.fields))})")
+def _column_checks(extracts: Mapping[SourceTable, DataFrame]) -> DataFrame:
+    def shares_of(table: SourceTable) -> DataFrame:
+        columns = F.expr(f"array({', '.join(map(_shares, table.fields[1:]))}) AS columns")
+        per_extract = extracts[table].groupBy("table_name", STAMP).agg(columns)
+        return per_extract.select("table_name", STAMP, F.inline("columns"))
+
+    column = ["table_name", "column_name"]
     return (
-        store.raw(table.name)
-        .where(F.col(STAMP).isin([moment(stamp) for stamp in stamps]))
-        .groupBy(STAMP)
-        .agg(F.count("*").alias("row_count"), columns.alias("columns"))
-        .selectExpr(f"'{table.name}' AS table_name", STAMP, "row_count", "inline(columns)")
+        _newest_and_before(stacked(map(shares_of, extracts)), column, "filled")
+        .withColumn("cells_emptied", F.col("before") - F.col("filled"))
+        .unpivot(column, ["cells_emptied", "cells_unreadable"], "check_name", "measured")
+    )
+
+
+def _shares(column: Field) -> str:
+    """Aggregate: the share of a column's cells that are filled, and of those the unreadable."""
+    filled = f"count({column.raw_name})"
+    read = f"count({parsing_sql(column.raw_name, column.kind)})" if column.is_parsed else "NULL"
+    return (
+        f"struct('{column.raw_name}' AS column_name, {filled} / count(*) AS filled,"
+        f" try_divide({filled} - {read}, {filled}) AS cells_unreadable)"
+    )
+
+
+def _newest_and_before(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """Each key's row of the newest extract, with the ``measure`` of the one ``before``."""
+    in_order = Window.partitionBy(*keys).orderBy(STAMP)
+    return (
+        rows.withColumn("before", F.lag(measure).over(in_order))
+        .withColumn("is_newest", F.lead(STAMP).over(in_order).isNull())
+        .where("is_newest")
     )

@@ -47,7 +47,7 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan that computing the result ended up with."""
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
-    return plan.rsplit("== Initial Plan ==", 1)[0]
+    return plan.partition("\n+- == Initial Plan ==")[0]
 
 
 @cache
