@@ -76,6 +76,11 @@ class SourceTable:
     def raw_schema(self) -> str:
         return ", ".join(f"{column.raw_name} {column.raw_type}" for column in self.fields)
 
+    @property
+    def stored_schema(self) -> str:
+        """The raw columns and the stamp, as the extract store keeps them."""
+        return f"{self.raw_schema}, {self.stamp} timestamp_ntz"
+
     @property
     def parsed_fields(self) -> list[Field]:
         return [column for column in self.fields if column.is_parsed]

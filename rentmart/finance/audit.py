@@ -9,24 +9,19 @@ from rentmart.functions.amounts import TOTAL
 from rentmart.functions.text import folded_code
 from rentmart.operators.joins import lookup
 from rentmart.operators.ordered import Reach, running_max, running_sum, with_running
-from rentmart.operators.repeats import one_per_key
-from rentmart.sources.store import StoreOrPath, is_live, open_store
+from rentmart.runtime.scratch import materialize
+from rentmart.sources.store import StoreOrPath, open_store
 
 SAMPLING_INTERVAL = 500_000
 _DOCUMENT_NUMBER = r"^ *[A-Za-z]+-[0-9]{1,18} *\z"
 
 
 def double_captured_receipts(spark: SparkSession, store: StoreOrPath) -> DataFrame:
-    """The live receipts that repeat the transaction code and amount of one with a smaller id.
-
-    A row that was merely exported twice cannot change which id is the smallest or the greatest, so
-    such repeats are dropped among the findings rather than among all receipts.
-    """
+    """The live receipts that repeat the transaction code and amount of one with a smaller id."""
     payment = ["reference", "amount"]
-    receipts = (
+    receipts = materialize(
         open_store(spark, store)
-        .typed_newest("receipts")
-        .where(is_live())
+        .live("receipts")
         .select(
             F.col("id").alias("receipt_id"),
             "tenancy_id",
@@ -45,7 +40,7 @@ def double_captured_receipts(spark: SparkSession, store: StoreOrPath) -> DataFra
         .where("original_id < last_id")
     )
     captures = lookup(receipts, originals, payment, spread_by="receipt_id", how="inner")
-    return one_per_key(captures.where("receipt_id != original_id"), ["receipt_id"]).selectExpr(
+    return captures.where("receipt_id != original_id").selectExpr(
         "receipt_id",
         "original_id",
         *payment,

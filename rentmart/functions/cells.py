@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentmart.catalog import Field, Kind, SourceTable
+from rentmart.catalog import Kind, SourceTable
+
+UNREADABLE = "unreadable"
 
 _DAY = "(19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
@@ -50,17 +52,29 @@ def typed(raw: DataFrame, table: SourceTable) -> DataFrame:
     return raw.selectExpr(*own, *(name for name in raw.columns if name not in table.raw_names))
 
 
-def unreadable_cells(raw: DataFrame, table: SourceTable) -> DataFrame:
-    """One row for each cell of ``raw`` that holds text which ``typed`` turns into null."""
+def checked(raw: DataFrame, table: SourceTable) -> DataFrame:
+    """``typed`` rows with one more column, a struct that keeps the text of unreadable cells.
+
+    From these, both the values and the rejects can be had without parsing anything twice.
+    """
+    if not table.parsed_fields:
+        return typed(raw, table)
+    texts = ", ".join(f"{column.raw_name} AS {column.name}" for column in table.parsed_fields)
+    names = (column.name for column in table.parsed_fields)
+    kept = ", ".join(f"IF({name} IS NULL, {UNREADABLE}.{name}, NULL) AS {name}" for name in names)
+    rows = typed(raw.selectExpr("*", f"struct({texts}) AS {UNREADABLE}"), table)
+    return rows.withColumn(UNREADABLE, F.expr(f"struct({kept})"))
 
-    def described(column: Field) -> str:
-        name, value = column.raw_name, parsing_sql(column.raw_name, column.kind)
-        return f"'{name}', '{column.kind.value}', IF(({value}) IS NULL, {name}, NULL)"
 
-    cells = ", ".join(map(described, table.parsed_fields))
-    return raw.selectExpr(
+def unreadable_cells(rows: DataFrame, table: SourceTable) -> DataFrame:
+    """One row for each cell of ``checked`` rows that held text but gave no value."""
+    cells = ", ".join(
+        f"'{column.raw_name}', '{column.kind.value}', {UNREADABLE}.{column.name}"
+        for column in table.parsed_fields
+    )
+    return rows.selectExpr(
         f"'{table.name}' AS table_name",
-        f"CAST({table.key.raw_name} AS string) AS row_key",
+        f"CAST({table.key.name} AS string) AS row_key",
         f"stack({len(table.parsed_fields)}, {cells}) AS (column_name, expected, raw_value)",
     ).where("raw_value IS NOT NULL")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 def moment(value: date | datetime) -> Column:
     """A date, or a timestamp without zone, as a literal."""
     sql_type = "timestamp_ntz" if isinstance(value, datetime) else "date"
-    return F.lit(value.isoformat()).cast(sql_type)
+    return F.expr(f"{sql_type} '{value}'")
 
 
 def moments(times: Iterable[datetime]) -> Column:
@@ -21,12 +21,23 @@ def moments(times: Iterable[datetime]) -> Column:
     return F.expr(f"CAST(array({listed}) AS array<timestamp_ntz>)")
 
 
+def is_one_of(column: str, times: Iterable[datetime]) -> Column:
+    """Whether a time column has one of these values, in a form that prunes partitions."""
+    return F.col(column).isin([moment(time) for time in times])
+
+
 def partition_name(column: str, value: date | datetime) -> str:
     """The name that Spark gives the folder of a partition with this date or time."""
     text = str(value).rstrip("0") if "." in str(value) else str(value)
     return f"{column}={text.replace(':', '%3A')}"
 
 
+def parse_time(text: str) -> datetime:
+    """An ISO time whose seconds are optional, and whose fraction may have any length up to six."""
+    whole, _, fraction = text.partition(".")
+    return datetime.fromisoformat(whole).replace(microsecond=int(f"{fraction:0<6}"))
+
+
 def day_of(time: str) -> Column:
     """The date of a time column."""
     return F.expr(f"CAST({time} AS date)")

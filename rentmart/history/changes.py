@@ -42,8 +42,7 @@ def tenant_latest_version(spark: SparkSession, store: StoreOrPath) -> DataFrame:
 
 def snapshot_diff(store: ExtractStore, name: str) -> DataFrame:
     """Each id of a table's two newest extracts as added, removed, changed or same."""
-    earlier = store.raw(name).where(F.col(STAMP) < store.newest_stamp(name))
-    previous = store.raw(name).where(F.col(STAMP) == earlier.select(F.max(STAMP)).scalar())
+    previous = store.extracts(name, store.stamps(name)[-2:-1])
     old, new = (one_per_key(rows.drop(STAMP), ["id"]) for rows in (previous, store.newest(name)))
     change = (
         F.when(F.col("old").isNull(), "added")
@@ -129,12 +128,11 @@ def extract_change_summary(spark: SparkSession, store: StoreOrPath) -> DataFrame
             F.expr("count_if(new IS NULL) AS removed"),
             F.expr("count_if(old != new) AS changed"),
         )
-        .where("row_count > 0")
     )
-    table_no = F.col("table_no")
-    return counts.select(
-        F.lit(list(stamps))[table_no].alias("table_name"),
-        F.array(*map(moments, stamps.values()))[table_no][F.col("extract_no")].alias(STAMP),
+    timeline = F.array(*map(moments, stamps.values()))[F.col("table_no")]
+    return counts.where(F.col("extract_no") < F.size(timeline)).select(
+        F.lit(list(stamps))[F.col("table_no")].alias("table_name"),
+        timeline[F.col("extract_no")].alias(STAMP),
         *counts.columns[2:],
         F.expr("added + removed + changed = 0 AS is_identical"),
     )

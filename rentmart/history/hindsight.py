@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.catalog import STAMP
+from rentmart.catalog import SOURCES, STAMP
 from rentmart.functions.amounts import TOTAL, or_zero, total
-from rentmart.functions.dates import month_of
+from rentmart.functions.cells import typed
+from rentmart.functions.dates import moments, month_of
 from rentmart.functions.text import says
 from rentmart.operators.joins import lookup
 from rentmart.sources.store import StoreOrPath, is_live, open_store
@@ -56,9 +57,9 @@ def invoice_rent_as_of(spark: SparkSession, store: StoreOrPath) -> DataFrame:
 def closed_month_restatement(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """How the receipt totals of months that were closed at the oldest extract have moved since."""
     store = open_store(spark, store)
-    receipts = store.typed_history("receipts")
-    oldest, newest = receipts.select(F.min(STAMP)).scalar(), store.newest_stamp("receipts")
-    marked = receipts.where((F.col(STAMP) == oldest) | (F.col(STAMP) == newest)).select(
+    ends = store.stamps("receipts")[:1] + store.stamps("receipts")[-1:]
+    oldest, newest = F.array_min(moments(ends)), F.array_max(moments(ends))
+    marked = typed(store.extracts("receipts", ends), SOURCES["receipts"]).select(
         "id",
         (F.col(STAMP) == oldest).alias("is_before"),
         (F.col(STAMP) == newest).alias("is_now"),

@@ -17,11 +17,11 @@ from rentmart.sinks.warehouse import Warehouse
 REJECTS = "rejects"
 
 
-def rejects_of(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The unreadable cells of raw source tables. Repeats are dropped among these few rows only."""
+def rejects_of(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The unreadable cells of ``checked`` tables. Repeats are dropped among these few only."""
     return stacked(
         unreadable_cells(rows, SOURCES[name])
-        for name, rows in raw_tables.items()
+        for name, rows in tables.items()
         if SOURCES[name].parsed_fields
     ).distinct()
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.catalog import SOURCES, Field, Kind, SourceTable
-from rentmart.functions.cells import typed
+from rentmart.functions.cells import UNREADABLE, checked
 from rentmart.operators.repeats import one_per_key
 from rentmart.plans.controls import rejects_of
 from rentmart.plans.star import Target
@@ -17,9 +17,9 @@ from rentmart.sources.csv_extracts import find_extracts, read_layouts
 
 
 class StagedExtracts:
-    """One folder of CSV extracts, without repeats, as Parquet in the working space.
+    """One folder of CSV extracts, typed and without repeats, as Parquet in the working space.
 
-    Parsing CSV is the costliest part of a load, and a source can feed several targets and the
+    Parsing text is the costliest part of a load, and a source can feed several targets and the
     rejects. Staging also meets every missing file, missing column and broken record before the
     warehouse is touched. Text that none of the ``targets`` keeps is left behind before the shuffle.
     """
@@ -37,24 +37,24 @@ class StagedExtracts:
             fed = [target for target in targets if target.source == name]
             return _staged(read_layouts(spark, layouts[name]), SOURCES[name], fed)
 
-        self._raw = dict(zip(layouts, for_each(spark, stage, layouts)))
+        self._checked = dict(zip(layouts, for_each(spark, stage, layouts)))
 
     def typed(self, name: str) -> DataFrame:
-        return typed(self._raw[name], SOURCES[name])
+        return self._checked[name].drop(UNREADABLE)
 
     def rejects(self) -> DataFrame:
-        return rejects_of(self._raw)
+        return rejects_of(self._checked)
 
 
 def _staged(rows: DataFrame, table: SourceTable, fed: Sequence[Target]) -> DataFrame:
     key = [table.key.raw_name]
     if not fed and not table.parsed_fields:
         # Neither a target nor the rejects need these rows, so they stay unread until asked for.
-        return one_per_key(rows.select(*table.raw_names), key)
+        return checked(one_per_key(rows.select(*table.raw_names), key), table)
 
     def is_needed(column: Field) -> bool:
         is_kept = any(target.keeps(column.name) for target in fed)
         return is_kept or column.kind is not Kind.TEXT or column is table.key
 
     rows = rows.selectExpr(*(column.raw_name for column in table.fields if is_needed(column)))
-    return materialize(one_per_key(rows, key) if fed else rows, table.name)
+    return materialize(checked(one_per_key(rows, key) if fed else rows, table), table.name)

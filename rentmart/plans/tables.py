@@ -29,7 +29,7 @@ def dim_tenants_load(
     """Tenants with real tenancy dates. Unreadable dates go to ``dim_tenants_rejects``."""
     store, warehouse = open_store(spark, store), open_warehouse(spark, warehouse)
     name = star.TENANTS.name
-    rejects = rejects_of({"tenants": store.newest("tenants")})
+    rejects = rejects_of({"tenants": store.checked_newest("tenants")})
     warehouse.replace_all({name: star.TENANTS.build(store.current), f"{name}_rejects": rejects})
     return warehouse.read(name)
 

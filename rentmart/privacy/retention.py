@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.catalog import STAMP
-from rentmart.functions.dates import moment
+from rentmart.functions.dates import is_one_of
 from rentmart.lettings.tenancies import tenancy_periods
 from rentmart.operators.frames import literal_rows, stacked
 from rentmart.operators.joins import lookup
@@ -111,12 +111,9 @@ def _purge_table(
     store: ExtractStore, erasure: Erasure, expired: DataFrame
 ) -> list[tuple[str, datetime, int, int]]:
     stored = store.raw(erasure.table)
-    marked = lookup(
-        stored.withColumn("tenancy", F.col(erasure.tenancy_column)),
-        expired,
-        "tenancy",
-        spread_by=["id", STAMP],
-    )
+    # Repeats are kept here, and only their place in the file tells them apart.
+    placed = stored.selectExpr("*", f"{erasure.tenancy_column} AS tenancy", "_metadata.row_index")
+    marked = lookup(placed, expired, "tenancy", spread_by=["id", "row_index"])
     is_hit = F.col("is_expired").isNotNull()
     if erasure.cleared:
         is_due = is_hit & F.coalesce(*erasure.cleared).isNotNull()
@@ -136,7 +133,7 @@ def _purge_table(
     )
     due = [extract for extract in extracts if extract.is_due]
     if due:
-        is_rewritten = F.col(STAMP).isin([moment(extract[STAMP]) for extract in due])
+        is_rewritten = is_one_of(STAMP, (extract[STAMP] for extract in due))
         store.put(erasure.table, kept.where(is_rewritten).select(*stored.columns))
     for extract in due:
         if not erasure.cleared and extract.hit == extract.rows:

@@ -23,7 +23,7 @@ def typed_rejects(spark: SparkSession, store: StoreOrPath, warehouse: Location =
     store, warehouse = open_store(spark, store), open_warehouse(spark, warehouse)
     names = [table.name for table in SOURCES.values() if table.parsed_fields]
     store.stamps_by_table(name for name in names if SOURCES[name].is_extracted)
-    tables = {REJECTS: rejects_of({name: store.newest(name) for name in names})}
+    tables = {REJECTS: rejects_of({name: store.checked_newest(name) for name in names})}
     tables.update((name, store.current(name)) for name in names)
     warehouse.replace_all({f"typed_{name}": rows for name, rows in tables.items()})
     return warehouse.read(f"typed_{REJECTS}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentmart.catalog import EXTRACTED, STAMP, Field, SourceTable
 from rentmart.functions.cells import parsing_sql
 from rentmart.functions.dates import day_of, moment
-from rentmart.operators.frames import stacked
+from rentmart.operators.frames import literal_rows, stacked
 from rentmart.sources.store import StoreOrPath, open_store
 
 # The most that each check lets pass.
@@ -33,32 +33,31 @@ def extract_fitness(
     """
     store = open_store(spark, store)
     stamps = store.stamps_by_table(table.name for table in EXTRACTED)
-    newest = max((stamp for found in stamps.values() for stamp in found), default=datetime.min)
+    listed = [(name, stamp) for name, found in stamps.items() for stamp in found[-2:]]
+    newest = max((stamp for _, stamp in listed), default=datetime.min)
+    # The listing lets an extract without rows be counted too.
+    listing = literal_rows(spark, listed, f"table_name string, {STAMP} timestamp_ntz")
 
     def two_newest(table: SourceTable) -> DataFrame:
-        since = min(stamps[table.name][-2:], default=newest)
-        rows = store.raw(table.name).where(F.col(STAMP) >= moment(since))
+        rows = store.extracts(table.name, stamps[table.name][-2:])
         return rows.withColumn("table_name", F.lit(table.name))
 
     extracts = {table: two_newest(table) for table in EXTRACTED}
+    ids = stacked([listing, *(rows.select(*listing.columns, "id") for rows in extracts.values())])
     allowed = F.create_map(*(F.lit(part) for limit in limits.items() for part in limit))
     return (
-        stacked([_column_checks(extracts), _table_checks(extracts, newest)])
+        stacked([_column_checks(extracts), _table_checks(ids, newest)])
         .withColumn("allowed", F.try_element_at(allowed, "check_name").cast("double"))
         .withColumn("passed", F.col("measured") <= F.col("allowed"))
         .where("passed IS NOT NULL")
     )
 
 
-def _table_checks(extracts: Mapping[SourceTable, DataFrame], newest: datetime) -> DataFrame:
-    sizes = (
-        stacked(rows.select("table_name", STAMP, "id") for rows in extracts.values())
-        .groupBy("table_name", STAMP)
-        .agg(F.count_distinct("id").alias("ids"))
-    )
+def _table_checks(ids: DataFrame, newest: datetime) -> DataFrame:
+    sizes = ids.groupBy("table_name", STAMP).agg(F.count_distinct("id").alias("ids"))
     measures = {
         "days_behind": F.datediff(moment(newest.date()), day_of(STAMP)),
-        "rows_lost": 1 - F.col("ids") / F.col("before"),
+        "rows_lost": 1 - F.try_divide("ids", "before"),
     }
     return (
         _newest_and_before(sizes, ["table_name"], "ids")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.catalog import SOURCES, STAMP, SourceTable
+from rentmart.catalog import EXTRACTED, SOURCES, STAMP, SourceTable
 from rentmart.functions.text import folded
 from rentmart.operators.frames import stacked
 from rentmart.sources.store import StoreOrPath, open_store
@@ -32,6 +32,7 @@ def fk_orphans(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     ``seen_before`` tells a deleted parent from one that never existed.
     """
     store = open_store(spark, store)
+    store.stamps_by_table(table.name for table in EXTRACTED)
     relations = {
         table: [column for column in table.fields if column.parent] for table in SOURCES.values()
     }
@@ -82,6 +83,7 @@ def key_duplicates(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     An ``id_count`` of 1 marks a row that was merely exported twice.
     """
     store = open_store(spark, store)
+    store.stamps_by_table(BUSINESS_KEYS)
 
     def keys_of(name: str) -> DataFrame:
         keys = [F.lit("id"), F.col("id").cast("string")]

@@ -22,6 +22,7 @@ class Files:
         self._jvm = spark._jvm
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._glob = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
 
     def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
@@ -33,13 +34,18 @@ class Files:
         system, located = self.locate(path)
         return system.exists(located)
 
-    def names(self, folder: str) -> list[str]:
-        """The visible names in a folder, sorted; none if the folder is missing."""
+    def is_file_within(self, path: str, size: int) -> bool:
+        """Whether there is a single file of at most ``size`` bytes at the path."""
+        system, located = self.locate(path)
+        return system.isFile(located) and system.getFileStatus(located).getLen() <= size
+
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The visible names in a folder that match a glob, sorted; none if it is missing."""
         system, located = self.locate(folder)
         if not system.exists(located):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(located))
-        return sorted(filter(_is_visible, names))
+        statuses = system.listStatus(located, self._glob(pattern))
+        return sorted(filter(_is_visible, (status.getPath().getName() for status in statuses)))
 
     def data_files(self, location: str) -> dict[str, int]:
         """The size in bytes of the file at ``location``, or of each visible file below it."""

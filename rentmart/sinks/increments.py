@@ -111,7 +111,10 @@ class KeyedTable:
         return self._surviving(rows, len(batches)).select(*self._columns)
 
     def upsert(self, batch: int, changes: DataFrame) -> None:
-        """Store rows with distinct keys. One whose ``REMOVED`` column is true removes its key."""
+        """Store a row per key. One whose ``REMOVED`` column is true removes its key.
+
+        From the second batch on, a row may also come in several copies.
+        """
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         changes = changes.select(*self._columns, REMOVED, F.lit(batch).cast("bigint").alias(_BATCH))

@@ -1,0 +1,47 @@
+"""Reading some extracts from Parquet files that hold many.
+
+Spark hands no filter on a timestamp without zone down to Parquet, although its plans list one. So
+from a table that is not partitioned by stamp it decodes every extract to return one. Parquet's
+reader also takes a filter among its options, and skips whole row groups by that.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rentmart.catalog import STAMP
+from rentmart.functions.dates import is_one_of
+
+_EPOCH = datetime(1970, 1, 1)
+_UNITS = (timedelta(microseconds=1), timedelta(milliseconds=1))
+
+
+def read_row_groups(
+    spark: SparkSession, path: str, schema: str, stamps: Sequence[datetime]
+) -> DataFrame:
+    """The rows with one of ``stamps``, read from just the row groups that may hold any."""
+    rows = spark.read.load(path, "parquet", schema, **_filter_options(spark, stamps))
+    # A later filter that Spark pushed down would replace this one. It moves none past a condition
+    # that depends on the task, even one that is always true.
+    return rows.where(is_one_of(STAMP, stamps)).where("spark_partition_id() >= 0")
+
+
+def _filter_options(spark: SparkSession, stamps: Sequence[datetime]) -> dict[str, str]:
+    """The filter for files that count time in either unit, or that lack the column altogether."""
+    counts = [(stamp - _EPOCH) // unit for stamp in stamps for unit in _UNITS]
+    if any(abs(count) <= 2**31 for count in counts):
+        # So small a number would reach the JVM as an int, which the filter does not take.
+        return {}
+    jvm = spark._jvm
+    filters = getattr(jvm, "org.apache.parquet.filter2.predicate.FilterApi")
+    column = filters.longColumn(STAMP)
+    predicate = filters.eq(column, None)
+    for count in counts:
+        predicate = getattr(filters, "or")(predicate, filters.eq(column, count))
+    options = getattr(jvm, "org.apache.hadoop.conf.Configuration")(False)
+    input_format = getattr(jvm, "org.apache.parquet.hadoop.ParquetInputFormat")
+    input_format.setFilterPredicate(options, predicate)
+    return dict(options.getPropsWithPrefix(""))

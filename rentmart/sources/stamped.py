@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.catalog import EXTRACTED, SOURCES, STAMP, SourceTable
+from rentmart.functions.dates import parse_time
 from rentmart.operators.frames import literal_rows, stacked
 from rentmart.runtime.files import Files
 from rentmart.runtime.parallel import for_each
@@ -33,8 +34,9 @@ def stamped_name(stamp: datetime, stem: str) -> str:
 
 def stamp_in(path: str) -> Column:
     """The stamp in the name of the file, or folder of part files, that a path column names."""
-    day = F.regexp_extract(path, _PATH, 1)
-    clock = F.replace(F.regexp_extract(path, _PATH, 2), F.lit("-"), F.lit(":"))
+    end = F.substring_index(path, "/", -3)
+    day = F.regexp_extract(end, _PATH, 1)
+    clock = F.replace(F.regexp_extract(end, _PATH, 2), F.lit("-"), F.lit(":"))
     return F.concat_ws(" ", day, clock).cast("timestamp_ntz")
 
 
@@ -99,6 +101,14 @@ def land_stamped_files(spark: SparkSession, folder: str, store: StoreOrPath) ->
 
     def land(table: SourceTable) -> str:
         store.put(table.name, read_stamped(spark, table, found[table]))
+        if table.is_extracted:
+            for stamp in set(map(_stamp_of, found[table])) - set(store.stamps(table.name)):
+                store.put_empty(table.name, stamp)
         return table.name
 
     return for_each(spark, land, found)
+
+
+def _stamp_of(path: str) -> datetime:
+    day, clock, _ = re.search(_PATH, path).groups()
+    return parse_time(f"{day} {clock.replace('-', ':')}")

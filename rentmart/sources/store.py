@@ -9,21 +9,26 @@ feed rather than a series of copies, so all of its lines are current.
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.catalog import SOURCES, STAMP
-from rentmart.functions.cells import typed
-from rentmart.functions.dates import moment, partition_name
+from rentmart.functions.cells import checked, typed
+from rentmart.functions.dates import is_one_of, moments, parse_time, partition_name
 from rentmart.functions.text import says
-from rentmart.operators.frames import literal_rows, stacked
+from rentmart.operators.frames import literal_rows
 from rentmart.operators.repeats import one_per_key
 from rentmart.runtime.files import Files
 from rentmart.runtime.scratch import scratch_path, stored_at
+from rentmart.sources.row_groups import read_row_groups
+
+SMALL_TABLE_SETTING = "spark.rentmart.largestTableReadWhole"
+SMALL_TABLE_BYTES = 16 * 1024**2
 
 
 def is_live() -> Column:
@@ -34,15 +39,17 @@ def is_live() -> Column:
 class ExtractStore:
     """The tables in ``folder``, each a file or folder named ``<table>.parquet``.
 
-    Choosing an extract is a filter that reaches the scan, so Spark skips the other extracts'
-    partitions or row groups.
+    Jobs read only the extracts that they ask for. A table with one partition per stamp, as ``put``
+    writes it, names its extracts in its folders. In a *flat* table they are found by scanning the
+    stamp column, unless the table is one file so small that reading all of it is quicker.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._files = Files(spark)
         self._opened: dict[str, DataFrame] = {}
-        self._newest: dict[str, datetime] = {}
+        self._stamps: dict[str, list[datetime]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -50,9 +57,8 @@ class ExtractStore:
     def raw(self, name: str) -> DataFrame:
         """All rows of all extracts, as they were when this store first looked at the table."""
         if name not in self._opened:
-            table = SOURCES[name]
-            schema = f"{table.raw_schema}, {table.stamp} timestamp_ntz"
-            self._opened[name] = self.spark.read.schema(schema).parquet(self.path(name))
+            reader = self.spark.read.schema(SOURCES[name].stored_schema)
+            self._opened[name] = reader.parquet(self.path(name))
         return self._opened[name]
 
     def stamps(self, name: str) -> list[datetime]:
@@ -60,34 +66,42 @@ class ExtractStore:
         return self.stamps_by_table([name])[name]
 
     def stamps_by_table(self, names: Iterable[str]) -> dict[str, list[datetime]]:
-        """The ``stamps`` of several tables, found in one job that spares later ones the search."""
-        stamps: dict[str, list[datetime]] = {name: [] for name in names}
-        extracts = stacked(self.raw(name).selectExpr(f"'{name}' AS name", STAMP) for name in stamps)
-        for name, stamp in sorted(extracts.distinct().collect()):
-            stamps[name].append(stamp)
-        self._newest |= {name: found[-1] for name, found in stamps.items() if found}
-        return stamps
+        """The ``stamps`` of several tables, found in one job at most and then remembered."""
+        names = list(names)
+        found = {name: self._partitions(name) for name in names if name not in self._stamps}
+        if flat := [name for name, stamps in found.items() if not stamps]:
+            for name, stamp, _ in self._scan_for_extracts(flat).collect():
+                found[name].append(stamp)
+        self._stamps |= {name: sorted(stamps) for name, stamps in found.items()}
+        return {name: self._stamps[name] for name in names}
 
     def newest_stamp(self, name: str) -> Column:
         """The time of a table's newest extract; null if it has none."""
-        if name in self._newest:
-            return moment(self._newest[name])
-        return self.raw(name).selectExpr(f"max({STAMP})").scalar()
+        if name not in self._stamps and self._is_read_whole(name):
+            return self.raw(name).selectExpr(f"max({STAMP})").scalar()
+        return F.array_max(moments(self.stamps(name)[-1:]))
 
     def report_date(self, name: str) -> Column:
         """The day of the newest extract, which reports use in place of the clock."""
         return self.newest_stamp(name).cast("date")
 
+    def extracts(self, name: str, stamps: Sequence[datetime]) -> DataFrame:
+        """The raw rows of a few extracts, repeats included."""
+        if self._is_read_whole(name) or self._partitions(name):
+            return self.raw(name).where(is_one_of(STAMP, stamps))
+        return read_row_groups(self.spark, self.path(name), SOURCES[name].stored_schema, stamps)
+
     def extract(self, name: str, stamp: datetime) -> DataFrame:
         """The raw rows of one extract, each once."""
-        return one_per_key(self.raw(name).where(F.col(STAMP) == moment(stamp)), ["id"])
+        return one_per_key(self.extracts(name, [stamp]), ["id"])
 
     def newest(self, name: str) -> DataFrame:
         """The raw rows of the newest extract, repeats included."""
-        rows = self.raw(name)
         if not SOURCES[name].is_extracted:
-            return rows
-        return rows.where(F.col(STAMP) == self.newest_stamp(name))
+            return self.raw(name)
+        if self._is_read_whole(name):
+            return self.raw(name).where(F.col(STAMP) == self.newest_stamp(name))
+        return self.extracts(name, self.stamps(name)[-1:])
 
     def typed_history(self, name: str) -> DataFrame:
         """The typed rows of all extracts with their stamp, repeats included."""
@@ -98,6 +112,10 @@ class ExtractStore:
         table = SOURCES[name]
         return typed(self.newest(name).drop(table.stamp), table)
 
+    def checked_newest(self, name: str) -> DataFrame:
+        """The ``typed_newest`` rows with the text of their unreadable cells."""
+        return checked(self.newest(name), SOURCES[name])
+
     def current(self, name: str, where: Column | None = None) -> DataFrame:
         """The typed current rows. ``where`` is applied before the shuffle that drops repeats."""
         rows = self.typed_newest(name)
@@ -123,11 +141,29 @@ class ExtractStore:
     @contextmanager
     def _changing(self, name: str) -> Iterator[str]:
         folder, partition = self.path(name), f"{SOURCES[name].stamp}="
-        if not all(entry.startswith(partition) for entry in Files(self.spark).names(folder)):
+        if not all(entry.startswith(partition) for entry in self._files.names(folder)):
             raise ValueError(f"{folder} must have one partition per stamp to be written to")
         yield folder
         self._opened.pop(name, None)
-        self._newest.pop(name, None)
+        self._stamps.pop(name, None)
+
+    def _is_read_whole(self, name: str) -> bool:
+        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+        return self._files.is_file_within(self.path(name), limit)
+
+    def _scan_for_extracts(self, names: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{STAMP} timestamp_ntz")
+        marks = reader.parquet(*map(self.path, names), recursiveFileLookup=True)
+        if len(names) == 1:
+            return marks.groupBy(F.lit(names[0]), STAMP).count()
+        per_file = marks.selectExpr("input_file_name() AS file_path", STAMP).distinct()
+        name = F.regexp_extract("file_path", rf".*/({'|'.join(names)})\.parquet(/|$)", 1)
+        # Spark would merge a second distinct with the first, and match the path once per row.
+        return per_file.groupBy(name, STAMP).count()
+
+    def _partitions(self, name: str) -> list[datetime]:
+        entries = self._files.names(self.path(name), f"{STAMP}=*")
+        return [parse_time(unquote(entry.partition("=")[2])) for entry in entries]
 
 
 class SharedStore(ExtractStore):

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from rentmart.catalog import STAMP, SourceTable
 from rentmart.functions.cells import typed, typed_schema
+from rentmart.functions.dates import day_of
 from rentmart.operators.repeats import one_per_key
 from rentmart.sinks.increments import BatchLog
-from rentmart.streaming.tables import StreamedTable, reused, span_of
+from rentmart.streaming.tables import StreamedTable, days_spanned, reused
 
 
 class ExtractHistory(StreamedTable):
     """The typed rows of every extract of a table, once per stamp and id.
 
-    A batch is checked against the stored rows of its own stamps only. So the stream keeps no state,
+    A batch is checked against the stored rows of its own dates only. So the stream keeps no state,
     no extract is ever too late, and the history is never rewritten.
     """
 
@@ -23,21 +24,21 @@ class ExtractHistory(StreamedTable):
 
     def __init__(self, spark: SparkSession, folder: str, source: SourceTable) -> None:
         self._source = source
-        self.schema = f"{STAMP} timestamp_ntz, {typed_schema(source)}"
+        self.schema = f"{STAMP} timestamp_ntz, snapshot_date date, {typed_schema(source)}"
         super().__init__(spark, folder)
 
     def open_table(self, folder: str) -> BatchLog:
         return BatchLog(self.spark, folder, self.schema)
 
     def prepare(self, extracts: DataFrame) -> DataFrame:
-        return typed(extracts, self._source)
+        return typed(extracts, self._source).withColumn("snapshot_date", day_of(STAMP))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with reused(one_per_key(rows, self.key)) as arrived:
-            span = span_of(arrived, STAMP, STAMP)
+            span = days_spanned(arrived, STAMP)
             if span is None:
                 return
-            stored = self.table.read().where(F.col(STAMP).between(*span))
+            stored = self.table.read().where(F.col("snapshot_date").between(*span))
             self.table.append(batch, arrived.join(stored, list(self.key), "left_anti"))
 
 

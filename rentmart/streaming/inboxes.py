@@ -16,7 +16,7 @@ def watch_parquet(
     return spark.readStream.load(
         inbox,
         format="parquet",
-        schema=f"{table.raw_schema}, {table.stamp} timestamp_ntz",
+        schema=table.stored_schema,
         recursiveFileLookup=True,
         **_batch_limit(files_per_batch),
     )

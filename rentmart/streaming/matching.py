@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from rentmart.catalog import SOURCES
 from rentmart.functions.amounts import MONEY
 from rentmart.functions.cells import typed
-from rentmart.functions.dates import hours
+from rentmart.functions.dates import day_of, hours
 from rentmart.functions.text import folded, folded_code
 from rentmart.operators.frames import stacked
 from rentmart.operators.joins import lookup
+from rentmart.operators.repeats import one_per_key
 from rentmart.payments.statement import is_payment
 from rentmart.sinks.increments import REMOVED, BatchLog
 from rentmart.sources.store import is_live
-from rentmart.streaming.tables import StreamedTable, reused, span_of
+from rentmart.streaming.tables import StreamedTable, days_spanned
 from rentmart.streaming.totals import FEED
 
-RECEIPT_WITHIN_HOURS = 48
+RECEIPT_WITHIN_DAYS = 2
+_ARRIVAL = (
+    f"mpesa_id string, receipt_id bigint, code string, at timestamp_ntz, day date, amount {MONEY}"
+)
 
 
 class ReceiptedPayments(StreamedTable):
@@ -27,7 +31,7 @@ class ReceiptedPayments(StreamedTable):
     A line without one has a row with no receipt, which is withdrawn if a receipt turns up. Spark's
     outer stream join could only report such a line once a watermark had ruled out late receipts.
     So both sides go to a stored log instead, and a batch is joined with the part of the log that
-    lies within two days of it.
+    lies within two days of it. A repeat only finds its matches again, so no state is kept.
     """
 
     schema = (
@@ -38,11 +42,7 @@ class ReceiptedPayments(StreamedTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._arrivals = BatchLog(
-            spark,
-            f"{self.folder}/arrivals",
-            f"mpesa_id string, receipt_id bigint, code string, at timestamp_ntz, amount {MONEY}",
-        )
+        self._arrivals = BatchLog(spark, f"{self.folder}/arrivals", _ARRIVAL)
 
     def prepare(self, feed: DataFrame, receipts: DataFrame) -> DataFrame:
         at = F.col("transaction_date").alias("at")
@@ -55,14 +55,13 @@ class ReceiptedPayments(StreamedTable):
             .select("receipt_id", folded_code("reference_no").alias("code"), at, "amount")
             .where("code IS NOT NULL")
         )
-        return stacked([lines, receipts]).where("at IS NOT NULL").dropDuplicates(list(self.key))
+        return stacked([lines, receipts]).where("at IS NOT NULL").withColumn("day", day_of("at"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with reused(rows):
-            span = span_of(rows, "at", "at")
-            if span is None:
-                return
-            self._arrivals.append(batch, rows)
+        self._arrivals.append(batch, one_per_key(rows, self.key))
+        span = days_spanned(self._arrivals.read([batch]), "day")
+        if span is None:
+            return
         arrivals = self._within_reach(batch, *span)
         lines = arrivals.where("mpesa_id IS NOT NULL").selectExpr(
             "code", "mpesa_id", "at AS line_time", "amount AS line_amount", "is_new AS is_new_line"
@@ -70,7 +69,7 @@ class ReceiptedPayments(StreamedTable):
         receipts = arrivals.where("receipt_id IS NOT NULL").selectExpr(
             "code", "receipt_id", "at AS receipt_time", "amount AS receipt_amount", "is_new"
         )
-        deadline = F.col("line_time") + hours(RECEIPT_WITHIN_HOURS)
+        deadline = F.col("line_time") + hours(24 * RECEIPT_WITHIN_DAYS)
         matches = (
             lookup(receipts, lines, "code", spread_by="receipt_id", how="inner")
             .where(F.col("receipt_time").between(F.col("line_time"), deadline))
@@ -86,9 +85,9 @@ class ReceiptedPayments(StreamedTable):
         self.table.upsert(batch, stacked([matches, unmatched]))
 
     def _within_reach(self, batch: int, first: Column, last: Column) -> DataFrame:
-        reach = hours(RECEIPT_WITHIN_HOURS)
+        reach = RECEIPT_WITHIN_DAYS
         earlier = self._arrivals.read([each for each in self._arrivals.batches() if each < batch])
-        earlier = earlier.where(F.col("at").between(first - reach, last + reach))
+        earlier = earlier.where(F.col("day").between(first - reach, last + reach))
         return stacked(
             [
                 self._arrivals.read([batch]).withColumn("is_new", F.lit(True)),

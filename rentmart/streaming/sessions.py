@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.amounts import TOTAL, or_zero, total
 from rentmart.functions.cells import typed
-from rentmart.functions.dates import minutes
+from rentmart.functions.dates import day_of, minutes
 from rentmart.operators.frames import stacked
 from rentmart.payments.statement import is_payment
 from rentmart.sinks.increments import REMOVED
-from rentmart.streaming.tables import StreamedTable, reused, span_of
+from rentmart.streaming.tables import StreamedTable, days_spanned, reused
 from rentmart.streaming.totals import FEED
 
 SESSION_GAP_MINUTES = 30
@@ -28,7 +28,7 @@ class PaymentSessions(StreamedTable):
 
     schema = (
         "tenant_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,"
-        f" line_count bigint, total {TOTAL}"
+        f" line_count bigint, total {TOTAL}, first_day date, last_day date"
     )
     key = ("tenant_id", "session_start")
 
@@ -51,14 +51,16 @@ class PaymentSessions(StreamedTable):
             total("amount").alias("total"),
         )
         with reused(slots):
-            span = span_of(slots, "session_start", "session_end")
+            span = days_spanned(slots, "session_start")
             if span is None:
                 return
-            gap = minutes(SESSION_GAP_MINUTES)
-            within_reach = self.table.read(
-                (F.col("session_end") >= span[0] - gap) & (F.col("session_start") <= span[1] + gap)
-            )
-            self.table.upsert(batch, _merged(stacked([within_reach, slots])))
+            is_near = (F.col("last_day") >= span[0] - 1) & (F.col("first_day") <= span[1] + 1)
+            changes = _merged(stacked([self.table.read(is_near), slots]))
+            days = {"first_day": day_of("session_start"), "last_day": day_of("session_end")}
+            self.table.upsert(batch, changes.withColumns(days))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("first_day", "last_day")
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentmart.functions.dates import moment
+from rentmart.functions.dates import day_of, moment
 from rentmart.sinks.increments import BatchLog, KeyedTable
 
 
@@ -80,7 +80,11 @@ def reused(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def span_of(rows: DataFrame, first: str, last: str) -> tuple[Column, Column] | None:
-    """The smallest ``first`` and greatest ``last`` as literals, which a scan can skip files by."""
-    low, high = rows.agg(F.min(first), F.max(last)).first()
-    return None if low is None else (moment(low), moment(high))
+def days_spanned(rows: DataFrame, time: str) -> tuple[Column, Column] | None:
+    """The first and the last day of a column as literals, or ``None`` if there are no rows.
+
+    A scan skips files by a date but not by a timestamp without zone. That is why the stored tables
+    have a day beside each time that batches look them up by.
+    """
+    first, last = rows.agg(F.min(day_of(time)), F.max(day_of(time))).first()
+    return None if first is None else (moment(first), moment(last))

@@ -18,7 +18,7 @@ from rentmart.functions.text import folded
 from rentmart.operators.frames import stacked
 from rentmart.payments.statement import is_payment
 from rentmart.sinks.increments import KeyedTable
-from rentmart.streaming.tables import StreamedTable, reused, span_of
+from rentmart.streaming.tables import StreamedTable, days_spanned, reused
 
 FEED = SOURCES["mpesa_statements"]
 
@@ -44,7 +44,7 @@ class DailyTotals(StreamedTable):
         self.set_aside = KeyedTable(
             spark,
             f"{self.folder}/set_aside",
-            f"{FEED.raw_schema}, {FEED.stamp} timestamp_ntz, reason string",
+            f"{FEED.stored_schema}, reason string",
             [FEED.key.raw_name],
         )
 
@@ -133,7 +133,7 @@ class BuildingCollections(StreamedTable):
             F.count("*").alias("line_count"), total("amount").alias("total")
         )
         with reused(daily):
-            span = span_of(daily, "day", "day")
+            span = days_spanned(daily, "day")
             if span is None:
                 return
             added = (

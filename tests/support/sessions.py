@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from rentmart.operators.joins import ROWS_PER_SALT_SETTING
 from rentmart.runtime.scratch import SHARED_FOLDER_SETTING
 from rentmart.runtime.session import open_session
+from rentmart.sources.store import SMALL_TABLE_SETTING
 
 # Makes a few rows take the paths that only large data takes otherwise: nothing is small enough to
-# broadcast, hot keys are salted and groups span several partitions. The zone is not UTC either.
+# broadcast or to read whole, hot keys are salted and groups span several partitions. The zone is
+# not UTC either.
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "America/New_York",
     ROWS_PER_SALT_SETTING: "5",
+    SMALL_TABLE_SETTING: "0",
 }
 
 

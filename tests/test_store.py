@@ -6,7 +6,9 @@ from datetime import datetime
 
 import pytest
 
-from rentmart.catalog import SOURCES, STAMP
+from rentmart.catalog import EXTRACTED, SOURCES, STAMP
+from rentmart.history.changes import extract_change_summary
+from rentmart.quality.fitness import extract_fitness
 from rentmart.sources.stamped import catalogue_stamped_files, land_stamped_files, stamped_name
 from rentmart.sources.store import ExtractStore, SharedStore
 from tests.support.comparison import files_below, final_plan, rows_of
@@ -74,7 +76,22 @@ def test_an_extract_can_be_emptied(spark, tmp_path, stamp):
         write_csv(tmp_path / stamped_name(each, "ApartmentTypes"), TYPES, [{"id": 1}])
     land_stamped_files(spark, str(tmp_path), store)
     store.put_empty(TYPES.name, stamp)
-    assert store.stamps(TYPES.name) == [MAY]
+    assert rows_of(store.raw(TYPES.name), STAMP) == [(MAY,)]
+    assert store.stamps(TYPES.name) == [MAY, stamp]
+    assert store.current(TYPES.name).isEmpty()
+
+
+def test_a_file_without_records_is_an_extract_too(spark, tmp_path):
+    store = ExtractStore(spark, str(tmp_path / "store"))
+    for table in EXTRACTED:
+        write_csv(tmp_path / stamped_name(JUNE, table.file_stem), table, [])
+    write_csv(tmp_path / stamped_name(MAY, "ApartmentTypes"), TYPES, [{"id": 1}])
+    land_stamped_files(spark, str(tmp_path), store)
+
+    changes = extract_change_summary(spark, store).where("removed > 0")
+    assert rows_of(changes) == [(TYPES.name, JUNE, 0, 0, 1, 0, False)]
+    failed = extract_fitness(spark, store).where("NOT passed")
+    assert rows_of(failed, "table_name", "check_name", "measured") == [(TYPES.name, "rows_lost", 1)]
 
 
 def test_a_table_without_partitions_is_never_written_over(spark, tmp_path):
