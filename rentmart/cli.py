@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentmart.catalog import EXTRACTED, SOURCES
+from rentmart.catalog import EXTRACTED, FEED, SOURCES
 from rentmart.jobs import LOADS, REPORTS, run_jobs
 from rentmart.lettings.tenancies import tenancy_buildings
 from rentmart.plans.dated import append_all_dates, append_date
@@ -31,7 +31,7 @@ from rentmart.streaming.extracts import ExtractHistory, LatestRows
 from rentmart.streaming.inboxes import watch_parquet, watch_stamped_csv
 from rentmart.streaming.matching import ReceiptedPayments
 from rentmart.streaming.sessions import PaymentSessions
-from rentmart.streaming.totals import FEED, BuildingCollections, DailyTotals, TenantTotals
+from rentmart.streaming.totals import BuildingCollections, DailyTotals, TenantTotals
 
 log = logging.getLogger(__name__)
 

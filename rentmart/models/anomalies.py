@@ -94,8 +94,9 @@ def _described_receipts(store: ExtractStore) -> DataFrame:
 
 def _habits(observed: DataFrame) -> DataFrame:
     """The count and the ``surprise`` of each band that occurs in each context."""
+    counts = observed.groupBy(*_HABIT).count()
     # One row per trait and band, which is a few thousand at most.
-    overall = observed.groupBy("trait", "band").count()
+    overall = counts.groupBy("trait", "band").agg(F.sum("count").alias("count"))
     overall = overall.select(
         "trait",
         "band",
@@ -103,9 +104,5 @@ def _habits(observed: DataFrame) -> DataFrame:
     )
     expected = F.col("count") - 1 + PRIOR_RECEIPTS * F.col("share")
     usual = F.max(expected).over(Window.partitionBy("trait", "context"))
-    return (
-        observed.groupBy(*_HABIT)
-        .count()
-        .join(F.broadcast(overall), ["trait", "band"])
-        .select(*_HABIT, "count", F.log2(usual / expected).cast("decimal(8,4)").alias("surprise"))
-    )
+    surprise = F.log2(usual / expected).cast("decimal(8,4)").alias("surprise")
+    return counts.join(F.broadcast(overall), ["trait", "band"]).select(*_HABIT, "count", surprise)

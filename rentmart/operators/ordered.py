@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rentmart.runtime.scratch import materialize
+from rentmart.runtime.session import shuffle_partitions
 
 _RANGE = "_range"
 
@@ -90,7 +91,8 @@ def with_preceding(
     own_range = Window.partitionBy(*keys, _RANGE)
     from_end = F.row_number().over(own_range.orderBy(*map(F.desc, order)))
     tails = (
-        ranged.withColumn("_from_end", from_end)
+        _one_range_per_task(ranged)
+        .withColumn("_from_end", from_end)
         .where(F.col("_from_end") <= count)
         .groupBy(*keys, _RANGE)
         .agg(F.sort_array(F.collect_list(F.struct("_from_end", value)), False)[value].alias(name))
@@ -112,6 +114,11 @@ def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return materialize(ranged, "ranges")
 
 
+def _one_range_per_task(ranged: DataFrame) -> DataFrame:
+    # A window's own shuffle hashes its keys, which would put several ranges in some tasks.
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), _RANGE)
+
+
 def _own_range(reach: Reach, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     window = Window.partitionBy(*keys, _RANGE)
     if reach is Reach.WHOLE:
@@ -144,4 +151,5 @@ def _with_summary(
         .where("_ranges > 1")
         .select(part, *outside)
     )
-    return ranged.select("*", part).join(F.broadcast(summary), "_part", "left").drop("_part")
+    rows = _one_range_per_task(ranged).select("*", part)
+    return rows.join(F.broadcast(summary), "_part", "left").drop("_part")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -18,3 +19,25 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], greatest: str | None = Non
     order = f"{greatest} DESC" if greatest else key
     rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {order})"
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+
+
+def first_arrivals(
+    stream: DataFrame, keys: Sequence[str], forget: tuple[str, str] | None = None
+) -> DataFrame:
+    """The rows of a stream whose ``keys`` have not come before. Rows with equal keys are copies.
+
+    Spark shuffles every row of a stream to the task that remembers its key, so a flood of copies
+    would swamp one task. They are therefore thinned out where they are read. ``forget`` names a
+    time column and a delay after which a key need not be remembered.
+    """
+
+    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    thinned = stream.mapInArrow(without_copies, stream.schema)
+    if forget is None:
+        return thinned.dropDuplicates(list(keys))
+    time, delay = forget
+    return thinned.withWatermark(time, delay).dropDuplicates([*keys, time])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -18,6 +19,13 @@ from rentmart.runtime.scratch import scratch_path
 _LOADED = "_LOADED"
 
 
+def plain_name(name: str) -> str:
+    """The name of a table or column, checked to be safe in a path and in a statement."""
+    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+        raise ValueError(f"{name!r} is not a plain table or column name")
+    return name
+
+
 @dataclass(frozen=True)
 class Slice:
     """The rows of a table that one load adds: those whose ``column`` has this ``value``."""
@@ -80,7 +88,7 @@ class FolderWarehouse(Warehouse):
         self._schemas: dict[str, StructType] = {}
 
     def path(self, table: str, part: Slice | None = None) -> str:
-        folder = f"{self.root}/{table}"
+        folder = f"{self.root}/{plain_name(table)}"
         return folder if part is None else f"{folder}/{partition_name(part.column, part.value)}"
 
     def read(self, table: str) -> DataFrame:

@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# A quote that stays open for longer than this is a stray one, and fails the read.
+LONGEST_RECORD_BYTES = 256 * 1024**2
+
 _SPLIT = ["file", "split_start", "split_length"]
 
 
@@ -51,12 +54,21 @@ def _with_odd_lines_before(lines: DataFrame) -> DataFrame:
     earlier = (Window.unboundedPreceding, -1)
     in_file = Window.partitionBy("file").orderBy("split_start").rowsBetween(*earlier)
     in_split = Window.partitionBy(*_SPLIT).orderBy("place").rowsBetween(*earlier)
+    wholly_quoted = F.expr("IF(before_split % 2 = 1 AND odd_lines = 0, split_length, 0)")
+    record_bytes = F.sum(wholly_quoted).over(Window.partitionBy("file", "before_split"))
     splits = (
         lines.groupBy(*_SPLIT)
         .agg(F.count_if("is_odd").alias("odd_lines"))
-        .select(*_SPLIT, F.zeroifnull(F.sum("odd_lines").over(in_file)).alias("before_split"))
+        .withColumn("before_split", F.zeroifnull(F.sum("odd_lines").over(in_file)))
+        .withColumn("is_runaway", record_bytes > LONGEST_RECORD_BYTES)
+    )
+    before_split = F.expr(
+        """CASE
+            WHEN NOT is_runaway THEN before_split
+            WHEN is_runaway THEN raise_error('a quote is never closed in ' || file)
+            ELSE raise_error('two scans made different splits of ' || file)
+        END"""
     )
-    before_split = F.coalesce("before_split", F.raise_error("a file was split in two ways"))
     return (
         lines.withColumn("place", F.monotonically_increasing_id())
         .withColumn("within_split", F.count_if("is_odd").over(in_split))

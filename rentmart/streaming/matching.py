@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.catalog import SOURCES
+from rentmart.catalog import FEED, SOURCES
 from rentmart.functions.amounts import MONEY
 from rentmart.functions.cells import typed
 from rentmart.functions.dates import day_of, hours
@@ -17,7 +17,6 @@ from rentmart.payments.statement import is_payment
 from rentmart.sinks.increments import REMOVED, BatchLog
 from rentmart.sources.store import is_live
 from rentmart.streaming.tables import StreamedTable, days_spanned
-from rentmart.streaming.totals import FEED
 
 RECEIPT_WITHIN_DAYS = 2
 _ARRIVAL = (

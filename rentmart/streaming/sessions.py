@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentmart.catalog import FEED
 from rentmart.functions.amounts import TOTAL, or_zero, total
 from rentmart.functions.cells import typed
 from rentmart.functions.dates import day_of, minutes
 from rentmart.operators.frames import stacked
+from rentmart.operators.repeats import first_arrivals
 from rentmart.payments.statement import is_payment
 from rentmart.sinks.increments import REMOVED
 from rentmart.streaming.tables import StreamedTable, days_spanned, reused
-from rentmart.streaming.totals import FEED
 
 SESSION_GAP_MINUTES = 30
 
@@ -33,13 +34,13 @@ class PaymentSessions(StreamedTable):
     key = ("tenant_id", "session_start")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return (
+        lines = (
             typed(feed, FEED)
             .where(is_payment())
             .select("mpesa_id", "tenant_id", "transaction_date", "amount")
             .dropna(subset=["tenant_id", "transaction_date"])
-            .dropDuplicates(["mpesa_id"])
         )
+        return first_arrivals(lines, ["mpesa_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         minute = "timestampdiff(MINUTE, TIMESTAMP_NTZ '1900-01-01', transaction_date)"

@@ -10,18 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.catalog import SOURCES
+from rentmart.catalog import FEED
 from rentmart.functions.amounts import MONEY, TOTAL, total
 from rentmart.functions.cells import typed
 from rentmart.functions.dates import day_of, each_between, hours
 from rentmart.functions.text import folded
 from rentmart.operators.frames import stacked
+from rentmart.operators.repeats import first_arrivals
 from rentmart.payments.statement import is_payment
 from rentmart.sinks.increments import KeyedTable
 from rentmart.streaming.tables import StreamedTable, days_spanned, reused
 
-FEED = SOURCES["mpesa_statements"]
-
 LATE_AFTER_HOURS = 72
 WINDOW_DAYS = 7
 
@@ -59,10 +58,9 @@ class DailyTotals(StreamedTable):
             folded("transaction_type").alias("kind"),
             "amount",
         )
-        if self._disorder:
-            timely = timely.withWatermark("received", self._disorder)
+        forget = ("received", self._disorder) if self._disorder else None
         totals = (
-            timely.dropDuplicates(["mpesa_id", "received"])
+            first_arrivals(timely, ["mpesa_id"], forget)
             .groupBy(*self.key)
             .agg(F.count("*").alias("line_count"), total("amount").alias("total"))
         )
@@ -88,11 +86,9 @@ class TenantTotals(StreamedTable):
         line = F.expr(
             "struct(transaction_date AS last_at, mpesa_id AS last_mpesa_id, amount AS last_amount)"
         )
+        lines = typed(feed, FEED).select("mpesa_id", "tenant_id", "transaction_date", "amount")
         return (
-            typed(feed, FEED)
-            .select("mpesa_id", "tenant_id", "transaction_date", "amount")
-            .dropna()
-            .dropDuplicates(["mpesa_id"])
+            first_arrivals(lines.dropna(), ["mpesa_id"])
             .groupBy("tenant_id")
             .agg(
                 F.count("*").alias("line_count"),
@@ -120,12 +116,12 @@ class BuildingCollections(StreamedTable):
         self._buildings = buildings.withColumnRenamed("tenancy_id", "tenant_id")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return (
+        lines = (
             typed(feed, FEED)
             .where(is_payment() & F.col("transaction_date").isNotNull())
             .select("mpesa_id", "tenant_id", day_of("transaction_date").alias("day"), "amount")
-            .dropDuplicates(["mpesa_id"])
         )
+        return first_arrivals(lines, ["mpesa_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         sums = (F.sum("line_count").alias("line_count"), total("total").alias("total"))

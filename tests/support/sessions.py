@@ -34,8 +34,7 @@ def start_session(shared_folder: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.driver.memory": "6g",
-        # No task runs long enough here for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     }
     spark = SparkSession.getActiveSession() or open_session("tests", "local[8,2]", own)
     spark.sparkContext.setLogLevel("OFF")

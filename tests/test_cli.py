@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from rentmart.catalog import SOURCES
+from rentmart.catalog import FEED, SOURCES
 from rentmart.cli import main
 from rentmart.expected import expected_sql
 from rentmart.jobs import LOADS, MONTH_END_REPORTS, REPORTS, month_end_reports, run_jobs
 from rentmart.sinks.database import Connection, DatabaseWarehouse
 from rentmart.sources.stamped import stamped_name
-from rentmart.streaming.totals import FEED, TenantTotals
+from rentmart.streaming.totals import TenantTotals
 from tests.support.comparison import assert_same_table, files_below, rows_of, run_sql
 from tests.support.stores import JUNE, MAY, write_csv, write_csv_folder, write_rows, write_store
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentmart.catalog import SOURCES
 from rentmart.operators.frames import literal_rows
+from rentmart.sources import large_files
 from rentmart.sources.csv_extracts import (
     UNSPLIT_BYTES_SETTING,
     read_drifting_extract,
@@ -90,6 +91,13 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, cell, is_shuffled
     assert max(shares) < (300,)
 
 
+def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "LONGEST_RECORD_BYTES", 2_000)
+    path = text_file(tmp_path / "large.csv", '1,5" pipe\n' + "2,plain\n" * 900)
+    with settings(spark, SPLITTING), pytest.raises(Exception, match="never closed in .*large.csv"):
+        split_records(spark, [path], "\n").collect()
+
+
 @pytest.mark.parametrize("record", ["1", "1,a,b", "x1,a"])
 def test_a_broken_record_fails_the_strict_reader(spark, either_reader, tmp_path, record):
     rows = read_extract(spark, text_file(tmp_path / "a.csv", f"Id,Description\n{record}\n"), TYPES)

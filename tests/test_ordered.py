@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -62,11 +63,11 @@ def test_running_values_in_every_direction(spark):
     ]
 
 
-def test_one_sequence_is_numbered_by_several_tasks(spark):
+def test_one_sequence_is_numbered_by_all_tasks_evenly(spark):
     numbered = with_running(literal_rows(spark, ROWS, SCHEMA), [], ["id"], number=running_count())
     rows = rows_of(numbered.select("id", "number", F.spark_partition_id().alias("task")))
     assert [number for _, number, _ in rows] == list(range(1, len(ROWS) + 1))
-    assert len({task for *_, task in rows}) > 1
+    assert sorted(Counter(task for *_, task in rows).values()) == [len(ROWS) // 4] * 4
 
 
 @pytest.mark.parametrize("partitions", ["4", "80"])

@@ -42,11 +42,20 @@ def test_the_row_groups_of_older_extracts_are_skipped(spark, as_on_a_cluster, tm
     stamps = pa.array([APRIL] * 10 + [JUNE] * 10 + [MAY] * 10, pa.timestamp(unit))
     rows = pa.table({"id": range(30), STAMP: stamps})
     pq.write_table(rows, tmp_path / "exits.parquet", row_group_size=5)
-    newest = ExtractStore(spark, str(tmp_path)).newest("exits").select("id")
+    newest = ExtractStore(spark, str(tmp_path)).newest("exits").select("id").where("id > 0")
     assert rows_scanned(newest) == 10
     assert rows_of(newest) == [(number,) for number in range(10, 20)]
 
 
+def test_extracts_that_share_row_groups_and_pages_are_read_whole(spark, sample_store, tmp_path):
+    source, flat = ExtractStore(spark, sample_store), ExtractStore(spark, str(tmp_path))
+    mixed = source.raw("exits").repartition(2).sortWithinPartitions(F.col("id") % 2, STAMP)
+    mixed.write.option("parquet.page.row.count.limit", 20).parquet(flat.path("exits"))
+    for stamp in source.stamps("exits"):
+        found, expected = (store.extracts("exits", [stamp]) for store in (flat, source))
+        assert rows_of(found) == rows_of(expected)
+
+
 def test_the_partitions_of_older_extracts_are_not_even_opened(spark, sample_store, tmp_path):
     source, store = ExtractStore(spark, sample_store), ExtractStore(spark, str(tmp_path))
     store.put("exits", source.raw("exits"))

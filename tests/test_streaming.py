@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rentmart.catalog import SOURCES, STAMP
+from rentmart.catalog import FEED, SOURCES, STAMP
 from rentmart.operators.frames import literal_rows
 from rentmart.sources.stamped import stamped_name
 from rentmart.streaming.extracts import ExtractHistory, LatestRows
@@ -71,6 +71,16 @@ def test_a_late_line_counts_but_is_not_the_latest(deliver):
     assert rows_of(table.read()) == [(1, 3, 16, at(-year), NOON, "B", -4)]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    write_rows(tmp_path / "inbox" / "lines.parquet", FEED, [line("A", 0)] * 25_000 + [line("B", 1)])
+    table = TenantTotals(spark, str(tmp_path / "table"))
+    query = table.start(watch_parquet(spark, str(tmp_path / "inbox"), FEED))
+    query.awaitTermination()
+    states = {state.operatorName: state for state in query.lastProgress.stateOperators}
+    assert states["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_of(table.read(), "line_count") == [(2,)]
+
+
 def test_a_late_line_joins_two_sessions(deliver):
     table = deliver(PaymentSessions, mpesa_statements=[line("A", 0), line("B", 60), line("C", 91)])
     assert table.read().count() == 3

@@ -120,9 +120,10 @@ def test_the_password_shows_nowhere(spark, rows, caplog):
     assert connection.password not in f"{connection!r} {caplog.text} {plan}"
 
 
-def test_a_table_name_cannot_carry_sql(database, rows):
+@pytest.mark.parametrize("name", ["facts; DROP TABLE loaded_slices", "..", ""])
+def test_a_table_name_cannot_reach_beyond_its_table(either, rows, name):
     with pytest.raises(ValueError, match="not a plain"):
-        database.replace("facts; DROP TABLE loaded_slices", rows)
+        either.replace(name, rows)
 
 
 def test_jobs_that_need_files_refuse_a_database(spark, database):
