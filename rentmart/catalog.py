@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from enum import Enum
 
 STAMP = "snapshot_ts"
+CSV_ENDING = r"\.(?i:csv)(?:\.gz|\.bz2)?"
 
 
 class Kind(Enum):
@@ -85,6 +86,10 @@ class SourceTable:
     def parsed_fields(self) -> list[Field]:
         return [column for column in self.fields if column.is_parsed]
 
+    def is_in_file(self, file_name: str) -> bool:
+        """Whether a plain or compressed CSV file is named after this table."""
+        return re.fullmatch(rf"(?i:{self.file_stem}){CSV_ENDING}", file_name) is not None
+
 
 def field(
     header: str,

@@ -6,7 +6,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +25,7 @@ from rentmart.runtime.session import open_session
 from rentmart.sinks.database import Connection, DatabaseWarehouse
 from rentmart.sinks.warehouse import FolderWarehouse, Warehouse
 from rentmart.sources.headers import ExtractError
-from rentmart.sources.stamped import land_stamped_files
+from rentmart.sources.landing import land_folder, land_stamped_files
 from rentmart.sources.store import ExtractStore
 from rentmart.streaming.extracts import ExtractHistory, LatestRows
 from rentmart.streaming.inboxes import watch_parquet, watch_stamped_csv
@@ -78,8 +78,14 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 
 def land(spark: SparkSession, options: Namespace) -> None:
-    """Put a folder of time-stamped CSV extracts into an extract store."""
-    print(f"landed: {', '.join(land_stamped_files(spark, options.folder, options.store))}")
+    """Put a folder of CSV extracts into an extract store, each under the time it was taken."""
+    if options.taken_at:
+        tables = land_folder(spark, options.folder, options.taken_at, options.store)
+    else:
+        tables = land_stamped_files(spark, options.folder, options.store)
+    if not tables:
+        raise ExtractError(f"{options.folder}: no file is named like an extract")
+    print(f"landed: {', '.join(tables)}")
 
 
 def check(spark: SparkSession, options: Namespace) -> None:
@@ -164,7 +170,8 @@ def build_parser() -> ArgumentParser:
     arguments = command(append, "root", "warehouse")
     arguments.add_argument("--date", type=date.fromisoformat, default=date.today(), help="or today")
     command(backfill, "root", "warehouse")
-    command(land, "folder", "store")
+    arguments = command(land, "folder", "store")
+    arguments.add_argument("--taken-at", type=datetime.fromisoformat, help="for names without time")
     command(check, "store")
     command(load, "store", "target")
     arguments = command(run, "store", "warehouse")

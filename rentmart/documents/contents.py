@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.functions.payloads import is_byte_list, payload_bytes, text_pieces
+from rentmart.functions.payloads import payload_bytes, text_pieces
 from rentmart.operators.frames import stacked
 from rentmart.operators.repeats import one_per_key
+from rentmart.runtime.scratch import materialize, scratch_scope
 from rentmart.sinks.warehouse import Location, open_warehouse
 from rentmart.sources.store import StoreOrPath, open_store
 
@@ -24,17 +25,23 @@ def document_decode(
     payload is kept as it came in ``document_quarantine``. Payloads are decoded before repeats are
     dropped, because the bytes are a quarter of the list's size to shuffle.
     """
-    documents = open_store(spark, store).typed_newest("tenancy_documents")
-    documents = documents.withColumnRenamed("id", "document_id")
     warehouse = open_warehouse(spark, warehouse)
-    is_malformed = is_byte_list("document_data").eqNullSafe(False)
-    contents = documents.where(~is_malformed).withColumn("content", payload_bytes("document_data"))
-    warehouse.replace_all(
-        {
-            "document_contents": one_per_key(contents.drop("document_data"), ["document_id"]),
-            "document_quarantine": one_per_key(documents.where(is_malformed), ["document_id"]),
-        }
+    documents = (
+        open_store(spark, store)
+        .typed_newest("tenancy_documents")
+        .withColumnRenamed("id", "document_id")
+        .withColumn("content", payload_bytes("document_data"))
+        .withColumn("document_data", F.expr("IF(content IS NULL, document_data, NULL)"))
     )
+    is_malformed = F.col("document_data").isNotNull()
+    with scratch_scope(spark):
+        documents = materialize(one_per_key(documents, ["document_id"]), "documents")
+        warehouse.replace_all(
+            {
+                "document_contents": documents.where(~is_malformed).drop("document_data"),
+                "document_quarantine": documents.where(is_malformed).drop("content"),
+            }
+        )
     decoded = (
         warehouse.read("document_contents")
         .withColumn("content_text", F.try_validate_utf8(F.col("content").cast("string")))
@@ -62,7 +69,6 @@ def document_duplicates(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     digests = (
         open_store(spark, store)
         .typed_newest("tenancy_documents")
-        .where(is_byte_list("document_data"))
         .withColumn("content", payload_bytes("document_data"))
         .selectExpr(
             "id",

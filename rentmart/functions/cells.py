@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from rentmart.catalog import Kind, SourceTable
 
-UNREADABLE = "unreadable"
-
+_UNREAD = "unread_"
 _DAY = "(19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
 _MOMENT = f"{_DAY}([ T]{_CLOCK})?"
@@ -53,23 +52,26 @@ def typed(raw: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def checked(raw: DataFrame, table: SourceTable) -> DataFrame:
-    """``typed`` rows with one more column, a struct that keeps the text of unreadable cells.
+    """``typed`` rows that keep the text of each unreadable cell in a column ``unread_<name>``.
 
     From these, both the values and the rejects can be had without parsing anything twice.
     """
-    if not table.parsed_fields:
-        return typed(raw, table)
-    texts = ", ".join(f"{column.raw_name} AS {column.name}" for column in table.parsed_fields)
+    texts = (f"{column.raw_name} AS {_UNREAD}{column.name}" for column in table.parsed_fields)
+    rows = typed(raw.selectExpr("*", *texts), table)
     names = (column.name for column in table.parsed_fields)
-    kept = ", ".join(f"IF({name} IS NULL, {UNREADABLE}.{name}, NULL) AS {name}" for name in names)
-    rows = typed(raw.selectExpr("*", f"struct({texts}) AS {UNREADABLE}"), table)
-    return rows.withColumn(UNREADABLE, F.expr(f"struct({kept})"))
+    kept = (f"IF({name} IS NULL, {_UNREAD}{name}, NULL) AS {_UNREAD}{name}" for name in names)
+    return rows.selectExpr(*value_columns(rows), *kept)
+
+
+def value_columns(rows: DataFrame) -> list[str]:
+    """The columns of ``checked`` rows that ``typed`` rows have too."""
+    return [name for name in rows.columns if not name.startswith(_UNREAD)]
 
 
 def unreadable_cells(rows: DataFrame, table: SourceTable) -> DataFrame:
     """One row for each cell of ``checked`` rows that held text but gave no value."""
     cells = ", ".join(
-        f"'{column.raw_name}', '{column.kind.value}', {UNREADABLE}.{column.name}"
+        f"'{column.raw_name}', '{column.kind.value}', {_UNREAD}{column.name}"
         for column in table.parsed_fields
     )
     return rows.selectExpr(

@@ -5,28 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"[ \t\n\r]*+"
-_UNSIGNED = "1[0-9][0-9]|2[0-4][0-9]|25[0-5]|[1-9]?[0-9]"
-_SIGNED = "-(?:1[01][0-9]|12[0-8]|[1-9]?[0-9])"
-_BYTE = f"(?>{_UNSIGNED}|{_SIGNED}){_SPACE}"
-# The repetition is possessive so that the matcher loops instead of recursing once per byte.
-_BYTE_LIST = rf"^{_SPACE}\[{_SPACE}(?:{_BYTE}(?:,{_SPACE}{_BYTE})*+)?\]{_SPACE}\z"
-
-
-def is_byte_list(column: str) -> Column:
-    """Whether the text is a JSON list of integers from -128 to 255."""
-    return F.col(column).rlike(_BYTE_LIST)
+# Rules out what the JSON reader lets pass, such as null elements and text after the list.
+_ONLY_INTEGERS = r"^[ \t\n\r]*+\[[-0123456789, \t\n\r]*+\][ \t\n\r]*+\z"
 
 
 def payload_bytes(column: str) -> Column:
-    """The bytes that a byte list spells, a negative value counting down from 256.
+    """The bytes that a JSON list of integers from -128 to 255 spells; null for any other text.
 
-    Latin-1 maps the first 256 code points to the bytes of the same value, which turns the list
-    into a binary without leaving the JVM.
+    A negative value counts down from 256. Latin-1 maps the first 256 code points to the bytes of
+    the same value, which turns the list into a binary without leaving the JVM.
     """
-    values = F.from_json(column, "array<smallint>")
-    characters = F.transform(values, lambda value: F.char(value.bitwiseAND(255)))
-    return F.encode(F.array_join(characters, ""), "ISO-8859-1")
+
+    def as_bytes(values: Column) -> Column:
+        is_out_of_range = (F.array_min(values) < -128) | (F.array_max(values) > 255)
+        characters = F.transform(values, lambda value: F.char(value.bitwiseAND(255)))
+        content = F.encode(F.array_join(characters, ""), "ISO-8859-1")
+        return F.when(is_out_of_range, None).otherwise(content)
+
+    # As the only element of an array, the list is parsed once however often it is used.
+    values = F.array(F.from_json(column, "array<int>"))
+    return F.when(F.col(column).rlike(_ONLY_INTEGERS), F.transform(values, as_bytes)[0])
 
 
 def text_pieces(column: str, width: int) -> Column:

@@ -7,13 +7,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.catalog import SOURCES, Field, Kind, SourceTable
-from rentmart.functions.cells import UNREADABLE, checked
+from rentmart.functions.cells import checked, value_columns
 from rentmart.operators.repeats import one_per_key
 from rentmart.plans.controls import rejects_of
 from rentmart.plans.star import Target
 from rentmart.runtime.parallel import for_each
 from rentmart.runtime.scratch import materialize
-from rentmart.sources.csv_extracts import find_extracts, read_layouts
+from rentmart.sources.csv_extracts import find_extracts, read_layouts, refusing_broken_records
 
 
 class StagedExtracts:
@@ -35,12 +35,14 @@ class StagedExtracts:
 
         def stage(name: str) -> DataFrame:
             fed = [target for target in targets if target.source == name]
-            return _staged(read_layouts(spark, layouts[name]), SOURCES[name], fed)
+            with refusing_broken_records(SOURCES[name]):
+                return _staged(read_layouts(spark, layouts[name]), SOURCES[name], fed)
 
         self._checked = dict(zip(layouts, for_each(spark, stage, layouts)))
 
     def typed(self, name: str) -> DataFrame:
-        return self._checked[name].drop(UNREADABLE)
+        rows = self._checked[name]
+        return rows.selectExpr(*value_columns(rows))
 
     def rejects(self) -> DataFrame:
         return rejects_of(self._checked)

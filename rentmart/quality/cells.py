@@ -7,26 +7,32 @@ from pyspark.sql import functions as F
 
 from rentmart.catalog import EXTRACTED, SOURCES, STAMP, Kind, SourceTable
 from rentmart.operators.frames import stacked
+from rentmart.operators.repeats import one_per_key
 from rentmart.plans.controls import REJECTS, rejects_of
+from rentmart.runtime.parallel import for_each
 from rentmart.sinks.warehouse import Location, open_warehouse
 from rentmart.sources.store import StoreOrPath, open_store
 
-# Values with more characters than this are shuffled as their SHA-256 digest.
+# Values with more bytes than this are shuffled as their SHA-256 digest.
 _LONGEST_SHUFFLED = 64
 
 
 def typed_rejects(spark: SparkSession, store: StoreOrPath, warehouse: Location = None) -> DataFrame:
     """Write ``typed_<table>`` for every table with amounts, dates or numbers, and the rejects.
 
-    An unreadable cell is null in its typed table and one row of the returned ``typed_rejects``.
+    An unreadable cell is null in its typed table, which keeps its text in ``unread_<column>``, and
+    is one row of the returned ``typed_rejects``.
     """
     store, warehouse = open_store(spark, store), open_warehouse(spark, warehouse)
     names = [table.name for table in SOURCES.values() if table.parsed_fields]
     store.stamps_by_table(name for name in names if SOURCES[name].is_extracted)
-    tables = {REJECTS: rejects_of({name: store.checked_newest(name) for name in names})}
-    tables.update((name, store.current(name)) for name in names)
-    warehouse.replace_all({f"typed_{name}": rows for name, rows in tables.items()})
-    return warehouse.read(f"typed_{REJECTS}")
+
+    def load(name: str) -> DataFrame:
+        rows = one_per_key(store.checked_newest(name), [SOURCES[name].key.name])
+        return warehouse.publish(f"typed_{name}", rows)
+
+    stored = dict(zip(names, for_each(spark, load, names)))
+    return warehouse.publish(f"typed_{REJECTS}", rejects_of(stored))
 
 
 def null_profile(spark: SparkSession, store: StoreOrPath) -> DataFrame:
@@ -47,24 +53,21 @@ def null_profile(spark: SparkSession, store: StoreOrPath) -> DataFrame:
             STAMP, f"stack({len(table.fields)}, {cells}) AS (column_no, value)"
         )
 
+    # Short values are measured once each, after the count. Only long ones are measured before it.
+    long_length = f"IF(octet_length(value) > {_LONGEST_SHUFFLED}, length(value), NULL)"
+    shortened = "IF(long_length IS NULL, value, IF(trim(value) = '', '', sha2(value, 256)))"
     values = (
         stacked(map(cells_of, EXTRACTED))
-        .withColumn("length", F.length("value"))
-        .groupBy(
-            "column_no",
-            STAMP,
-            "length",
-            F.expr("trim(value) = '' AS is_blank"),
-            F.expr(f"IF(length > {_LONGEST_SHUFFLED}, sha2(value, 256), value) AS value"),
-        )
+        .withColumn("long_length", F.expr(long_length))
+        .groupBy("column_no", STAMP, "long_length", F.expr(shortened).alias("value"))
         .agg(F.count("*").alias("cells"))
     )
     profile = values.groupBy("column_no", STAMP).agg(
         F.sum("cells").alias("row_count"),
         F.expr("sum(IF(value IS NULL, cells, 0)) AS null_count"),
-        F.expr("sum(IF(is_blank, cells, 0)) AS blank_count"),
+        F.expr("sum(IF(trim(value) = '', cells, 0)) AS blank_count"),
         F.count("value").alias("distinct_count"),
-        F.max("length").alias("max_length"),
+        F.expr("max(coalesce(long_length, length(value))) AS max_length"),
     )
     described = ", ".join(
         f"named_struct('table_name', '{table.name}', 'column_name', '{column.raw_name}',"

@@ -1,6 +1,6 @@
 """Whether the newest extracts are fit to load.
 
-A refresh replaces the warehouse with whatever it is given. An export that broke off, lost a column
+A load replaces the warehouse with whatever it is given. An export that broke off, lost a column
 or changed its date format is still valid CSV, and only shows against the extract before it.
 """
 

@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,10 +88,9 @@ def find_extracts(
     names = Files(spark).names(folder)
 
     def check(table: SourceTable) -> list[Layout] | ExtractError:
-        wanted = f"{table.file_stem}.csv"
-        found = [name for name in names if name.lower() == wanted]
+        found = list(filter(table.is_in_file, names))
         if not found:
-            return ExtractError(f"no file {wanted}")
+            return ExtractError(f"no file {table.file_stem}.csv")
         try:
             return find_layouts(spark, [f"{folder}/{name}" for name in found], table)
         except ExtractError as problem:
@@ -106,6 +108,21 @@ def read_layouts(spark: SparkSession, layouts: Sequence[Layout]) -> DataFrame:
     return stacked(_read_layout(spark, layout) for layout in layouts)
 
 
+@contextmanager
+def refusing_broken_records(table: SourceTable) -> Iterator[None]:
+    """Raise ``ExtractError`` if a job in the block fails on one of the table's records.
+
+    Unlike Spark's own message, this one does not quote the record, which may be personal data.
+    """
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as failure:
+        if "MALFORMED_RECORD_IN_PARSING" not in str(failure):
+            raise
+        problem = "a record has too few or too many cells, or an id that is no integer"
+        raise ExtractError(f"{table.name}: {problem}") from failure
+
+
 def _read_layout(spark: SparkSession, layout: Layout) -> DataFrame:
     if layout.missing or layout.extra or layout.misspelt:
         log.warning(

@@ -13,16 +13,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.catalog import EXTRACTED, SOURCES, STAMP, SourceTable
+from rentmart.catalog import CSV_ENDING, EXTRACTED, STAMP, SourceTable
 from rentmart.functions.dates import parse_time
 from rentmart.operators.frames import literal_rows, stacked
 from rentmart.runtime.files import Files
 from rentmart.runtime.parallel import for_each
 from rentmart.sources.csv_extracts import SOURCE_FILE, read_layouts
 from rentmart.sources.headers import find_layouts
-from rentmart.sources.store import StoreOrPath, open_store
 
-_NAME = r"(\d{4}-\d\d-\d\d)_(\d\d-\d\d(?:-\d\d(?:\.\d{1,6})?)?)_([A-Za-z]+)\.(?i:csv)"
+_NAME = r"(\d{4}-\d\d-\d\d)_(\d\d-\d\d(?:-\d\d(?:\.\d{1,6})?)?)_([A-Za-z]+)" + CSV_ENDING
 _PATH = rf"/{_NAME}(?:/[^/]+)?$"
 
 
@@ -32,8 +31,14 @@ def stamped_name(stamp: datetime, stem: str) -> str:
     return f"{stamp:%Y-%m-%d_%H-%M}{seconds}_{stem}.csv"
 
 
+def stamp_of(path: str) -> datetime:
+    """The stamp in the name of a file, or of its folder of part files."""
+    day, clock, _ = re.search(_PATH, path).groups()
+    return parse_time(f"{day} {clock.replace('-', ':')}")
+
+
 def stamp_in(path: str) -> Column:
-    """The stamp in the name of the file, or folder of part files, that a path column names."""
+    """``stamp_of`` for a column of paths."""
     end = F.substring_index(path, "/", -3)
     day = F.regexp_extract(end, _PATH, 1)
     clock = F.replace(F.regexp_extract(end, _PATH, 2), F.lit("-"), F.lit(":"))
@@ -88,27 +93,3 @@ def catalogue_stamped_files(spark: SparkSession, folder: str) -> DataFrame:
             F.max("id").alias("max_id"),
         )
     )
-
-
-def land_stamped_files(spark: SparkSession, folder: str, store: StoreOrPath) -> list[str]:
-    """Put the stamped extracts of ``folder`` into an extract store, and name the tables landed.
-
-    Each extract becomes one partition, so landing a file again changes nothing. The lines of a
-    statement download count as received at its stamp.
-    """
-    found = stamped_files(spark, folder, SOURCES.values())
-    store = open_store(spark, store)
-
-    def land(table: SourceTable) -> str:
-        store.put(table.name, read_stamped(spark, table, found[table]))
-        if table.is_extracted:
-            for stamp in set(map(_stamp_of, found[table])) - set(store.stamps(table.name)):
-                store.put_empty(table.name, stamp)
-        return table.name
-
-    return for_each(spark, land, found)
-
-
-def _stamp_of(path: str) -> datetime:
-    day, clock, _ = re.search(_PATH, path).groups()
-    return parse_time(f"{day} {clock.replace('-', ':')}")

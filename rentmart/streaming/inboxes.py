@@ -35,7 +35,7 @@ def watch_stamped_csv(
     """
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in f"{table.file_stem}.csv")
     records = spark.readStream.load(
-        f"{inbox}/*_{any_case}",
+        f"{inbox}/*_{any_case}{{,.gz,.bz2}}",
         format="csv",
         schema=", ".join(f"{column.header} {column.raw_type}" for column in table.fields),
         enforceSchema=False,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rentmart.catalog import Kind
 from rentmart.functions.cells import parsed
 from rentmart.functions.identifiers import email_key, fingerprint, phone_key, salted_hash
-from rentmart.functions.payloads import is_byte_list, payload_bytes, text_pieces
+from rentmart.functions.payloads import payload_bytes, text_pieces
 from rentmart.functions.text import folded, folded_code
 from rentmart.operators.frames import literal_rows
 from tests.support.comparison import rows_of
@@ -92,13 +92,14 @@ def test_every_byte_survives_decoding_signed_or_not(spark):
     content = bytes(range(256)) * 400
     signed = [value - 256 if value > 127 else value for value in content]
     expected = {json.dumps(list(content)): content, json.dumps(signed): content, "[ ]": b""}
-    assert all(applied(spark, is_byte_list("cell"), expected).values())
     assert applied(spark, payload_bytes("cell"), expected) == expected
 
 
 def test_anything_but_a_list_of_bytes_is_malformed(spark):
-    cells = ("[256]", "[-129]", "[1, 2", "[1,]", "[01]", "[1.0]", '["1"]', "[null]", "[1] x", "")
-    assert not any(applied(spark, is_byte_list("cell"), cells).values())
+    not_bytes = ("[256]", "[-129]", f"[1, {2**32 + 1}]", "[1.0]", '["1"]', "[null]", "[[1]]", "1")
+    not_json = ("[1, 2", "[1,]", "[,]", "[01]", "[1 2]", "[1-2]", "[-]", "[--1]", "[1] x", "")
+    cells = not_bytes + not_json
+    assert applied(spark, payload_bytes("cell"), cells) == dict.fromkeys(cells)
 
 
 def test_pieces_are_counted_in_code_points(spark):

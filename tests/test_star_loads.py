@@ -113,7 +113,7 @@ def test_a_broken_record_stops_the_refresh_before_any_write(spark, tmp_path, war
     folder = write_csv_folder(tmp_path / "extracts")
     with Path(folder, "Receipts.csv").open("a") as receipts:
         receipts.write("1,RC-1,2025-01-0")
-    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+    with pytest.raises(ExtractError, match="receipts: a record has too few"):
         refresh_star(spark, folder, warehouse)
     assert not files_below(warehouse.root)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import datetime
 
 import pytest
@@ -9,7 +10,8 @@ import pytest
 from rentmart.catalog import EXTRACTED, SOURCES, STAMP
 from rentmart.history.changes import extract_change_summary
 from rentmart.quality.fitness import extract_fitness
-from rentmart.sources.stamped import catalogue_stamped_files, land_stamped_files, stamped_name
+from rentmart.sources.landing import land_folder, land_stamped_files
+from rentmart.sources.stamped import catalogue_stamped_files, stamped_name
 from rentmart.sources.store import ExtractStore, SharedStore
 from tests.support.comparison import files_below, final_plan, rows_of
 from tests.support.stores import JUNE, MAY, write_csv, write_store
@@ -69,6 +71,18 @@ def test_landing_replaces_its_own_extracts_only(spark, tmp_path):
     assert of_may.items() <= files_below(store.folder).items()
 
 
+def test_plain_and_compressed_files_land_under_a_given_time(spark, tmp_path):
+    store = ExtractStore(spark, str(tmp_path / "store"))
+    write_csv(tmp_path / "EXITS.CSV", SOURCES["exits"], [{"id": 1}])
+    for name in ("ApartmentTypes.csv.gz", f"{stamped_name(MAY, 'ApartmentTypes')}.gz"):
+        (tmp_path / name).write_bytes(gzip.compress(b"Id,Description\n2,Studio\n"))
+
+    assert land_folder(spark, str(tmp_path), JUNE, store) == [TYPES.name, "exits"]
+    assert land_stamped_files(spark, str(tmp_path), store) == [TYPES.name]
+    assert rows_of(store.raw("exits"), "id", STAMP) == [(1, JUNE)]
+    assert rows_of(store.raw(TYPES.name)) == [(2, "Studio", MAY), (2, "Studio", JUNE)]
+
+
 @pytest.mark.parametrize("stamp", [JUNE, datetime(2025, 7, 1, 6, 10, 20, 250_000)])
 def test_an_extract_can_be_emptied(spark, tmp_path, stamp):
     store = ExtractStore(spark, str(tmp_path / "store"))

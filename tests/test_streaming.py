@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import count
@@ -166,6 +167,10 @@ def test_each_row_of_each_extract_is_stored_once(spark, tmp_path):
     assert arrive(stamped_name(JUNE, "apartmenttypes"), 1, 2) == [(JUNE, 1), (JUNE, 2)]
     assert arrive(stamped_name(MAY, "ApartmentTypes"), 1) == [(MAY, 1), (JUNE, 1), (JUNE, 2)]
 
-    Path(tmp_path, "inbox", stamped_name(APRIL, "ApartmentTypes")).write_text("Id,Rent\n1,5\n")
+    of_april = Path(tmp_path, "inbox", stamped_name(APRIL, "ApartmentTypes"))
+    of_april.with_suffix(".csv.gz").write_bytes(gzip.compress(b"Id,Description\n3,Studio\n"))
+    assert arrive(stamped_name(APRIL, "Exits"))[0] == (APRIL, 3)
+
+    of_april.write_text("Id,Rent\n1,5\n")
     with pytest.raises(StreamingQueryException):
         arrive(stamped_name(APRIL, "Buildings"))
