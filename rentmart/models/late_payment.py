@@ -20,7 +20,7 @@ from rentmart.sinks.warehouse import Location
 from rentmart.sources.store import StoreOrPath, open_store
 
 HELD_OUT_DAYS = 90
-FEATURES = ("late_share", "ignored_share", "experience", "has_charge")
+FEATURES = ("late_share", "ignored_share", "experience")
 
 _RECORD = ("invoices", "late", "ignored")
 
@@ -32,7 +32,7 @@ def late_payment_model(
 
     An earlier invoice's outcome rests only on receipts up to its due day, so nothing from the
     held-out days reaches the model. In training, too, an invoice sees only the months before its
-    own.
+    own. An invoice that bills nothing says nothing about its tenancy, and is not expected late.
     """
     store = open_store(spark, store)
     record = ModelRecord(spark, warehouse, "late_payment")
@@ -42,26 +42,25 @@ def late_payment_model(
         "tenancy_id",
         month_of("due_date").alias("month"),
         (F.col("due_date") >= cutoff).alias("is_held_out"),
-        F.expr("CAST(billed > 0 AS int) AS has_charge"),
+        F.expr("billed > 0 AS has_charge"),
         F.expr("is_late AND paid_in_time <= 0 AS is_ignored"),
         "is_late",
     )
     invoices = materialize(invoices, "due-invoices")
 
     monthly = (
-        invoices.where("NOT is_held_out")
-        .groupBy("tenancy_id", "month", "has_charge")
+        invoices.where("has_charge AND NOT is_held_out")
+        .groupBy("tenancy_id", "month")
         .agg(
             F.count("*").alias("invoices"),
             F.count_if("is_late").alias("late"),
             F.count_if("is_ignored").alias("ignored"),
         )
     )
-    by_month = Window.partitionBy("tenancy_id").orderBy(F.unix_date("month"))
-    earlier_months = by_month.rangeBetween(Window.unboundedPreceding, -1)
+    by_month = Window.partitionBy("tenancy_id").orderBy("month")
+    earlier_months = by_month.rowsBetween(Window.unboundedPreceding, -1)
     is_known = F.col("tenancy_id").isNotNull()
     cases = monthly.select(
-        "has_charge",
         F.col("invoices").alias("cases"),
         F.col("late").alias("events"),
         *(F.when(is_known, F.sum(count).over(earlier_months)).alias(count) for count in _RECORD),
@@ -71,8 +70,10 @@ def late_payment_model(
 
     records = monthly.groupBy("tenancy_id").agg(*(F.sum(count).alias(count) for count in _RECORD))
     held_out = lookup(invoices.where("is_held_out"), records, "tenancy_id", spread_by="invoice_id")
-    scored = with_probability(model, _with_features(held_out), FEATURES, "late_probability")
-    results = record.keep_results(scored.select("invoice_id", "is_late", "late_probability"))
+    scored = with_probability(model, _with_features(held_out), FEATURES, "if_charged").selectExpr(
+        "invoice_id", "is_late", "IF(has_charge, if_charged, 0) AS late_probability"
+    )
+    results = record.keep_results(scored)
     record.report_quality(classifier_quality(results, "is_late", "late_probability"))
     return results
 

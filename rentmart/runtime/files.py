@@ -8,7 +8,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _READ_SIZE = 1024
@@ -21,9 +21,10 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._jvm = spark._jvm
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._glob = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")
-        self._codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        self._path = self._hadoop("fs.Path")
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
 
     def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system that a path lies in, and the path as Hadoop takes it."""
@@ -44,8 +45,11 @@ class Files:
         system, located = self.locate(folder)
         if not system.exists(located):
             return []
-        statuses = system.listStatus(located, self._glob(pattern))
-        return sorted(filter(_is_visible, (status.getPath().getName() for status in statuses)))
+        statuses = system.listStatus(located, self._hadoop("fs.GlobFilter")(pattern))
+        # The paths are joined in the JVM, since fetching each would take two calls.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(statuses)
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(filter(_is_visible, (line.rsplit("/", 1)[-1] for line in lines.splitlines())))
 
     def data_files(self, location: str) -> dict[str, int]:
         """The size in bytes of the file at ``location``, or of each visible file below it."""
@@ -62,7 +66,8 @@ class Files:
         system, located = self.locate(path)
         stream = system.open(located)
         if not path.lower().endswith(".csv"):
-            codec = self._codecs(self._settings).getCodec(located)
+            codecs = self._hadoop("io.compress.CompressionCodecFactory")(self._settings)
+            codec = codecs.getCodec(located)
             stream = codec.createInputStream(stream) if codec else stream
         start = b""
         with closing(stream):

@@ -73,6 +73,18 @@ def test_part_files_come_back_as_written(spark, either_reader, tmp_path):
     assert rows_of(read_extract(spark, folder, BUILDINGS)) == as_read(rows)
 
 
+def test_random_control_characters_survive_the_round_trip(spark, either_reader, tmp_path):
+    draw, folder = random.Random(8), str(tmp_path / "Buildings.csv")
+    letters = [*map(chr, range(36)), *'"""\\\\,,\r\r\n\n a\x7f\x85\xa0 ﻿�\U0010ffff']
+
+    def cell() -> str:
+        return "".join(draw.choices(letters, k=draw.randrange(5)))
+
+    rows = [(place, cell(), cell(), cell(), cell()) for place in range(1_500)]
+    write_extract(literal_rows(spark, rows, BUILDINGS.raw_schema), BUILDINGS, folder)
+    assert rows_of(read_extract(spark, folder, BUILDINGS)) == as_read(rows)
+
+
 def test_byte_order_mark_blank_lines_and_compression(spark, either_reader, tmp_path):
     text_file(tmp_path / "a.csv", "﻿DESCRIPTION,id\n07,1\n\nNULL,2")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'Id,Description\n3,"a\nb"\n'))

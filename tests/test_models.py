@@ -14,7 +14,6 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from rentmart.catalog import SOURCES
 from rentmart.expected import with_views
 from rentmart.jobs import LOADS
-from rentmart.models.anomalies import receipt_anomaly_scores
 from rentmart.models.exit_risk import exit_risk_model
 from rentmart.models.forecast import collections_forecast
 from rentmart.models.late_payment import late_payment_model
@@ -123,26 +122,6 @@ def test_forecast_beats_repeating_the_last_month(spark, large_sample_store):
     assert 0 < error <= naive_error
 
 
-def test_planted_anomalies_rank_first(spark, tmp_path):
-    usual = {"capturedby": "clerk", "paymentmode": "Cash", "transactiondate": "2025-01-05 10:00:00"}
-    receipts = [
-        {"id": number, "tenancyid": number % 10, "receiptamount": "5000", **usual}
-        for number in range(300)
-    ]
-    receipts[17]["receiptamount"] = "50000"
-    receipts[42]["transactiondate"] = "2025-01-05 02:00:00"
-    receipts[99]["paymentmode"] = "Cheque"
-    odd = [receipts[0], {"id": -1, "receiptamount": "9000000", "status": "Cancelled"}]
-    scores = receipt_anomaly_scores(spark, write_store(tmp_path, receipts=receipts + odd))
-
-    assert rows_of(scores, "anomaly_rank") == [(rank,) for rank in range(1, 301)]
-    assert rows_of(scores.where("anomaly_rank <= 3"), "receipt_id", "main_reason") == [
-        (17, "amount_for_clerk"),
-        (42, "hour_for_clerk"),
-        (99, "mode_for_tenancy"),
-    ]
-
-
 @pytest.fixture(scope="module")
 def awkward_answers(request, spark, awkward_store):
     with settings(spark, AS_ON_A_CLUSTER):

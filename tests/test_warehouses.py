@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rentmart.operators.frames import literal_rows
 from rentmart.sinks.database import Connection, DatabaseWarehouse, RowCountError
@@ -75,11 +76,18 @@ def test_reloading_a_slice_touches_no_other(spark, warehouse, rows):
     assert stored == [(1, TUESDAY.value), (2, TUESDAY.value), (3, MONDAY.value)]
 
 
+def test_a_database_table_is_read_by_several_tasks(spark, database):
+    stored = database.publish("facts", spark.range(800))
+    shares = rows_of(stored.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(shares) == Connection.max_connections
+    assert sum(count for (count,) in shares) == 800
+
+
 def test_rows_sent_twice_never_reach_the_table(database, rows, monkeypatch):
     database.create("facts", MONDAY.tag(rows))
     send_twice(monkeypatch, database, times=1)
     database.append_once("facts", rows, MONDAY)
-    assert rows_of(database.read("facts", split_by="id"), "id") == [(1,), (2,), (3,)]
+    assert rows_of(database.read("facts"), "id") == [(1,), (2,), (3,)]
 
 
 def test_a_load_that_cannot_be_verified_leaves_the_old_rows(database, rows, monkeypatch):
