@@ -51,7 +51,8 @@ class StagedExtracts:
 def _staged(rows: DataFrame, table: SourceTable, fed: Sequence[Target]) -> DataFrame:
     key = [table.key.raw_name]
     if not fed and not table.parsed_fields:
-        # Neither a target nor the rejects need these rows, so they stay unread until asked for.
+        # Neither a target nor the rejects need a copy, so these rows are only read through.
+        rows.select(*key).write.format("noop").mode("append").save()
         return checked(one_per_key(rows.select(*table.raw_names), key), table)
 
     def is_needed(column: Field) -> bool:

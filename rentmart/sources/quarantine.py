@@ -1,6 +1,6 @@
 """Loading what can be saved of a damaged CSV extract.
 
-Every line is judged on its own. A stray quote then spoils one line instead of swallowing the rest
+Every line is checked on its own. A stray quote then spoils one line instead of swallowing the rest
 of the file, and a large file splits between tasks. The price is that a cell with a line break
 counts as damage, so this reader suits extracts without free text.
 """
@@ -21,13 +21,13 @@ from rentmart.sources.headers import Layout, find_layouts
 SOUND = "ok"
 
 
-def judge_lines(spark: SparkSession, location: str, table: SourceTable) -> DataFrame:
+def classify_lines(spark: SparkSession, location: str, table: SourceTable) -> DataFrame:
     """Every ``line`` but the headers, its ``outcome`` and, if that is ``ok``, its typed cells.
 
     The other outcomes are ``open_quote``, ``too_few_cells``, ``too_many_cells`` and
     ``bad_<column>`` for the first cell that cannot be read.
     """
-    return stacked(_judge(spark, layout) for layout in find_layouts(spark, [location], table))
+    return stacked(_classify(spark, layout) for layout in find_layouts(spark, [location], table))
 
 
 def load_with_quarantine(location: str, table: SourceTable, warehouse: Warehouse) -> DataFrame:
@@ -35,7 +35,7 @@ def load_with_quarantine(location: str, table: SourceTable, warehouse: Warehouse
 
     Returns both as stored, so every line of the input is accounted for.
     """
-    lines = materialize(judge_lines(warehouse.spark, location, table), "lines")
+    lines = materialize(classify_lines(warehouse.spark, location, table), "lines")
     is_sound = F.col("outcome") == SOUND
     tables = {
         table.name: lines.where(is_sound),
@@ -45,7 +45,7 @@ def load_with_quarantine(location: str, table: SourceTable, warehouse: Warehouse
     return stacked(warehouse.read(name) for name in tables)
 
 
-def _judge(spark: SparkSession, layout: Layout) -> DataFrame:
+def _classify(spark: SparkSession, layout: Layout) -> DataFrame:
     width = len(layout.fields)
     cells = [f"cell_{position}" for position in range(width)]
     cell_of = {column: f"cells.{cell}" for column, cell in zip(layout.fields, cells)}

@@ -16,7 +16,7 @@ from rentmart.operators.repeats import one_per_key
 from rentmart.payments.statement import is_payment
 from rentmart.sinks.increments import REMOVED, BatchLog
 from rentmart.sources.store import is_live
-from rentmart.streaming.tables import StreamedTable, days_spanned
+from rentmart.streaming.tables import StreamedTable, days_spanned, reused
 
 RECEIPT_WITHIN_DAYS = 2
 _ARRIVAL = (
@@ -81,7 +81,8 @@ class ReceiptedPayments(StreamedTable):
             .agg((F.count("receipt_id") > 0).alias(REMOVED))
             .where(F.col(REMOVED) != F.col("is_new_line"))
         )
-        self.table.upsert(batch, stacked([matches, unmatched]))
+        with reused(matches):
+            self.table.upsert(batch, stacked([matches, unmatched]))
 
     def _within_reach(self, batch: int, first: Column, last: Column) -> DataFrame:
         reach = RECEIPT_WITHIN_DAYS

@@ -72,7 +72,7 @@ class StreamedTable(ABC):
 
 @contextmanager
 def reused(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch that is read more than once, so that its stateful steps run only once."""
+    """Cache rows of a batch that are read more than once, so that they are computed only once."""
     rows.persist()
     try:
         yield rows

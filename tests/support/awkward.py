@@ -42,7 +42,7 @@ TEXTS = (
     *("", " ", "  padded  ", "007", "NULL", "null", "\\N", "#hash", "a,b", ",", "\ttab\t"),
     *('"', '""', 'say "hi"', '"quoted"', '",\n"', "\\", 'a\\"b', "ends in \\", "it's"),
     *("two\nlines", "two\r\nlines", "lone\rreturn", "\n", "\n\n", "ends in\r", "\r\n"),
-    *("Zoë Ñandú", "日本", "\U0001f3e0", "﻿mark", " ", "a b", "a\x00b"),
+    *("Zoë Ñandú", "日本", "\U0001f3e0", "\ufeffmark", "\u00a0", "a\u2028b", "a\x00b"),
 )
 _MONEY = ("100", "100.00", " 100.0 ", "250.50", "1000", "0", "-100", "0.01", "9000", "600000")
 _ODD_CELLS = {

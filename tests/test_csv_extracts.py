@@ -75,7 +75,7 @@ def test_part_files_come_back_as_written(spark, either_reader, tmp_path):
 
 def test_random_control_characters_survive_the_round_trip(spark, either_reader, tmp_path):
     draw, folder = random.Random(8), str(tmp_path / "Buildings.csv")
-    letters = [*map(chr, range(36)), *'"""\\\\,,\r\r\n\n a\x7f\x85\xa0 ﻿�\U0010ffff']
+    letters = [*map(chr, range(36)), *'"""\\\\,,\r\r\n\n a\x7f\x85\xa0\u2028\ufeff\ufffd\U0010ffff']
 
     def cell() -> str:
         return "".join(draw.choices(letters, k=draw.randrange(5)))
@@ -86,7 +86,7 @@ def test_random_control_characters_survive_the_round_trip(spark, either_reader,
 
 
 def test_byte_order_mark_blank_lines_and_compression(spark, either_reader, tmp_path):
-    text_file(tmp_path / "a.csv", "﻿DESCRIPTION,id\n07,1\n\nNULL,2")
+    text_file(tmp_path / "a.csv", "\ufeffDESCRIPTION,id\n07,1\n\nNULL,2")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'Id,Description\n3,"a\nb"\n'))
     rows = read_extract(spark, str(tmp_path), TYPES)
     assert rows_of(rows) == [(1, "07"), (2, "NULL"), (3, "a\nb")]

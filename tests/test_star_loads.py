@@ -118,6 +118,15 @@ def test_a_broken_record_stops_the_refresh_before_any_write(spark, tmp_path, war
     assert not files_below(warehouse.root)
 
 
+def test_a_broken_file_refuses_its_date_even_if_it_is_not_loaded(spark, tmp_path, warehouse):
+    folder = write_csv_folder(tmp_path / str(MONDAY))
+    with Path(folder, "Tenancydocuments.csv").open("a") as documents:
+        documents.write('1,1,"[104, 10')
+    refusals = append_all_dates(spark, str(tmp_path), warehouse)
+    assert refusals[MONDAY].startswith("tenancy_documents: a record has too few")
+    assert not files_below(warehouse.root)
+
+
 def test_dates_are_appended_once_and_incomplete_ones_refused(spark, tmp_path, warehouse):
     root = tmp_path / "extracts"
     write_csv_folder(root / str(MONDAY), **EXTRACTS)
