@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentmart.catalog import EXTRACTED, FEED, SOURCES
 from rentmart.jobs import LOADS, REPORTS, run_jobs
@@ -17,6 +18,7 @@ from rentmart.plans.dated import append_all_dates, append_date
 from rentmart.plans.refresh import refresh_star
 from rentmart.plans.resume import load_star
 from rentmart.plans.smoke import first_five_squares
+from rentmart.plans.verification import star_discrepancies
 from rentmart.privacy.pseudonyms import tenant_pseudonymize
 from rentmart.privacy.retention import RETENTION_DAYS, purge_store, tenant_retention_purge
 from rentmart.quality.fitness import extract_fitness
@@ -102,6 +104,14 @@ def load(spark: SparkSession, options: Namespace) -> None:
         print(f"{table}: completed in attempt {attempt}")
 
 
+def verify(spark: SparkSession, options: Namespace) -> None:
+    """Fail if a row of the star that `load` published differs from the store's newest extracts."""
+    found = materialize(star_discrepancies(spark, options.store, options.target))
+    if not found.isEmpty():
+        _show(found.groupBy("table_name", "finding").agg(F.count("id"), F.min("id"), F.max("id")))
+        raise ExtractError("the published star does not match the newest extracts")
+
+
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run reports, checks, models or single loads by name and store their results."""
     run_jobs(spark, options.store, _warehouse(spark, options), options.jobs)
@@ -121,9 +131,9 @@ def purge(spark: SparkSession, options: Namespace) -> None:
 
 def watch_extracts(spark: SparkSession, options: Namespace) -> None:
     """Keep a table's history, or its latest rows, from arriving time-stamped CSV extracts."""
-    source = SOURCES[options.table]
+    source, line_end = SOURCES[options.table], "\r\n" if options.crlf else "\n"
     table = EXTRACT_TABLES[options.keep](spark, options.target, source)
-    extracts = watch_stamped_csv(spark, options.inbox, source)
+    extracts = watch_stamped_csv(spark, options.inbox, source, line_end=line_end)
     table.start(extracts, every=options.every).awaitTermination()
 
 
@@ -174,6 +184,7 @@ def build_parser() -> ArgumentParser:
     arguments.add_argument("--taken-at", type=datetime.fromisoformat, help="for names without time")
     command(check, "store")
     command(load, "store", "target")
+    command(verify, "store", "target")
     arguments = command(run, "store", "warehouse")
     arguments.add_argument("jobs", nargs="+", choices=[*REPORTS, *LOADS], metavar="job")
     command(pseudonymize, "store", "warehouse")
@@ -183,6 +194,7 @@ def build_parser() -> ArgumentParser:
     arguments = command(watch_extracts, "inbox", "target")
     arguments.add_argument("--table", required=True, choices=[table.name for table in EXTRACTED])
     arguments.add_argument("--keep", required=True, choices=EXTRACT_TABLES)
+    arguments.add_argument("--crlf", action="store_true", help="lines end as on Windows")
     arguments = command(watch_feed, "inbox", "target")
     arguments.add_argument("--keep", required=True, choices=FEED_TABLES)
     command(watch_buildings, "inbox", "store", "target")
@@ -191,7 +203,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command and return its exit status, which is 1 if the extracts were refused."""
+    """Run a command and return its exit status, which is 1 for a refusal or a failed check."""
     options = build_parser().parse_args(argv)
     if options.action is None:
         for name, job in {**LOADS, **REPORTS}.items():

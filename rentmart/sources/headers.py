@@ -23,7 +23,7 @@ _MOST_READERS = 32
 
 
 class ExtractError(ValueError):
-    """An extract cannot be loaded because a file or a column is missing or ambiguous."""
+    """Something is wrong with the extracts, such as a missing file or column, not with the job."""
 
 
 @dataclass(frozen=True)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 
 from rentmart.catalog import FEED, SOURCES
-from rentmart.cli import main
+from rentmart.cli import SALT_VARIABLE, main
 from rentmart.expected import expected_sql
 from rentmart.jobs import LOADS, MONTH_END_REPORTS, REPORTS, month_end_reports, run_jobs
 from rentmart.sinks.database import Connection, DatabaseWarehouse
 from rentmart.sources.stamped import stamped_name
-from rentmart.streaming.totals import TenantTotals
+from rentmart.streaming.extracts import LatestRows
+from rentmart.streaming.matching import ReceiptedPayments
+from rentmart.streaming.totals import BuildingCollections, TenantTotals
 from tests.support.comparison import assert_same_table, files_below, rows_of, run_sql
 from tests.support.stores import JUNE, MAY, write_csv, write_csv_folder, write_rows, write_store
 
@@ -63,12 +67,40 @@ def test_a_purge_changes_nothing_unless_told_to(rentmart, tmp_path):
     assert files_below(store) == before
 
 
+def test_the_salt_comes_from_the_environment(rentmart, tmp_path, warehouse, monkeypatch):
+    store = write_store(tmp_path / "store", tenants=[{"id": 1, "phonenumber": "0"}])
+    # This salt is made up for the test.
+    monkeypatch.setenv(SALT_VARIABLE, "pepper")
+    assert rentmart("pseudonymize", store, warehouse.root) == 0
+    hashes = rows_of(warehouse.read("dim_tenants_pseudonymized"), "phone_hash")
+    assert hashes == [(hashlib.sha256(b"pepper0").hexdigest(),)]
+
+
 def test_watching_the_feed_ends_when_it_is_used_up(spark, rentmart, tmp_path):
-    payment = {"mpesaid": "A", "tenantid": 4, "amount": "10", "transactiondate": "2025-06-01"}
-    write_rows(tmp_path / "inbox" / "lines.parquet", FEED, [payment] * 2)
-    assert rentmart("watch-feed", tmp_path / "inbox", tmp_path / "totals", "--keep", "tenants") == 0
-    totals = TenantTotals(spark, str(tmp_path / "totals")).read()
-    assert rows_of(totals, "tenant_id", "net_total") == [(4, 10)]
+    inbox, receipts = tmp_path / "inbox", tmp_path / "receipts"
+    totals, matches, weeks = (str(tmp_path / name) for name in ("totals", "matches", "weeks"))
+    day = {"transactiondate": "2025-06-01"}
+    payment = {"mpesaid": "A1", "tenantid": 4, "amount": "10", "transactiontype": "Payment", **day}
+    write_rows(inbox / "lines.parquet", FEED, [payment] * 2)
+    write_rows(receipts / "a.parquet", SOURCES["receipts"], [{"id": 9, "referenceno": "a1", **day}])
+    tenants, apartments = [{"id": 4, "apartmentid": 5}], [{"id": 5, "buildingid": 6}]
+    store = write_store(tmp_path / "store", tenants=tenants, apartments=apartments)
+
+    assert rentmart("watch-feed", inbox, totals, "--keep", "tenants") == 0
+    assert rentmart("watch-receipts", inbox, receipts, matches) == 0
+    assert rentmart("watch-buildings", inbox, store, weeks) == 0
+    assert rows_of(TenantTotals(spark, totals).read(), "tenant_id", "net_total") == [(4, 10)]
+    assert rows_of(ReceiptedPayments(spark, matches).read(), "receipt_id") == [(9,)]
+    collections = BuildingCollections(spark, weeks, spark.range(0)).read()
+    assert rows_of(collections, "building_id", "total") == [(6, 10)] * 7
+
+
+def test_watching_extracts_ends_when_they_are_used_up(spark, rentmart, tmp_path):
+    inbox, target, exits = tmp_path / "inbox", str(tmp_path / "latest"), SOURCES["exits"]
+    write_csv(inbox / stamped_name(MAY, "Exits"), exits, [{"id": 1, "netrefundable": "5"}], "\r\n")
+    options = ("--table", "exits", "--keep", "latest", "--crlf")
+    assert rentmart("watch-extracts", inbox, target, *options) == 0
+    assert rows_of(LatestRows(spark, target, exits).read(), "id", "net_refundable") == [(1, 5)]
 
 
 def test_reports_that_share_a_store_are_as_right_as_single_ones(spark, awkward_store, warehouse):

@@ -8,15 +8,18 @@ from pathlib import Path
 import pytest
 
 from rentmart.catalog import STAMP
+from rentmart.cli import main
 from rentmart.plans.dated import append_all_dates, append_date, dated_totals
 from rentmart.plans.refresh import refresh_star
-from rentmart.plans.resume import LoadStopped, load_star
+from rentmart.plans.resume import LoadStopped, load_star, release_of
 from rentmart.plans.star import DATED_STAR
+from rentmart.plans.verification import star_discrepancies
 from rentmart.runtime.scratch import SHARED_FOLDER_SETTING
 from rentmart.sinks.database import Connection, DatabaseWarehouse
 from rentmart.sinks.releases import PublishedTables
 from rentmart.sinks.warehouse import FolderWarehouse
 from rentmart.sources.headers import ExtractError
+from rentmart.sources.store import ExtractStore
 from tests.support.comparison import files_below, rows_of
 from tests.support.stores import MAY, write_csv_folder, write_store
 
@@ -189,3 +192,23 @@ def test_readers_see_the_old_release_until_the_new_one_is_whole(spark, tmp_path)
     published = PublishedTables(spark, root)
     assert rows_of(published.read("dim_buildings"), "id") == [(1,)]
     assert rows_of(published.read("fact_receipts"), "id") == [(1,), (2,), (3,)]
+
+
+def test_verification_names_each_row_that_differs(spark, tmp_path):
+    store, root = write_store(tmp_path / "loaded", **EXTRACTS), str(tmp_path / "star")
+    assert main(["load", store, root], spark) == 0
+    assert main(["verify", store, root], spark) == 0
+
+    tables = release_of(ExtractStore(spark, store), root).tables
+    tables.read("dim_buildings").write.mode("append").parquet(tables.path("dim_buildings"))
+    first, second, *_ = EXTRACTS["receipts"]
+    receipts = [{**first, "receiptamount": "10.00"}, {**second, "receiptamount": "11"}, {"id": 4}]
+    newer = write_store(tmp_path / "newer", **{**EXTRACTS, "receipts": receipts})
+
+    assert rows_of(star_discrepancies(spark, newer, root)) == [
+        ("dim_buildings", 1, "repeated"),
+        ("fact_receipts", 2, "altered"),
+        ("fact_receipts", 3, "extra"),
+        ("fact_receipts", 4, "missing"),
+    ]
+    assert main(["verify", newer, root], spark) == 1
