@@ -38,6 +38,8 @@ FIELDS = {
     "next_of_kin_phone": phone_key,
 }
 MATCH_PROBABILITY = 0.9
+# An identity number on more tenancies than this marks a bulk account rather than a person.
+MOST_TENANCIES = 100
 
 _BITS = {name: 1 << place for place, name in enumerate(FIELDS)}
 _PATTERNS = range(1 << len(FIELDS))
@@ -89,7 +91,10 @@ class LinkageModel:
 
 
 def shared_values(tenants: DataFrame) -> DataFrame:
-    """Each tenancy's fields as the smallest id with the same value; null where no other has it."""
+    """Each tenancy's fields as the smallest id with the same value; null where no other has it.
+
+    ``is_bulk`` tells whether the tenancy belongs to a bulk account.
+    """
     cells = (
         tenants.select("id", *(form(name).alias(name) for name, form in FIELDS.items()))
         .unpivot("id", None, "field", "value")
@@ -100,10 +105,14 @@ def shared_values(tenants: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("code"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
+    is_bulk = f"field = 'identification_number' AND holders > {MOST_TENANCIES}"
     return (
         lookup(cells, codes, ["field", "value"], spread_by="id", how="inner")
         .groupBy("id")
-        .agg(*(F.expr(f"max(IF(field = '{name}', code, NULL)) AS {name}") for name in FIELDS))
+        .agg(
+            *(F.expr(f"max(IF(field = '{name}', code, NULL)) AS {name}") for name in FIELDS),
+            F.expr(f"bool_or({is_bulk}) AS is_bulk"),
+        )
     )
 
 
@@ -143,7 +152,9 @@ def tenant_record_linkage(
     tenants = open_store(spark, store).current("tenants")
     tenants = materialize(tenants.select("id", "tenancy_from", *FIELDS), "tenants")
     coded = materialize(shared_values(tenants), "shared-values")
-    model = LinkageModel.fit(pairs_by_pattern(coded, tenants.count()))
+    # One bulk account makes more pairs than all persons together. It is linked but not learnt from.
+    learnt_from = tenants.count() - coded.where("is_bulk").count()
+    model = LinkageModel.fit(pairs_by_pattern(coded.where("NOT is_bulk"), learnt_from))
 
     keys = _keys(coded, model.sufficient_patterns(probability))
     members = tenants.join(linked_groups(keys, ["pattern", *FIELDS]), "id", "left")

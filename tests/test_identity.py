@@ -102,3 +102,13 @@ def test_linkage_finds_the_returning_persons(spark, tmp_path, warehouse):
     assert {truth[person]: name for person, name in merged} == latest
     bits = dict(rows_of(warehouse.read("linkage_weights"), "field", "agreement_bits"))
     assert bits["identification_number"] > bits["other_name"] > bits["first_name"] > 0
+
+
+def test_a_bulk_account_does_not_teach_the_linkage_what_a_person_is(spark, tmp_path, warehouse):
+    tenancies, truth = returning_tenants()
+    company = {"firstname": "Bulk", "othernames": "Ltd", "phonenumber": "0733000000"}
+    bulk = [{"id": 1_000 + each, "identificationnumber": "C1", **company} for each in range(200)]
+    tenant_record_linkage(spark, write_store(tmp_path, tenants=tenancies + bulk), warehouse)
+
+    persons = grouped([*truth.items(), *((row["id"], "company") for row in bulk)])
+    assert grouped(rows_of(warehouse.read("person_tenancies"))) == persons
