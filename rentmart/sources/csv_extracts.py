@@ -41,6 +41,8 @@ DIALECT = {
 }
 READ_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "mode": "FAILFAST"}
 WRITE_OPTIONS = {**DIALECT, "header": "true", "emptyValue": "", "lineSep": "\n"}
+# Spark's ``from_csv`` cuts a record short at this code point, and garbles the record after it.
+NONCHARACTER = "\uffff"
 
 
 def write_extract(
@@ -153,7 +155,9 @@ def _read_unsplit(spark: SparkSession, layout: Layout, paths: list[str]) -> Data
 
 
 def _read_split(spark: SparkSession, layout: Layout, paths: list[str]) -> DataFrame:
-    cells = F.from_csv("record", _schema(layout), {**DIALECT, "mode": READ_OPTIONS["mode"]})
+    refusal = F.raise_error(F.concat("file", F.lit(" holds U+FFFF and can only be read unsplit")))
+    record = F.when(F.col("record").contains(NONCHARACTER), refusal).otherwise(F.col("record"))
+    cells = F.from_csv(record, _schema(layout), {**DIALECT, "mode": READ_OPTIONS["mode"]})
     return (
         split_records(spark, paths, layout.line_end)
         .where(~F.col("record").isin("", layout.header_line))

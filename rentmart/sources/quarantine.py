@@ -15,7 +15,7 @@ from rentmart.functions.cells import parsed
 from rentmart.operators.frames import stacked
 from rentmart.runtime.scratch import materialize
 from rentmart.sinks.warehouse import Warehouse
-from rentmart.sources.csv_extracts import DIALECT
+from rentmart.sources.csv_extracts import DIALECT, NONCHARACTER
 from rentmart.sources.headers import Layout, find_layouts
 
 SOUND = "ok"
@@ -24,8 +24,8 @@ SOUND = "ok"
 def classify_lines(spark: SparkSession, location: str, table: SourceTable) -> DataFrame:
     """Every ``line`` but the headers, its ``outcome`` and, if that is ``ok``, its typed cells.
 
-    The other outcomes are ``open_quote``, ``too_few_cells``, ``too_many_cells`` and
-    ``bad_<column>`` for the first cell that cannot be read.
+    The other outcomes are ``open_quote``, ``noncharacter``, ``too_few_cells``, ``too_many_cells``
+    and ``bad_<column>`` for the first cell that cannot be read.
     """
     return stacked(_classify(spark, layout) for layout in find_layouts(spark, [location], table))
 
@@ -52,11 +52,13 @@ def _classify(spark: SparkSession, layout: Layout) -> DataFrame:
     values = {column: parsed(cell_of[column], column.kind) for column in layout.table.fields}
 
     cell_count = F.regexp_count("unquoted", F.lit(",")) + 1
-    outcome = (
+    damage = (
         F.when(F.col("unquoted").contains('"'), "open_quote")
+        .when(F.col("line").contains(NONCHARACTER), "noncharacter")
         .when(cell_count < width, "too_few_cells")
         .when(cell_count > width, "too_many_cells")
     )
+    outcome = damage
     for column, value in values.items():
         is_unreadable = (F.col(cell_of[column]) != "") & value.isNull()
         outcome = outcome.when(is_unreadable, f"bad_{column.name}")
@@ -68,7 +70,7 @@ def _classify(spark: SparkSession, layout: Layout) -> DataFrame:
         .toDF("line")
         .where(F.col("line") != layout.header_line)
         .withColumn("unquoted", F.regexp_replace("line", '"[^"]*"', ""))
-        .withColumn("cells", F.from_csv("line", schema, DIALECT))
+        .withColumn("cells", F.from_csv(F.when(damage.isNull(), F.col("line")), schema, DIALECT))
         .withColumn("outcome", outcome.otherwise(SOUND))
         .select(
             "line",

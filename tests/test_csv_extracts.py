@@ -110,6 +110,13 @@ def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, tmp_path, monke
         split_records(spark, [path], "\n").collect()
 
 
+def test_a_cell_with_a_noncharacter_is_never_cut_short(spark, tmp_path):
+    path = text_file(tmp_path / "a.csv", "Id,Description\n1,a\uffffb\n")
+    assert rows_of(read_extract(spark, path, TYPES)) == [(1, "a\uffffb")]
+    with settings(spark, SPLITTING), pytest.raises(Exception, match="can only be read unsplit"):
+        read_extract(spark, path, TYPES).collect()
+
+
 @pytest.mark.parametrize("record", ["1", "1,a,b", "x1,a"])
 def test_a_broken_record_fails_the_strict_reader(spark, either_reader, tmp_path, record):
     rows = read_extract(spark, text_file(tmp_path / "a.csv", f"Id,Description\n{record}\n"), TYPES)
@@ -153,6 +160,7 @@ def test_damaged_lines_are_quarantined_with_their_reason(spark, tmp_path, wareho
         "4,a,b": "too_many_cells",
         '5,"cut off': "open_quote",
         "x6,a": "bad_id",
+        "7,a\uffffb": "noncharacter",
         f"{2**63},a": "bad_id",
     }
     lines = ["Id,Description", '1,"a, ""b"""', *damaged, "2,"]
