@@ -84,11 +84,14 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str = "") -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file so that a reader finds either all of it or none of it."""
         draft = f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
         system, located = self.locate(draft)
         with closing(system.create(located, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:

@@ -63,10 +63,11 @@ def stored_at(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _folder_in_use(spark: SparkSession) -> TemporaryFolder:
-    return _scope.get() or _application_folder(spark)
+    return _scope.get() or application_folder(spark)
 
 
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """The part of the working space that lasts as long as the application."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared and not runs_in_one_process(spark):
