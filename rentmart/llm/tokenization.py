@@ -1,8 +1,9 @@
 """Encoding many texts exactly as their tokenizer's library does, but each distinct word only once.
 
-A *pre-token* is a word with the white space before it. No token reaches from one pre-token into
-the next, so the ids of a text are those of its pre-tokens in a row. That is checked against the
-vocabulary when a tokenizer is opened, and a tokenizer for which it does not hold is refused.
+A *pre-token* is a word with the white space before it, or what follows a word from a full stop or
+comma on. No token reaches from one pre-token into the next, so the ids of a text are those of its
+pre-tokens in a row. That is checked against the vocabulary when a tokenizer is opened, and a
+tokenizer for which it does not hold is refused.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ import os
 import re
 from abc import ABC, abstractmethod
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import islice
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +34,12 @@ _SPACE_MARK = "▁"
 _MAY_END_SPACE = np.zeros(256, bool)
 _MAY_END_SPACE[[c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]] = True
 _MAY_END_SPACE[_SPACE_MARK.encode()[-1]] = True
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_SPANS_A_CUT = re.compile(r"\S[ \n]|[A-Za-z][.,]")
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 # SentencePiece's normalizer_spec {add_dummy_prefix: false}. The last value in a model file counts.
 _WITHOUT_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
-_PROBES = ("One word", "  It's 12  o'clock.\n\nNext\tline, \n é ﬁne  end  ", "\nx ")
+_PROBES = ("One word", "  It's 12  o'clock.\n\nNext\tline, \n é ﬁne  end  ", "\nx.y,'s.. ")
 
 
 class Tokenizer(ABC):
@@ -56,7 +62,7 @@ class Tokenizer(ABC):
         """The ids that the library gives a whole text, without begin or end tokens."""
 
     @abstractmethod
-    def merge(self, pre_tokens: list[str]) -> list[list[int]]:
+    def merge(self, pre_tokens: list[str]) -> Iterable[list[int]]:
         """The ids that the library's merges give each pre-token."""
 
     @abstractmethod
@@ -78,6 +84,8 @@ class Tokenizer(ABC):
         spaces = np.flatnonzero((utf8 == ord(" ")) | (utf8 == ord("\n")))
         is_cut = np.zeros(len(utf8) + 1, bool)
         is_cut[spaces] = ~_MAY_END_SPACE[utf8[spaces - 1]]
+        stops = np.flatnonzero((utf8 == ord(".")) | (utf8 == ord(",")))
+        is_cut[stops] = _IS_LETTER[utf8[stops - 1]]
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
         cut = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(utf8))
@@ -116,13 +124,39 @@ class _JsonTokenizer(Tokenizer):
         self._library.no_truncation()
         self._library.no_padding()
         self.size = self._library.get_vocab_size()
+        self._spelling = self._letter_spelling()
+        letters = "".join(filter(str.isalpha, map(chr, self._spelling)))
+        self._plain_word = re.compile(f" [{letters}]+" if letters else "(?!)")
 
     def library_ids(self, text: str) -> list[int]:
         return self._library.encode(text, add_special_tokens=False).ids
 
-    def merge(self, pre_tokens: list[str]) -> list[list[int]]:
-        encodings = self._library.encode_batch_fast(pre_tokens, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def merge(self, pre_tokens: list[str]) -> Iterable[list[int]]:
+        is_plain, tokenize = self._plain_word.fullmatch, self._library.model.tokenize
+        for word in pre_tokens:
+            if is_plain(word):
+                yield [token.id for token in tokenize(word.translate(self._spelling))]
+            else:
+                yield self._library.encode_batch_fast([word], add_special_tokens=False)[0].ids
+
+    def _letter_spelling(self) -> dict[int, str]:
+        """How the library spells a leading space and each Latin letter for its merges.
+
+        Normalising and splitting take two thirds of the library's time, and a plain word needs
+        neither if it stays one piece that is spelt letter by letter. Otherwise there is no table.
+        """
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+
+        def pieces(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        spelling = {c: own[0] for c in _LATIN_LETTERS if len(own := pieces(c)) == 1}
+        word = " " + "".join(letter + "a" + letter for letter in spelling)
+        table = str.maketrans({**spelling, " ": "".join(pieces(" a")).removesuffix("a")})
+        added = self._library.get_added_tokens_decoder().values()
+        has_added_words = any(token.content.replace(" ", "a").isalpha() for token in added)
+        return table if pieces(word) == [word.translate(table)] and not has_added_words else {}
 
     def vocabulary(self) -> list[str]:
         decoder = self._library.decoder or tokenizers.decoders.ByteLevel()
@@ -149,7 +183,7 @@ class _PieceTokenizer(Tokenizer):
     def library_ids(self, text: str) -> list[int]:
         return self._library.encode(text)
 
-    def merge(self, pre_tokens: list[str]) -> list[list[int]]:
+    def merge(self, pre_tokens: list[str]) -> Iterable[list[int]]:
         return self._inside_text.encode(pre_tokens, num_threads=1) if pre_tokens else []
 
     def vocabulary(self) -> list[str]:
@@ -183,7 +217,7 @@ def _respects_pre_tokens(tokenizer: Tokenizer) -> bool:
         pre_tokens, _ = tokenizer.pre_tokens(pa.array([text]))
         return [token for ids in tokenizer.merge(pre_tokens.to_pylist()) for token in ids]
 
-    spans_a_cut = any(map(re.compile(r"\S[ \n]").search, tokenizer.vocabulary()))
+    spans_a_cut = any(map(_SPANS_A_CUT.search, tokenizer.vocabulary()))
     return not spans_a_cut and all(by_pre_tokens(t) == tokenizer.library_ids(t) for t in _PROBES)
 
 
