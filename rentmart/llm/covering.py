@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.llm.batches import Batches, map_batches, starts_of
-from rentmart.operators.frames import literal_rows, stacked
+from rentmart.operators.frames import stacked
 from rentmart.operators.joins import lookup
 from rentmart.runtime.scratch import materialize
 
@@ -58,11 +58,10 @@ def spanning_links(
     members, agreed = fingerprints.withColumn("agreed", F.lit(0).cast("long")), [0]
     while agreed:
         # The number of masks depends on the radius and the depth alone: 15, then 225 at radius 3.
-        finer = [(old, new) for old in agreed for new in covering_masks(radius, old)]
-        masks = literal_rows(fingerprints.sparkSession, finer, "agreed long, mask long")
-        hashed = members.join(F.broadcast(masks), "agreed").selectExpr(
-            "mask", "fingerprint & mask AS masked", "fingerprint"
-        )
+        finer = {old: ", ".join(f"{new}L" for new in covering_masks(radius, old)) for old in agreed}
+        masks = ", ".join(f"{old}L, array({listed})" for old, listed in finer.items())
+        hashed = members.selectExpr("fingerprint", f"explode(map({masks})[agreed]) AS mask")
+        hashed = hashed.withColumn("masked", F.expr("fingerprint & mask"))
         sizes = hashed.groupBy(*_BUCKET).count()
         crowded = materialize(sizes.where(F.col("count") > largest_bucket).drop("count"), "crowded")
         buckets.append(
