@@ -28,10 +28,11 @@ def salted_hash(column: str, salt: Column) -> Column:
     return F.sha2(F.concat(salt, folded(column)), 256)
 
 
-def fingerprint(columns: Iterable[str]) -> Column:
-    """A 64-bit hash that stands in for a row when it is compared with another version of itself.
+def digest(columns: Iterable[str]) -> Column:
+    """The SHA-256 that stands in for a row when it is compared with another version of itself.
 
-    Only the two versions of one row are ever set against each other, so a change goes unnoticed
-    once in 2^64, however many rows there are. Null differs from every text.
+    Each value is hashed with its length, so no two rows are spelt alike. Null is unlike any text.
     """
-    return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})")
+    texts = (f"CAST({name} AS string)" for name in columns)
+    spelt = ", ".join(f"CAST(nvl(octet_length({text}), -1) AS string), {text}" for text in texts)
+    return F.expr(f"unhex(sha2(concat_ws(':', {spelt}), 256))")

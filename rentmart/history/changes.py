@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.catalog import EXTRACTED, SOURCES, STAMP, SourceTable
-from rentmart.functions.dates import moments
-from rentmart.functions.identifiers import fingerprint
+from rentmart.functions.dates import each_between, moments
+from rentmart.functions.identifiers import digest
 from rentmart.operators.frames import stacked
 from rentmart.operators.repeats import one_per_key
 from rentmart.operators.versions import differing_columns, side_by_side, sightings
 from rentmart.sources.store import ExtractStore, StoreOrPath, open_store
 
-# The number of extracts whose versions of a row are set side by side at a time.
-_BLOCK = 8
+# The number of extracts that share one bit mask.
+_BLOCK = 16
 
 
 def latest_versions(store: ExtractStore, name: str, *columns: str) -> DataFrame:
@@ -91,42 +91,46 @@ def tenant_field_changes(spark: SparkSession, store: StoreOrPath) -> DataFrame:
 def extract_change_summary(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """How many rows each extract added, removed and changed, and whether it needs loading at all.
 
-    Rows are reduced to fingerprints, so all eleven tables share one narrow shuffle. One aggregate
-    drops the repeats and sets an id's fingerprints side by side, a block of extracts at a time.
+    Rows are reduced to SHA-256 digests, so all eleven tables share the same narrow shuffles. Each
+    version of a row gets a bit for every extract that has it, a block of extracts at a time, and
+    is unchanged wherever two neighbouring bits are set.
     """
     store = open_store(spark, store)
     stamps = store.stamps_by_table(table.name for table in EXTRACTED)
 
-    def prints_of(table: SourceTable) -> DataFrame:
+    def digests_of(table: SourceTable) -> DataFrame:
         return store.raw(table.name).select(
             F.lit(EXTRACTED.index(table)).alias("table_no"),
             "id",
             (F.array_position(moments(stamps[table.name]), F.col(STAMP)) - 1).alias("extract_no"),
-            fingerprint(table.raw_names[1:]).alias("print"),
+            digest(table.raw_names[1:]).alias("digest"),
         )
 
     # The last extract of a block is also slot 0 of the next one, as the predecessor of its first.
     blocks = F.expr(f"sequence(extract_no DIV {_BLOCK}, (extract_no + 1) DIV {_BLOCK})")
-    slots = range(_BLOCK + 1)
-    versions = (
-        stacked(map(prints_of, EXTRACTED))
+    last_slot = min(_BLOCK, max(map(len, stamps.values()))) - 1
+    counts = (
+        stacked(map(digests_of, EXTRACTED))
         .withColumn("block", F.explode(blocks))
-        .withColumn("slot", F.expr(f"extract_no + 1 - block * {_BLOCK}"))
+        .groupBy("table_no", "id", "block", "digest")
+        .agg(F.expr(f"bit_or(1 << int(extract_no + 1 - block * {_BLOCK})) AS slots"))
         .groupBy("table_no", "id", "block")
-        .agg(*(F.expr(f"max(IF(slot = {slot}, print, NULL)) AS print_{slot}") for slot in slots))
-    )
-    steps = ", ".join(
-        f"block * {_BLOCK} + {slot}, print_{slot}, print_{slot + 1}" for slot in slots[:-1]
-    )
-    counts = (
-        versions.selectExpr("table_no", f"stack({_BLOCK}, {steps}) AS (extract_no, old, new)")
-        .where("old IS NOT NULL OR new IS NOT NULL")
+        .agg(F.expr("bit_or(slots) AS present"), F.expr("bit_or(slots & (slots >> 1)) AS same"))
+        .withColumn("slot", each_between(F.lit(0), F.lit(last_slot)))
+        .selectExpr(
+            "table_no",
+            f"block * {_BLOCK} + slot AS extract_no",
+            "getbit(present, slot) = 1 AS old",
+            "getbit(present, slot + 1) = 1 AS new",
+            "getbit(same, slot) = 1 AS is_same",
+        )
+        .where("old OR new")
         .groupBy("table_no", "extract_no")
         .agg(
-            F.count("new").alias("row_count"),
-            F.expr("count_if(old IS NULL) AS added"),
-            F.expr("count_if(new IS NULL) AS removed"),
-            F.expr("count_if(old != new) AS changed"),
+            F.expr("count_if(new) AS row_count"),
+            F.expr("count_if(NOT old) AS added"),
+            F.expr("count_if(NOT new) AS removed"),
+            F.expr("count_if(old AND new AND NOT is_same) AS changed"),
         )
     )
     timeline = F.array(*map(moments, stamps.values()))[F.col("table_no")]

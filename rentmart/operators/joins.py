@@ -24,6 +24,8 @@ PAIRING_ROWS_PER_SALT = 128
 # rows and is joined without salt.
 HOT_KEY_SLOTS = 4096
 SALTS_PER_PARTITION = 4
+# Bounds the broadcast bitmap by which ``among`` thins rows out: 64 million bits in 64-bit words.
+BITMAP_WORDS = 1 << 20
 
 _SALT = "_salt"
 _SALTS = "_salts"
@@ -53,6 +55,22 @@ def lookup(
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT, _SALTS)
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the ``keys`` in all its columns, where those are a small share.
+
+    Keys too many to broadcast are first hashed into a bitmap of fixed size. That drops most other
+    rows where they are read, so that little more than the result is shuffled for the exact join.
+    """
+    if not _fits_broadcast(keys):
+        hashed = f"xxhash64({', '.join(keys.columns)})"
+        word = F.expr(f"pmod({hashed} >> 6, {BITMAP_WORDS})")
+        bit = F.expr(f"1L << int({hashed} & 63)")
+        bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        rows = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def with_children(
     parents: DataFrame, children: DataFrame, on: str | Sequence[str], *, child_key: str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.functions.identifiers import fingerprint
+from rentmart.functions.identifiers import digest
 from rentmart.operators.frames import stacked
 from rentmart.plans.star import DATED_STAR, built
 from rentmart.sinks.releases import PublishedTables
@@ -25,7 +25,7 @@ END"""
 def star_discrepancies(spark: SparkSession, store: StoreOrPath, root: str) -> DataFrame:
     """The ids whose published row is not what the newest extracts give, each with its ``finding``.
 
-    Rows are reduced to fingerprints, so all ten tables are compared in one narrow shuffle.
+    Rows are reduced to SHA-256 digests, so all ten tables are compared in one narrow shuffle.
     """
     store, published = open_store(spark, store), PublishedTables(spark, root)
     sides = (
@@ -33,7 +33,7 @@ def star_discrepancies(spark: SparkSession, store: StoreOrPath, root: str) -> Da
             F.lit(name).alias("table_name"),
             "id",
             F.lit(is_stored).alias("is_stored"),
-            fingerprint(expected.columns).alias("print"),
+            digest(expected.columns).alias("digest"),
         )
         for name, expected in built(DATED_STAR, store.current).items()
         for is_stored, rows in ((False, expected), (True, published.read(name)))
@@ -44,7 +44,7 @@ def star_discrepancies(spark: SparkSession, store: StoreOrPath, root: str) -> Da
         .agg(
             F.expr("count_if(is_stored) AS stored"),
             F.expr("count_if(NOT is_stored) AS expected"),
-            F.expr("min(print) != max(print) AS is_altered"),
+            F.expr("min(digest) != max(digest) AS is_altered"),
         )
         .selectExpr("table_name", "id", f"{_FINDING} AS finding")
         .where("finding IS NOT NULL")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.catalog import EXTRACTED, SOURCES, STAMP, SourceTable
+from rentmart.catalog import EXTRACTED, SOURCES, SourceTable
 from rentmart.functions.text import folded
 from rentmart.operators.frames import stacked
+from rentmart.operators.joins import among
+from rentmart.runtime.scratch import materialize
 from rentmart.sources.store import StoreOrPath, open_store
 
 # The tables whose keys are checked, each with the number that should be unique besides its id.
@@ -28,7 +32,8 @@ KEY_SCOPES = {"apartmentnumber": "buildingid"}
 def fk_orphans(spark: SparkSession, store: StoreOrPath) -> DataFrame:
     """The ids that current rows point to but no current parent has, over all relations.
 
-    Pointers are counted before they meet their parents, so a hot one is a single row.
+    Only the distinct pointers meet the current parents, so a hot one is a single row. The few
+    orphans are then looked up among the children, to count those, and in the parents' history:
     ``seen_before`` tells a deleted parent from one that never existed.
     """
     store = open_store(spark, store)
@@ -39,40 +44,34 @@ def fk_orphans(spark: SparkSession, store: StoreOrPath) -> DataFrame:
 
     def pointers_of(table: SourceTable) -> DataFrame:
         links = ", ".join(
-            f"'{link.raw_name}', '{link.parent}', {link.name}" for link in relations[table]
+            f"'{link.raw_name}', '{link.parent}', {link.raw_name}" for link in relations[table]
         )
-        return store.current(table.name).selectExpr(
+        return store.newest(table.name).selectExpr(
             f"'{table.name}' AS child_table",
+            f"CAST({table.key.raw_name} AS string) AS child",
             f"stack({len(relations[table])}, {links}) AS (child_column, parent, id)",
         )
 
-    def ids_of(parent: str) -> DataFrame:
-        is_current = F.col(STAMP) == store.newest_stamp(parent)
-        return store.raw(parent).select(
-            F.lit(parent).alias("parent"), "id", is_current.alias("is_current")
-        )
+    def parent_ids(rows_of: Callable[[str], DataFrame]) -> DataFrame:
+        names = sorted({link.parent for links in relations.values() for link in links})
+        return stacked(rows_of(name).selectExpr(f"'{name}' AS parent", "id") for name in names)
 
-    pointers = (
-        stacked(pointers_of(table) for table, links in relations.items() if links)
-        .where("id IS NOT NULL")
-        .groupBy("child_table", "child_column", "parent", "id")
-        .agg(F.count("*").alias("row_count"))
-    )
-    parent_names = sorted({link.parent for links in relations.values() for link in links})
-    parents = (
-        stacked(map(ids_of, parent_names))
-        .groupBy("parent", "id")
-        .agg(F.bool_or("is_current").alias("is_current"))
-    )
+    target = ["parent", "id"]
+    pointers = stacked(pointers_of(table) for table, links in relations.items() if links)
+    pointed_at = pointers.where("id IS NOT NULL").select(*target).distinct()
+    orphans = materialize(pointed_at.join(parent_ids(store.newest), target, "left_anti"), "orphans")
+    once_there = among(parent_ids(store.raw), orphans).distinct().withColumn("seen", F.lit(True))
     return (
-        pointers.join(parents, ["parent", "id"], "left")
-        .where("is_current IS NOT TRUE")
+        among(pointers, orphans)
+        .groupBy("child_table", "child_column", *target)
+        .agg(F.count_distinct("child").alias("row_count"))
+        .join(once_there, target, "left")
         .selectExpr(
             "child_table",
             "child_column",
             "id AS missing_id",
             "row_count",
-            "is_current IS NOT NULL AS seen_before",
+            "seen IS NOT NULL AS seen_before",
         )
     )
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentmart.operators.frames import literal_rows
-from rentmart.operators.joins import lookup, pair_up, with_children
+from rentmart.operators.joins import among, lookup, pair_up, with_children
 from tests.support.comparison import final_plan, rows_of
 
 
@@ -59,3 +59,9 @@ def test_pairing_equals_a_plain_join(facts, parents):
     partners = parents.union(parents.withColumn("label", F.upper("label")))
     paired = pair_up(facts, partners, "key", spread_by="id")
     assert rows_of(paired) == rows_of(facts.join(partners, "key"))
+
+
+def test_rows_among_keys_too_many_to_broadcast(spark, as_on_a_cluster):
+    rows = spark.range(-500, 500).selectExpr("string(id % 3) AS kind", "nullif(id, 0) AS id")
+    keys = spark.range(-700, 700, 7).selectExpr("nullif(id, 0) AS id", "'0' AS kind")
+    assert rows_of(among(rows, keys), "id") == [(n,) for n in range(-483, 500, 21) if n]
