@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from rentmart.catalog import SOURCES, SourceTable
 from rentmart.functions.cells import typed
 from rentmart.functions.dates import moment
-from rentmart.operators.versions import differs, side_by_side
-from rentmart.sinks.increments import KeyedTable, batch_number
+from rentmart.functions.identifiers import digest
+from rentmart.operators.joins import among
+from rentmart.operators.repeats import one_per_key
+from rentmart.operators.versions import side_by_side
+from rentmart.runtime.scratch import materialize
+from rentmart.sinks.increments import ExtractTable
 from rentmart.sinks.warehouse import Location, open_folder
 from rentmart.sources.store import StoreOrPath, open_store
 
@@ -22,41 +26,55 @@ class MergedTable:
     """Every row that a source table ever had, in its last known version.
 
     The raw text is stored, so that a row counts as rewritten exactly when the source rewrote it.
-    A merge stores only the rows that it changes.
+    A merge compares ids and digests, and then shuffles and stores only the rows that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: SourceTable) -> None:
         self._table = table
-        self._stored = KeyedTable(spark, folder, f"{table.raw_schema}, {_BOOKKEEPING}", ["id"])
+        schema = f"{table.raw_schema}, digest binary, {_BOOKKEEPING}"
+        self._stored = ExtractTable(spark, folder, schema, ["id"])
 
     def read(self) -> DataFrame:
         """The typed rows with ``first_seen``, ``last_written`` and ``is_deleted``."""
-        return typed(self._stored.read(), self._table)
+        return typed(self._stored.read().drop("digest"), self._table)
 
     def merge(self, extract: DataFrame, stamp: datetime) -> None:
         """Insert, update, revive and flag rows so that the table reflects a full extract.
 
-        An extract that is no newer than the last one merged changes nothing.
+        Its rows may be repeated. An extract that was merged before changes nothing, and any other
+        that is older than the last raises ``OutOfOrderError``.
         """
-        batch = batch_number(stamp)
-        if self._stored.holds(batch):
+        if not self._stored.is_next(stamp):
             return
-        columns = self._table.raw_names[1:]
-        is_absent, was_deleted = F.col("new").isNull(), F.col("old.is_deleted")
-        is_written = F.col("old").isNull() | was_deleted | differs("old", "new", columns)
-        last_written = F.when(is_absent, F.col("old.last_written")).otherwise(moment(stamp))
-        changes = (
-            side_by_side(self._stored.read(), extract, "id")
-            .where(F.when(is_absent, ~was_deleted).otherwise(is_written))
-            .select(
-                "id",
-                *(F.expr(f"IF(new IS NULL, old.{name}, new.{name}) AS {name}") for name in columns),
-                F.coalesce("old.first_seen", moment(stamp)).alias("first_seen"),
-                last_written.alias("last_written"),
-                is_absent.alias("is_deleted"),
-            )
+        rows = extract.select(
+            *self._table.raw_names,
+            digest(self._table.raw_names[1:]).alias("digest"),
+            moment(stamp).alias("last_written"),
+            F.lit(False).alias("is_deleted"),
         )
-        self._stored.upsert(batch, changes)
+        if self._stored.is_empty():
+            changes = one_per_key(rows, ["id"]).withColumn("first_seen", moment(stamp))
+        else:
+            changes = self._changes(rows)
+        self._stored.apply([stamp], changes)
+
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        old = self._stored.read().select("id", "digest", "first_seen", "is_deleted")
+        new = one_per_key(rows.select("id", "digest"), ["id"])
+        changed = materialize(
+            side_by_side(old, new, "id")
+            .where("NOT (IF(old.is_deleted, NULL, old.digest) <=> new.digest)")
+            .selectExpr("id", "old.first_seen", "new IS NULL AS is_absent"),
+            "changed-ids",
+        )
+        present, absent = changed.where("NOT is_absent"), changed.where("is_absent")
+        written = (
+            one_per_key(among(rows, present.select("id")), ["id"])
+            .join(present.drop("is_absent"), "id")
+            .withColumn("first_seen", F.coalesce("first_seen", "last_written"))
+        )
+        deleted = self._stored.read(keys=absent.select("id")).withColumn("is_deleted", F.lit(True))
+        return written.unionByName(deleted)
 
 
 def receipts_upsert(
@@ -67,7 +85,7 @@ def receipts_upsert(
     folder = open_folder(spark, warehouse).path("receipts_merged")
     receipts = MergedTable(spark, folder, SOURCES["receipts"])
     for stamp in store.stamps("receipts"):
-        receipts.merge(store.extract("receipts", stamp), stamp)
+        receipts.merge(store.extracts("receipts", [stamp]), stamp)
     return receipts.read().select(
         "id", "tenancy_id", "receipt_amount", "status", "first_seen", "last_written", "is_deleted"
     )

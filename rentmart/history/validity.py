@@ -14,7 +14,7 @@ from rentmart.functions.amounts import MONEY
 from rentmart.functions.cells import typed
 from rentmart.functions.dates import moment, moments
 from rentmart.operators.versions import differs, side_by_side, sightings
-from rentmart.sinks.increments import KeyedTable, batch_number
+from rentmart.sinks.increments import ExtractTable
 from rentmart.sinks.warehouse import Location, open_folder
 from rentmart.sources.store import StoreOrPath, open_store
 
@@ -36,7 +36,7 @@ class VersionHistory:
             f"id bigint, version_no int, {tracked},"
             " valid_from timestamp_ntz, valid_to timestamp_ntz"
         )
-        self._stored = KeyedTable(spark, folder, schema, ["id", "version_no"])
+        self._stored = ExtractTable(spark, folder, schema, ["id", "version_no"])
 
     def is_empty(self) -> bool:
         return self._stored.is_empty()
@@ -61,12 +61,14 @@ class VersionHistory:
                 F.get(timeline, F.max(place).cast("int")).alias("valid_to"),
             )
         )
-        self._stored.upsert(batch_number(stamps[-1]), versions)
+        self._stored.apply(stamps, versions)
 
     def add(self, extract: DataFrame, stamp: datetime) -> None:
-        """Continue the history with one newer extract, from the stored versions alone."""
-        batch = batch_number(stamp)
-        if self._stored.holds(batch):
+        """Continue the history with one newer extract, from the stored versions alone.
+
+        One that it has had changes nothing. Any other older one raises ``OutOfOrderError``.
+        """
+        if not self._stored.is_next(stamp):
             return
         stored = self._stored.read()
         last_version = F.max_by(F.struct(*stored.columns[1:]), "version_no").alias("version")
@@ -88,7 +90,7 @@ class VersionHistory:
             .where(~(is_open & is_present) | differs("old", "new", self._tracked))
             .select(F.inline(F.array_compact(versions)))
         )
-        self._stored.upsert(batch, changes)
+        self._stored.apply([stamp], changes)
 
 
 def apartment_version_history(

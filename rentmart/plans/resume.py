@@ -24,11 +24,11 @@ class LoadStopped(Exception):
 def release_of(store: ExtractStore, root: str) -> Release:
     """The release for the store's newest extracts.
 
-    It is named after their stamps. A restart thus finds its own earlier work, but never resumes
-    tables that were built from extracts that have since been superseded.
+    It is named after their stamps and files. A restart thus finds its own earlier work, but never
+    resumes tables that were built from extracts that have since been superseded or corrected.
     """
     stamps = store.stamps_by_table(target.source for target in DATED_STAR)
-    newest = " ".join(str(max(of_table, default=None)) for of_table in stamps.values())
+    newest = repr([(of_table[-1:], store.newest_files(name)) for name, of_table in stamps.items()])
     return Release(store.spark, root, hashlib.sha256(newest.encode()).hexdigest()[:16])
 
 
@@ -41,7 +41,7 @@ def load_star(
 ) -> dict[str, int]:
     """Load the tables that are not complete yet, then publish all ten together.
 
-    An unfinished table is written afresh over whatever was left of it. ``after_write`` is called
+    An unfinished table is written afresh and its leftovers are ignored. ``after_write`` is called
     between writing a table and recording it. The fewer ``facts_at_once``, the less work a stop can
     cost. Returns the attempt that completed each table.
     """

@@ -6,6 +6,7 @@ Table rows never pass through here; Spark reads and writes those.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -35,31 +36,43 @@ class Files:
         system, located = self.locate(path)
         return system.exists(located)
 
-    def is_file_within(self, path: str, size: int) -> bool:
-        """Whether there is a single file of at most ``size`` bytes at the path."""
-        system, located = self.locate(path)
-        return system.isFile(located) and system.getFileStatus(located).getLen() <= size
-
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The visible names in a folder that match a glob, sorted; none if it is missing."""
         system, located = self.locate(folder)
         if not system.exists(located):
             return []
         statuses = system.listStatus(located, self._hadoop("fs.GlobFilter")(pattern))
+        return [path.rsplit("/", 1)[-1] for path in self._visible_paths(statuses)]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The visible paths that match a glob with at least one wildcard, sorted."""
+        system, located = self.locate(pattern)
+        return self._visible_paths(system.globStatus(located))
+
+    def _visible_paths(self, statuses: JavaObject) -> list[str]:
         # The paths are joined in the JVM, since fetching each would take two calls.
         paths = self._hadoop("fs.FileUtil").stat2Paths(statuses)
         lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(filter(_is_visible, (line.rsplit("/", 1)[-1] for line in lines.splitlines())))
+        return sorted(filter(_is_visible, lines.splitlines()))
 
     def data_files(self, location: str) -> dict[str, int]:
         """The size in bytes of the file at ``location``, or of each visible file below it."""
+        return dict(sorted((path, status.getLen()) for path, status in self._walk(location)))
+
+    def signature(self, location: str) -> list[tuple[str, int, int]]:
+        """The name, size and time of each data file, which change when any is written anew."""
+        return sorted(
+            (path.rsplit("/", 1)[-1], status.getLen(), status.getModificationTime())
+            for path, status in self._walk(location)
+        )
+
+    def _walk(self, location: str) -> Iterator[tuple[str, JavaObject]]:
         system, located = self.locate(location)
-        found = {}
-        for status in system.listStatus(located):
+        statuses = system.listStatus(located)
+        for status in map(statuses.__getitem__, range(len(statuses))):
             path = status.getPath().toString()
-            if _is_visible(path.rsplit("/", 1)[-1]):
-                found |= self.data_files(path) if status.isDirectory() else {path: status.getLen()}
-        return dict(sorted(found.items()))
+            if _is_visible(path):
+                yield from self._walk(path) if status.isDirectory() else [(path, status)]
 
     def first_line(self, path: str) -> bytes:
         """The first line of a plain or compressed file, with its line end."""
@@ -78,12 +91,23 @@ class Files:
                 start += block
         return start.splitlines(keepends=True)[0] if start else b""
 
+    def byte_at(self, path: str, position: int) -> bytes:
+        system, located = self.locate(path)
+        with closing(system.open(located)) as stream:
+            stream.seek(position)
+            return bytes(stream.readNBytes(1))
+
     def read_text(self, path: str) -> str:
         system, located = self.locate(path)
         with closing(system.open(located)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, path: str, text: str = "") -> None:
+    def create_marker(self, path: str) -> None:
+        """Create an empty file under a name that is still free."""
+        system, located = self.locate(path)
+        system.create(located, False).close()
+
+    def create_text(self, path: str, text: str) -> None:
         self.create_bytes(path, text.encode())
 
     def create_bytes(self, path: str, content: bytes) -> None:
@@ -109,14 +133,24 @@ class TemporaryFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self._system, self._made = Files(spark).locate(self.path)
+        self._files = Files(spark)
+        self._system, self._made = self._files.locate(self.path)
         self._system.mkdirs(self._made)
         self._system.deleteOnExit(self._made)
 
+    def remove_file(self, path: str) -> None:
+        """Delete one file that lies in this folder."""
+        own, file = (
+            self._system.makeQualified(self._files.locate(p)[1]) for p in (self.path, path)
+        )
+        if not file.toString().startswith(f"{own.toString()}/"):
+            raise ValueError(f"{path} does not lie in {self.path}")
+        self._system.delete(file, False)
+
     def remove(self) -> None:
         self._system.delete(self._made, True)
         self._system.cancelDeleteOnExit(self._made)
 
 
-def _is_visible(name: str) -> bool:
-    return not name.startswith(("_", "."))
+def _is_visible(path: str) -> bool:
+    return not path.rsplit("/", 1)[-1].startswith(("_", "."))

@@ -31,6 +31,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_folder_in_use(spark).path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new folder in the working space, whose files the caller may remove again."""
+    return TemporaryFolder(spark, _folder_in_use(spark).path, label)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the working space that a block uses when the block ends.
@@ -38,7 +43,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     A run of many loads thus needs room for one of them, not for all. Whatever is to outlast the
     block must have been written to a warehouse by then.
     """
-    folder = TemporaryFolder(spark, _folder_in_use(spark).path, "scope")
+    folder = scratch_folder(spark, "scope")
     token = _scope.set(folder)
     try:
         yield

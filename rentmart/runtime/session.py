@@ -15,11 +15,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The streams remember every transaction code, which is more than the executors' heap holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load of the star compiles more classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression triples the time to build a plan.
@@ -35,6 +30,14 @@ def open_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, so that other running jobs keep theirs."""
+    other = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - other.conf.getAll.items():
+        other.conf.set(name, value)
+    return other
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the tasks run as threads of this machine's JVM rather than on a cluster."""
     master = spark.sparkContext.master

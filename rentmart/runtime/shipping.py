@@ -28,7 +28,9 @@ def ship_package(spark: SparkSession) -> None:
         if context.applicationId in _applications or not _PACKAGE.is_dir():
             return
         content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        with zipfile.ZipFile(
+            content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False
+        ) as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.write(module, module.relative_to(_PACKAGE.parent))
         path = f"{application_folder(spark).path}/{_PACKAGE.name}-modules.zip"

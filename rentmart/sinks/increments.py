@@ -8,13 +8,14 @@ cost of a batch follows its own size, not the table's.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentmart.operators.frames import literal_rows
+from rentmart.operators.joins import among
 from rentmart.operators.repeats import one_per_key
 from rentmart.runtime.files import Files
 
@@ -23,9 +24,8 @@ _BATCH = "_batch"
 _WHOLE = ".whole"
 
 
-def batch_number(stamp: datetime) -> int:
-    """A batch number that rises with the time of an extract."""
-    return (stamp - datetime.min) // timedelta(microseconds=1)
+class OutOfOrderError(ValueError):
+    """A table that has to be built in order was offered something older than what it holds."""
 
 
 class BatchLog:
@@ -40,20 +40,28 @@ class BatchLog:
 
     def batches(self) -> list[int]:
         """The batches that make up the table: the last one that holds all of it, and the later."""
-        markers = self._files.names(f"{self._folder}/_committed")
+        markers = self._markers()
         start = max((at for at, name in enumerate(markers) if name.endswith(_WHOLE)), default=0)
         return [int(name.removesuffix(_WHOLE)) for name in markers[start:]]
 
     def holds(self, batch: int) -> bool:
-        """Whether the table has come as far as this batch."""
-        return any(stored >= batch for stored in self.batches())
+        """Whether this very batch was stored."""
+        return f"{batch:020}" in (name.removesuffix(_WHOLE) for name in self._markers())
 
-    def append(self, batch: int, rows: DataFrame, whole: bool = False) -> None:
+    def append(self, batch: int, rows: DataFrame, whole: bool = False, note: str = "") -> None:
         """Store a batch unless it is held. If ``whole``, it stands in for all earlier ones."""
-        if self.holds(batch):
-            return
+        if batch <= max(self.batches(), default=-1):
+            if self.holds(batch):
+                return
+            raise OutOfOrderError(f"{self._folder} has later batches than {batch}")
         rows.to(self._struct).write.mode("overwrite").parquet(self._path(batch))
-        self._files.create_text(f"{self._folder}/_committed/{batch:020}{_WHOLE if whole else ''}")
+        marker = f"{self._folder}/_committed/{batch:020}{_WHOLE if whole else ''}"
+        self._files.create_text(marker, note)
+
+    def last_note(self) -> str:
+        """The text that was stored, at the same stroke, with the latest batch."""
+        markers = self._markers()
+        return self._files.read_text(f"{self._folder}/_committed/{markers[-1]}") if markers else ""
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
@@ -66,6 +74,9 @@ class BatchLog:
         """The bytes that a batch takes up."""
         return sum(self._files.data_files(self._path(batch)).values())
 
+    def _markers(self) -> list[str]:
+        return self._files.names(f"{self._folder}/_committed")
+
     def _path(self, batch: int) -> str:
         return f"{self._folder}/batch-{batch:020}"
 
@@ -96,21 +107,22 @@ class KeyedTable:
         return not self._log.batches()
 
     def holds(self, batch: int) -> bool:
-        """Whether the table has come as far as this batch."""
+        """Whether this very batch was stored."""
         return self._log.holds(batch)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The table, or the part of it that ``where`` selects.
+    def read(self, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table, or the part of it that ``where`` and a list of ``keys`` select.
 
-        The condition is applied in the scan, before batches are merged. If it holds for a row, it
-        must hold for every later row of the same key too.
+        Both are applied in the scan, before batches are merged. If the condition holds for a row,
+        it must hold for every later row of the same key too.
         """
         batches = self._log.batches()
         rows = self._log.read(batches)
         rows = rows if where is None else rows.where(where)
+        rows = rows if keys is None else among(rows, keys)
         return self._surviving(rows, len(batches)).select(*self._columns)
 
-    def upsert(self, batch: int, changes: DataFrame) -> None:
+    def upsert(self, batch: int, changes: DataFrame, note: str = "") -> None:
         """Store a row per key. One whose ``REMOVED`` column is true removes its key.
 
         From the second batch on, a row may also come in several copies.
@@ -121,9 +133,9 @@ class KeyedTable:
         batches = self._log.batches()
         if self._is_worth_rewriting(batches):
             everything = self._log.read(batches).unionByName(changes)
-            self._log.append(batch, self._surviving(everything, len(batches) + 1), whole=True)
+            self._log.append(batch, self._surviving(everything, len(batches) + 1), True, note)
         else:
-            self._log.append(batch, changes)
+            self._log.append(batch, changes, note=note)
 
     def _is_worth_rewriting(self, batches: list[int]) -> bool:
         if not batches or len(batches) % self._tidy_every:
@@ -135,3 +147,26 @@ class KeyedTable:
         if batch_count > 1:
             rows = one_per_key(rows, self._key, greatest=_BATCH)
         return rows.where(f"{REMOVED} IS NOT TRUE")
+
+
+class ExtractTable(KeyedTable):
+    """A keyed table that is changed by extracts, and knows exactly which ones it has had."""
+
+    def stamps(self) -> list[datetime]:
+        """The time of each extract so far, oldest first."""
+        return list(map(datetime.fromisoformat, self._log.last_note().split()))
+
+    def is_next(self, stamp: datetime) -> bool:
+        """Whether an extract is newer than all so far. An older one must be one of them."""
+        held = self.stamps()
+        if held and stamp < held[-1] and stamp not in held:
+            raise OutOfOrderError(
+                f"the extract of {stamp} arrived after that of {held[-1]} was applied;"
+                " build the table again from all extracts in a new folder"
+            )
+        return stamp not in held
+
+    def apply(self, stamps: Sequence[datetime], changes: DataFrame) -> None:
+        """Store the changes that one or more further extracts bring."""
+        held = sorted({*self.stamps(), *stamps})
+        self.upsert(len(held), changes, "\n".join(stamp.isoformat() for stamp in held))

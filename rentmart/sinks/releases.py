@@ -4,7 +4,7 @@ Spark has no transaction across tables. A *release* therefore writes its tables
 own, records each as it completes, and becomes visible through one small file written last::
 
     releases/<name>/attempts/<number>   one marker per start of the load
-    releases/<name>/tables/<table>/     the Parquet files
+    releases/<name>/tables/<table>/     the table, as a warehouse in a folder keeps it
     releases/<name>/completed/<table>   the number of the attempt that completed the table
     published/<sequence>                the name of a release; the greatest sequence is current
 """
@@ -53,7 +53,7 @@ class Release:
     def begin_attempt(self) -> int:
         """Record that the load starts, and return the number of this attempt, from 1."""
         attempt = len(self._files.names(f"{self._folder}/attempts")) + 1
-        self._files.create_text(f"{self._folder}/attempts/{attempt:06}")
+        self._files.create_marker(f"{self._folder}/attempts/{attempt:06}")
         return attempt
 
     def completed(self) -> dict[str, int]:

@@ -15,8 +15,11 @@ from rentmart.functions.dates import moment, partition_name
 from rentmart.runtime.files import Files
 from rentmart.runtime.parallel import for_each
 from rentmart.runtime.scratch import scratch_path
+from rentmart.sinks.versions import VersionedFolder, current_partitions
 
-_LOADED = "_LOADED"
+
+class TableLayoutError(ValueError):
+    """A table that grows by slices was about to be replaced whole, or the other way round."""
 
 
 def plain_name(name: str) -> str:
@@ -51,7 +54,14 @@ class Warehouse(ABC):
 
     @abstractmethod
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table, creating it if need be."""
+        """Make ``rows`` the whole content of the table, creating it if need be.
+
+        A write that fails leaves the old content. A table that has slices is refused.
+        """
+
+    @abstractmethod
+    def has_slices(self, table: str) -> bool:
+        """Whether any slice was loaded into the table."""
 
     @abstractmethod
     def holds(self, table: str, part: Slice) -> bool:
@@ -62,7 +72,9 @@ class Warehouse(ABC):
         """Add ``rows``, tagged as this slice, unless the table holds it. True if they are new."""
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several independent tables side by side."""
+        """Replace several independent tables side by side, or none if one has slices."""
+        for table in tables:
+            self._refuse_slices(table)
         for_each(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
     def append_all_once(self, tables: Mapping[str, DataFrame], part: Slice) -> None:
@@ -74,9 +86,13 @@ class Warehouse(ABC):
         self.replace(table, rows)
         return self.read(table)
 
+    def _refuse_slices(self, table: str) -> None:
+        if self.has_slices(table):
+            raise TableLayoutError(f"{table} holds dated history, which replacing it would erase")
+
 
 class FolderWarehouse(Warehouse):
-    """One Parquet folder per table under ``root``, with one partition per slice.
+    """One versioned folder of Parquet files under ``root`` for each table, or for each slice.
 
     Without a root the tables go to the application's working space and last as long as it runs.
     """
@@ -95,21 +111,34 @@ class FolderWarehouse(Warehouse):
         reader = self.spark.read
         if table in self._schemas:
             reader = reader.schema(self._schemas[table])
-        return reader.parquet(self.path(table))
+        folder = self.path(table)
+        if slices := current_partitions(self._files, folder):
+            return reader.option("basePath", folder).parquet(*slices.values())
+        return reader.parquet(self.content_path(table) or folder)
+
+    def content_path(self, table: str, part: Slice | None = None) -> str | None:
+        """Where the current Parquet files of a table or a slice lie, for other tools to read."""
+        return self._folder(table, part).current()
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.path(table))
+        self._refuse_slices(table)
+        with self._folder(table).new_version() as path:
+            rows.write.parquet(path)
         self._schemas[table] = rows.schema
 
     def replace_slice(self, table: str, rows: DataFrame, part: Slice) -> None:
         """Make ``rows`` the content of one slice, even if there are none, and touch no other."""
-        folder = self.path(table, part)
-        rows.drop(part.column).write.mode("overwrite").parquet(folder)
-        self._files.create_text(f"{folder}/{_LOADED}")
+        if self._folder(table).is_published():
+            raise TableLayoutError(f"{table} is replaced whole, so it cannot take {part}")
+        with self._folder(table, part).new_version() as path:
+            rows.drop(part.column).write.parquet(path)
         self._schemas[table] = part.tag(rows.drop(part.column)).schema
 
+    def has_slices(self, table: str) -> bool:
+        return bool(self._files.names(self.path(table), "*=*"))
+
     def holds(self, table: str, part: Slice) -> bool:
-        return self._files.exists(f"{self.path(table, part)}/{_LOADED}")
+        return self._folder(table, part).is_published()
 
     def append_once(self, table: str, rows: DataFrame, part: Slice) -> bool:
         if self.holds(table, part):
@@ -117,6 +146,9 @@ class FolderWarehouse(Warehouse):
         self.replace_slice(table, rows, part)
         return True
 
+    def _folder(self, table: str, part: Slice | None = None) -> VersionedFolder:
+        return VersionedFolder(self._files, self.path(table, part))
+
 
 Location = Warehouse | str | None
 

@@ -8,11 +8,13 @@ feed rather than a series of copies, so all of its lines are current.
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +26,12 @@ from rentmart.functions.text import says
 from rentmart.operators.frames import literal_rows
 from rentmart.operators.repeats import one_per_key
 from rentmart.runtime.files import Files
-from rentmart.runtime.scratch import scratch_path, stored_at
-from rentmart.sources.row_groups import read_row_groups
+from rentmart.runtime.scratch import scratch_folder, scratch_path, stored_at
+from rentmart.sinks.versions import VersionedFolder, current_partitions
 
-SMALL_TABLE_SETTING = "spark.rentmart.largestTableReadWhole"
-SMALL_TABLE_BYTES = 16 * 1024**2
+log = logging.getLogger(__name__)
+
+DISCARDED = "_discarded"
 
 
 def is_live() -> Column:
@@ -39,9 +42,9 @@ def is_live() -> Column:
 class ExtractStore:
     """The tables in ``folder``, each a file or folder named ``<table>.parquet``.
 
-    Jobs read only the extracts that they ask for. A table with one partition per stamp, as ``put``
-    writes it, names its extracts in its folders. In a *flat* table they are found by scanning the
-    stamp column, unless the table is one file so small that reading all of it is quicker.
+    A table with one partition per stamp, as ``put`` writes it, names its extracts in its folders,
+    and a job opens only those that it asks for. In a *flat* table they are found by scanning the
+    stamp column and picked by a filter.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -58,7 +61,10 @@ class ExtractStore:
         """All rows of all extracts, as they were when this store first looked at the table."""
         if name not in self._opened:
             reader = self.spark.read.schema(SOURCES[name].stored_schema)
-            self._opened[name] = reader.parquet(self.path(name))
+            if folders := self._partitions(name).values():
+                self._opened[name] = reader.option("basePath", self.path(name)).parquet(*folders)
+            else:
+                self._opened[name] = reader.parquet(self.path(name))
         return self._opened[name]
 
     def stamps(self, name: str) -> list[datetime]:
@@ -68,7 +74,7 @@ class ExtractStore:
     def stamps_by_table(self, names: Iterable[str]) -> dict[str, list[datetime]]:
         """The ``stamps`` of several tables, found in one job at most and then remembered."""
         names = list(names)
-        found = {name: self._partitions(name) for name in names if name not in self._stamps}
+        found = {name: [*self._partitions(name)] for name in names if name not in self._stamps}
         if flat := [name for name, stamps in found.items() if not stamps]:
             for name, stamp, _ in self._scan_for_extracts(flat).collect():
                 found[name].append(stamp)
@@ -77,8 +83,6 @@ class ExtractStore:
 
     def newest_stamp(self, name: str) -> Column:
         """The time of a table's newest extract; null if it has none."""
-        if name not in self._stamps and self._is_read_whole(name):
-            return self.raw(name).selectExpr(f"max({STAMP})").scalar()
         return F.array_max(moments(self.stamps(name)[-1:]))
 
     def report_date(self, name: str) -> Column:
@@ -87,9 +91,7 @@ class ExtractStore:
 
     def extracts(self, name: str, stamps: Sequence[datetime]) -> DataFrame:
         """The raw rows of a few extracts, repeats included."""
-        if self._is_read_whole(name) or self._partitions(name):
-            return self.raw(name).where(is_one_of(STAMP, stamps))
-        return read_row_groups(self.spark, self.path(name), SOURCES[name].stored_schema, stamps)
+        return self.raw(name).where(is_one_of(STAMP, stamps))
 
     def extract(self, name: str, stamp: datetime) -> DataFrame:
         """The raw rows of one extract, each once."""
@@ -99,8 +101,6 @@ class ExtractStore:
         """The raw rows of the newest extract, repeats included."""
         if not SOURCES[name].is_extracted:
             return self.raw(name)
-        if self._is_read_whole(name):
-            return self.raw(name).where(F.col(STAMP) == self.newest_stamp(name))
         return self.extracts(name, self.stamps(name)[-1:])
 
     def typed_history(self, name: str) -> DataFrame:
@@ -138,6 +138,32 @@ class ExtractStore:
         with self._changing(name) as folder:
             nothing.write.mode("overwrite").parquet(f"{folder}/{partition_name(STAMP, stamp)}")
 
+    def newest_files(self, name: str) -> list[tuple[str, int, int]]:
+        """The name, size and time of the files that hold a table's newest extract."""
+        partitions = self._partitions(name)
+        return self._files.signature(partitions[max(partitions)] if partitions else self.path(name))
+
+    def partitioned_tables(self) -> list[str]:
+        """The names of all tables in the folder that have one partition per extract."""
+        entries = self._files.names(self.folder, "*.parquet")
+        return list(filter(self._partitions, (entry.removesuffix(".parquet") for entry in entries)))
+
+    def extract_folder(self, name: str, stamp: datetime) -> VersionedFolder:
+        """The partition of one extract, to change its files. Call ``look_again`` afterwards."""
+        return VersionedFolder(self._files, f"{self.path(name)}/{partition_name(STAMP, stamp)}")
+
+    def look_again(self) -> None:
+        """Forget which extracts and files the tables had."""
+        self._opened.clear()
+        self._stamps.clear()
+
+    def discard(self, paths: Sequence[str]) -> None:
+        """List files that nothing reads any more under ``_discarded``, for the owner to delete."""
+        if paths:
+            listing = f"{self.folder}/{DISCARDED}/{uuid4().hex}.txt"
+            self._files.create_text(listing, "".join(f"{path}\n" for path in paths))
+            log.info("%d files can be deleted; they are listed in %s", len(paths), listing)
+
     @contextmanager
     def _changing(self, name: str) -> Iterator[str]:
         folder, partition = self.path(name), f"{SOURCES[name].stamp}="
@@ -147,10 +173,6 @@ class ExtractStore:
         self._opened.pop(name, None)
         self._stamps.pop(name, None)
 
-    def _is_read_whole(self, name: str) -> bool:
-        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
-        return self._files.is_file_within(self.path(name), limit)
-
     def _scan_for_extracts(self, names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{STAMP} timestamp_ntz")
         marks = reader.parquet(*map(self.path, names), recursiveFileLookup=True)
@@ -161,9 +183,21 @@ class ExtractStore:
         # Spark would merge a second distinct with the first, and match the path once per row.
         return per_file.groupBy(name, STAMP).count()
 
-    def _partitions(self, name: str) -> list[datetime]:
-        entries = self._files.names(self.path(name), f"{STAMP}=*")
-        return [parse_time(unquote(entry.partition("=")[2])) for entry in entries]
+    def _partitions(self, name: str) -> dict[datetime, str]:
+        found = current_partitions(self._files, self.path(name), STAMP)
+        return {parse_time(unquote(entry.partition("=")[2])): at for entry, at in found.items()}
+
+
+class WorkingStore(ExtractStore):
+    """A new store in the working space. It made all its files, so it deletes what it discards."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._own_folder = scratch_folder(spark, "store")
+        super().__init__(spark, self._own_folder.path)
+
+    def discard(self, paths: Sequence[str]) -> None:
+        for path in paths:
+            self._own_folder.remove_file(path)
 
 
 class SharedStore(ExtractStore):

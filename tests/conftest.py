@@ -25,14 +25,21 @@ def as_on_a_cluster(spark) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def sample_store() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_store() -> str:
+def sample_store(data_folder) -> str:
+    return f"{data_folder}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_store(data_folder) -> str:
     """Large enough for the accuracy of a model to mean something."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{data_folder}/sf0.1"
 
 
 @pytest.fixture(scope="session")

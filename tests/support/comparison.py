@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -50,6 +53,15 @@ def final_plan(result: DataFrame) -> str:
     return plan.partition("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_bytes(result: DataFrame) -> float:
+    """What computing the result puts through shuffles, by the statistics in its final plan."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage.*?sizeInBytes=(\S+) (.)", plan.getvalue())
+    return sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit in sizes)
+
+
 @cache
 def _database(store: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()

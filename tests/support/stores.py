@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import os
+import time
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
@@ -32,6 +34,12 @@ def write_rows(path: Path, table: SourceTable, rows: Rows) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def backdate(path: Path | str, days: int) -> None:
+    """Make a file look as old as one does that was copied with its time."""
+    then = time.time() - days * 24 * 3600
+    os.utime(path, (then, then))
+
+
 def write_store(folder: Path, **tables: Rows) -> str:
     """An extract store with the given rows. The other tables are there, but empty."""
     assert set(tables) <= set(SOURCES)

@@ -14,7 +14,7 @@ from rentmart.history.changes import extract_change_summary
 from rentmart.history.upsert import receipts_upsert
 from rentmart.history.validity import APARTMENT_VALUES, VersionHistory, apartment_version_history
 from rentmart.operators.frames import literal_rows
-from rentmart.sinks.increments import REMOVED, BatchLog, KeyedTable
+from rentmart.sinks.increments import REMOVED, BatchLog, KeyedTable, OutOfOrderError
 from rentmart.sources.store import ExtractStore
 from tests.support.awkward import write_awkward_store
 from tests.support.comparison import assert_same_table, files_below, rows_of, run_sql
@@ -111,3 +111,32 @@ def test_changes_are_summed_over_a_long_series_of_extracts(spark, tmp_path):
     store = write_awkward_store(tmp_path, stamps=stamps)
     expected = run_sql(store, expected_sql("history/extract_change_summary"))
     assert_same_table(extract_change_summary(spark, store).toArrow(), expected)
+
+
+def test_rows_with_the_same_short_hash_still_count_as_changed(spark, tmp_path):
+    before = {"id": 1, "receiptamount": "100", "invoiceid": 7, STAMP: MAY}
+    after = {"id": 1, "receiptamount": "999", "invoiceid": 1335702093913981067}
+    moved = [{"id": 2, "capturedby": "1:a", STAMP: MAY}, {"id": 2, "narration": "1:a"}]
+    store = write_store(tmp_path, receipts=[before, after, *moved])
+    summary = rows_of(extract_change_summary(spark, store), STAMP, "changed", "is_identical")
+    assert summary == [(MAY, 0, False), (JUNE, 2, False)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(receipts_upsert, "receipts"), (apartment_version_history, "apartments")]
+)
+def test_an_older_extract_that_lands_late_is_refused(spark, tmp_path, warehouse, job, table):
+    rows = [{"id": 1, STAMP: stamp} for stamp in (datetime(2025, 1, 1), APRIL, JUNE)]
+    for _ in range(2):
+        job(spark, write_store(tmp_path / "timely", **{table: rows}), warehouse)
+    late = write_store(tmp_path / "late", **{table: [*rows, {"id": 2, STAMP: MAY}]})
+    with pytest.raises(OutOfOrderError, match=f"extract of {MAY} arrived after that of {JUNE}"):
+        job(spark, late, warehouse)
+
+
+def test_a_batch_log_refuses_an_earlier_batch_that_it_never_had(spark, tmp_path):
+    log, rows = BatchLog(spark, str(tmp_path), SCHEMA), literal_rows(spark, [], SCHEMA)
+    log.append(2, rows)
+    assert not log.holds(1)
+    with pytest.raises(OutOfOrderError):
+        log.append(1, rows)

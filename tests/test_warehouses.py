@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentmart.operators.frames import literal_rows
 from rentmart.sinks.database import Connection, DatabaseWarehouse, RowCountError
-from rentmart.sinks.warehouse import FolderWarehouse, Slice, open_folder
+from rentmart.sinks.warehouse import FolderWarehouse, Slice, TableLayoutError, open_folder
 from tests.support.comparison import files_below, rows_of
 
 SCHEMA = "id bigint, note string, amount decimal(14,2), day date, at timestamp_ntz"
@@ -76,6 +76,31 @@ def test_reloading_a_slice_touches_no_other(spark, warehouse, rows):
     assert stored == [(1, TUESDAY.value), (2, TUESDAY.value), (3, MONDAY.value)]
 
 
+def test_a_failed_write_leaves_the_old_table_and_the_old_slice(spark, warehouse, rows):
+    failing = spark.range(9).withColumn("note", F.expr("IF(id = 8, raise_error('stop'), 'lost')"))
+    writes = {
+        "whole": lambda content: warehouse.replace("whole", content),
+        "dated": lambda content: warehouse.replace_slice("dated", content, MONDAY),
+    }
+    for table, write in writes.items():
+        write(rows)
+        with pytest.raises(Exception, match="stop"):
+            write(failing)
+        assert rows_of(FolderWarehouse(spark, warehouse.root).read(table), *rows.columns) == ROWS
+
+    with pytest.raises(Exception, match="stop"):
+        warehouse.append_once("dated", failing, TUESDAY)
+    assert not warehouse.holds("dated", TUESDAY)
+    assert rows_of(warehouse.read("dated"), *rows.columns) == ROWS
+
+
+def test_a_table_with_slices_is_never_replaced(either, rows):
+    either.append_once("facts", rows, MONDAY)
+    with pytest.raises(TableLayoutError):
+        either.replace_all({"others": rows, "facts": rows.limit(0)})
+    assert rows_of(either.read("facts"), *rows.columns) == ROWS
+
+
 def test_a_database_table_is_read_by_several_tasks(spark, database):
     stored = database.publish("facts", spark.range(800))
     shares = rows_of(stored.groupBy(F.spark_partition_id()).count(), "count")
