@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rentmart.catalog import EXTRACTED
 from rentmart.functions.amounts import total
-from rentmart.plans.controls import REJECTS, stored_keys_and_amounts
+from rentmart.plans.controls import stored_keys_and_amounts
 from rentmart.plans.staging import StagedExtracts
 from rentmart.plans.star import DATED_STAR, DOCUMENTS, built, in_load_order
 from rentmart.runtime.files import Files
@@ -30,12 +30,14 @@ def append_date(
     day: date,
     warehouse: Warehouse | str,
     with_documents: bool = False,
+    quarantine: bool = False,
 ) -> list[str]:
     """Append the extracts in ``root/<day>`` and return the names of the tables that grew.
 
     Tables that hold the day already are skipped, so a rerun adds nothing and a load that stopped
     midway is finished by running it again. Raises ``ExtractError`` before anything is written if a
-    file or a column is missing. Documents are bulky and are only written on request.
+    file is missing or a header does not fit. So do broken and conflicting records, unless they are
+    to go to the table ``quarantine``. Documents are bulky and are only written on request.
     """
     warehouse = open_warehouse(spark, warehouse)
     part = Slice(SNAPSHOT_DATE, day)
@@ -47,16 +49,18 @@ def append_date(
 
     dimensions, facts = in_load_order(pending)
     with scratch_scope(spark):
-        extracts = StagedExtracts(spark, f"{root}/{day}", EXTRACTED, wanted)
-        tables = {REJECTS: extracts.rejects(), **built((*DATED_STAR, DOCUMENTS), extracts.typed)}
-        first = [REJECTS, *(target.name for target in dimensions)]
-        for names in (first, [target.name for target in facts]):
-            warehouse.append_all_once({name: tables[name] for name in names}, part)
+        extracts = StagedExtracts(spark, f"{root}/{day}", EXTRACTED, wanted, quarantine)
+        warehouse.append_all_once(extracts.side_tables() | built(dimensions, extracts.typed), part)
+        warehouse.append_all_once(built(facts, extracts.typed), part)
     return [target.name for target in pending]
 
 
 def append_all_dates(
-    spark: SparkSession, root: str, warehouse: Warehouse | str, with_documents: bool = False
+    spark: SparkSession,
+    root: str,
+    warehouse: Warehouse | str,
+    with_documents: bool = False,
+    quarantine: bool = False,
 ) -> dict[date, str | None]:
     """Append every dated folder under ``root``, oldest first, going on past incomplete ones.
 
@@ -67,7 +71,7 @@ def append_all_dates(
     refusals: dict[date, str | None] = {}
     for day in map(date.fromisoformat, folders):
         try:
-            append_date(spark, root, day, warehouse, with_documents)
+            append_date(spark, root, day, warehouse, with_documents, quarantine)
             refusals[day] = None
         except ExtractError as problem:
             log.warning("refused %s: %s", day, problem)

@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.catalog import SOURCES
-from rentmart.plans.controls import REJECTS, control_totals
+from rentmart.plans.controls import control_totals
 from rentmart.plans.staging import StagedExtracts
 from rentmart.plans.star import REFRESHED_STAR, built, in_load_order
 from rentmart.runtime.scratch import scratch_scope
 from rentmart.sinks.warehouse import Warehouse, open_warehouse
 
 
-def refresh_star(spark: SparkSession, folder: str, warehouse: Warehouse | str) -> DataFrame:
+def refresh_star(
+    spark: SparkSession, folder: str, warehouse: Warehouse | str, quarantine: bool = False
+) -> DataFrame:
     """Replace the star with the extracts in ``folder`` and return its control totals.
 
-    Raises ``ExtractError`` before anything is written if a file or a column is missing. No row is
-    dropped: an unreadable cell is loaded as null and listed in the table ``rejects``. Running the
-    job twice leaves the same warehouse as running it once.
+    Raises ``ExtractError`` before anything is written if a file is missing or a header does not
+    fit. So do broken and conflicting records, unless they are to go to the table ``quarantine``;
+    ``record_counts`` then accounts for every record. An unreadable cell is loaded as null and
+    listed in ``rejects``. Running the job twice leaves the same tables as running it once.
     """
     warehouse = open_warehouse(spark, warehouse)
     dimensions, facts = in_load_order(REFRESHED_STAR)
     with scratch_scope(spark):
-        extracts = StagedExtracts(spark, folder, SOURCES.values(), REFRESHED_STAR)
-        warehouse.replace_all({REJECTS: extracts.rejects(), **built(dimensions, extracts.typed)})
+        extracts = StagedExtracts(spark, folder, SOURCES.values(), REFRESHED_STAR, quarantine)
+        warehouse.replace_all(extracts.side_tables() | built(dimensions, extracts.typed))
         warehouse.replace_all(built(facts, extracts.typed))
     return control_totals(warehouse, REFRESHED_STAR)

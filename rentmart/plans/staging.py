@@ -5,23 +5,40 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentmart.catalog import SOURCES, Field, Kind, SourceTable
+from rentmart.catalog import SOURCES, Kind, SourceTable
 from rentmart.functions.cells import checked, value_columns
-from rentmart.operators.repeats import one_per_key
-from rentmart.plans.controls import rejects_of
+from rentmart.functions.identifiers import digest
+from rentmart.operators.frames import literal_rows, stacked
+from rentmart.operators.joins import among
+from rentmart.plans.controls import REJECTS, rejects_of
 from rentmart.plans.star import Target
 from rentmart.runtime.parallel import for_each
 from rentmart.runtime.scratch import materialize
-from rentmart.sources.csv_extracts import find_extracts, read_layouts, refusing_broken_records
+from rentmart.sources.csv_extracts import (
+    FAULTS,
+    SOURCE_FILE,
+    find_extracts,
+    judged_records,
+    read_layouts,
+    refusing_broken_records,
+)
+from rentmart.sources.headers import ExtractError
+
+QUARANTINE = "quarantine"
+RECORD_COUNTS = "record_counts"
 
 
 class StagedExtracts:
     """One folder of CSV extracts, typed and without repeats, as Parquet in the working space.
 
     Parsing text is the costliest part of a load, and a source can feed several targets and the
-    rejects. Staging also meets every missing file, missing column and broken record before the
-    warehouse is touched. Text that none of the ``targets`` keeps is left behind before the shuffle.
+    rejects. Staging also meets every missing file, unfit header and broken record before the
+    warehouse is touched. Text that none of the ``targets`` keeps is only shuffled as a digest.
+
+    Records *conflict* if they share a key but differ in a cell. Those and the broken ones raise
+    ``ExtractError``, or with ``quarantine`` are set aside while all others are accepted.
     """
 
     def __init__(
@@ -30,34 +47,101 @@ class StagedExtracts:
         folder: str,
         tables: Iterable[SourceTable],
         targets: Sequence[Target],
+        quarantine: bool = False,
     ) -> None:
         layouts = find_extracts(spark, folder, tables)
+        self._spark = spark
+        self._records: dict[str, DataFrame] = {}
+
+        def sound_rows(name: str) -> DataFrame:
+            if not quarantine:
+                return read_layouts(spark, layouts[name])
+            self._records[name] = materialize(judged_records(spark, layouts[name]), "records")
+            return self._records[name].where("fault IS NULL")
 
         def stage(name: str) -> DataFrame:
             fed = [target for target in targets if target.source == name]
             with refusing_broken_records(SOURCES[name]):
-                return _staged(read_layouts(spark, layouts[name]), SOURCES[name], fed)
+                return materialize(_distinct(sound_rows(name), SOURCES[name], fed), name)
 
         self._checked = dict(zip(layouts, for_each(spark, stage, layouts)))
+        self._conflicts = self._keys().groupBy("source_table", "row_key").count().where("count > 1")
+        if quarantine:
+            self._conflicts = materialize(self._conflicts, "conflicts")
+            for name, rows in self._checked.items():
+                key = SOURCES[name].key.name
+                self._checked[name] = rows.join(self._conflicting_keys(name, key), key, "left_anti")
+        elif found := self._conflicts.groupBy("source_table").agg(F.min("row_key")).collect():
+            problems = (f"{name}: different records have the key {key}" for name, key in found)
+            raise ExtractError("; ".join(sorted(problems)))
 
     def typed(self, name: str) -> DataFrame:
+        """The accepted rows of a source."""
         rows = self._checked[name]
         return rows.selectExpr(*value_columns(rows))
 
-    def rejects(self) -> DataFrame:
-        return rejects_of(self._checked)
-
-
-def _staged(rows: DataFrame, table: SourceTable, fed: Sequence[Target]) -> DataFrame:
-    key = [table.key.raw_name]
-    if not fed and not table.parsed_fields:
-        # Neither a target nor the rejects need a copy, so these rows are only read through.
-        rows.select(*key).write.format("noop").mode("append").save()
-        return checked(one_per_key(rows.select(*table.raw_names), key), table)
-
-    def is_needed(column: Field) -> bool:
-        is_kept = any(target.keeps(column.name) for target in fed)
-        return is_kept or column.kind is not Kind.TEXT or column is table.key
-
-    rows = rows.selectExpr(*(column.raw_name for column in table.fields if is_needed(column)))
-    return materialize(checked(one_per_key(rows, key) if fed else rows, table), table.name)
+    def side_tables(self) -> dict[str, DataFrame]:
+        """The unreadable cells and, with quarantine, the records set aside and the count of all."""
+        tables = {REJECTS: rejects_of(self._checked)}
+        if self._records:
+            set_aside = materialize(stacked(map(self._set_aside, self._records)), QUARANTINE)
+            tables |= {QUARANTINE: set_aside, RECORD_COUNTS: self._counts(set_aside)}
+        return tables
+
+    def _keys(self) -> DataFrame:
+        return stacked(
+            rows.selectExpr(
+                f"'{name}' AS source_table", f"CAST({SOURCES[name].key.name} AS string) AS row_key"
+            )
+            for name, rows in self._checked.items()
+        )
+
+    def _conflicting_keys(self, name: str, column: str) -> DataFrame:
+        own = self._conflicts.where(F.col("source_table") == name)
+        return own.select(F.col("row_key").try_cast(SOURCES[name].key.raw_type).alias(column))
+
+    def _set_aside(self, name: str) -> DataFrame:
+        records, key = self._records[name], SOURCES[name].key.raw_name
+        conflicting = among(records.where("fault IS NULL"), self._conflicting_keys(name, key))
+        return (
+            records.where("fault IS NOT NULL")
+            .unionByName(conflicting)
+            .selectExpr(
+                f"'{name}' AS source_table",
+                SOURCE_FILE,
+                "record",
+                "coalesce(fault, 'conflicting') AS reason",
+            )
+        )
+
+    def _counts(self, set_aside: DataFrame) -> DataFrame:
+        reasons = (*FAULTS, "conflicting")
+        counted = [
+            literal_rows(self._spark, [(name,) for name in self._records], "source_table string"),
+            set_aside.selectExpr("source_table", "reason AS kind"),
+            self._keys().selectExpr("source_table", "'accepted' AS kind"),
+            *(
+                rows.selectExpr(f"'{name}' AS source_table", "'records' AS kind")
+                for name, rows in self._records.items()
+            ),
+        ]
+        kinds = ("records", *reasons, "accepted")
+        return (
+            stacked(counted)
+            .groupBy("source_table")
+            .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
+            .selectExpr("source_table", *kinds[:-1], f"{' - '.join(kinds)} AS repeated", "accepted")
+        )
+
+
+def _distinct(rows: DataFrame, table: SourceTable, fed: Sequence[Target]) -> DataFrame:
+    needed = [
+        column.raw_name
+        for column in table.fields
+        if column is table.key
+        or column.kind is not Kind.TEXT
+        or any(target.keeps(column.name) for target in fed)
+    ]
+    others = [name for name in table.raw_names if name not in needed]
+    compared = rows.select(*needed, *([digest(others)] if others else []))
+    return checked(compared.distinct().select(*needed), table)

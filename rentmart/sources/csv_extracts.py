@@ -1,48 +1,48 @@
 """Reading and writing headered CSV extracts without altering a character.
 
 Every reader here takes a folder of part files, each with the header, wherever it takes a file.
-A file is read by one task unless it is large and uncompressed, in which case it is split.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rentmart.catalog import SourceTable
+from rentmart.catalog import Field, Kind, SourceTable
 from rentmart.functions.cells import typed
 from rentmart.operators.frames import literal_rows, stacked
+from rentmart.operators.ordered import running_count, with_running
 from rentmart.runtime.files import Files
 from rentmart.runtime.parallel import for_each
+from rentmart.runtime.scratch import scratch_path
+from rentmart.runtime.session import session_with
 from rentmart.sinks.warehouse import Warehouse
+from rentmart.sources.csv_records import read_records
 from rentmart.sources.headers import ExtractError, Layout, find_layouts
-from rentmart.sources.large_files import split_records
 
 log = logging.getLogger(__name__)
 
 SOURCE_FILE = "source_file"
-
-UNSPLIT_BYTES_SETTING = "spark.rentmart.largestUnsplitFile"
-UNSPLIT_BYTES = 1024**3
+FAULTS = ("too_few_cells", "too_many_cells", "bad_id")
 
 # A quote inside a cell is doubled, a backslash is an ordinary character and spaces are data.
-DIALECT = {
+WRITE_OPTIONS = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "header": "true",
+    "emptyValue": "",
+    "lineSep": "\n",
 }
-READ_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "mode": "FAILFAST"}
-WRITE_OPTIONS = {**DIALECT, "header": "true", "emptyValue": "", "lineSep": "\n"}
-# Spark's ``from_csv`` cuts a record short at this code point, and garbles the record after it.
-NONCHARACTER = "\uffff"
+# Without a charge for opening a file, Spark shares even a small one among all cores.
+_SPLIT_AMONG_ALL_CORES = {"spark.sql.files.openCostInBytes": "1"}
 
 
 def write_extract(
@@ -57,12 +57,34 @@ def write_extract(
 def read_extract(spark: SparkSession, location: str, table: SourceTable) -> DataFrame:
     """The raw rows of one extract: ids as integers, all else as text, an empty cell as null.
 
-    Raises ``ExtractError`` if a header lacks one of the table's columns. A record with too few or
-    too many cells, or with an id that is no integer, fails the job that reads it.
+    Raises ``ExtractError`` if a header lacks one of the table's columns or has another. A record
+    with one of the ``FAULTS`` fails the job that reads it.
     """
     return read_layouts(spark, find_layouts(spark, [location], table)).drop(SOURCE_FILE)
 
 
+def read_numbered_records(spark: SparkSession, location: str, table: SourceTable) -> DataFrame:
+    """Every record as it stands, broken or not: ``record_no`` from 1, ``cell_count`` and its cells.
+
+    All cells are text. Empty and missing ones are null, and those beyond the header are left out.
+    The file is shared among all cores. Raises ``ExtractError`` if the header does not fit.
+    """
+    reader, path = session_with(spark, _SPLIT_AMONG_ALL_CORES), scratch_path(spark, "records")
+    records = stacked(
+        layout_records(reader, layout).selectExpr(
+            "file",
+            "place",
+            "size(cells) AS cell_count",
+            *(f"{cell_sql(layout, column)} AS {column.raw_name}" for column in table.fields),
+        )
+        for layout in find_layouts(spark, [location], table)
+    )
+    records.write.parquet(path)
+    stored = spark.read.schema(records.schema).parquet(path)
+    numbered = with_running(stored, [], ["file", "place"], record_no=running_count())
+    return numbered.select("record_no", "cell_count", *table.raw_names)
+
+
 def read_drifting_extract(location: str, table: SourceTable, warehouse: Warehouse) -> DataFrame:
     """The typed rows of files whose headers differ, each row with its ``source_file``.
 
@@ -70,11 +92,14 @@ def read_drifting_extract(location: str, table: SourceTable, warehouse: Warehous
     out. What was found in each layout is stored in ``<table>_header_drift``.
     """
     spark = warehouse.spark
-    layouts = find_layouts(spark, [location], table, required=[table.key])
+    layouts = find_layouts(spark, [location], table, may_drift=True)
     findings = [
         (one.first_file, len(one.files), *map(",".join, (one.missing, one.extra, one.misspelt)))
         for one in layouts
     ]
+    for first_file, _, *drift in findings:
+        if any(drift):
+            log.warning("header of %s: missing [%s], extra [%s], misspelt [%s]", first_file, *drift)
     schema = "first_file string, file_count int, missing string, extra string, misspelt string"
     warehouse.replace(f"{table.name}_header_drift", literal_rows(spark, findings, schema))
     return typed(read_layouts(spark, layouts), table)
@@ -85,7 +110,7 @@ def find_extracts(
 ) -> dict[str, list[Layout]]:
     """Find ``<table>.csv`` for each table in ``folder``, in any case, and check its header.
 
-    Raises one ``ExtractError`` that lists every missing file and column.
+    Raises one ``ExtractError`` that lists every missing file and every header that does not fit.
     """
     names = Files(spark).names(folder)
 
@@ -106,67 +131,70 @@ def find_extracts(
 
 
 def read_layouts(spark: SparkSession, layouts: Sequence[Layout]) -> DataFrame:
-    """The raw rows of all files of one table's layouts, each with its ``source_file``."""
-    return stacked(_read_layout(spark, layout) for layout in layouts)
+    """The raw rows of one table's files, each with its ``source_file``. A fault fails the job."""
+    refusal = f"raise_error('broken record <' || fault || ' in ' || {SOURCE_FILE} || '>')"
+    rows = judged_records(spark, layouts).where(f"IF(fault IS NULL, true, {refusal})")
+    return rows.drop("record", "fault")
+
+
+def judged_records(spark: SparkSession, layouts: Sequence[Layout]) -> DataFrame:
+    """Every record as a raw row, with its ``source_file``, its text and its ``fault`` or null.
+
+    An id is bad unless it is digits, with an optional minus, that fit a bigint. So is an empty key.
+    """
+    return stacked(_judged(spark, layout) for layout in layouts)
+
+
+def layout_records(spark: SparkSession, layout: Layout) -> DataFrame:
+    """What ``read_records`` gives for the files of one layout."""
+    terminated = [path for path in layout.files if path not in layout.unterminated]
+    return stacked(
+        read_records(spark, paths, layout.separator, is_terminated)
+        for paths, is_terminated in ((terminated, True), (sorted(layout.unterminated), False))
+        if paths
+    )
+
+
+def cell_sql(layout: Layout, column: Field) -> str:
+    """A column's text among the ``cells`` of a record; null if it is empty or not there."""
+    if column not in layout.fields:
+        return "CAST(NULL AS string)"
+    cell = f"get(cells, {layout.fields.index(column)})"
+    return f"IF({cell} = '', NULL, {cell})"
 
 
 @contextmanager
 def refusing_broken_records(table: SourceTable) -> Iterator[None]:
     """Raise ``ExtractError`` if a job in the block fails on one of the table's records.
 
-    Unlike Spark's own message, this one does not quote the record, which may be personal data.
+    The message does not quote the record, which may be personal data.
     """
     try:
         yield
     except (Py4JJavaError, PySparkException) as failure:
-        if "MALFORMED_RECORD_IN_PARSING" not in str(failure):
+        found = re.search(rf"broken record <((?:{'|'.join(FAULTS)}) in .*?)>", str(failure))
+        if not found:
             raise
-        problem = "a record has too few or too many cells, or an id that is no integer"
-        raise ExtractError(f"{table.name}: {problem}") from failure
-
-
-def _read_layout(spark: SparkSession, layout: Layout) -> DataFrame:
-    if layout.missing or layout.extra or layout.misspelt:
-        log.warning(
-            "header of %s: missing %s, extra %s, misspelt %s",
-            layout.first_file,
-            layout.missing,
-            layout.extra,
-            layout.misspelt,
-        )
-    columns = (
-        column.raw_name
-        if column in layout.fields
-        else F.lit(None).cast(column.raw_type).alias(column.raw_name)
-        for column in layout.table.fields
-    )
-    limit = int(spark.conf.get(UNSPLIT_BYTES_SETTING, str(UNSPLIT_BYTES)))
-    by_reader = defaultdict(list)
-    for path, size in layout.files.items():
-        is_split = size > limit and path.lower().endswith(".csv")
-        by_reader[_read_split if is_split else _read_unsplit].append(path)
-    parts = (read(spark, layout, paths) for read, paths in by_reader.items())
-    return stacked(parts).select(*columns, SOURCE_FILE)
-
-
-def _read_unsplit(spark: SparkSession, layout: Layout, paths: list[str]) -> DataFrame:
-    reader = spark.read.schema(_schema(layout)).options(**READ_OPTIONS, lineSep=layout.line_end)
-    return reader.csv(paths).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-
-
-def _read_split(spark: SparkSession, layout: Layout, paths: list[str]) -> DataFrame:
-    refusal = F.raise_error(F.concat("file", F.lit(" holds U+FFFF and can only be read unsplit")))
-    record = F.when(F.col("record").contains(NONCHARACTER), refusal).otherwise(F.col("record"))
-    cells = F.from_csv(record, _schema(layout), {**DIALECT, "mode": READ_OPTIONS["mode"]})
-    return (
-        split_records(spark, paths, layout.line_end)
-        .where(~F.col("record").isin("", layout.header_line))
-        .select(F.inline(F.array(cells)), F.col("file").alias(SOURCE_FILE))
-    )
-
-
-def _schema(layout: Layout) -> str:
-    return ", ".join(
-        f"{column.raw_name} {column.raw_type}" if column else f"unknown_{position} string"
-        for position, column in enumerate(layout.fields)
+        raise ExtractError(f"{table.name}: a record is broken: {found[1]}") from failure
+
+
+def _judged(spark: SparkSession, layout: Layout) -> DataFrame:
+    table, width = layout.table, len(layout.fields)
+    values = {column: cell_sql(layout, column) for column in table.fields}
+    bad_ids = [f"{values[table.key]} IS NULL"]
+    for column, cell in values.items():
+        if column.kind is Kind.ID:
+            values[column] = f"try_cast({cell} AS bigint)"
+            is_unreadable = f"{values[column]} IS NULL OR ltrim('-0123456789', {cell}) != ''"
+            bad_ids.append(f"{cell} IS NOT NULL AND ({is_unreadable})")
+    fault = f"""CASE
+        WHEN size(cells) < {width} THEN 'too_few_cells'
+        WHEN size(cells) > {width} THEN 'too_many_cells'
+        WHEN {" OR ".join(bad_ids)} THEN 'bad_id'
+    END"""
+    return layout_records(spark, layout).selectExpr(
+        *(f"{value} AS {column.raw_name}" for column, value in values.items()),
+        f"file AS {SOURCE_FILE}",
+        "make_valid_utf8(record) AS record",
+        f"{fault} AS fault",
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import csv
 from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -30,13 +30,14 @@ class ExtractError(ValueError):
 class Layout:
     """Files with one and the same header line, each with its size in bytes.
 
-    ``fields`` has the column under each header, or ``None`` where the header is unknown.
+    ``separator`` is the character that ends that line, and ``unterminated`` are the files that do
+    not end in it. ``fields`` has the column under each header, or ``None`` where it is unknown.
     """
 
     table: SourceTable
     files: Mapping[str, int]
-    header_line: str
-    line_end: str
+    separator: str
+    unterminated: frozenset[str]
     headers: tuple[str, ...]
     fields: tuple[Field | None, ...]
 
@@ -62,15 +63,12 @@ class Layout:
 
 
 def find_layouts(
-    spark: SparkSession,
-    locations: Sequence[str],
-    table: SourceTable,
-    required: Collection[Field] | None = None,
+    spark: SparkSession, locations: Sequence[str], table: SourceTable, may_drift: bool = False
 ) -> list[Layout]:
     """The layouts of the CSV files at ``locations``, each a file or a folder of part files.
 
-    Raises ``ExtractError`` if a location holds no file, or if a file names a column twice or
-    lacks a ``required`` one. By default all of the table's columns are required.
+    Raises ``ExtractError`` if a location holds no file, or if a header names a column twice, lacks
+    one or has an unknown one. A header that ``may_drift`` only has to have the key.
     """
     files = Files(spark)
     sizes: dict[str, int] = {}
@@ -80,35 +78,49 @@ def find_layouts(
             raise ExtractError(f"{table.name}: no file at {location}")
         sizes |= found
 
+    def ends_of(path: str) -> tuple[bytes, bool]:
+        line = files.first_line(path)
+        # The end of a compressed file cannot be looked up. It is taken to be a line end.
+        can_seek = line and path.lower().endswith(".csv")
+        return line, not can_seek or files.byte_at(path, sizes[path] - 1) == line[-1:]
+
     readers = min(1 + len(sizes) // _FILES_PER_READER, _MOST_READERS)
     by_line: dict[bytes, dict[str, int]] = defaultdict(dict)
-    for path, line in zip(sizes, for_each(spark, files.first_line, sizes, readers)):
+    unterminated = set()
+    for path, (line, is_terminated) in zip(sizes, for_each(spark, ends_of, sizes, readers)):
         by_line[line][path] = sizes[path]
+        if not is_terminated:
+            unterminated.add(path)
 
-    layouts = [_layout(table, line, group) for line, group in by_line.items()]
+    layouts = [_layout(table, line, group, unterminated) for line, group in by_line.items()]
     for layout in layouts:
-        _check(layout, table.fields if required is None else required)
+        _check(layout, may_drift)
     return layouts
 
 
-def _layout(table: SourceTable, line: bytes, files: Mapping[str, int]) -> Layout:
+def _layout(
+    table: SourceTable, line: bytes, files: Mapping[str, int], unterminated: set[str]
+) -> Layout:
     text = line.decode("utf-8-sig", errors="replace")
-    cells = text.rstrip("\r\n")
-    headers = tuple(header.strip() for header in next(csv.reader([cells]), []))
+    headers = tuple(header.strip() for header in next(csv.reader([text.rstrip("\r\n")]), []))
     known = {
         spelling: column
         for column in table.fields
         for spelling in (column.header.lower(), column.raw_name, *column.misspellings)
     }
     fields = tuple(known.get(header.lower()) for header in headers)
-    return Layout(table, files, cells, text[len(cells) :] or "\n", headers, fields)
+    separator = "\r" if text.endswith("\r") else "\n"
+    return Layout(table, files, separator, frozenset(unterminated & files.keys()), headers, fields)
 
 
-def _check(layout: Layout, required: Collection[Field]) -> None:
+def _check(layout: Layout, may_drift: bool) -> None:
     where = f"{layout.table.name}: {layout.first_file}"
+    required = [layout.table.key] if may_drift else layout.table.fields
     lacking = [column.header for column in required if column not in layout.fields]
     if lacking:
         raise ExtractError(f"{where} has no column {', '.join(lacking)}")
+    if layout.extra and not may_drift:
+        raise ExtractError(f"{where} has the unknown column {', '.join(layout.extra)}")
     uses = Counter(column.header for column in layout.fields if column is not None)
     repeated = [header for header, count in uses.items() if count > 1]
     if repeated:

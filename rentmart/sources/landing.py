@@ -1,7 +1,8 @@
 """Putting CSV extracts into an extract store.
 
 Each extract becomes one partition, so landing a file again changes nothing. The lines of a
-statement download count as received at its stamp.
+statement download count as received at its stamp. Jobs take the rows of an extract that share a
+key for copies, so a table in which such rows differ is refused, as is one with a broken record.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentmart.catalog import SOURCES, SourceTable
 from rentmart.functions.dates import moment
+from rentmart.functions.identifiers import digest
 from rentmart.runtime.files import Files
 from rentmart.runtime.parallel import for_each
 from rentmart.sources.csv_extracts import (
@@ -21,6 +24,7 @@ from rentmart.sources.csv_extracts import (
     read_layouts,
     refusing_broken_records,
 )
+from rentmart.sources.headers import ExtractError
 from rentmart.sources.stamped import read_stamped, stamp_of, stamped_files
 from rentmart.sources.store import ExtractStore, StoreOrPath, open_store
 
@@ -54,8 +58,14 @@ def land_folder(
 def _land(
     store: ExtractStore, table: SourceTable, rows: DataFrame, stamps: Iterable[datetime]
 ) -> str:
+    key = table.key.raw_name
+    versions = rows.select(table.stamp, key, digest(table.raw_names[1:])).distinct()
+    conflicts = versions.groupBy(table.stamp, key).count().where("count > 1")
     with refusing_broken_records(table):
-        store.put(table.name, rows)
+        (conflict,) = conflicts.agg(F.min(key)).first()
+    if conflict is not None:
+        raise ExtractError(f"{table.name}: different records have the key {conflict}")
+    store.put(table.name, rows)
     if table.is_extracted:
         for stamp in set(stamps) - set(store.stamps(table.name)):
             store.put_empty(table.name, stamp)

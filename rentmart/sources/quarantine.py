@@ -1,9 +1,4 @@
-"""Loading what can be saved of a damaged CSV extract.
-
-Every line is checked on its own. A stray quote then spoils one line instead of swallowing the rest
-of the file, and a large file splits between tasks. The price is that a cell with a line break
-counts as damage, so this reader suits extracts without free text.
-"""
+"""Loading what can be saved of one damaged CSV extract, with every cell required to be readable."""
 
 from __future__ import annotations
 
@@ -15,25 +10,25 @@ from rentmart.functions.cells import parsed
 from rentmart.operators.frames import stacked
 from rentmart.runtime.scratch import materialize
 from rentmart.sinks.warehouse import Warehouse
-from rentmart.sources.csv_extracts import DIALECT, NONCHARACTER
+from rentmart.sources.csv_extracts import cell_sql, layout_records
 from rentmart.sources.headers import Layout, find_layouts
 
 SOUND = "ok"
 
 
 def classify_lines(spark: SparkSession, location: str, table: SourceTable) -> DataFrame:
-    """Every ``line`` but the headers, its ``outcome`` and, if that is ``ok``, its typed cells.
+    """The text (``line``) of every record, its ``outcome`` and, if that is ``ok``, its typed cells.
 
-    The other outcomes are ``open_quote``, ``noncharacter``, ``too_few_cells``, ``too_many_cells``
-    and ``bad_<column>`` for the first cell that cannot be read.
+    The other outcomes are ``too_few_cells``, ``too_many_cells`` and ``bad_<column>`` for the first
+    cell that cannot be read. A line break inside quotes is no damage.
     """
     return stacked(_classify(spark, layout) for layout in find_layouts(spark, [location], table))
 
 
 def load_with_quarantine(location: str, table: SourceTable, warehouse: Warehouse) -> DataFrame:
-    """Load the sound lines into the table and the others into ``<table>_quarantine``.
+    """Load the sound records into the table and the others into ``<table>_quarantine``.
 
-    Returns both as stored, so every line of the input is accounted for.
+    Returns both as stored, so every record of the input is accounted for.
     """
     lines = materialize(classify_lines(warehouse.spark, location, table), "lines")
     is_sound = F.col("outcome") == SOUND
@@ -46,34 +41,20 @@ def load_with_quarantine(location: str, table: SourceTable, warehouse: Warehouse
 
 
 def _classify(spark: SparkSession, layout: Layout) -> DataFrame:
-    width = len(layout.fields)
-    cells = [f"cell_{position}" for position in range(width)]
-    cell_of = {column: f"cells.{cell}" for column, cell in zip(layout.fields, cells)}
-    values = {column: parsed(cell_of[column], column.kind) for column in layout.table.fields}
-
-    cell_count = F.regexp_count("unquoted", F.lit(",")) + 1
-    damage = (
-        F.when(F.col("unquoted").contains('"'), "open_quote")
-        .when(F.col("line").contains(NONCHARACTER), "noncharacter")
-        .when(cell_count < width, "too_few_cells")
-        .when(cell_count > width, "too_many_cells")
-    )
-    outcome = damage
+    cells = {column: cell_sql(layout, column) for column in layout.table.fields}
+    values = {column: parsed(cell, column.kind) for column, cell in cells.items()}
+    surplus = F.size("cells") - len(layout.fields)
+    outcome = F.when(surplus < 0, "too_few_cells").when(surplus > 0, "too_many_cells")
     for column, value in values.items():
-        is_unreadable = (F.col(cell_of[column]) != "") & value.isNull()
+        is_unreadable = F.expr(cells[column]).isNotNull() & value.isNull()
         outcome = outcome.when(is_unreadable, f"bad_{column.name}")
 
     is_sound = F.col("outcome") == SOUND
-    schema = ", ".join(f"{cell} string" for cell in cells)
     return (
-        spark.read.text(list(layout.files))
-        .toDF("line")
-        .where(F.col("line") != layout.header_line)
-        .withColumn("unquoted", F.regexp_replace("line", '"[^"]*"', ""))
-        .withColumn("cells", F.from_csv(F.when(damage.isNull(), F.col("line")), schema, DIALECT))
+        layout_records(spark, layout)
         .withColumn("outcome", outcome.otherwise(SOUND))
         .select(
-            "line",
+            F.make_valid_utf8("record").alias("line"),
             "outcome",
             *(F.when(is_sound, value).alias(column.name) for column, value in values.items()),
         )

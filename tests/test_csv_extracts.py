@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import io
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,15 +14,14 @@ from pyspark.sql import functions as F
 
 from rentmart.catalog import SOURCES
 from rentmart.operators.frames import literal_rows
-from rentmart.sources import large_files
+from rentmart.sources import csv_records
 from rentmart.sources.csv_extracts import (
-    UNSPLIT_BYTES_SETTING,
     read_drifting_extract,
     read_extract,
+    read_numbered_records,
     write_extract,
 )
 from rentmart.sources.headers import ExtractError
-from rentmart.sources.large_files import split_records
 from rentmart.sources.quarantine import load_with_quarantine
 from tests.support.awkward import TEXTS
 from tests.support.comparison import final_plan, rows_of
@@ -29,14 +31,14 @@ from tests.support.stores import write_csv
 BUILDINGS, TYPES = SOURCES["buildings"], SOURCES["apartment_types"]
 SPLITTING = {
     **AS_ON_A_CLUSTER,
-    UNSPLIT_BYTES_SETTING: "0",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     "spark.sql.files.maxPartitionBytes": "700",
     "spark.sql.files.openCostInBytes": "0",
 }
 
 
 @pytest.fixture(params=[{}, SPLITTING], ids=["unsplit", "split"])
-def either_reader(request, spark):
+def any_split_size(request, spark):
     with settings(spark, request.param):
         yield
 
@@ -60,20 +62,20 @@ def text_file(path: Path, text: str) -> str:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_no_character_of_an_export_is_altered(spark, either_reader, tmp_path, line_end):
+def test_no_character_of_an_export_is_altered(spark, any_split_size, tmp_path, line_end):
     rows = awkward_buildings()
     records = [dict(zip(BUILDINGS.raw_names, row)) for row in rows]
     path = write_csv(tmp_path / "Buildings.csv", BUILDINGS, records, line_end)
     assert rows_of(read_extract(spark, path, BUILDINGS)) == as_read(rows)
 
 
-def test_part_files_come_back_as_written(spark, either_reader, tmp_path):
+def test_part_files_come_back_as_written(spark, any_split_size, tmp_path):
     rows, folder = awkward_buildings(), str(tmp_path / "Buildings.csv")
     write_extract(literal_rows(spark, rows, BUILDINGS.raw_schema).repartition(3), BUILDINGS, folder)
     assert rows_of(read_extract(spark, folder, BUILDINGS)) == as_read(rows)
 
 
-def test_random_control_characters_survive_the_round_trip(spark, either_reader, tmp_path):
+def test_random_control_characters_survive_the_round_trip(spark, any_split_size, tmp_path):
     draw, folder = random.Random(8), str(tmp_path / "Buildings.csv")
     letters = [*map(chr, range(36)), *'"""\\\\,,\r\r\n\n a\x7f\x85\xa0\u2028\ufeff\ufffd\U0010ffff']
 
@@ -85,42 +87,58 @@ def test_random_control_characters_survive_the_round_trip(spark, either_reader,
     assert rows_of(read_extract(spark, folder, BUILDINGS)) == as_read(rows)
 
 
-def test_byte_order_mark_blank_lines_and_compression(spark, either_reader, tmp_path):
+def test_byte_order_mark_blank_lines_and_compression(spark, any_split_size, tmp_path):
     text_file(tmp_path / "a.csv", "\ufeffDESCRIPTION,id\n07,1\n\nNULL,2")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'Id,Description\n3,"a\nb"\n'))
     rows = read_extract(spark, str(tmp_path), TYPES)
     assert rows_of(rows) == [(1, "07"), (2, "NULL"), (3, "a\nb")]
 
 
-@pytest.mark.parametrize(("cell", "is_shuffled"), [("plain", False), ('"two\nlines"', True)])
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, cell, is_shuffled):
-    path = text_file(tmp_path / "large.csv", "".join(f"{place},{cell}\n" for place in range(900)))
+@pytest.mark.parametrize("cell", ["plain", '5" pipe', '"two\nlines"'])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, cell):
+    records = "".join(f"{place},{cell}\n" for place in range(900))
+    path = text_file(tmp_path / "large.csv", f"Id,Description\n{records}")
     with settings(spark, SPLITTING):
-        records = split_records(spark, [path], "\n")
-        shares = rows_of(records.groupBy(F.spark_partition_id()).count(), "count")
-        assert ("Exchange" in final_plan(records)) == is_shuffled
-    assert sum(count for (count,) in shares) == 900
-    assert max(shares) < (300,)
+        rows = read_extract(spark, path, TYPES).withColumn("task", F.spark_partition_id())
+        shares = Counter(row.task for row in rows.collect())
+        assert ("listagg" in final_plan(rows)) == ("\n" in cell)
+    assert shares.total() == 900
+    assert max(shares.values()) < 100
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_files, "LONGEST_RECORD_BYTES", 2_000)
-    path = text_file(tmp_path / "large.csv", '1,5" pipe\n' + "2,plain\n" * 900)
-    with settings(spark, SPLITTING), pytest.raises(Exception, match="never closed in .*large.csv"):
-        split_records(spark, [path], "\n").collect()
+@pytest.mark.parametrize(
+    ("line_end", "ending"), [("\n", '\n,"cut'), ("\r\n", '\n"a\r\n'), ("\r", "")]
+)
+def test_any_text_divides_as_python_divides_it(spark, any_split_size, tmp_path, line_end, ending):
+    draw = random.Random(len(ending))
+    body = "".join(draw.choices([*'""",,\r\n\na\\ é\uffff\u2028', '\r\n', '","'], k=6_000))
+    body += 'x"\nId,Description' + ending
+    path = text_file(tmp_path / "a.csv", f"Id,Description{line_end}{body}")
+    records = [row for row in csv.reader(io.StringIO(body, newline="")) if row]
+    expected = [(n, len(row), *[*row, ""][:2]) for n, row in enumerate(records, 1)]
+    assert rows_of(read_numbered_records(spark, path, TYPES)) == as_read(expected)
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_a_file(
+    spark, any_split_size, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(csv_records, "LONGEST_RECORD_BYTES", 2_000)
+    path = text_file(tmp_path / "large.csv", 'Id,Description\n1,"open\n' + "2,plain\n" * 900)
+    with pytest.raises(Exception, match="never closed in .*large.csv"):
+        read_extract(spark, path, TYPES).collect()
 
 
-def test_a_cell_with_a_noncharacter_is_never_cut_short(spark, tmp_path):
-    path = text_file(tmp_path / "a.csv", "Id,Description\n1,a\uffffb\n")
-    assert rows_of(read_extract(spark, path, TYPES)) == [(1, "a\uffffb")]
-    with settings(spark, SPLITTING), pytest.raises(Exception, match="can only be read unsplit"):
-        read_extract(spark, path, TYPES).collect()
+def test_bare_quotes_and_noncharacters_are_plain_text(spark, any_split_size, tmp_path):
+    cells = ['5" pipe', "a\uffffb", *["plain"] * 300]
+    text = "Id,Description\n" + "".join(f"{n},{cell}\n" for n, cell in enumerate(cells))
+    rows = read_extract(spark, text_file(tmp_path / "a.csv", text), TYPES)
+    assert rows_of(rows) == list(enumerate(cells))
 
 
-@pytest.mark.parametrize("record", ["1", "1,a,b", "x1,a"])
-def test_a_broken_record_fails_the_strict_reader(spark, either_reader, tmp_path, record):
+@pytest.mark.parametrize("record", ["1", "1,a,b", "x1,a", "+1,a", ",a"])
+def test_a_broken_record_fails_the_strict_reader(spark, any_split_size, tmp_path, record):
     rows = read_extract(spark, text_file(tmp_path / "a.csv", f"Id,Description\n{record}\n"), TYPES)
-    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+    with pytest.raises(Exception, match="broken record <(too|bad)_"):
         rows.select("id").collect()
 
 
@@ -129,6 +147,7 @@ def test_a_broken_record_fails_the_strict_reader(spark, either_reader, tmp_path,
     [
         ("Id,Name\n", "has no column Description"),
         ("Id,ID,Description\n", "more than one column Id"),
+        ("Id,Description,Remarks\n", "unknown column Remarks"),
         ("", "has no column Id"),
     ],
 )
@@ -158,12 +177,11 @@ def test_damaged_lines_are_quarantined_with_their_reason(spark, tmp_path, wareho
     damaged = {
         "3": "too_few_cells",
         "4,a,b": "too_many_cells",
-        '5,"cut off': "open_quote",
         "x6,a": "bad_id",
-        "7,a\uffffb": "noncharacter",
         f"{2**63},a": "bad_id",
     }
-    lines = ["Id,Description", '1,"a, ""b"""', *damaged, "2,"]
+    lines = ["Id,Description", '1,"a,\n""\uffff"""', *damaged, "2,"]
     load_with_quarantine(text_file(tmp_path / "a.csv", "\n".join(lines)), TYPES, warehouse)
-    assert rows_of(warehouse.read(TYPES.name), "id", "description") == [(1, 'a, "b"'), (2, None)]
+    loaded = rows_of(warehouse.read(TYPES.name), "id", "description")
+    assert loaded == [(1, 'a,\n"\uffff"'), (2, None)]
     assert dict(rows_of(warehouse.read("apartment_types_quarantine"))) == damaged

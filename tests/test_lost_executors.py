@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.operators.joins import lookup, with_children
 from rentmart.operators.ordered import running_sum, with_running
-from rentmart.sources.large_files import split_records
+from rentmart.sources.csv_records import read_records
 from tests.support.sessions import settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -57,4 +57,4 @@ def test_a_split_file(spark, tmp_path):
     path = tmp_path / "large.csv"
     path.write_text("".join(f'{place},"on\nthree\nlines"\n' for place in range(500)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert_survives_a_loss(split_records(spark, [str(path)], "\n"))
+        assert_survives_a_loss(read_records(spark, [str(path)]))
