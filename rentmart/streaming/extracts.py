@@ -9,8 +9,9 @@ from rentmart.catalog import STAMP, SourceTable
 from rentmart.functions.cells import typed, typed_schema
 from rentmart.functions.dates import day_of
 from rentmart.operators.repeats import one_per_key
-from rentmart.sinks.increments import BatchLog
-from rentmart.streaming.tables import StreamedTable, days_spanned, reused
+from rentmart.streaming.arrivals import ArrivalLog
+from rentmart.streaming.inboxes import arrived_rows
+from rentmart.streaming.tables import StreamedTable
 
 
 class ExtractHistory(StreamedTable):
@@ -27,19 +28,12 @@ class ExtractHistory(StreamedTable):
         self.schema = f"{STAMP} timestamp_ntz, snapshot_date date, {typed_schema(source)}"
         super().__init__(spark, folder)
 
-    def open_table(self, folder: str) -> BatchLog:
-        return BatchLog(self.spark, folder, self.schema)
-
-    def prepare(self, extracts: DataFrame) -> DataFrame:
-        return typed(extracts, self._source).withColumn("snapshot_date", day_of(STAMP))
+    def open_table(self, folder: str) -> ArrivalLog:
+        return ArrivalLog(self.spark, folder, self.schema, self.key, "snapshot_date")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with reused(one_per_key(rows, self.key)) as arrived:
-            span = days_spanned(arrived, STAMP)
-            if span is None:
-                return
-            stored = self.table.read().where(F.col("snapshot_date").between(*span))
-            self.table.append(batch, arrived.join(stored, list(self.key), "left_anti"))
+        extracts = typed(arrived_rows(rows, self._source), self._source)
+        self.table.add(batch, extracts.withColumn("snapshot_date", day_of(STAMP)))
 
 
 class LatestRows(StreamedTable):
@@ -52,13 +46,11 @@ class LatestRows(StreamedTable):
         self.schema = f"{typed_schema(source)}, {STAMP} timestamp_ntz"
         super().__init__(spark, folder)
 
-    def prepare(self, extracts: DataFrame) -> DataFrame:
-        return typed(extracts, self._source)
-
     def store(self, rows: DataFrame, batch: int) -> None:
+        extracts = typed(arrived_rows(rows, self._source), self._source)
         stored = self.table.read().selectExpr("id", f"{STAMP} AS stored_ts")
         newer = (
-            one_per_key(rows, self.key, greatest=STAMP)
+            one_per_key(extracts, self.key, greatest=STAMP)
             .join(stored, "id", "left")
             .where(f"stored_ts IS NULL OR {STAMP} > stored_ts")
         )

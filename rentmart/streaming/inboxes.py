@@ -1,51 +1,53 @@
-"""Watching folders for new files, under the declared schema of a source table."""
+"""Watching folders for new files, however old the times that those files carry."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentmart.catalog import STAMP, SourceTable
-from rentmart.sources.csv_extracts import READ_OPTIONS
-from rentmart.sources.stamped import stamp_in
+from rentmart.catalog import SourceTable
+from rentmart.operators.frames import literal_rows
+from rentmart.sources.stamped import read_stamped
+
+# Left to itself, Spark silently skips files that are a week older than the newest that it has seen.
+_ANY_AGE = "365000d"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch_parquet(
     spark: SparkSession, inbox: str, table: SourceTable, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the raw rows, with their stamp, of the Parquet files anywhere below ``inbox``."""
-    return spark.readStream.load(
-        inbox,
-        format="parquet",
-        schema=table.stored_schema,
-        recursiveFileLookup=True,
-        **_batch_limit(files_per_batch),
-    )
+    options = {"recursiveFileLookup": True, **_options(files_per_batch)}
+    return spark.readStream.load(inbox, "parquet", table.stored_schema, **options)
 
 
 def watch_stamped_csv(
-    spark: SparkSession,
-    inbox: str,
-    table: SourceTable,
-    files_per_batch: int | None = None,
-    line_end: str = "\n",
+    spark: SparkSession, inbox: str, table: SourceTable, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the raw rows of the table's stamped CSV files, with the stamp of their file.
+    """A stream of the ``path`` of each of the table's stamped CSV files, for ``arrived_rows``.
 
-    Other tables' files in ``inbox`` are ignored. A header that does not fit stops the stream.
+    Other tables' files in ``inbox`` are ignored.
     """
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in f"{table.file_stem}.csv")
-    records = spark.readStream.load(
-        f"{inbox}/*_{any_case}{{,.gz,.bz2}}",
-        format="csv",
-        schema=", ".join(f"{column.header} {column.raw_type}" for column in table.fields),
-        enforceSchema=False,
-        lineSep=line_end,
-        **READ_OPTIONS,
-        **_batch_limit(files_per_batch),
+    pattern = f"{inbox}/*_{any_case}{{,.gz,.bz2}}"
+    files = spark.readStream.load(pattern, "binaryFile", _FILE_SCHEMA, **_options(files_per_batch))
+    return files.select("path")
+
+
+def arrived_rows(batch: DataFrame, table: SourceTable) -> DataFrame:
+    """The raw rows, with their stamp, of one batch of either kind of stream.
+
+    CSV files are read as in any other job, split between tasks and by their headers. A header that
+    does not fit, or a broken record, stops the stream.
+    """
+    if batch.columns != ["path"]:
+        return batch
+    spark, paths = batch.sparkSession, [row.path for row in batch.collect()]
+    return read_stamped(spark, table, paths) if paths else literal_rows(
+        spark, [], table.stored_schema
     )
-    stamped = records.withColumn(STAMP, stamp_in("_metadata.file_path"))
-    return stamped.toDF(*table.raw_names, STAMP)
 
 
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _options(files_per_batch: int | None) -> dict[str, object]:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return {"maxFileAge": _ANY_AGE, **limit}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.catalog import FEED, SOURCES
@@ -12,11 +12,11 @@ from rentmart.functions.dates import day_of, hours
 from rentmart.functions.text import folded, folded_code
 from rentmart.operators.frames import stacked
 from rentmart.operators.joins import lookup
-from rentmart.operators.repeats import one_per_key
 from rentmart.payments.statement import is_payment
-from rentmart.sinks.increments import REMOVED, BatchLog
+from rentmart.sinks.increments import REMOVED
 from rentmart.sources.store import is_live
-from rentmart.streaming.tables import StreamedTable, days_spanned, reused
+from rentmart.streaming.arrivals import ArrivalLog, days_in, reused, widened
+from rentmart.streaming.tables import StreamedTable
 
 RECEIPT_WITHIN_DAYS = 2
 _ARRIVAL = (
@@ -29,8 +29,8 @@ class ReceiptedPayments(StreamedTable):
 
     A line without one has a row with no receipt, which is withdrawn if a receipt turns up. Spark's
     outer stream join could only report such a line once a watermark had ruled out late receipts.
-    So both sides go to a stored log instead, and a batch is joined with the part of the log that
-    lies within two days of it. A repeat only finds its matches again, so no state is kept.
+    So both sides go to a stored log instead. New lines meet the receipts of the two days after
+    them, new receipts meet the earlier lines of the two days before them, and old never meets old.
     """
 
     schema = (
@@ -41,7 +41,7 @@ class ReceiptedPayments(StreamedTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._arrivals = BatchLog(spark, f"{self.folder}/arrivals", _ARRIVAL)
+        self._arrivals = ArrivalLog(spark, f"{self.folder}/arrivals", _ARRIVAL, self.key)
 
     def prepare(self, feed: DataFrame, receipts: DataFrame) -> DataFrame:
         at = F.col("transaction_date").alias("at")
@@ -57,26 +57,17 @@ class ReceiptedPayments(StreamedTable):
         return stacked([lines, receipts]).where("at IS NOT NULL").withColumn("day", day_of("at"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._arrivals.append(batch, one_per_key(rows, self.key))
-        span = days_spanned(self._arrivals.read([batch]), "day")
-        if span is None:
-            return
-        arrivals = self._within_reach(batch, *span)
-        lines = arrivals.where("mpesa_id IS NOT NULL").selectExpr(
-            "code", "mpesa_id", "at AS line_time", "amount AS line_amount", "is_new AS is_new_line"
-        )
-        receipts = arrivals.where("receipt_id IS NOT NULL").selectExpr(
-            "code", "receipt_id", "at AS receipt_time", "amount AS receipt_amount", "is_new"
-        )
-        deadline = F.col("line_time") + hours(24 * RECEIPT_WITHIN_DAYS)
-        matches = (
-            lookup(receipts, lines, "code", spread_by="receipt_id", how="inner")
-            .where(F.col("receipt_time").between(F.col("line_time"), deadline))
-            .where("is_new OR is_new_line")
-        )
+        new = self._arrivals.add(batch, rows)
+        new_lines, new_receipts = _lines(new, is_new=True), _receipts(new)
+        reach = RECEIPT_WITHIN_DAYS
+        after_lines = widened(days_in(new_lines, "line_day"), 0, reach)
+        before_receipts = widened(days_in(new_receipts, "receipt_day"), reach, 0)
+        old_lines = _lines(self._arrivals.before(batch, before_receipts), is_new=False)
+        all_receipts = new_receipts.union(_receipts(self._arrivals.before(batch, after_lines)))
+        matches = stacked([_matches(new_lines, all_receipts), _matches(old_lines, new_receipts)])
         # A new line without a match gets its empty row; an old line with a new match loses it.
         unmatched = (
-            stacked([matches, lines.where("is_new_line")])
+            stacked([matches, new_lines])
             .groupBy("mpesa_id", "line_time", "line_amount", "is_new_line")
             .agg((F.count("receipt_id") > 0).alias(REMOVED))
             .where(F.col(REMOVED) != F.col("is_new_line"))
@@ -84,13 +75,25 @@ class ReceiptedPayments(StreamedTable):
         with reused(matches):
             self.table.upsert(batch, stacked([matches, unmatched]))
 
-    def _within_reach(self, batch: int, first: Column, last: Column) -> DataFrame:
-        reach = RECEIPT_WITHIN_DAYS
-        earlier = self._arrivals.read([each for each in self._arrivals.batches() if each < batch])
-        earlier = earlier.where(F.col("day").between(first - reach, last + reach))
-        return stacked(
-            [
-                self._arrivals.read([batch]).withColumn("is_new", F.lit(True)),
-                earlier.withColumn("is_new", F.lit(False)),
-            ]
-        )
+
+def _lines(arrivals: DataFrame, is_new: bool) -> DataFrame:
+    return arrivals.where("mpesa_id IS NOT NULL").selectExpr(
+        "code",
+        "mpesa_id",
+        "at AS line_time",
+        "day AS line_day",
+        "amount AS line_amount",
+        f"{is_new} AS is_new_line",
+    )
+
+
+def _receipts(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where("receipt_id IS NOT NULL").selectExpr(
+        "code", "receipt_id", "at AS receipt_time", "day AS receipt_day", "amount AS receipt_amount"
+    )
+
+
+def _matches(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    deadline = F.col("line_time") + hours(24 * RECEIPT_WITHIN_DAYS)
+    pairs = lookup(receipts, lines, "code", spread_by="receipt_id", how="inner")
+    return pairs.where(F.col("receipt_time").between(F.col("line_time"), deadline))

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentmart.catalog import FEED
-from rentmart.functions.amounts import TOTAL, or_zero, total
+from rentmart.functions.amounts import MONEY, TOTAL, or_zero, total
 from rentmart.functions.cells import typed
-from rentmart.functions.dates import day_of, minutes
+from rentmart.functions.dates import day_of, minutes, moment
 from rentmart.operators.frames import stacked
-from rentmart.operators.repeats import first_arrivals
 from rentmart.payments.statement import is_payment
 from rentmart.sinks.increments import REMOVED
-from rentmart.streaming.tables import StreamedTable, days_spanned, reused
+from rentmart.streaming.arrivals import days_in, is_on, widened
+from rentmart.streaming.tables import FeedTable
 
 SESSION_GAP_MINUTES = 30
 
 
-class PaymentSessions(StreamedTable):
+class PaymentSessions(FeedTable):
     """Each tenant's runs of payments with at most 30 minutes from one to the next.
 
     Spark's session windows need a watermark, and so drop late lines. Here a line of any age
@@ -32,38 +35,44 @@ class PaymentSessions(StreamedTable):
         f" line_count bigint, total {TOTAL}, first_day date, last_day date"
     )
     key = ("tenant_id", "session_start")
+    line_schema = f"tenant_id bigint, transaction_date timestamp_ntz, amount {MONEY}"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        lines = (
+        return (
             typed(feed, FEED)
             .where(is_payment())
             .select("mpesa_id", "tenant_id", "transaction_date", "amount")
             .dropna(subset=["tenant_id", "transaction_date"])
+            .withColumn("day", day_of("transaction_date"))
         )
-        return first_arrivals(lines, ["mpesa_id"])
 
-    def store(self, rows: DataFrame, batch: int) -> None:
+    def changes(self, lines: DataFrame) -> DataFrame:
         minute = "timestampdiff(MINUTE, TIMESTAMP_NTZ '1900-01-01', transaction_date)"
         slot = F.expr(f"{minute} DIV {SESSION_GAP_MINUTES} AS slot")
-        slots = rows.groupBy("tenant_id", slot).agg(
+        slots = lines.groupBy("tenant_id", slot).agg(
             F.min("transaction_date").alias("session_start"),
             F.max("transaction_date").alias("session_end"),
             F.count("*").alias("line_count"),
             total("amount").alias("total"),
         )
-        with reused(slots):
-            span = days_spanned(slots, "session_start")
-            if span is None:
-                return
-            is_near = (F.col("last_day") >= span[0] - 1) & (F.col("first_day") <= span[1] + 1)
-            changes = _merged(stacked([self.table.read(is_near), slots]))
-            days = {"first_day": day_of("session_start"), "last_day": day_of("session_end")}
-            self.table.upsert(batch, changes.withColumns(days))
+        tenants = lines.select("tenant_id").distinct()
+        stored = self.table.read(_touches(widened(days_in(lines), 1, 1)), tenants)
+        days = {"first_day": day_of("session_start"), "last_day": day_of("session_end")}
+        return _merged(stacked([stored, slots])).withColumns(days)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("first_day", "last_day")
 
 
+def _touches(days: Collection[date]) -> Column:
+    """Whether a stored session may lie on one of the days. Most begin and end on the same day."""
+    if not days:
+        return F.lit(False)
+    first, last = F.col("first_day"), F.col("last_day")
+    overlaps = (last >= moment(min(days))) & (first <= moment(max(days)))
+    return overlaps & (is_on("first_day", days) | (first < last))
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """The sessions that gained a slot, and removals for the stored sessions that they swallowed."""
     in_order = Window.partitionBy("tenant_id").orderBy("session_start", "slot")

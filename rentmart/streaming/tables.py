@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rentmart.functions.dates import day_of, moment
 from rentmart.sinks.increments import BatchLog, KeyedTable
+from rentmart.streaming.arrivals import ArrivalLog
 
 
 class StreamedTable(ABC):
@@ -34,13 +31,14 @@ class StreamedTable(ABC):
         """Where the rows are kept: by default in a table in which a batch replaces rows by key."""
         return KeyedTable(self.spark, folder, self.schema, self.key)
 
-    @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, whose batches go to ``store``."""
+        (stream,) = streams
+        return stream
 
+    @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
         """Apply one batch. ``table`` must be written last, since it marks the batch as done."""
-        self.table.upsert(batch, rows)
 
     def read(self) -> DataFrame:
         """The table after the last complete batch."""
@@ -51,8 +49,7 @@ class StreamedTable(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._store_once)
+            .writeStream.foreachBatch(self._store_once)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -63,28 +60,26 @@ class StreamedTable(ABC):
         self.start(*streams).awaitTermination()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:
-        if self.table.holds(batch):
-            # The stream's own state only moves on when the batch is computed.
-            rows.write.format("noop").mode("append").save()
-        else:
+        if not self.table.holds(batch):
             self.store(rows, batch)
 
 
-@contextmanager
-def reused(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows of a batch that are read more than once, so that they are computed only once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+class FeedTable(StreamedTable):
+    """A table to which each line of the mobile-money feed adds once, though downloads overlap.
 
+    ``prepare`` gives a line's ``mpesa_id``, its ``day`` and the columns of ``line_schema``.
+    """
 
-def days_spanned(rows: DataFrame, time: str) -> tuple[Column, Column] | None:
-    """The first and the last day of a column as literals, or ``None`` if there are no rows.
+    line_schema: str
 
-    A scan skips files by a date but not by a timestamp without zone. That is why the stored tables
-    have a day beside each time that batches look them up by.
-    """
-    first, last = rows.agg(F.min(day_of(time)), F.max(day_of(time))).first()
-    return None if first is None else (moment(first), moment(last))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        schema = f"mpesa_id string, day date, {self.line_schema}"
+        self._lines = ArrivalLog(spark, f"{self.folder}/lines", schema, ["mpesa_id"])
+
+    @abstractmethod
+    def changes(self, lines: DataFrame) -> DataFrame:
+        """The rows of the table that these lines, all of them new, add or change."""
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self.table.upsert(batch, self.changes(self._lines.add(batch, rows)))

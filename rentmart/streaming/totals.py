@@ -1,13 +1,8 @@
-"""Running totals of the mobile-money feed.
-
-Overlapping downloads repeat lines, so each job first drops the transaction codes it has seen.
-Where no line may be lost to lateness, that memory cannot expire. It is spread by code over all
-state partitions, and ``open_session`` keeps it in RocksDB, off the executors' heap.
-"""
+"""Running totals of the mobile-money feed, from which no line is lost for coming late."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.catalog import FEED
@@ -16,30 +11,28 @@ from rentmart.functions.cells import typed
 from rentmart.functions.dates import day_of, each_between, hours
 from rentmart.functions.text import folded
 from rentmart.operators.frames import stacked
-from rentmart.operators.repeats import first_arrivals
+from rentmart.operators.repeats import one_per_key
 from rentmart.payments.statement import is_payment
 from rentmart.sinks.increments import KeyedTable
-from rentmart.streaming.tables import StreamedTable, days_spanned, reused
+from rentmart.streaming.arrivals import days_in, is_on, widened
+from rentmart.streaming.tables import FeedTable
 
 LATE_AFTER_HOURS = 72
 WINDOW_DAYS = 7
 
 
-class DailyTotals(StreamedTable):
+class DailyTotals(FeedTable):
     """Lines and money per day and kind. Very late and undated lines are set aside instead.
 
-    The feed comes in the order of ``received_ts`` and a repeat carries its original's, so a code
-    need only be remembered for ``disorder``, such as ``7 days``: the most by which the feed can be
-    out of order. A line that is older on arrival is taken for a repeat. Without ``disorder`` every
-    code is remembered and any order is safe.
+    Lateness is read from the line itself, so the order in which files arrive changes nothing.
     """
 
     schema = f"day date, kind string, line_count bigint, total {TOTAL}"
     key = ("day", "kind")
+    line_schema = f"kind string, amount {MONEY}"
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._disorder = disorder
         self.set_aside = KeyedTable(
             spark,
             f"{self.folder}/set_aside",
@@ -50,30 +43,26 @@ class DailyTotals(StreamedTable):
     def prepare(self, feed: DataFrame) -> DataFrame:
         is_late = F.col(FEED.stamp) > F.col("transaction_date") + hours(LATE_AFTER_HOURS)
         reason = F.when(F.col("transaction_date").isNull(), "undated").when(is_late, "late")
-        lines = typed(feed.withColumn("line", F.struct("*")), FEED).withColumn("reason", reason)
-        timely = lines.where("reason IS NULL").select(
+        return typed(feed.withColumn("line", F.struct("*")), FEED).select(
             "mpesa_id",
-            F.col(FEED.stamp).cast("timestamp").alias("received"),
             day_of("transaction_date").alias("day"),
             folded("transaction_type").alias("kind"),
             "amount",
+            reason.alias("reason"),
+            F.when(reason.isNotNull(), F.col("line")).alias("line"),
         )
-        forget = ("received", self._disorder) if self._disorder else None
-        totals = (
-            first_arrivals(timely, ["mpesa_id"], forget)
-            .groupBy(*self.key)
-            .agg(F.count("*").alias("line_count"), total("amount").alias("total"))
-        )
-        return stacked([totals, lines.where("reason IS NOT NULL").select("line", "reason")])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with reused(rows):
-            aside = rows.where("reason IS NOT NULL").select("line.*", "reason")
-            self.set_aside.upsert(batch, aside.distinct())
-            self.table.upsert(batch, rows.where("reason IS NULL"))
+        aside = rows.where("reason IS NOT NULL").select("line.*", "reason")
+        self.set_aside.upsert(batch, one_per_key(aside, [FEED.key.raw_name]))
+        super().store(rows.where("reason IS NULL").drop("line", "reason"), batch)
 
+    def changes(self, lines: DataFrame) -> DataFrame:
+        stored = self.table.read(is_on("day", days_in(lines)))
+        return _summed(stacked([stored, _as_totals(lines)]), *self.key)
 
-class TenantTotals(StreamedTable):
+
+class TenantTotals(FeedTable):
     """Each tenancy's net mobile-money total and its latest line by transaction time."""
 
     schema = (
@@ -81,26 +70,30 @@ class TenantTotals(StreamedTable):
         f" last_at timestamp_ntz, last_mpesa_id string, last_amount {MONEY}"
     )
     key = ("tenant_id",)
+    line_schema = f"tenant_id bigint, transaction_date timestamp_ntz, amount {MONEY}"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        line = F.expr(
-            "struct(transaction_date AS last_at, mpesa_id AS last_mpesa_id, amount AS last_amount)"
-        )
         lines = typed(feed, FEED).select("mpesa_id", "tenant_id", "transaction_date", "amount")
+        return lines.dropna().withColumn("day", day_of("transaction_date"))
+
+    def changes(self, lines: DataFrame) -> DataFrame:
+        stored = self.table.read(keys=lines.select("tenant_id").distinct())
+        time, amount = "transaction_date", "amount"
+        singles = lines.select("tenant_id", F.lit(1), amount, time, time, "mpesa_id", amount)
         return (
-            first_arrivals(lines.dropna(), ["mpesa_id"])
+            stored.union(singles)
             .groupBy("tenant_id")
             .agg(
-                F.count("*").alias("line_count"),
-                total("amount").alias("net_total"),
-                F.min("transaction_date").alias("first_at"),
-                F.max(line).alias("last"),
+                F.sum("line_count").alias("line_count"),
+                total("net_total").alias("net_total"),
+                F.min("first_at").alias("first_at"),
+                F.max(F.struct("last_at", "last_mpesa_id", "last_amount")).alias("last"),
             )
             .select("tenant_id", "line_count", "net_total", "first_at", "last.*")
         )
 
 
-class BuildingCollections(StreamedTable):
+class BuildingCollections(FeedTable):
     """Payments per building over every seven days in a row.
 
     ``buildings`` gives the ``building_id`` of each ``tenancy_id``. A batch is summed per tenancy
@@ -110,41 +103,43 @@ class BuildingCollections(StreamedTable):
 
     schema = f"building_id bigint, first_day date, last_day date, line_count bigint, total {TOTAL}"
     key = ("building_id", "first_day")
+    line_schema = f"tenant_id bigint, amount {MONEY}"
 
     def __init__(self, spark: SparkSession, folder: str, buildings: DataFrame) -> None:
         super().__init__(spark, folder)
         self._buildings = buildings.withColumnRenamed("tenancy_id", "tenant_id")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        lines = (
+        return (
             typed(feed, FEED)
             .where(is_payment() & F.col("transaction_date").isNotNull())
             .select("mpesa_id", "tenant_id", day_of("transaction_date").alias("day"), "amount")
         )
-        return first_arrivals(lines, ["mpesa_id"])
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        sums = (F.sum("line_count").alias("line_count"), total("total").alias("total"))
-        daily = rows.groupBy("tenant_id", "day").agg(
-            F.count("*").alias("line_count"), total("amount").alias("total")
+    def changes(self, lines: DataFrame) -> DataFrame:
+        by_tenant = _summed(_as_totals(lines), "tenant_id", "day")
+        added = (
+            _summed(by_tenant.join(self._buildings, "tenant_id", "left"), "building_id", "day")
+            .withColumn("days_in", each_between(F.lit(0), F.lit(WINDOW_DAYS - 1)))
+            .withColumn("first_day", F.date_sub("day", "days_in"))
         )
-        with reused(daily):
-            span = days_spanned(daily, "day")
-            if span is None:
-                return
-            added = (
-                daily.join(self._buildings, "tenant_id", "left")
-                .groupBy("building_id", "day")
-                .agg(*sums)
-                .withColumn("days_in", each_between(F.lit(0), F.lit(WINDOW_DAYS - 1)))
-                .withColumn("first_day", F.date_sub("day", "days_in"))
-            )
-            is_touched = (F.col("last_day") >= span[0]) & (F.col("first_day") <= span[1])
-            changed = (
-                stacked([self.table.read(is_touched), added])
-                .groupBy(*self.key)
-                .agg(*sums, F.count("day").alias("days_added"))
-                .where("days_added > 0")
-                .withColumn("last_day", F.date_add("first_day", WINDOW_DAYS - 1))
-            )
-            self.table.upsert(batch, changed)
+        stored = self.table.read(is_on("first_day", widened(days_in(lines), WINDOW_DAYS - 1, 0)))
+        return (
+            stacked([stored, added])
+            .groupBy(*self.key)
+            .agg(*_sums(), F.count("day").alias("days_added"))
+            .where("days_added > 0")
+            .withColumn("last_day", F.date_add("first_day", WINDOW_DAYS - 1))
+        )
+
+
+def _as_totals(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_count", F.lit(1)).withColumnRenamed("amount", "total")
+
+
+def _sums() -> tuple[Column, Column]:
+    return F.sum("line_count").alias("line_count"), total("total").alias("total")
+
+
+def _summed(totals: DataFrame, *keys: str) -> DataFrame:
+    return totals.groupBy(*keys).agg(*_sums())

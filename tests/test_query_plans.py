@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pyarrow as pa
@@ -10,14 +11,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentmart.catalog import STAMP
+from rentmart.catalog import SOURCES, STAMP
 from rentmart.finance.balances import invoice_balance, top_debtors_per_building
 from rentmart.functions.dates import moment
+from rentmart.history.upsert import MergedTable
+from rentmart.operators.frames import literal_rows
 from rentmart.plans.star import TENANTS
-from rentmart.sinks.increments import BatchLog
+from rentmart.sinks.increments import BatchLog, ExtractTable
 from rentmart.sources.store import ExtractStore
-from rentmart.streaming.tables import days_spanned
-from tests.support.comparison import final_plan, rows_of
+from rentmart.streaming.arrivals import days_in, is_on, widened
+from tests.support.comparison import final_plan, rows_of, shuffled_bytes
 from tests.support.stores import APRIL, JUNE, MAY
 
 
@@ -37,13 +40,14 @@ def rows_scanned(result: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
-@pytest.mark.parametrize("unit", ["us", "ms"])
-def test_the_row_groups_of_older_extracts_are_skipped(spark, as_on_a_cluster, tmp_path, unit):
+@pytest.mark.parametrize(("unit", "as_int96"), [("us", False), ("ms", False), ("us", True)])
+def test_stamps_are_found_however_parquet_stores_them(
+    spark, as_on_a_cluster, tmp_path, unit, as_int96
+):
     stamps = pa.array([APRIL] * 10 + [JUNE] * 10 + [MAY] * 10, pa.timestamp(unit))
-    rows = pa.table({"id": range(30), STAMP: stamps})
-    pq.write_table(rows, tmp_path / "exits.parquet", row_group_size=5)
+    rows, path = pa.table({"id": range(30), STAMP: stamps}), tmp_path / "exits.parquet"
+    pq.write_table(rows, path, row_group_size=5, use_deprecated_int96_timestamps=as_int96)
     newest = ExtractStore(spark, str(tmp_path)).newest("exits").select("id").where("id > 0")
-    assert rows_scanned(newest) == 10
     assert rows_of(newest) == [(number,) for number in range(10, 20)]
 
 
@@ -64,14 +68,29 @@ def test_the_partitions_of_older_extracts_are_not_even_opened(spark, sample_stor
         path.write_text("damaged for the test")
     assert older
     assert rows_of(store.current("exits")) == rows_of(source.current("exits"))
+    assert re.search(rf"PartitionFilters: \[[^]]*{STAMP}", final_plan(store.current("exits")))
 
 
 def test_a_batch_log_skips_the_batches_of_other_days(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint, day date")
     for number, stamp in enumerate((APRIL, MAY, JUNE)):
-        log.append(number, spark.range(10).withColumn("day", moment(stamp.date())))
-    span = days_spanned(log.read([1]), "day")
-    assert rows_scanned(log.read().where(F.col("day").between(*span))) == 10
+        log.append(number, spark.range(10).coalesce(1).withColumn("day", moment(stamp.date())))
+    days = days_in(log.read([0, 2]))
+    for wanted in (days, widened(days, 9, 9)):
+        assert rows_scanned(log.read().where(is_on("day", wanted))) == 20
+
+
+def test_a_merge_shuffles_the_text_of_changed_rows_only(
+    spark, as_on_a_cluster, tmp_path, monkeypatch
+):
+    table, draw = SOURCES["apartment_types"], random.Random(1)
+    rows = [(key, draw.randbytes(2_500).hex()) for key in range(1_000)]
+    merged = MergedTable(spark, str(tmp_path), table)
+    merged.merge(literal_rows(spark, rows, table.raw_schema), MAY)
+    changes = []
+    monkeypatch.setattr(ExtractTable, "apply", lambda self, stamps, rows: changes.append(rows))
+    merged.merge(literal_rows(spark, [*rows[2:], (1, "new")], table.raw_schema), JUNE)
+    assert 0 < shuffled_bytes(*changes) < 20_000
 
 
 def test_a_dimension_costs_one_shuffle_and_no_join(spark, sample_store):

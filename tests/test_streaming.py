@@ -13,14 +13,15 @@ from pyspark.errors import StreamingQueryException
 
 from rentmart.catalog import FEED, SOURCES, STAMP
 from rentmart.operators.frames import literal_rows
+from rentmart.sinks.increments import BatchLog
 from rentmart.sources.stamped import stamped_name
 from rentmart.streaming.extracts import ExtractHistory, LatestRows
 from rentmart.streaming.inboxes import watch_parquet, watch_stamped_csv
 from rentmart.streaming.matching import ReceiptedPayments
 from rentmart.streaming.sessions import PaymentSessions
 from rentmart.streaming.totals import BuildingCollections, DailyTotals, TenantTotals
-from tests.support.comparison import rows_of
-from tests.support.stores import APRIL, JUNE, MAY, write_csv, write_rows
+from tests.support.comparison import rows_of, shuffled_bytes
+from tests.support.stores import APRIL, JUNE, MAY, backdate, write_csv, write_rows
 
 NOON = datetime(2025, 6, 10, 12)
 TYPES = SOURCES["apartment_types"]
@@ -37,13 +38,18 @@ def line(code: str, minutes: int, tenant: int | None = 1, **cells) -> dict:
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Put rows of source tables into their inboxes and let a streamed table catch up."""
+    """Put rows of source tables into their inboxes and let a streamed table catch up.
+
+    Each file looks 60 days older than the one before it.
+    """
     numbers = count()
 
     def catch_up(kind, **tables):
         streams = []
         for name, rows in tables.items():
-            write_rows(tmp_path / name / f"{next(numbers)}.parquet", SOURCES[name], rows)
+            number = next(numbers)
+            write_rows(tmp_path / name / f"{number}.parquet", SOURCES[name], rows)
+            backdate(tmp_path / name / f"{number}.parquet", 60 * number)
             streams.append(watch_parquet(spark, str(tmp_path / name), SOURCES[name]))
         table = kind(spark, str(tmp_path / "table"))
         table.catch_up(*streams)
@@ -52,9 +58,8 @@ def deliver(spark, tmp_path):
     return catch_up
 
 
-@pytest.mark.parametrize("disorder", [None, "7 days"])
-def test_daily_totals_drop_repeats_and_set_late_lines_aside(deliver, disorder):
-    totals, three_days = partial(DailyTotals, disorder=disorder), 72 * 60
+def test_daily_totals_drop_repeats_and_set_late_lines_aside(deliver):
+    totals, three_days = DailyTotals, 72 * 60
     late = line("D", 0, received_ts=at(three_days + 1))
     deliver(totals, mpesa_statements=[line("A", 0), line("B", 0, received_ts=at(three_days)), late])
     undated = line("E", 0, transactiondate="TBD")
@@ -64,6 +69,14 @@ def test_daily_totals_drop_repeats_and_set_late_lines_aside(deliver, disorder):
     assert rows_of(table.set_aside.read(), "mpesaid", "reason") == [("D", "late"), ("E", "undated")]
 
 
+def test_a_timely_line_counts_however_far_out_of_order_it_is_delivered(deliver):
+    days = [30, 40, 0]
+    for day in days:
+        table = deliver(DailyTotals, mpesa_statements=[line(f"A{day}", day * 24 * 60)])
+    expected = [(at(day * 24 * 60).date(), 1) for day in sorted(days)]
+    assert rows_of(table.read(), "day", "line_count") == expected
+
+
 def test_a_late_line_counts_but_is_not_the_latest(deliver):
     year = 365 * 24 * 60
     deliver(TenantTotals, mpesa_statements=[line("A", 0), line("B", 0, amount="-4")])
@@ -72,13 +85,17 @@ def test_a_late_line_counts_but_is_not_the_latest(deliver):
     assert rows_of(table.read()) == [(1, 3, 16, at(-year), NOON, "B", -4)]
 
 
-def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path, monkeypatch):
+    def measured(log, batch, rows, **options):
+        sizes.append(shuffled_bytes(rows))
+        append(log, batch, rows, **options)
+
+    sizes, append = [], BatchLog.append
+    monkeypatch.setattr(BatchLog, "append", measured)
     write_rows(tmp_path / "inbox" / "lines.parquet", FEED, [line("A", 0)] * 25_000 + [line("B", 1)])
     table = TenantTotals(spark, str(tmp_path / "table"))
-    query = table.start(watch_parquet(spark, str(tmp_path / "inbox"), FEED))
-    query.awaitTermination()
-    states = {state.operatorName: state for state in query.lastProgress.stateOperators}
-    assert states["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+    table.catch_up(watch_parquet(spark, str(tmp_path / "inbox"), FEED))
+    assert 0 < sum(sizes) < 2_000
     assert rows_of(table.read(), "line_count") == [(2,)]
 
 
@@ -156,8 +173,11 @@ def test_an_older_extract_replaces_nothing(deliver):
 
 
 def test_each_row_of_each_extract_is_stored_once(spark, tmp_path):
+    ages = count(step=60)
+
     def arrive(name: str, *ids: int) -> list[tuple]:
-        write_csv(tmp_path / "inbox" / name, TYPES, [{"id": key} for key in ids])
+        path = write_csv(tmp_path / "inbox" / name, TYPES, [{"id": key} for key in ids])
+        backdate(path, next(ages))
         history = ExtractHistory(spark, str(tmp_path / "table"), TYPES)
         history.catch_up(watch_stamped_csv(spark, str(tmp_path / "inbox"), TYPES))
         return rows_of(history.read(), STAMP, "id")
