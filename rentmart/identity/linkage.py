@@ -5,6 +5,10 @@ takes all pairs to be a mixture of same-person and different-person pairs, and l
 each field agrees in either kind. All it needs is the number of pairs with each pattern, and that
 follows from group sizes: n records that are equal in a set of fields are n(n-1)/2 such pairs.
 
+A company with many tenancies makes more pairs than all persons together, and would teach the model
+that a match looks like that company. So each record has a weight that falls smoothly with the
+largest group that shares one of its identifiers, and a pair counts as the product of its weights.
+
 The smallest sets of fields whose agreement makes a match likely then serve as keys, and tenancies
 that share one are one person. So there is no blocking rule to lose matches to, and a value that
 many records share costs no more than a rare one.
@@ -12,13 +16,14 @@ many records share costs no more than a rare one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.functions.identifiers import email_key, phone_key
+from rentmart.functions.identifiers import digest, email_key, phone_key
 from rentmart.functions.text import folded, folded_code
 from rentmart.operators.components import linked_groups
 from rentmart.operators.frames import literal_rows
@@ -38,14 +43,15 @@ FIELDS = {
     "next_of_kin_phone": phone_key,
 }
 MATCH_PROBABILITY = 0.9
-# An identity number on more tenancies than this marks a bulk account rather than a person.
-MOST_TENANCIES = 100
+# However many records share an identifier, together they weigh less than this many single ones.
+GROUP_WEIGHT = 4
 
 _BITS = {name: 1 << place for place, name in enumerate(FIELDS)}
 _PATTERNS = range(1 << len(FIELDS))
 _AGREES = np.array([[bool(pattern & bit) for bit in _BITS.values()] for pattern in _PATTERNS])
 # Siblings share their next of kin, so these fields support a match but never make one.
 _KIN_ONLY = _BITS["next_of_kin_name"] | _BITS["next_of_kin_phone"]
+_IDENTIFIERS = ("identification_number", "phone_number", "email_address", "whole_record")
 _EM_STEPS = 200
 
 
@@ -93,10 +99,12 @@ class LinkageModel:
 def shared_values(tenants: DataFrame) -> DataFrame:
     """Each tenancy's fields as the smallest id with the same value; null where no other has it.
 
-    ``is_bulk`` tells whether the tenancy belongs to a bulk account.
+    ``weight`` is 1 up to two holders of an identifier, or of all the same values, and falls from
+    there. Tenancies that share nothing are left out.
     """
     cells = (
         tenants.select("id", *(form(name).alias(name) for name, form in FIELDS.items()))
+        .withColumn("whole_record", F.when(F.coalesce(*FIELDS).isNotNull(), F.hex(digest(FIELDS))))
         .unpivot("id", None, "field", "value")
         .where("value IS NOT NULL")
     )
@@ -105,36 +113,41 @@ def shared_values(tenants: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("code"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    is_bulk = f"field = 'identification_number' AND holders > {MOST_TENANCIES}"
+    largest = F.max(F.when(F.col("field").isin(*_IDENTIFIERS), F.col("holders")).otherwise(2))
     return (
         lookup(cells, codes, ["field", "value"], spread_by="id", how="inner")
         .groupBy("id")
         .agg(
             *(F.expr(f"max(IF(field = '{name}', code, NULL)) AS {name}") for name in FIELDS),
-            F.expr(f"bool_or({is_bulk}) AS is_bulk"),
+            (GROUP_WEIGHT / (GROUP_WEIGHT + largest - 2)).alias("weight"),
         )
     )
 
 
 def pairs_by_pattern(coded: DataFrame, record_count: int) -> np.ndarray:
-    """How many of all pairs of records have each agreement pattern."""
-    size = F.col("count").cast("decimal(19,0)")
+    """The weight of the pairs with each agreement pattern, among ``record_count`` records."""
+    weight = F.col("weight")
+    sums = (F.sum("weight").alias("weight"), F.sum("squares").alias("squares"))
+    kinds = coded.withColumn("squares", weight * weight).groupBy(*FIELDS).agg(*sums)
     agreeing = (
-        _keys(coded, list(_PATTERNS[1:]))
+        _keys(kinds, _PATTERNS[1:])
         .groupBy("pattern", *FIELDS)
-        .count()
+        .agg(*sums)
         .groupBy("pattern")
-        .agg(F.sum(size * (size - 1)))
+        .agg(F.sum(weight * weight - F.col("squares")) / 2)
     )
-    pairs = [record_count * (record_count - 1) // 2] + [0] * (len(_PATTERNS) - 1)
-    for pattern, ordered_pairs in agreeing.collect():
-        pairs[pattern] = int(ordered_pairs) // 2
+    shortfalls = coded.agg(F.sum(1 - weight), F.sum(1 - weight * weight)).first()
+    total, squares = (record_count - (shortfall or 0) for shortfall in shortfalls)
+    pairs = np.zeros(len(_PATTERNS))
+    pairs[0] = (total * total - squares) / 2
+    for pattern, agreeing_pairs in agreeing.collect():
+        pairs[pattern] = agreeing_pairs
     # These pairs agree in at least a pattern's fields; inclusion-exclusion leaves exactly those.
     for bit in _BITS.values():
         for pattern in _PATTERNS:
             if not pattern & bit:
                 pairs[pattern] -= pairs[pattern | bit]
-    return np.array(pairs, dtype=float)
+    return pairs.clip(min=0)
 
 
 def tenant_record_linkage(
@@ -152,9 +165,7 @@ def tenant_record_linkage(
     tenants = open_store(spark, store).current("tenants")
     tenants = materialize(tenants.select("id", "tenancy_from", *FIELDS), "tenants")
     coded = materialize(shared_values(tenants), "shared-values")
-    # One bulk account makes more pairs than all persons together. It is linked but not learnt from.
-    learnt_from = tenants.count() - coded.where("is_bulk").count()
-    model = LinkageModel.fit(pairs_by_pattern(coded.where("NOT is_bulk"), learnt_from))
+    model = LinkageModel.fit(pairs_by_pattern(coded, tenants.count()))
 
     keys = _keys(coded, model.sufficient_patterns(probability))
     members = tenants.join(linked_groups(keys, ["pattern", *FIELDS]), "id", "left")
@@ -191,16 +202,12 @@ def _weights_table(spark: SparkSession, model: LinkageModel) -> DataFrame:
     )
 
 
-def _keys(coded: DataFrame, patterns: list[int]) -> DataFrame:
-    """Each record once per pattern whose fields it shares, with 0 in the other fields."""
+def _keys(coded: DataFrame, patterns: Sequence[int]) -> DataFrame:
+    """Each row once per pattern whose fields it shares, with 0 in the other fields."""
+    # There are 3^7 ways at most to pick a pattern and a part of it.
+    fitting = [(shared, part) for shared in _PATTERNS for part in patterns if shared & part == part]
+    parts = literal_rows(coded.sparkSession, fitting, "shared int, pattern int")
     shared = " + ".join(f"IF({name} IS NULL, 0, {bit})" for name, bit in _BITS.items())
-    listed = ", ".join(map(str, patterns))
-    return (
-        coded.withColumn("pattern", F.expr(f"explode(CAST(array({listed}) AS array<int>))"))
-        .where(f"pattern & ({shared}) = pattern")
-        .selectExpr(
-            "id",
-            "pattern",
-            *(f"IF(pattern & {bit} = 0, 0, {name}) AS {name}" for name, bit in _BITS.items()),
-        )
-    )
+    masked = {name: F.expr(f"IF(pattern & {bit} = 0, 0, {name})") for name, bit in _BITS.items()}
+    rows = coded.withColumn("shared", F.expr(shared))
+    return rows.join(F.broadcast(parts), "shared").withColumns(masked)

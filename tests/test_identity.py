@@ -6,6 +6,9 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import pytest
+from pyspark.sql import functions as F
+
 from rentmart.identity.linkage import FIELDS, pairs_by_pattern, shared_values, tenant_record_linkage
 from rentmart.operators.components import connected_components
 from rentmart.operators.frames import literal_rows
@@ -64,7 +67,9 @@ def test_agreement_patterns_are_counted_over_all_pairs(spark, awkward_store):
         sum(1 << bit for bit, (x, y) in enumerate(zip(a, b)) if x is not None and x == y)
         for a, b in combinations(records, 2)
     )
-    counted = pairs_by_pattern(shared_values(tenants), len(records))
+    counted = pairs_by_pattern(
+        shared_values(tenants).withColumn("weight", F.lit(1.0)), len(records)
+    )
     assert {pattern: pairs for pattern, pairs in enumerate(counted) if pairs} == expected
 
 
@@ -104,10 +109,14 @@ def test_linkage_finds_the_returning_persons(spark, tmp_path, warehouse):
     assert bits["identification_number"] > bits["other_name"] > bits["first_name"] > 0
 
 
-def test_a_bulk_account_does_not_teach_the_linkage_what_a_person_is(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("number", ["C1", None])
+@pytest.mark.parametrize("size", [50, 100, 101, 5_000])
+def test_a_company_does_not_teach_the_linkage_what_a_person_is(
+    spark, tmp_path, warehouse, size, number
+):
     tenancies, truth = returning_tenants()
     company = {"firstname": "Bulk", "othernames": "Ltd", "phonenumber": "0733000000"}
-    bulk = [{"id": 1_000 + each, "identificationnumber": "C1", **company} for each in range(200)]
+    bulk = [{"id": 1_000 + each, "identificationnumber": number, **company} for each in range(size)]
     tenant_record_linkage(spark, write_store(tmp_path, tenants=tenancies + bulk), warehouse)
 
     persons = grouped([*truth.items(), *((row["id"], "company") for row in bulk)])
