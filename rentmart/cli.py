@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.catalog import EXTRACTED, FEED, SOURCES
+from rentmart.history.archive import ExtractArchive, archive_store
 from rentmart.jobs import LOADS, REPORTS, run_jobs
 from rentmart.lettings.tenancies import tenancy_buildings
 from rentmart.plans.dated import append_all_dates, append_date
@@ -25,9 +26,13 @@ from rentmart.quality.fitness import extract_fitness
 from rentmart.runtime.scratch import materialize
 from rentmart.runtime.session import open_session
 from rentmart.sinks.database import Connection, DatabaseWarehouse
-from rentmart.sinks.warehouse import FolderWarehouse, Warehouse
+from rentmart.sinks.increments import OutOfOrderError
+from rentmart.sinks.warehouse import FolderWarehouse, TableLayoutError, Warehouse
+from rentmart.sources import upkeep
+from rentmart.sources.csv_extracts import write_extract
 from rentmart.sources.headers import ExtractError
 from rentmart.sources.landing import land_folder, land_stamped_files
+from rentmart.sources.stamped import stamped_name
 from rentmart.sources.store import ExtractStore
 from rentmart.streaming.extracts import ExtractHistory, LatestRows
 from rentmart.streaming.inboxes import watch_parquet, watch_stamped_csv
@@ -45,6 +50,7 @@ _PLACES = {
     "folder": "the folder of CSV extracts",
     "root": "the folder that holds one folder of CSV extracts per date, named yyyy-MM-dd",
     "store": "the folder of the extract store",
+    "archive": "the folder of the archive of extracts",
     "warehouse": "a folder for Parquet tables, or a jdbc: URL",
     "inbox": "the folder in which new files arrive",
     "receipts": "the folder in which Parquet files of receipts arrive",
@@ -60,21 +66,21 @@ def smoke(spark: SparkSession, options: Namespace) -> None:
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Replace the whole star with the twelve CSV extracts in a folder."""
-    totals = refresh_star(spark, options.folder, _warehouse(spark, options))
+    totals = refresh_star(spark, options.folder, _warehouse(spark, options), options.quarantine)
     _show(totals.orderBy("table_name"))
 
 
 def append(spark: SparkSession, options: Namespace) -> None:
     """Append one date's folder of CSV extracts to the dated star, unless it is loaded."""
-    warehouse = _warehouse(spark, options)
-    grown = append_date(spark, options.root, options.date, warehouse, options.with_documents)
+    warehouse, extras = _warehouse(spark, options), (options.with_documents, options.quarantine)
+    grown = append_date(spark, options.root, options.date, warehouse, *extras)
     print(f"{options.date}: appended to {len(grown)} tables")
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Append every dated folder that is not loaded yet, oldest first."""
-    warehouse = _warehouse(spark, options)
-    refusals = append_all_dates(spark, options.root, warehouse, options.with_documents)
+    warehouse, extras = _warehouse(spark, options), (options.with_documents, options.quarantine)
+    refusals = append_all_dates(spark, options.root, warehouse, *extras)
     if refused := [str(day) for day, reason in refusals.items() if reason]:
         raise ExtractError(f"all dates are loaded but {', '.join(refused)}")
 
@@ -129,11 +135,30 @@ def purge(spark: SparkSession, options: Namespace) -> None:
     _show(erase(spark, options.store, options.days).orderBy("table_name", "snapshot_ts"))
 
 
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Add a store's new extracts to an archive that keeps unchanged rows once, and verify them."""
+    for each in archive_store(spark, options.store, options.archive):
+        print(f"{each.table.name}: {len(each.stamps())} extracts")
+
+
+def restore(spark: SparkSession, options: Namespace) -> None:
+    """Write one archived extract as a new time-stamped folder of CSV files."""
+    table, stamp = SOURCES[options.table], options.taken_at
+    rows = ExtractArchive(spark, options.archive, table).restore(stamp)
+    write_extract(rows, table, f"{options.folder}/{stamped_name(stamp, table.file_stem)}")
+
+
+def tidy(spark: SparkSession, options: Namespace) -> None:
+    """Expire a store's old extracts, but for each month's last, and merge the others' files."""
+    report = upkeep.tidy_store(spark, options.store, options.days, options.file_mib * 1024**2)
+    _show(report.orderBy("table_name", "snapshot_ts"))
+
+
 def watch_extracts(spark: SparkSession, options: Namespace) -> None:
     """Keep a table's history, or its latest rows, from arriving time-stamped CSV extracts."""
-    source, line_end = SOURCES[options.table], "\r\n" if options.crlf else "\n"
+    source = SOURCES[options.table]
     table = EXTRACT_TABLES[options.keep](spark, options.target, source)
-    extracts = watch_stamped_csv(spark, options.inbox, source, line_end=line_end)
+    extracts = watch_stamped_csv(spark, options.inbox, source)
     table.start(extracts, every=options.every).awaitTermination()
 
 
@@ -171,6 +196,10 @@ def build_parser() -> ArgumentParser:
             arguments.add_argument(place, help=_PLACES[place])
         if "root" in places:
             arguments.add_argument("--with-documents", action="store_true", help="load them too")
+        if action in (refresh, append, backfill):
+            arguments.add_argument(
+                "--quarantine", action="store_true", help="set bad records aside"
+            )
         if "inbox" in places:
             arguments.add_argument("--every", help="keep running at this pace, e.g. '1 minute'")
         return arguments
@@ -191,10 +220,17 @@ def build_parser() -> ArgumentParser:
     arguments = command(purge, "store")
     arguments.add_argument("--days", type=int, default=RETENTION_DAYS, help="how long data is kept")
     arguments.add_argument("--in-place", action="store_true", help="rewrite the store for good")
+    extracted = [table.name for table in EXTRACTED]
+    command(archive, "store", "archive")
+    arguments = command(restore, "archive", "folder")
+    arguments.add_argument("--table", required=True, choices=extracted)
+    arguments.add_argument("--taken-at", required=True, type=datetime.fromisoformat)
+    arguments = command(tidy, "store")
+    arguments.add_argument("--days", type=int, default=upkeep.RETENTION_DAYS, help="days to keep")
+    arguments.add_argument("--file-mib", type=int, default=upkeep.FILE_BYTES // 1024**2)
     arguments = command(watch_extracts, "inbox", "target")
-    arguments.add_argument("--table", required=True, choices=[table.name for table in EXTRACTED])
+    arguments.add_argument("--table", required=True, choices=extracted)
     arguments.add_argument("--keep", required=True, choices=EXTRACT_TABLES)
-    arguments.add_argument("--crlf", action="store_true", help="lines end as on Windows")
     arguments = command(watch_feed, "inbox", "target")
     arguments.add_argument("--keep", required=True, choices=FEED_TABLES)
     command(watch_buildings, "inbox", "store", "target")
@@ -215,7 +251,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         spark = open_session()
     try:
         options.action(spark, options)
-    except ExtractError as problem:
+    except (ExtractError, OutOfOrderError, TableLayoutError) as problem:
         log.error("%s", problem)
         return 1
     return 0

@@ -46,7 +46,8 @@ def test_refused_extracts_give_a_failing_status(rentmart, tmp_path, warehouse, c
 def test_landing_checking_and_reporting_into_a_database(spark, rentmart, tmp_path):
     inbox, store, connection = tmp_path / "inbox", tmp_path / "store", Connection.embedded(spark)
     for table in SOURCES.values():
-        write_csv(inbox / stamped_name(MAY, table.file_stem), table, [{"id": 1}, {"id": 2}])
+        rows = [{table.key.raw_name: key} for key in (1, 2)]
+        write_csv(inbox / stamped_name(MAY, table.file_stem), table, rows)
     assert rentmart("land", inbox, store) == 0
     assert rentmart("check", store) == 0
     assert rentmart("run", store, connection.url, "rent_roll", "dim_buildings_load") == 0
@@ -98,7 +99,7 @@ def test_watching_the_feed_ends_when_it_is_used_up(spark, rentmart, tmp_path):
 def test_watching_extracts_ends_when_they_are_used_up(spark, rentmart, tmp_path):
     inbox, target, exits = tmp_path / "inbox", str(tmp_path / "latest"), SOURCES["exits"]
     write_csv(inbox / stamped_name(MAY, "Exits"), exits, [{"id": 1, "netrefundable": "5"}], "\r\n")
-    options = ("--table", "exits", "--keep", "latest", "--crlf")
+    options = ("--table", "exits", "--keep", "latest")
     assert rentmart("watch-extracts", inbox, target, *options) == 0
     assert rows_of(LatestRows(spark, target, exits).read(), "id", "net_refundable") == [(1, 5)]
 

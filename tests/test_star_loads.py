@@ -7,21 +7,24 @@ from pathlib import Path
 
 import pytest
 
-from rentmart.catalog import STAMP
+from rentmart.catalog import SOURCES, STAMP
 from rentmart.cli import main
 from rentmart.plans.dated import append_all_dates, append_date, dated_totals
 from rentmart.plans.refresh import refresh_star
 from rentmart.plans.resume import LoadStopped, load_star, release_of
 from rentmart.plans.star import DATED_STAR
+from rentmart.plans.tables import fact_exits_load
 from rentmart.plans.verification import star_discrepancies
 from rentmart.runtime.scratch import SHARED_FOLDER_SETTING
 from rentmart.sinks.database import Connection, DatabaseWarehouse
 from rentmart.sinks.releases import PublishedTables
-from rentmart.sinks.warehouse import FolderWarehouse
+from rentmart.sinks.warehouse import FolderWarehouse, TableLayoutError
 from rentmart.sources.headers import ExtractError
+from rentmart.sources.landing import land_folder
 from rentmart.sources.store import ExtractStore
 from tests.support.comparison import files_below, rows_of
-from tests.support.stores import MAY, write_csv_folder, write_store
+from tests.support.sessions import settings
+from tests.support.stores import JUNE, MAY, write_csv, write_csv_folder, write_store
 
 # The tenant is made up for the tests.
 EXTRACTS = {
@@ -116,7 +119,7 @@ def test_a_broken_record_stops_the_refresh_before_any_write(spark, tmp_path, war
     folder = write_csv_folder(tmp_path / "extracts")
     with Path(folder, "Receipts.csv").open("a") as receipts:
         receipts.write("1,RC-1,2025-01-0")
-    with pytest.raises(ExtractError, match="receipts: a record has too few"):
+    with pytest.raises(ExtractError, match="receipts: a record is broken: too_few_cells"):
         refresh_star(spark, folder, warehouse)
     assert not files_below(warehouse.root)
 
@@ -126,10 +129,65 @@ def test_a_broken_file_refuses_its_date_even_if_it_is_not_loaded(spark, tmp_path
     with Path(folder, "Tenancydocuments.csv").open("a") as documents:
         documents.write('1,1,"[104, 10')
     refusals = append_all_dates(spark, str(tmp_path), warehouse)
-    assert refusals[MONDAY].startswith("tenancy_documents: a record has too few")
+    assert refusals[MONDAY].startswith("tenancy_documents: a record is broken: too_few_cells")
     assert not files_below(warehouse.root)
 
 
+@pytest.mark.parametrize(
+    ("receipts", "complaint"),
+    [
+        ([{"id": 1, "narration": "not loaded"}, {"id": 1}], "different records have the key 1"),
+        ([{"receiptamount": "30"}, {"receiptamount": "40"}], "a record is broken: bad_id"),
+    ],
+)
+def test_conflicting_and_empty_ids_are_refused(spark, tmp_path, warehouse, receipts, complaint):
+    folder = write_csv_folder(tmp_path / "extracts", receipts=receipts)
+    with pytest.raises(ExtractError, match=f"receipts: {complaint}"):
+        refresh_star(spark, folder, warehouse)
+    write_csv(tmp_path / "alone" / "Receipts.csv", SOURCES["receipts"], receipts)
+    with pytest.raises(ExtractError, match=f"receipts: {complaint}"):
+        land_folder(spark, str(tmp_path / "alone"), JUNE, warehouse.root)
+    assert not files_below(warehouse.root)
+
+
+@pytest.mark.parametrize("command", ["refresh", "backfill"])
+def test_quarantine_accounts_for_every_record(spark, tmp_path, warehouse, command):
+    sound = {"id": 1, "receiptamount": "10", "narration": 'two\r\nlines, 5" long'}
+    conflicting = [{"id": 2, "receiptamount": amount} for amount in ("20", "20", "twenty")]
+    receipts = [sound, {**sound, "id": "01"}, *conflicting, {"id": 3, "receiptamount": "n/a"}]
+    folder = write_csv_folder(
+        tmp_path / str(MONDAY), receipts=[*receipts, {"id": 3, "invoiceid": "x"}]
+    )
+    with Path(folder, "Receipts.csv").open("a") as export:
+        export.write("4,short\n" + "," * 13)
+
+    source = folder if command == "refresh" else str(tmp_path)
+    assert main([command, source, warehouse.root, "--quarantine"], spark) == 0
+    counts = warehouse.read("record_counts").drop("snapshot_date")
+    assert rows_of(counts.where("records > 0")) == [("receipts", 9, 1, 1, 1, 3, 1, 2)]
+    assert [row[0] for row in rows_of(warehouse.read("fact_receipts"))] == [1, 3]
+    assert rows_of(warehouse.read("rejects"), "raw_value") == [("n/a",)]
+    aside = warehouse.read("quarantine").where("endswith(source_file, '/Receipts.csv')")
+    assert [(reason, text.strip(",")) for reason, text in rows_of(aside, "reason", "record")] == [
+        ("bad_id", "3,,,,,,,,,,,,x"),
+        *(("conflicting", f"2,,,,,,{amount}") for amount in ("20", "20", "twenty")),
+        ("too_few_cells", "4,short"),
+        ("too_many_cells", ""),
+    ]
+
+
+def test_a_corrected_extract_is_published_also_on_another_file_system(spark, tmp_path):
+    write_csv_folder(tmp_path / "first", **EXTRACTS)
+    write_csv(tmp_path / "corrected" / "Buildings.csv", SOURCES["buildings"], [{"id": 8}])
+    with settings(spark, {"fs.viewfs.mounttable.rentals.link./data": tmp_path.as_uri()}):
+        base = "viewfs://rentals/data"
+        for delivery, building in (("first", 1), ("corrected", 8)):
+            land_folder(spark, f"{base}/{delivery}", JUNE, f"{base}/store")
+            load_star(spark, f"{base}/store", f"{base}/star")
+            published = PublishedTables(spark, f"{base}/star").read("dim_buildings")
+            assert rows_of(published, "id") == [(building,)]
+
+
 def test_dates_are_appended_once_and_incomplete_ones_refused(spark, tmp_path, warehouse):
     root = tmp_path / "extracts"
     write_csv_folder(root / str(MONDAY), **EXTRACTS)
@@ -140,6 +198,8 @@ def test_dates_are_appended_once_and_incomplete_ones_refused(spark, tmp_path, wa
     assert [day for day, reason in refusals.items() if reason] == [TUESDAY]
     before = files_below(warehouse.root)
     assert append_date(spark, str(root), MONDAY, warehouse.root) == []
+    with pytest.raises(TableLayoutError, match="fact_exits holds dated history"):
+        fact_exits_load(spark, write_store(tmp_path / "store"), warehouse.root)
     assert files_below(warehouse.root) == before
 
     assert rows_of(dated_totals(FolderWarehouse(spark, warehouse.root))) == [
@@ -200,7 +260,7 @@ def test_verification_names_each_row_that_differs(spark, tmp_path):
     assert main(["verify", store, root], spark) == 0
 
     tables = release_of(ExtractStore(spark, store), root).tables
-    tables.read("dim_buildings").write.mode("append").parquet(tables.path("dim_buildings"))
+    tables.read("dim_buildings").write.mode("append").parquet(tables.content_path("dim_buildings"))
     first, second, *_ = EXTRACTS["receipts"]
     receipts = [{**first, "receiptamount": "10.00"}, {**second, "receiptamount": "11"}, {"id": 4}]
     newer = write_store(tmp_path / "newer", **{**EXTRACTS, "receipts": receipts})
