@@ -16,8 +16,8 @@ from rentmart.llm.lstm import SequenceLabeller, train_labeller
 from rentmart.llm.page_layouts import labelled_by_markup, laid_out_anew
 
 TRAINING_PAGES = 200
-TRAINING_LAYOUTS = 2400
-TRAINING_UPDATES = 500
+TRAINING_LAYOUTS = 3000
+TRAINING_UPDATES = 600
 # A sampled page with more blocks lends its words to layouts, but is no example itself.
 LONGEST_EXAMPLE = 100
 

@@ -58,7 +58,9 @@ class _Layout:
     def __init__(self, words: list[str], random: Random) -> None:
         self._words = words
         self._random = random
-        self._style = random.choices(("semantic", "named", "bare"), (4, 3, 3))[0]
+        self._style = random.choices(("semantic", "named", "bare"), (4, 3, 4))[0]
+        # An article element may also be the only hint on an otherwise bare page.
+        self._tags_article = self._chance({"semantic": 0.85, "named": 0, "bare": 0.35}[self._style])
 
     def page(self) -> str:
         if self._chance(0.06):
@@ -88,10 +90,11 @@ class _Layout:
         headline = headline.replace("h1>", "h2>") if self._chance(0.12) else headline
         headline = self._box("is_header", headline) if self._chance(0.15) else headline
         body = self._box("is_content", body, "section") if self._chance(0.25) else body
-        after = self._some(is_comment=0.12, is_footer=0.1, is_form=0.1) * (self._style != "bare")
-        if self._chance(0.1):
-            return headline + body
-        return self._box("is_content", "".join([headline, body, *after]), "article")
+        after = self._some(is_comment=0.2, is_footer=0.15, is_form=0.1) * (self._style != "bare")
+        whole = "".join([headline, body, *after])
+        if self._tags_article:
+            return f"<article>{whole}</article>"
+        return whole if self._chance(0.15) else self._box("is_content", whole)
 
     def _story(self) -> list[str]:
         plain = self._random.choices(("<p>{}</p>", "<div>{}</div>", "{}<br>"), (8, 2, 1))[0]
@@ -130,8 +133,10 @@ class _Layout:
             return heading + pick((self._links(8), self._links(8) + line, self._posts("<p>{1}</p>")))
         if kind == "is_comment":
             shapes = ("<div><b>{}</b><p>{}</p></div>", "<div><p>{}</p><p>{}</p></div>", "<li>{} {}")
-            named = ("<article><h4>{}</h4><p>{}</article>", "<p>{1}</p>") * (self._style != "bare")
-            return heading + self._posts(pick(shapes + named))
+            like_articles = ("<article><h4>{}</h4><p>{}</article>", "<p>{1}</p>")
+            if self._style == "bare":
+                like_articles = like_articles[1:] * self._tags_article
+            return heading + self._posts(pick(shapes + like_articles))
         if kind == "is_form":
             return f"<form>{line}<input></form>" if self._chance(0.7) else line + self._links(1)
         return line + pick(("", "", " " + self._link(3), self._links(2)))
