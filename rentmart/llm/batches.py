@@ -15,13 +15,16 @@ from rentmart.runtime.shipping import ship_package
 
 SLICE_BYTES = 2 * 1024 * 1024
 _ROW_BYTES = 32
+# An Arrow batch exists several times over between the JVM and a worker, all outside the heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 1024 * 1024
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the Arrow batches of each partition through a function of this package."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -29,10 +32,17 @@ def array_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A function from one Arrow array to another, as a function of a column."""
-    ship_package(spark)
+    _prepare(spark)
     return F.arrow_udf(function, result_type)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the code to the executors, and keep batches small unless the session names a size."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> list[slice]:
     """Runs of rows with about ``most_bytes`` of text each. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES

@@ -148,9 +148,8 @@ def training_sequences(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
     """Pack all documents, and list each piece of a document as it lies in its sequence."""
     pieces = document_pieces(training_sequences(read_table(spark, corpus, "documents")))
-    return pieces.select(
-        "doc_id", "start", "length", _ids_crc32(spark), "doc_tokens", "sequence_id", "offset"
-    )
+    crc32 = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc32, "doc_tokens", "sequence_id", "offset")
 
 
 def _is_held_out() -> Column:
@@ -161,7 +160,7 @@ def _ids_crc32(spark: SparkSession) -> Column:
     """The CRC-32 of ``ids`` as little-endian unsigned 32-bit integers."""
 
     def checksums(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy().astype("<u4")
+        ids = lists.flatten().to_numpy().astype("<i4", copy=False)
         starts = starts_of(lists.value_lengths().to_numpy())
         return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(starts)], pa.int64())
 

@@ -20,12 +20,15 @@ from rentmart.llm.offsets import encoded_blocks, partition_starts
 from rentmart.llm.tokenization import Tokenizer
 from rentmart.runtime.scratch import scratch_path
 
+# Sequences hold their ids as bytes in this type, which a trainer maps without converting them.
+ID_TYPE = np.dtype("<u4")
+
 _BLOCK_SCHEMA = (
     "part int, tokens_before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,"
     " ids binary"
 )
 _WINDOW_SCHEMA = (
-    "sequence_id long, offset long, input_ids array<int>, n_tokens long, boundaries"
+    "sequence_id long, offset long, ids binary, n_tokens long, boundaries"
     " array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 )
 # A block is one large row, so Parquet has to watch its sizes from the first row on.
@@ -41,7 +44,7 @@ def pack_sequences(
     pad_id: int = 0,
     block_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """``sequence_id`` (from 0), ``input_ids``, ``n_tokens`` without padding, and ``boundaries``.
+    """``sequence_id`` (from 0), ``ids`` as bytes, ``n_tokens`` without padding, and ``boundaries``.
 
     A boundary record says that ``length`` ids of document ``doc_id``, from ``start`` among its
     ``doc_tokens``, lie at ``offset`` in the sequence. Only the last sequence can be short. It is
@@ -64,8 +67,9 @@ def pack_sequences(
 
 def document_pieces(sequences: DataFrame) -> DataFrame:
     """One row per boundary record, with its ``sequence_id`` and the ``ids`` that it points at."""
-    ids = F.slice("input_ids", F.col("piece.offset") + 1, F.col("piece.length"))
-    pieces = sequences.select("sequence_id", "input_ids", F.explode("boundaries").alias("piece"))
+    offset, length = (F.col(f"piece.{name}") * ID_TYPE.itemsize for name in ("offset", "length"))
+    ids = F.substring("ids", offset + 1, length)
+    pieces = sequences.select("sequence_id", "ids", F.explode("boundaries").alias("piece"))
     return pieces.select("sequence_id", "piece.*", ids.alias("ids"))
 
 
@@ -123,7 +127,7 @@ def _windows(
         {
             "sequence_id": cuts[:-1] // length,
             "offset": cuts[:-1] % length,
-            "input_ids": lists_of(ids.astype(np.int32), cuts - cuts[0]),
+            "ids": [part.tobytes() for part in np.split(ids.astype(ID_TYPE), cuts[1:-1] - cuts[0])],
             "n_tokens": np.diff(cuts),
             "boundaries": lists_of(records, np.searchsorted(edges, cuts)),
         }
@@ -132,13 +136,15 @@ def _windows(
 
 def _joined(ends: DataFrame, length: int, pad_id: int) -> DataFrame:
     """Whole sequences from the ends of blocks. No sequence has more than ``length`` of them."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "input_ids", "boundaries")))
-    size = F.col("n_tokens")
-    padding = F.when(F.bit_count(size) == 1, 0).otherwise(length - size).cast("int")
-    input_ids = F.concat(F.flatten("ends.input_ids"), F.array_repeat(F.lit(pad_id), padding))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "boundaries")))
+    size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(length).cast("int")
+    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
     return (
         ends.groupBy("sequence_id")
-        .agg(in_order.alias("ends"), F.sum(size).alias("n_tokens"))
-        .withColumns({"input_ids": input_ids, "boundaries": F.flatten("ends.boundaries")})
-        .drop("ends")
+        .agg(
+            F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.flatten(in_order["boundaries"]).alias("boundaries"),
+        )
+        .withColumn("ids", F.rpad("ids", size * ID_TYPE.itemsize, padding))
     )

@@ -14,7 +14,6 @@ from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 from string import ascii_letters
 
@@ -25,9 +24,8 @@ import sentencepiece
 import tokenizers
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# Together these keep a worker's memory of encoded words near 100 MB.
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED_WORD = 32
+# What a Python worker may hold of words that it has encoded, about a million of them.
+REMEMBERED_BYTES = 32 * 1024 * 1024
 
 _SPACE_MARK = "▁"
 # The last UTF-8 byte of each white-space character. Not cutting after them is always safe.
@@ -52,7 +50,7 @@ class Tokenizer(ABC):
 
     def __init__(self, content: bytes) -> None:
         self._content = content
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
 
     def __reduce__(self) -> tuple:
         return _loaded, (self.suffix, self._content)
@@ -94,23 +92,27 @@ class Tokenizer(ABC):
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and where those of each start."""
         pre_tokens, firsts = self.pre_tokens(texts)
-        distinct = pre_tokens.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary())
-        starts, ids = _buffers(packed.take(pre_tokens.indices))
+        starts, ids = _buffers(self._packed_ids(pre_tokens.dictionary).take(pre_tokens.indices))
         starts = starts[firsts] // self.id_type.itemsize
         return np.insert(ids.view(self.id_type), starts[1:], end_id), starts + np.arange(len(starts))
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._remembered.get, words))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words as bytes, merging only those not remembered."""
+        places = pc.index_in(self._remembered["word"], words)
+        known_at = places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(words)), known_at)
+        new_words = words.take(new_at)
+        merged = self.merge(new_words.to_numpy(zero_copy_only=False).tolist())
         type_code = self.id_type.char
-        for at, ids in zip(missing, self.merge([words[at] for at in missing]), strict=True):
-            packed[at] = array(type_code, ids).tobytes()
+        new_ids = pa.array([array(type_code, ids).tobytes() for ids in merged], pa.large_binary())
+        known_ids = self._remembered["ids"].filter(places.is_valid())
+
         # Frequent words turn up early, so a full memory is simply kept as it is.
-        short = (at for at in missing if len(words[at]) <= LONGEST_REMEMBERED_WORD)
-        room = max(0, REMEMBERED_WORDS - len(self._remembered))
-        self._remembered.update((words[at], packed[at]) for at in islice(short, room))
-        return packed
+        more = pa.concat_tables([self._remembered, pa.table({"word": new_words, "ids": new_ids})])
+        if len(new_at) and more.nbytes <= REMEMBERED_BYTES:
+            self._remembered = more.combine_chunks()
+        order = np.argsort(np.concatenate([known_at, new_at]))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(order)
 
 
 class _JsonTokenizer(Tokenizer):

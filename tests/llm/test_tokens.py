@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections import defaultdict
 from itertools import accumulate
 from pathlib import Path
@@ -28,6 +29,10 @@ END = 2
 FRAGMENTS = [*" \n\t\r.,'▁\u00a0\u0301\u3000\x1caZéßİΣ1😀", "  ", "the", "'s", "<|endoftext|>", "<s>"]
 
 
+def unpacked(ids: bytes) -> list[int]:
+    return [token for (token,) in struct.iter_unpack("<I", ids)]
+
+
 @pytest.fixture(scope="module")
 def words():
     return open_tokenizer("word_bpe_49k.json")
@@ -51,7 +56,7 @@ def test_word_by_word_equals_the_library(any_tokenizer, texts):
 
 
 def test_a_full_memory_of_words_changes_nothing(words, monkeypatch):
-    monkeypatch.setattr(tokenization, "REMEMBERED_WORDS", 0)
+    monkeypatch.setattr(tokenization, "REMEMBERED_BYTES", 0)
     text = prose(77, 300)
     assert words.encode(pa.array([text]), END)[0].tolist() == [*words.library_ids(text), END]
 
@@ -129,7 +134,7 @@ def test_every_id_lies_in_exactly_one_place(spark, words, length, block_bytes):
     sequences = pack_sequences(documents(spark, rows), words, END, length, block_bytes=block_bytes)
     packed = sorted(sequences.toArrow().to_pylist(), key=lambda row: row["sequence_id"])
     assert [row["sequence_id"] for row in packed] == list(range(len(packed)))
-    assert {(len(row["input_ids"]), row["n_tokens"]) for row in packed[:-1]} == {(length, length)}
+    assert {(len(unpacked(row["ids"])), row["n_tokens"]) for row in packed[:-1]} == {(length, length)}
 
     rebuilt = []
     for row in packed:
@@ -139,7 +144,7 @@ def test_every_id_lies_in_exactly_one_place(spark, words, length, block_bytes):
                 rebuilt.append((piece["doc_id"], piece["doc_tokens"], []))
             assert (piece["offset"], piece["start"]) == (offset, len(rebuilt[-1][2]))
             offset += piece["length"]
-            rebuilt[-1][2].extend(row["input_ids"][piece["offset"] : offset])
+            rebuilt[-1][2].extend(unpacked(row["ids"])[piece["offset"] : offset])
         assert offset == row["n_tokens"]
     encoded = [(n, [*words.library_ids(text or ""), END]) for n, text in rows]
     assert in_order(rebuilt) == in_order([(n, len(ids), ids) for n, ids in encoded])
@@ -148,8 +153,8 @@ def test_every_id_lies_in_exactly_one_place(spark, words, length, block_bytes):
 @pytest.mark.parametrize(("tokens", "last_size"), [(16 + 3, 16), (16 + 4, 4), (32, 16)])
 def test_the_last_sequence_is_padded_except_at_a_power_of_two(spark, words, tokens, last_size):
     docs = documents(spark, [(n, "") for n in range(tokens)])
-    _, last = rows_of(pack_sequences(docs, words, END, 16, pad_id=9), "sequence_id", "input_ids")[-1]
-    assert last == ([END] * (tokens - 16) + [9] * 16)[:last_size]
+    _, last = rows_of(pack_sequences(docs, words, END, 16, pad_id=9), "sequence_id", "ids")[-1]
+    assert unpacked(last) == ([END] * (tokens - 16) + [9] * 16)[:last_size]
 
 
 def test_pieces_carry_their_ids(spark, words):
@@ -157,7 +162,7 @@ def test_pieces_carry_their_ids(spark, words):
     pieces = document_pieces(pack_sequences(documents(spark, rows), words, END, 32))
     joined = defaultdict(list)
     for doc_id, _, ids in rows_of(pieces, "doc_id", "start", "ids"):
-        joined[doc_id] += ids
+        joined[doc_id] += unpacked(ids)
     assert joined == {n: [*words.library_ids(text), END] for n, text in rows}
     assert not set(pieces.columns) & set(CLASHING) - {"ids"}
 
