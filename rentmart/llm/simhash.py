@@ -77,12 +77,12 @@ def drop_near_duplicates(
     """
     key, copy = free_name(docs, "key"), free_name(docs, "copy")
     groups = near_duplicate_groups(docs, shingle_words, radius)
-    firsts = groups.where("is_first").select(F.col("key").alias(key))
+    firsts = groups.where("is_first").select(F.col("key").alias(key)).distinct()
     return (
         docs.withColumn(key, document_key())
-        .join(firsts, key)
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
+        .join(firsts, key)
         .drop(key, copy)
     )
 

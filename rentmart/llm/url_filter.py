@@ -101,19 +101,21 @@ def with_url_verdicts(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` for each ``url``.
 
+    ``page_id`` only serves to spread the copies of one URL over tasks.
+
     The longest rule that fits decides, of equally long ones the first. Otherwise a URL is blocked
     if its template is rejected, and allowed if not or if its shape was never seen. A null URL, or
     one without ``://``, has an empty host and path. URLs of any length are read whole and repeated
     rows are all returned. Columns with the added names are replaced, and no rows give no rows.
     """
     host, path = host_and_path(F.col("url"))
-    key, found, salt = (free_name(pages, name) for name in ("key", "found", "row_hash"))
+    key, found = free_name(pages, "key"), free_name(pages, "found")
     by_key = templates.select(
         F.concat("host", "shape").alias(key), F.struct("template", "purity", "rejected").alias(found)
     )
     located = pages.withColumns({"host": host, "path": path})
     host, path = F.col("host"), F.col("path")
-    keyed = located.withColumns({key: F.concat(host, _shape(path, settings)), salt: F.xxhash64("url")})
+    keyed = located.withColumn(key, F.concat(host, _shape(path, settings)))
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
     names = [F.when(rule.fits(host, path), rule.name) for rule in longest_first]
@@ -124,7 +126,10 @@ def with_url_verdicts(
         "template": F.col(found)["template"],
         "purity": F.col(found)["purity"],
     }
-    return lookup(keyed, by_key, key, spread_by=salt).withColumns(added).drop(key, found, salt)
+    # In a struct, none of the pages' own columns can clash with those that salting adds.
+    packed = keyed.select(key, F.xxhash64("page_id", "url").alias("spread"), F.struct("*").alias("page"))
+    joined = lookup(packed, by_key, key, spread_by="spread").select("page.*", found)
+    return joined.withColumns(added).drop(key, found)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:

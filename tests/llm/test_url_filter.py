@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from rentmart.llm.jobs import URL_RULES
 from rentmart.llm.url_filter import TreeSettings, learn_templates, with_url_verdicts
 from rentmart.operators.frames import literal_rows
-from tests.support.comparison import rows_of
+from tests.support.comparison import final_plan, rows_of
 
 SHALLOW = TreeSettings(levels=2)
 
 
 def crawl(spark, labelled_urls):
     pages = literal_rows(spark, labelled_urls, "url string, label boolean")
-    return pages.selectExpr("*", "'own' AS key", "'own' AS shape", "'replaced' AS host")
+    clashing = (f"'own' AS {name}" for name in ("key", "shape", "host", "page", "_salt"))
+    return pages.selectExpr("*", "hash(url) AS page_id", *clashing)
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +75,9 @@ def test_templates_generalise_merge_and_reject(spark, as_on_a_cluster):
     share = 22 / 87
     purity = templates.where("host = 'a.test' AND template = '/tag/*'").first().purity
     assert purity == pytest.approx((9 + 2 * share) / (10 + 2))
+
+
+def test_judging_reads_no_column_that_is_not_asked_for(spark, as_on_a_cluster, sample_store, no_templates):
+    judged = with_url_verdicts(spark.read.parquet(f"{sample_store}/pages.parquet"), no_templates)
+    plan = final_plan(judged.select("page_id", "verdict"))
+    assert "html" not in plan and "Python" not in plan
