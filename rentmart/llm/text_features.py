@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 import string
 from collections import Counter
 
@@ -32,6 +33,7 @@ FEATURES = (
     "word_length",
     "vocabulary_growth",
     "top_word",
+    "doubled_words",
     "stop_words",
     "repeated_lines",
 )
@@ -59,6 +61,7 @@ def _features(text: bytes, words: list[bytes]) -> tuple[float, ...]:
         # Unlike the share of distinct words, this exponent hardly depends on a text's length.
         math.log(len(counts) + 1) / math.log(len(words) + 1),
         max(counts.values()) / len(words),
+        sum(map(operator.eq, words, words[1:])) / len(words),
         sum(counts[word] for word in counts.keys() & _STOP_WORDS) / len(words),
         1 - sum(map(len, set(lines))) / sum(map(len, lines)),
     )
