@@ -131,18 +131,25 @@ def find_extracts(
 
 
 def read_layouts(spark: SparkSession, layouts: Sequence[Layout]) -> DataFrame:
-    """The raw rows of one table's files, each with its ``source_file``. A fault fails the job."""
+    """The raw rows of one table's files, each with its ``source_file``. A fault fails the job.
+
+    Where the key is text, the empty text is a key like any other.
+    """
+    needs_key = layouts[0].table.key.kind is Kind.ID
     refusal = f"raise_error('broken record <' || fault || ' in ' || {SOURCE_FILE} || '>')"
-    rows = judged_records(spark, layouts).where(f"IF(fault IS NULL, true, {refusal})")
+    rows = judged_records(spark, layouts, needs_key).where(f"IF(fault IS NULL, true, {refusal})")
     return rows.drop("record", "fault")
 
 
-def judged_records(spark: SparkSession, layouts: Sequence[Layout]) -> DataFrame:
+def judged_records(
+    spark: SparkSession, layouts: Sequence[Layout], needs_key: bool = True
+) -> DataFrame:
     """Every record as a raw row, with its ``source_file``, its text and its ``fault`` or null.
 
-    An id is bad unless it is digits, with an optional minus, that fit a bigint. So is an empty key.
+    An id is bad unless it is digits, with an optional minus, that fit a bigint. So is an empty key,
+    if one is needed.
     """
-    return stacked(_judged(spark, layout) for layout in layouts)
+    return stacked(_judged(spark, layout, needs_key) for layout in layouts)
 
 
 def layout_records(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -178,10 +185,10 @@ def refusing_broken_records(table: SourceTable) -> Iterator[None]:
         raise ExtractError(f"{table.name}: a record is broken: {found[1]}") from failure
 
 
-def _judged(spark: SparkSession, layout: Layout) -> DataFrame:
+def _judged(spark: SparkSession, layout: Layout, needs_key: bool) -> DataFrame:
     table, width = layout.table, len(layout.fields)
     values = {column: cell_sql(layout, column) for column in table.fields}
-    bad_ids = [f"{values[table.key]} IS NULL"]
+    bad_ids = [f"{needs_key} AND {values[table.key]} IS NULL"]
     for column, cell in values.items():
         if column.kind is Kind.ID:
             values[column] = f"try_cast({cell} AS bigint)"

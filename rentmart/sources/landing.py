@@ -62,9 +62,9 @@ def _land(
     versions = rows.select(table.stamp, key, digest(table.raw_names[1:])).distinct()
     conflicts = versions.groupBy(table.stamp, key).count().where("count > 1")
     with refusing_broken_records(table):
-        (conflict,) = conflicts.agg(F.min(key)).first()
-    if conflict is not None:
-        raise ExtractError(f"{table.name}: different records have the key {conflict}")
+        found, first = conflicts.agg(F.count("*"), F.min(key)).first()
+    if found:
+        raise ExtractError(f"{table.name}: different records have the key {first}")
     store.put(table.name, rows)
     if table.is_extracted:
         for stamp in set(stamps) - set(store.stamps(table.name)):
