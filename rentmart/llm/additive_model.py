@@ -52,7 +52,7 @@ class AdditiveModel:
 def fit_additive_model(
     matrix: np.ndarray, labels: np.ndarray, pairs: int = 6, rounds: int = 200, step: float = 0.05
 ) -> AdditiveModel:
-    """Fit 0/1 labels. One row in eight only tells when to stop. Without rows every chance is 0.5."""
+    """Fit 0/1 labels. One row in eight only tells when to stop. No rows give a chance of 0.5."""
     model = AdditiveModel(float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))), [])
     if len(np.unique(labels)) < 2:
         return model

@@ -50,7 +50,9 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)])]
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = SLICE_BYTES) -> Batches:
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = SLICE_BYTES
+) -> Batches:
     """The batches, cut so that the work on the texts of one needs bounded memory."""
     for batch in batches:
         yield from (batch[rows] for rows in slices(batch[column], most_bytes))

@@ -23,7 +23,9 @@ _SCHEMA = (
 _ROWS_PER_BATCH = 4096
 
 
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = BRACKET_TEMPLATE) -> DataFrame:
+def conversation_digests(
+    formatted: DataFrame, template: ChatTemplate = BRACKET_TEMPLATE
+) -> DataFrame:
     """Sizes, SHA-256 digests and the first fault of each conversation, from its formatted parts.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn parsed from the text.

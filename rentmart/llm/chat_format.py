@@ -1,4 +1,4 @@
-"""Conversations as training text: marked turns, a loss flag per segment, and a check of their order.
+"""Conversations as training text: marked turns, a loss flag per segment, and checked order.
 
 A template declares the markers of each role and which role may follow which. It is compiled into
 built-in column expressions, including the state machine that walks the turns.
@@ -47,10 +47,12 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         leads = {marker[:1] for marker in self.markers}
-        if any(len(m) < 2 or "\\" in m or leads & set(m[1:]) for m in self.markers) or any(
-            a.startswith(b) for a, b in permutations(self.markers, 2)
-        ):
-            raise ValueError("markers must be two or more characters, no backslash, and not overlap")
+        if any(len(marker) < 2 or "\\" in marker for marker in self.markers):
+            raise ValueError("markers need two or more characters, and no backslash")
+        if any(leads & set(marker[1:]) for marker in self.markers):
+            raise ValueError("a character that begins markers must not occur inside them")
+        if any(one.startswith(other) for one, other in permutations(self.markers, 2)):
+            raise ValueError("markers must not begin with one another")
 
     @property
     def markers(self) -> list[str]:
@@ -113,7 +115,10 @@ def format_conversations(
     entry = F.struct(
         F.isnull("turn").alias("unnumbered"),
         "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        *(
+            F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+            for name in ("role", "text")
+        ),
     )
     parts = (
         _in_parts(turns.select("conv_id", entry.alias("entry")), turns_per_part)
@@ -136,7 +141,8 @@ def parse_turns(text: Column, template: ChatTemplate = BRACKET_TEMPLATE) -> Colu
     spelt_out, before_text, after_text = template.other_role
 
     def between(piece: Column, opening: str, closing: str) -> Column:
-        return template.unescape(F.substring_index(F.substring_index(piece, closing, 1), opening, -1))
+        inside = F.substring_index(F.substring_index(piece, closing, 1), opening, -1)
+        return template.unescape(inside)
 
     def turn(piece: Column) -> Column:
         def of(role: Column, opening: str, closing: str) -> Column:
@@ -146,10 +152,13 @@ def parse_turns(text: Column, template: ChatTemplate = BRACKET_TEMPLATE) -> Colu
             F.when(piece.startswith(role.opening), of(F.lit(name), role.opening, role.closing))
             for name, role in template.roles.items()
         )
-        return F.coalesce(*known, of(between(piece, spelt_out, before_text), before_text, after_text))
+        other = of(between(piece, spelt_out, before_text), before_text, after_text)
+        return F.coalesce(*known, other)
 
     ends = [(role.opening, role.closing) for role in template.roles.values()]
-    whole_turn = "|".join(".*?".join(map(re.escape, pair)) for pair in [*ends, (spelt_out, after_text)])
+    whole_turn = "|".join(
+        ".*?".join(map(re.escape, pair)) for pair in [*ends, (spelt_out, after_text)]
+    )
     return F.transform(F.regexp_extract_all(text, F.lit(f"(?s){whole_turn}"), 0), turn)
 
 
@@ -212,11 +221,14 @@ def _first_fault(template: ChatTemplate) -> Column:
             for state, roles in template.transitions.items()
         )
         breach = F.format_string("'%s' after '%s'", role, now["state"])
-        return machine(role, F.coalesce(now["fault"], F.when(~F.coalesce(*moves, F.lit(False)), breach)))
+        is_allowed = F.coalesce(*moves, F.lit(False))
+        return machine(role, F.coalesce(now["fault"], F.when(~is_allowed, breach)))
 
     def finish(now: Column) -> Column:
-        ends_early = (F.col("part") == F.col("n_parts") - 1) & ~now["state"].isin(*template.final_roles)
-        return F.coalesce(now["fault"], F.when(ends_early, F.format_string("ends with '%s'", now["state"])))
+        is_last_part = F.col("part") == F.col("n_parts") - 1
+        ends_early = is_last_part & ~now["state"].isin(*template.final_roles)
+        breach = F.format_string("ends with '%s'", now["state"])
+        return F.coalesce(now["fault"], F.when(ends_early, breach))
 
     start = machine(F.coalesce("state", F.lit(START)), F.lit(None).cast("string"))
     return F.aggregate("entries.role", start, step, finish)

@@ -71,7 +71,8 @@ def with_contamination(
         "n_hit": F.zeroifnull(F.col(found)["n_hit"]),
         "item_ids": F.coalesce(F.col(found)["item_ids"], F.array()),
     }
-    return joined.withColumns(added).withColumn("contaminated", _is_contaminated(percent)).drop(found)
+    measured = joined.withColumns(added).drop(found)
+    return measured.withColumn("contaminated", _is_contaminated(percent))
 
 
 def drop_contaminated(
@@ -90,7 +91,8 @@ def remove_spans(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 
     def outside_spans(pieces: Column) -> Column:
         def between(last: Column, first: Column) -> Column:
-            return F.concat_ws("", F.transform(F.sequence(last + 1, first - 1), lambda at: pieces[at]))
+            places = F.sequence(last + 1, first - 1)
+            return F.concat_ws("", F.transform(places, lambda at: pieces[at]))
 
         lasts = F.array_prepend(spans["last"], -1)
         firsts = F.array_append(spans["first"], F.size(pieces))
@@ -99,7 +101,8 @@ def remove_spans(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     # With a gap put before the text, piece n is word n. An empty piece follows the last word.
     at_words = F.split(F.concat(F.lit(" "), "text"), f"(?<=[{_GAP}])(?=[^{_GAP}])")
     rest = F.transform(F.array(F.array_append(at_words, "")), outside_spans)[0]
-    return joined.withColumn("text", F.when(spans.isNull(), F.col("text")).otherwise(rest)).drop(found)
+    text = F.when(spans.isNull(), F.col("text")).otherwise(rest)
+    return joined.withColumn("text", text).drop(found)
 
 
 def _words() -> Column:
@@ -142,6 +145,7 @@ def _hits(docs: DataFrame, windows: DataFrame, anchor_words: int) -> DataFrame:
         .select(F.xxhash64(*_words_from(F.lit(1), anchor_words)).alias("anchor"), "length")
         .distinct()
     )
+    # Passing key and words through a generator has them computed once per document, not per place.
     return (
         docs.select(F.inline(F.array(F.struct(document_key().alias("key"), _words()))))
         .select("*", _places(F.size("words") - anchor_words + 1))
@@ -149,7 +153,9 @@ def _hits(docs: DataFrame, windows: DataFrame, anchor_words: int) -> DataFrame:
         .join(F.broadcast(anchors), "anchor")
         .withColumn("phrase", F.concat_ws(" ", F.slice("words", F.col("first"), F.col("length"))))
         .join(F.broadcast(windows), ["phrase", "length"])
-        .selectExpr("key", "size(words) AS n_words", "first", "first + length - 1 AS last", "item_ids")
+        .selectExpr(
+            "key", "size(words) AS n_words", "first", "first + length - 1 AS last", "item_ids"
+        )
     )
 
 
@@ -161,7 +167,9 @@ def _by_document(hits: DataFrame) -> DataFrame:
         hits.withColumn("opens_span", F.col("first") > reach + 1)
         .withColumn("span", F.count_if("opens_span").over(in_order))
         .groupBy("key", "n_words", "span")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), all_items.alias("item_ids"))
+        .agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), all_items.alias("item_ids")
+        )
         .groupBy("key", "n_words")
         .agg(
             F.sum(F.col("last") - F.col("first") + 1).alias("n_hit"),

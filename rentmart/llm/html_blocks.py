@@ -165,7 +165,8 @@ def _traits(name: str, attributes: str) -> tuple[int, bool]:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     bits = PATH_BITS.get(_SAME_AS.get(name, name), 0)
     if name not in ("html", "body"):
-        for word in _NAME_WORD.findall(" ".join(values.get(k, "") for k in ("class", "id", "role"))):
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+        for word in _NAME_WORD.findall(names):
             bits |= _CUE_BITS.get(word.lower(), 0)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return bits, hidden or name in _UNSEEN
@@ -186,7 +187,7 @@ class _BlockBuilder:
     def add_text(self, text: str) -> None:
         if text and not self._inside.unseen:
             if "&" in text:
-                text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+                text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
             self._texts.append(text)
             self._link_chars += len(text) * self._in_link
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rentmart.llm.additive_model import AdditiveModel
 from rentmart.llm.batches import array_function, starts_of
+from rentmart.llm.chat_format import format_conversations
 from rentmart.llm.decontamination import find_overlaps, with_contamination
 from rentmart.llm.html_extraction import train_block_labeller, with_main_text
 from rentmart.llm.packing import document_pieces, pack_sequences
@@ -152,6 +153,28 @@ def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", crc32, "doc_tokens", "sequence_id", "offset")
 
 
+def formatted_conversations(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every conversation as marked segments with loss flags, and the first fault in its order."""
+    return format_conversations(read_table(spark, corpus, "conversations"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        page_main_texts,
+        quality_scores,
+        quality_rule_verdicts,
+        simhash_groups,
+        benchmark_contamination,
+        document_token_counts,
+        token_file_contents,
+        packed_pieces,
+        formatted_conversations,
+    )
+}
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
 

@@ -106,7 +106,8 @@ def train_labeller(
     model = SequenceLabeller.untrained(examples[0][0].shape[1], width, random)
     mean, square = ({name: 0.0 for name in model.weights} for _ in range(2))
     for update in range(1, updates + 1):
-        vectors, labels = zip(*(examples[at] for at in random.integers(len(examples), size=batch_size)))
+        drawn = random.integers(len(examples), size=batch_size)
+        vectors, labels = zip(*(examples[at] for at in drawn))
         grads = model.gradients(np.vstack(vectors), list(map(len, labels)), np.concatenate(labels))
         size = step * (1 - update / (updates + 1)) * (1 - 0.99**update) ** 0.5 / (1 - 0.9**update)
         for name, grad in grads.items():

@@ -106,7 +106,8 @@ def _cut_blocks(batches: Batches, length: int, id_type: np.dtype, ends: bool) ->
             for low, high in spans:
                 if low < high:
                     cuts = np.append(np.arange(low, high, length), high)
-                    yield _windows(cuts, ids[low - start : high - start], doc_ids.values, doc_starts, length)
+                    own_ids = ids[low - start : high - start]
+                    yield _windows(cuts, own_ids, doc_ids.values, doc_starts, length)
 
 
 def _windows(

@@ -22,9 +22,11 @@ _SEMANTIC_TAGS = {
     "is_sidebar": "aside",
     "is_form": "form",
 }
-_FURNITURE = sum(PATH_BITS[name] for name in {*_SEMANTIC_TAGS.values(), *PATH_CUES} - {"is_content"})
+_FURNITURE = sum(
+    PATH_BITS[name] for name in {*_SEMANTIC_TAGS.values(), *PATH_CUES} - {"is_content"}
+)
 # Put before each block of a made-up article, and taken off again once the page is parsed.
-_MARK = ""
+_MARK = "\ue000"
 _STOCK_PHRASES = {
     "is_footer": ("© 2020 All rights reserved.", "Copyright · Privacy · Terms"),
     "is_notice": ("We use cookies on this site.", "By continuing you accept our privacy policy."),
@@ -128,9 +130,11 @@ class _Layout:
         if kind == "is_menu":
             return self._links(2)
         if kind == "is_header":
-            return pick((line, self._link(3), f"<h1>{self._link(3)}</h1>")) + pick(("", self._links(2)))
+            site_name = pick((line, self._link(3), f"<h1>{self._link(3)}</h1>"))
+            return site_name + pick(("", self._links(2)))
         if kind == "is_sidebar":
-            return heading + pick((self._links(8), self._links(8) + line, self._posts("<p>{1}</p>")))
+            links = self._links(8)
+            return heading + pick((links, links + line, self._posts("<p>{1}</p>")))
         if kind == "is_comment":
             shapes = ("<div><b>{}</b><p>{}</p></div>", "<div><p>{}</p><p>{}</p></div>", "<li>{} {}")
             like_articles = ("<article><h4>{}</h4><p>{}</article>", "<p>{1}</p>")
@@ -163,7 +167,8 @@ class _Layout:
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _text(self, shortest: int, longest: int) -> str:
-        start, size = self._random.randrange(len(self._words)), self._random.randint(shortest, longest)
+        start = self._random.randrange(len(self._words))
+        size = self._random.randint(shortest, longest)
         words = (self._words[(start + step) % len(self._words)] for step in range(size))
         return html.escape(" ".join(words).replace(_MARK, "-")) + "." * self._chance(size / 20)
 

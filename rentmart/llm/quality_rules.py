@@ -87,7 +87,8 @@ def with_rule_verdicts(
     broken = _broken_rules(F.col(counts), rules)
     added = {name: F.col(counts)[name] for name in COUNTS}
     added |= {"broken_rules": broken, "kept": F.size(broken) == 0}
-    return docs.withColumn(counts, text_counts(whole_text(), stop_words)).withColumns(added).drop(counts)
+    counted = docs.withColumn(counts, text_counts(whole_text(), stop_words))
+    return counted.withColumns(added).drop(counts)
 
 
 def keep_within_rules(
@@ -101,12 +102,13 @@ def keep_within_rules(
 def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """A struct of the ``COUNTS`` of a text that is not null."""
     spellings = sorted({form for word in stop_words for form in (word, word.capitalize())})
+    without_symbols = F.regexp_replace(text, "[#*$%&|<>]+", "")
 
     def counts(words: Column, lines: Column) -> Column:
         found = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
+            "n_symbols": F.octet_length(text) - F.octet_length(without_symbols),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),

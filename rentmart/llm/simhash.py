@@ -64,7 +64,11 @@ def near_duplicate_groups(
         "fingerprint", "coalesce(group_first, first).key AS first"
     )
     return lookup(marked, groups, "fingerprint", spread_by="key").selectExpr(
-        "key.doc_id", "fingerprint", "first.doc_id AS component_id", "key", "key = first AS is_first"
+        "key.doc_id",
+        "fingerprint",
+        "first.doc_id AS component_id",
+        "key",
+        "key = first AS is_first",
     )
 
 

@@ -27,6 +27,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # What a Python worker may hold of words that it has encoded, about a million of them.
 REMEMBERED_BYTES = 32 * 1024 * 1024
 
+_WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _SPACE_MARK = "▁"
 # The last UTF-8 byte of each white-space character. Not cutting after them is always safe.
 _MAY_END_SPACE = np.zeros(256, bool)
@@ -50,7 +51,7 @@ class Tokenizer(ABC):
 
     def __init__(self, content: bytes) -> None:
         self._content = content
-        self._remembered = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
+        self._remembered = _WORD_IDS.empty_table()
 
     def __reduce__(self) -> tuple:
         return _loaded, (self.suffix, self._content)
@@ -86,7 +87,9 @@ class Tokenizer(ABC):
         is_cut[stops] = _IS_LETTER[utf8[stops - 1]]
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
-        cut = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(utf8))
+        cut = pa.LargeStringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(utf8)
+        )
         return cut.dictionary_encode(), np.searchsorted(cuts, starts)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +97,8 @@ class Tokenizer(ABC):
         pre_tokens, firsts = self.pre_tokens(texts)
         starts, ids = _buffers(self._packed_ids(pre_tokens.dictionary).take(pre_tokens.indices))
         starts = starts[firsts] // self.id_type.itemsize
-        return np.insert(ids.view(self.id_type), starts[1:], end_id), starts + np.arange(len(starts))
+        ended = np.insert(ids.view(self.id_type), starts[1:], end_id)
+        return ended, starts + np.arange(len(starts))
 
     def _packed_ids(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words as bytes, merging only those not remembered."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,19 +79,20 @@ def learn_templates(
     )
     growing = materialize(shapes.withColumn("template", F.lit("")), "path-shapes")
     depth = F.size(F.split("shape", "/")) - 1
-    deepest, share = growing.agg(F.max(depth), F.try_divide(F.sum("unwanted"), F.sum("labelled"))).first()
+    overall_share = F.zeroifnull(F.try_divide(F.sum("unwanted"), F.sum("labelled")))
+    deepest, share = growing.agg(F.zeroifnull(F.max(depth)), overall_share).first()
     grown = [growing.where(depth == 0)]
-    for level in range(1, (deepest or 0) + 1):
-        growing = materialize(_extended(growing.where(depth >= level), level, settings), "tree-level")
+    for level in range(1, deepest + 1):
+        growing = materialize(_extended(growing.where(depth >= level), level, settings), "level")
         grown.append(growing.where(depth == level))
 
     leaves, template = stacked(grown), ["host", "template"]
-    labelled = F.sum("labelled")
-    purity = (F.sum("unwanted") + settings.smoothing * (share or 0)) / (labelled + settings.smoothing)
-    judged = leaves.groupBy(*template).agg(
-        purity.alias("purity"), ((labelled > 0) & (purity >= settings.least_purity)).alias("rejected")
-    )
-    return materialize(lookup(leaves.drop(*_COUNTS), judged, template, spread_by="shape"), "templates")
+    labelled, weight = F.sum("labelled"), settings.smoothing
+    purity = F.try_divide(F.sum("unwanted") + weight * share, labelled + weight)
+    is_rejected = (labelled > 0) & (purity >= settings.least_purity)
+    judged = leaves.groupBy(*template).agg(purity.alias("purity"), is_rejected.alias("rejected"))
+    by_shape = lookup(leaves.drop(*_COUNTS), judged, template, spread_by="shape")
+    return materialize(by_shape, "templates")
 
 
 def with_url_verdicts(
@@ -110,9 +112,8 @@ def with_url_verdicts(
     """
     host, path = host_and_path(F.col("url"))
     key, found = free_name(pages, "key"), free_name(pages, "found")
-    by_key = templates.select(
-        F.concat("host", "shape").alias(key), F.struct("template", "purity", "rejected").alias(found)
-    )
+    judgement = F.struct("template", "purity", "rejected").alias(found)
+    by_key = templates.select(F.concat("host", "shape").alias(key), judgement)
     located = pages.withColumns({"host": host, "path": path})
     host, path = F.col("host"), F.col("path")
     keyed = located.withColumn(key, F.concat(host, _shape(path, settings)))
@@ -127,7 +128,8 @@ def with_url_verdicts(
         "purity": F.col(found)["purity"],
     }
     # In a struct, none of the pages' own columns can clash with those that salting adds.
-    packed = keyed.select(key, F.xxhash64("page_id", "url").alias("spread"), F.struct("*").alias("page"))
+    spread = F.xxhash64("page_id", "url").alias("spread")
+    packed = keyed.select(key, spread, F.struct("*").alias("page"))
     joined = lookup(packed, by_key, key, spread_by="spread").select("page.*", found)
     return joined.withColumns(added).drop(key, found)
 
@@ -136,7 +138,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     """What follows the first ``://``: the host with A to Z lower-cased, and the path as it is."""
     url = F.coalesce(url.cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
+    return F.translate(host, ascii_uppercase, ascii_lowercase), path
 
 
 def _shape(path: Column, settings: TreeSettings) -> Column:

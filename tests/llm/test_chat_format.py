@@ -77,14 +77,19 @@ def test_the_first_breach_of_the_turn_order_is_named(spark, turns_per_part):
         "user critic assistant": "'critic' after 'user'",
         "user assistant user": "ends with 'user'",
     }
-    rows = [(n, at, role, "") for n, case in enumerate(cases) for at, role in enumerate(case.split())]
+    rows = [
+        (n, at, role, "") for n, case in enumerate(cases) for at, role in enumerate(case.split())
+    ]
     formatted = format_conversations(turns_of(spark, rows), turns_per_part=turns_per_part)
     faults = rows_of(conversation_digests(formatted), "conv_id", "fault")
     assert faults == list(enumerate(cases.values()))
 
 
 def test_another_template_can_put_the_end_marker_under_loss(spark):
-    roles = {"user": RoleFormat("<|user|>", "<|end|>"), "bot": RoleFormat("<|bot|>", "<|end|>", True, True)}
+    roles = {
+        "user": RoleFormat("<|user|>", "<|end|>"),
+        "bot": RoleFormat("<|bot|>", "<|end|>", True, True),
+    }
     template = replace(BRACKET_TEMPLATE, roles=roles)
     turns = turns_of(spark, [(1, 0, "user", "<|end|>"), (1, 1, "bot", "Hi")])
     ((segments, text),) = rows_of(format_conversations(turns, template), "segments", "text")

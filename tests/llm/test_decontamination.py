@@ -56,7 +56,9 @@ def test_hits_equal_a_plain_search(spark, as_on_a_cluster, broadcast_bytes):
 
     items = [(n, babble(length)) for n, length in enumerate((3, 5, 12, 13, 14, 30), 8)]
     items += [(1, None), (2, "?!"), (3, "one"), (None, prose(11, 25)), (4, prose(8, 40)), items[0]]
-    rows = [(n, babble(9) + random.choice(items[:6])[1][n % 3 * 2 :] + babble(n)) for n in range(10, 90)]
+    rows = [
+        (n, babble(9) + random.choice(items[:6])[1][n % 3 * 2 :] + babble(n)) for n in range(10, 90)
+    ]
     rows += ODD_DOCUMENTS
     docs = documents(spark, rows)
     overlaps = find_overlaps(docs, benchmark(spark, items), broadcast_bytes=broadcast_bytes)

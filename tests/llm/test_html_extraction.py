@@ -58,7 +58,10 @@ def labeller(spark, sample_store):
         ("<p>a<b>b</b> &amp;\n c&nbsp;&#233;<br>d<p>e", ["ab & c é", "d", "e"]),
         ('<title>t</title><script>x="</p>"</SCRIPT ><!-- <p>c --><style>s</style>a', ["a"]),
         ('<p title="a>b">1 < 2 &lt;i&gt;</p>', ["1 < 2 <i>"]),
-        ("<p>a <span hidden>b</span>c<svg><text>d</text></svg> <svg/>e<button>f</button>", ["a c e"]),
+        (
+            "<p>a <span hidden>b</span>c<svg><text>d</text></svg> <svg/>e<button>f</button>",
+            ["a c e"],
+        ),
         ('<div style="display: none"><p>a</p></div>b</i></div></div>c', ["b", "c"]),
         ("a<![bad[ b>c &#" + "9" * 5000 + "; <p", ["ac \ufffd"]),
         ("<div>" * 20_000 + "deep" + "</p>" * 20_000, ["deep"]),

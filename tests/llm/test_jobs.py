@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rentmart.llm import jobs
+from rentmart.llm.__main__ import main
 from rentmart.llm.tokenization import open_tokenizer
 from tests.llm.test_decontamination import contamination
 from tests.llm.test_quality_rules import BASE_COUNTS, base_counts
@@ -45,7 +46,9 @@ def test_quality_of_held_out_documents(spark, sample_store, table, docs):
     assert [row[:2] for row in scored] == [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n, _ in docs]
     assert all(predicted == (score >= 0.3) for *_, score, predicted in scored)
     labels = dict(table("labels", "doc_id", "quality"))
-    right = [labels[n] == predicted for n, held_out, _, predicted in scored if held_out and n in labels]
+    right = [
+        labels[n] == predicted for n, held_out, _, predicted in scored if held_out and n in labels
+    ]
     assert sum(right) / len(right) > 0.93
 
 
@@ -84,7 +87,9 @@ def test_simhash_groups(spark, sample_store, docs):
 
 def test_token_file_contents(spark, sample_store, token_ids):
     starts = accumulate(map(len, token_ids.values()), initial=0)
-    expected = [(n, start, len(ids), crc32(ids)) for (n, ids), start in zip(token_ids.items(), starts)]
+    expected = [
+        (n, start, len(ids), crc32(ids)) for (n, ids), start in zip(token_ids.items(), starts)
+    ]
     assert rows_of(jobs.token_file_contents(spark, sample_store)) == expected
 
 
@@ -96,7 +101,9 @@ def test_token_counts(spark, sample_store, docs):
 
 
 def test_url_verdicts_block_spam_hosts_and_spare_the_others(spark, large_sample_store):
-    judged = rows_of(jobs.url_verdicts(spark, large_sample_store).where("rule IS NULL"), "host", "verdict")
+    judged = rows_of(
+        jobs.url_verdicts(spark, large_sample_store).where("rule IS NULL"), "host", "verdict"
+    )
     for is_spam, least, most in ((True, 0.8, 1), (False, 0, 0.01)):
         own = [v for host, v in judged if any(w in host for w in jobs.UNWANTED_WORDS) == is_spam]
         assert least <= own.count("block") / len(own) <= most
@@ -112,3 +119,9 @@ def test_packed_pieces(spark, sample_store, token_ids):
         assert 0 < length <= 4096 - place[1]
         position, covered[doc_id] = position + length, start + length
     assert covered == {doc_id: len(ids) for doc_id, ids in token_ids.items()}
+
+
+def test_the_command_line_writes_the_result(spark, sample_store, table, tmp_path):
+    main(["formatted_conversations", sample_store, str(tmp_path / "chats")], spark)
+    written = rows_of(pq.read_table(tmp_path / "chats"), "conv_id")
+    assert written == sorted(set(table("conversations", "conv_id")))

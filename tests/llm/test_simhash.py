@@ -26,9 +26,13 @@ def distance(a: int, b: int) -> int:
 
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(1, len(words) - 2) if words else 0)]
+    shingles = [
+        " ".join(words[at : at + 3]) for at in range(max(1, len(words) - 2) if words else 0)
+    ]
     hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    return signed(
+        sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    )
 
 
 def groups_of(nodes, links) -> dict[int, frozenset]:
@@ -81,7 +85,9 @@ def test_links_connect_what_all_pairs_would(spark, as_on_a_cluster, largest_buck
 
 def edited_copies() -> list[tuple]:
     words = prose(5, 900).split()
-    return [(100 + n, " ".join([*words[: n * 20], "edit", *words[n * 20 + 1 :]])) for n in range(40)]
+    return [
+        (100 + n, " ".join([*words[: n * 20], "edit", *words[n * 20 + 1 :]])) for n in range(40)
+    ]
 
 
 def test_groups_equal_those_of_all_pairs(spark, as_on_a_cluster):

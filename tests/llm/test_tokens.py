@@ -26,7 +26,9 @@ from tests.support import sessions
 from tests.support.comparison import final_plan, rows_of
 
 END = 2
-FRAGMENTS = [*" \n\t\r.,'▁\u00a0\u0301\u3000\x1caZéßİΣ1😀", "  ", "the", "'s", "<|endoftext|>", "<s>"]
+FRAGMENTS = [
+    *" \n\t\r.,'▁\u00a0\u0301\u3000\x1caZéßİΣ1😀", "  ", "the", "'s", "<|endoftext|>", "<s>"
+]
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -38,14 +40,18 @@ def words():
     return open_tokenizer("word_bpe_49k.json")
 
 
-@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+@pytest.fixture(
+    scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
+)
 def any_tokenizer(request):
     tokenizer = open_tokenizer(request.param)
     return tokenizer, pa.array(whole_tokens(tokenizer), pa.large_string())
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), max_size=5))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), max_size=5)
+)
 def test_word_by_word_equals_the_library(any_tokenizer, texts):
     tokenizer, proven = any_tokenizer
     expected = [tokenizer.library_ids(text) for text in texts]
@@ -89,7 +95,10 @@ def test_counts_of_odd_documents(spark):
     counted = with_token_counts(docs, tokenizer)
     assert set(counted.columns) == {*docs.columns, "n_bytes"}
     assert rows_of(counted, "doc_id", "n_bytes", "n_tokens") == in_order(
-        [(n, len((t or "").encode()), len(tokenizer.library_ids(t or ""))) for n, t in ODD_DOCUMENTS]
+        [
+            (n, len((t or "").encode()), len(tokenizer.library_ids(t or "")))
+            for n, t in ODD_DOCUMENTS
+        ]
     )
     assert with_token_counts(documents(spark, []), tokenizer).isEmpty()
 
@@ -99,7 +108,8 @@ def test_token_files_come_back_in_id_order(spark, words, tmp_path, rows):
     write_token_files(documents(spark, rows), str(tmp_path), words, END, shards=4)
     encoded = [(n, [*words.library_ids(text or ""), END]) for n, text in in_order(rows)]
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
-    assert rows_of(read_token_files(spark, str(tmp_path)), "start", "doc_id", "n_tokens", "ids") == [
+    stored = read_token_files(spark, str(tmp_path))
+    assert rows_of(stored, "start", "doc_id", "n_tokens", "ids") == [
         (start, n, len(ids), ids) for start, (n, ids) in zip(starts, encoded)
     ]
     with pytest.raises(AnalysisException, match="already exists"):
@@ -119,7 +129,9 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_metadata(spark, words
         scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
         return scan.metrics().apply("numOutputRows").value()
 
-    small_splits = {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.adaptive.enabled": "false"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "64k", "spark.sql.adaptive.enabled": "false"
+    }
     with sessions.settings(spark, small_splits):
         tasks = read_token_files(spark, str(tmp_path)).selectExpr("spark_partition_id()")
         assert tasks.distinct().count() > 2
@@ -134,7 +146,9 @@ def test_every_id_lies_in_exactly_one_place(spark, words, length, block_bytes):
     sequences = pack_sequences(documents(spark, rows), words, END, length, block_bytes=block_bytes)
     packed = sorted(sequences.toArrow().to_pylist(), key=lambda row: row["sequence_id"])
     assert [row["sequence_id"] for row in packed] == list(range(len(packed)))
-    assert {(len(unpacked(row["ids"])), row["n_tokens"]) for row in packed[:-1]} == {(length, length)}
+    assert {
+        (len(unpacked(row["ids"])), row["n_tokens"]) for row in packed[:-1]
+    } == {(length, length)}
 
     rebuilt = []
     for row in packed:

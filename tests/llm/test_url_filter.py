@@ -44,7 +44,9 @@ def test_hosts_paths_and_the_longest_rule(spark, no_templates):
     judged = with_url_verdicts(pages, no_templates, URL_RULES)
     found = rows_of(judged, "url", "host", "path", "rule", "verdict", "key", "shape")
     assert len(found) == 2 * len(cases)
-    assert {url: tuple(rest) for url, *rest in found} == {u: (*v, "own", "own") for u, v in cases.items()}
+    assert {url: tuple(rest) for url, *rest in found} == {
+        u: (*v, "own", "own") for u, v in cases.items()
+    }
     assert with_url_verdicts(crawl(spark, []), no_templates).isEmpty()
 
 
@@ -77,7 +79,9 @@ def test_templates_generalise_merge_and_reject(spark, as_on_a_cluster):
     assert purity == pytest.approx((9 + 2 * share) / (10 + 2))
 
 
-def test_judging_reads_no_column_that_is_not_asked_for(spark, as_on_a_cluster, sample_store, no_templates):
+def test_judging_reads_no_column_that_is_not_asked_for(
+    spark, as_on_a_cluster, sample_store, no_templates
+):
     judged = with_url_verdicts(spark.read.parquet(f"{sample_store}/pages.parquet"), no_templates)
     plan = final_plan(judged.select("page_id", "verdict"))
     assert "html" not in plan and "Python" not in plan
