@@ -6,6 +6,8 @@ where it finds labels and benchmark. All but the last return the documents' own
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.llm.decontamination import drop_contaminated, find_overlaps
@@ -14,6 +16,7 @@ from rentmart.llm.quality_classifier import keep_good_quality
 from rentmart.llm.quality_rules import keep_within_rules
 from rentmart.llm.simhash import drop_near_duplicates
 from rentmart.runtime.scratch import scratch_path, scratch_scope, stored_at
+from rentmart.runtime.session import open_session
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,15 +53,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training sequences of the folder's ``documents``.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The training sequences of the folder's ``documents``, kept in a new folder ``output``.
 
     Every stage is written as Parquet to the shared working space and read again by the next, so a
     lost executor never repeats an earlier stage. A stage's other files are freed when it ends.
+    Without ``output`` the sequences stay in the working space until the application ends.
     """
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        path = output if output and stage is pack else scratch_path(spark, name)
         with scratch_scope(spark):
             rows = stored_at(stage(spark, rows, sf_dir), path)
     return rows
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    run(open_session("corpus-pipeline"), options.corpus, options.output)
