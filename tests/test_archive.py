@@ -85,9 +85,8 @@ def test_archiving_verifies_and_an_extract_is_restored_as_csv(spark, tmp_path):
     root, rows = str(tmp_path / "archive"), [
         {"id": 1, "description": "a\nb", STAMP: MAY}, {"id": 2}
     ]
-    assert main(
-        ["archive", write_store(tmp_path / "first", apartment_types=rows), root], spark
-    ) == 0
+    store = write_store(tmp_path / "first", apartment_types=rows)
+    assert main(["archive", store, root], spark) == 0
     options = ["--table", TYPES.name, "--taken-at", str(MAY)]
     assert main(["restore", root, str(tmp_path), *options], spark) == 0
     restored = read_extract(spark, str(tmp_path / stamped_name(MAY, TYPES.file_stem)), TYPES)
