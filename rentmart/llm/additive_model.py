@@ -1,7 +1,7 @@
 """A generalised additive model with pairwise interactions, as lookup tables over binned features.
 
 The log-odds of a row are an intercept plus one cell of each table. Tables are learnt by cyclic
-boosting: round after round, each in turn gets a small step of a shallow tree fitted to what is
+boosting: cycle after cycle, each in turn gets a small step of a shallow tree fitted to what is
 still unexplained. Pairs are chosen and boosted after the single features (Lou et al., "Accurate
 Intelligible Models with Pairwise Interactions", 2013).
 """
@@ -50,7 +50,7 @@ class AdditiveModel:
 
 
 def fit_additive_model(
-    matrix: np.ndarray, labels: np.ndarray, pairs: int = 6, rounds: int = 200, step: float = 0.05
+    matrix: np.ndarray, labels: np.ndarray, pairs: int = 6, cycles: int = 200, step: float = 0.05
 ) -> AdditiveModel:
     """Fit 0/1 labels. One row in eight only tells when to stop. No rows give a chance of 0.5."""
     model = AdditiveModel(float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))), [])
@@ -58,12 +58,12 @@ def fit_additive_model(
         return model
     columns = range(matrix.shape[1])
     fine, coarse = ([_edges(matrix[:, f], bins) for f in columns] for bins in (_BINS, _PAIR_BINS))
-    _boost(model, [_blank_term((f,), fine) for f in columns], matrix, labels, rounds, step)
+    _boost(model, [_blank_term((f,), fine) for f in columns], matrix, labels, cycles, step)
 
     chances = model.probabilities(matrix)
     candidates = [_blank_term(pair, coarse) for pair in combinations(columns, 2)]
     candidates.sort(key=lambda term: -_shallow_tree(term, term.cells(matrix), labels, chances)[1])
-    _boost(model, candidates[:pairs], matrix, labels, rounds, step)
+    _boost(model, candidates[:pairs], matrix, labels, cycles, step)
     return model
 
 
@@ -90,7 +90,7 @@ def _boost(
     terms: list[Term],
     matrix: np.ndarray,
     labels: np.ndarray,
-    rounds: int,
+    cycles: int,
     step: float,
 ) -> None:
     """Add the terms to the model, and fill their tables until the validation loss stops falling."""
@@ -101,7 +101,7 @@ def _boost(
     cells = [term.cells(matrix) for term in terms]
     model.terms += terms
     losses = []
-    for _ in range(rounds):
+    for _ in range(cycles):
         for term, own_cells in zip(terms, cells):
             change = step * _shallow_tree(term, own_cells, labels, _sigmoid(log_odds))[0]
             term.table += change
