@@ -30,19 +30,19 @@ from rentmart.runtime.shipping import ship_package
 LONGEST_RECORD_BYTES = 256 * 1024**2
 
 _NEVER_CLOSED = "a quote is never closed in "
-_QUOTED = '(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED}"?)?+[^,\r\n]*+'
+_QUOTED = '(?:[^"]+|"")*+'
+_CELL = rf'(?:"{_QUOTED}"?)?+[^,\r\n]*'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_ENDS_IN_QUOTES = rf'^(?:{_CELL}[,\r\n])*+"{_QUOTED}\z'
 _QUOTED_CELL = f'(?s)^"({_QUOTED})"?(.*)'
+# Nothing but plain text, quotes in the middle of a cell, and quotes that are closed again.
+_BALANCED = rf'^(?:[^"]+|(?<=[^,\r\n])"|"{_QUOTED}")*+\z'
 
 # Whether a line ends inside quotes if it begins outside them, and if it begins inside.
-_OPENS = f"""contains(line, '"') AND line RLIKE r'{_ENDS_IN_QUOTES}' AS opens"""
-_STAYS = f"""NOT contains(line, '"') OR concat('"', line) RLIKE r'{_ENDS_IN_QUOTES}' AS stays"""
+_OPENS = f"""contains(line, '"') AND line NOT RLIKE r'{_BALANCED}' AS opens"""
+_STAYS = f"""NOT contains(line, '"') OR concat('"', line) NOT RLIKE r'{_BALANCED}' AS stays"""
 _RECORDS = rf"""CASE
-    WHEN is_open OR contains(rtrim('\r\n', text), '\r') OR contains(rtrim('\r\n', text), '\n')
-    THEN regexp_extract_all(text, r'{_RECORD}', 0)
-    WHEN rtrim('\r\n', text) != '' THEN array(rtrim('\r\n', text))
+    WHEN contains(text, '\r') OR contains(text, '\n') THEN regexp_extract_all(text, r'{_RECORD}', 0)
+    WHEN text != '' THEN array(text)
 END"""
 _CELLS = f"""IF(
     contains(record, '"'),
@@ -78,15 +78,18 @@ def read_records(
         "_metadata.file_block_length < _metadata.file_size AS is_split",
         f"concat(value, char({ord(separator)})) AS line",
     )
+    # This has one row per split, as Spark's own list of them has, so it is safe to broadcast.
     splits = _split_states(lines)
     whole = _runs_of_lines(lines.join(F.broadcast(splits), _SPLIT, "left")).where("NOT is_piece")
     crossed = F.broadcast(splits.where("begins_inside OR ends_inside"))
     pieces = _runs_of_lines(lines.join(crossed, _SPLIT)).where("is_piece")
-    text = "text" if is_terminated else "IF(is_open, substr(text, 1, length(text) - 1), text)"
+    # Quotes that the file's end closes keep the last line end, if the file really has one.
+    line_end = r"IF(substr(text, -2) = CAST('\r\n' AS binary), 2, 1)"
+    text = f"substr(text, 1, length(text) - IF(is_open, {int(not is_terminated)}, {line_end}))"
     return (
         whole.drop("continues", "is_piece")
         .unionByName(_rejoined(pieces))
-        .withColumn("text", F.expr(f"CAST({text} AS string)"))
+        .withColumn("text", F.expr(text).cast("string"))
         .selectExpr("file", "split_start", "run", f"posexplode({_RECORDS}) AS (number, record)")
         .where("split_start + run + number > 0")
         # As the output of a generator, the cells are not parsed again for each filter on them.
