@@ -18,9 +18,9 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """What ties a finding to its document, even if the id is null or on two different texts."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
-    )
+    # With the very type that it has once stored, a join on it can reuse an earlier shuffle.
+    key = F.struct("doc_id", F.xxhash64(whole_text()))
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def free_name(rows: DataFrame, name: str) -> str:

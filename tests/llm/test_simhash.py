@@ -13,7 +13,7 @@ from rentmart.llm.covering import covering_masks, spanning_links
 from rentmart.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from rentmart.operators.frames import literal_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, prose
-from tests.support.comparison import final_plan, rows_of
+from tests.support.comparison import final_plan, rows_of, shuffled_bytes
 
 
 def signed(bits: int) -> int:
@@ -105,3 +105,8 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert [n for (n,) in rows_of(kept, "doc_id")] == [None, -(2**63), 1, 4, 5, 6, 7, 8, 9, 9]
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_dropping_shuffles_the_texts_once(spark, as_on_a_cluster):
+    docs = spark.range(50).selectExpr("id AS doc_id", "repeat(md5(string(id)), 1000) AS text")
+    assert 1 < shuffled_bytes(drop_near_duplicates(docs)) / (50 * 32_000) < 1.2
