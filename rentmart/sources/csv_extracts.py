@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -154,11 +155,12 @@ def judged_records(
 
 def layout_records(spark: SparkSession, layout: Layout) -> DataFrame:
     """What ``read_records`` gives for the files of one layout."""
-    terminated = [path for path in layout.files if path not in layout.unterminated]
+    by_ending: dict[bool, dict[str, int]] = defaultdict(dict)
+    for path, size in layout.files.items():
+        by_ending[path not in layout.unterminated][path] = size
     return stacked(
-        read_records(spark, paths, layout.separator, is_terminated)
-        for paths, is_terminated in ((terminated, True), (sorted(layout.unterminated), False))
-        if paths
+        read_records(spark, files, layout.separator, is_terminated)
+        for is_terminated, files in by_ending.items()
     )
 
 
@@ -166,8 +168,7 @@ def cell_sql(layout: Layout, column: Field) -> str:
     """A column's text among the ``cells`` of a record; null if it is empty or not there."""
     if column not in layout.fields:
         return "CAST(NULL AS string)"
-    cell = f"get(cells, {layout.fields.index(column)})"
-    return f"IF({cell} = '', NULL, {cell})"
+    return f"get(cells, {layout.fields.index(column)})"
 
 
 @contextmanager

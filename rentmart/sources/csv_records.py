@@ -12,7 +12,7 @@ the pieces of records that cross from one split to the next are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -63,12 +63,12 @@ _RUN_SCHEMA = (
 
 
 def read_records(
-    spark: SparkSession, files: Sequence[str], separator: str = "\n", is_terminated: bool = True
+    spark: SparkSession, files: Mapping[str, int], separator: str = "\n", is_terminated: bool = True
 ) -> DataFrame:
     """The ``file``, ``place``, text (``record``) and ``cells`` of every record but the headers.
 
-    ``place`` orders the records of a file. ``separator``, LF or CR, is where splits may be cut, and
-    ``is_terminated`` says whether the files end in it.
+    An empty cell is null, and ``place`` orders the records of a file. ``files`` have their sizes.
+    Splits may be cut at ``separator``, LF or CR; ``is_terminated`` says if the files end in it.
     """
     ship_package(spark)
     lines = spark.read.text(list(files), lineSep=separator).selectExpr(
@@ -78,18 +78,15 @@ def read_records(
         "_metadata.file_block_length < _metadata.file_size AS is_split",
         f"concat(value, char({ord(separator)})) AS line",
     )
-    # This has one row per split, as Spark's own list of them has, so it is safe to broadcast.
-    splits = _split_states(lines)
-    whole = _runs_of_lines(lines.join(F.broadcast(splits), _SPLIT, "left")).where("NOT is_piece")
-    crossed = F.broadcast(splits.where("begins_inside OR ends_inside"))
-    pieces = _runs_of_lines(lines.join(crossed, _SPLIT)).where("is_piece")
+    if max(files.values()) > _smallest_split(spark):
+        runs = _runs_across_splits(lines)
+    else:
+        runs = _runs_of_lines(lines.selectExpr("*", "CAST(NULL AS boolean) AS begins_inside"))
     # Quotes that the file's end closes keep the last line end, if the file really has one.
     line_end = r"IF(substr(text, -2) = CAST('\r\n' AS binary), 2, 1)"
     text = f"substr(text, 1, length(text) - IF(is_open, {int(not is_terminated)}, {line_end}))"
     return (
-        whole.drop("continues", "is_piece")
-        .unionByName(_rejoined(pieces))
-        .withColumn("text", F.expr(text).cast("string"))
+        runs.withColumn("text", F.expr(text).cast("string"))
         .selectExpr("file", "split_start", "run", f"posexplode({_RECORDS}) AS (number, record)")
         .where("split_start + run + number > 0")
         # As the output of a generator, the cells are not parsed again for each filter on them.
@@ -97,11 +94,26 @@ def read_records(
             "file",
             "struct(split_start, run, number) AS place",
             "record",
-            f"explode(array({_CELLS})) AS cells",
+            f"explode(array(transform({_CELLS}, cell -> IF(cell = '', NULL, cell)))) AS cells",
         )
     )
 
 
+def _smallest_split(spark: SparkSession) -> int:
+    """Spark cuts no file of this size or less, so for those the first scan would find nothing."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+
+
+def _runs_across_splits(lines: DataFrame) -> DataFrame:
+    # This has one row per split, as Spark's own list of them has, so it is safe to broadcast.
+    splits = _split_states(lines)
+    whole = _runs_of_lines(lines.join(F.broadcast(splits), _SPLIT, "left")).where("NOT is_piece")
+    crossed = F.broadcast(splits.where("begins_inside OR ends_inside"))
+    pieces = _runs_of_lines(lines.join(crossed, _SPLIT)).where("is_piece")
+    return whole.drop("continues", "is_piece").unionByName(_rejoined(pieces))
+
+
 def _split_states(lines: DataFrame) -> DataFrame:
     """Whether each split of the files that have several ``begins_inside`` and ``ends_inside``.
 

@@ -57,4 +57,4 @@ def test_a_split_file(spark, tmp_path):
     path = tmp_path / "large.csv"
     path.write_text("".join(f'{place},"on\nthree\nlines"\n' for place in range(500)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert_survives_a_loss(read_records(spark, [str(path)]))
+        assert_survives_a_loss(read_records(spark, {str(path): path.stat().st_size}))
