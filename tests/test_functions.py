@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rentmart.catalog import Kind
 from rentmart.functions.cells import parsed
-from rentmart.functions.identifiers import email_key, fingerprint, phone_key, salted_hash
+from rentmart.functions.identifiers import digest, email_key, phone_key, salted_hash
 from rentmart.functions.payloads import payload_bytes, text_pieces
 from rentmart.functions.text import folded, folded_code
 from rentmart.operators.frames import literal_rows
@@ -77,14 +77,14 @@ def test_forms_in_which_text_is_compared(spark, form, expected):
 
 
 def test_hash_covers_the_salt_and_the_folded_value(spark):
-    digest = hashlib.sha256("pepperzoë".encode()).hexdigest()
-    expected = {" ZOË": digest, "zoë": digest, " ": None}
+    hashed = hashlib.sha256("pepperzoë".encode()).hexdigest()
+    expected = {" ZOË": hashed, "zoë": hashed, " ": None}
     assert applied(spark, salted_hash("cell", F.lit("pepper")), expected) == expected
 
 
-def test_fingerprint_notices_text_that_moves_between_cells(spark):
+def test_digest_notices_text_that_moves_between_cells(spark):
     rows = [("ab", ""), ("a", "b"), ("", "ab"), ("ab", None), (None, "ab"), (None, None), ("", "")]
-    prints = literal_rows(spark, rows, "a string, b string").select(fingerprint(["a", "b"]))
+    prints = literal_rows(spark, rows, "a string, b string").select(digest(["a", "b"]))
     assert prints.distinct().count() == len(rows)
 
 
