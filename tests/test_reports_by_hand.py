@@ -280,6 +280,58 @@ def test_leading_zeros_tell_meters_apart(report):
     assert report("shared_meters", apartments=units) == [("electricity", "m1", 2, 1, [1, 2])]
 
 
+def test_moving_in_on_the_last_day_overlaps_by_one_day(report):
+    periods = [("2025-04-01", "2025-05-01"), ("2025-05-01", None), ("2025-06-01", "TBD")]
+    tenants = rows("apartmentid tenancyfrom tenancyto", *((9, *period) for period in periods))
+    assert report("tenancy_overlaps", tenants=tenants) == [
+        (1, 2, 9, MAY_1, MAY_1, 1),
+        (2, 3, 9, JUNE_1, None, None),
+    ]
+
+
+def test_a_lost_zero_is_a_mismatch_but_another_case_is_not(report):
+    copies = rows("apartmentid apartmentno", (1, "7a"), (1, " 07A"), (1, " "), (2, "x"))
+    units = rows("apartmentnumber", ("07a",))
+    found = report("invoice_copy_mismatches", invoices=copies, apartments=units)
+    assert found == [(1, "apartmentno", "7a", "07a")]
+
+
+def test_no_table_multiplies_another_in_the_account_summary(report):
+    books = {
+        **invoices((1, None, "10"), (1, None, "20")),
+        **receipts((1, "2025-05-01", "4"), (1, None, "?")),
+        "utility_bills": rows("tenantid water garbage", (1, "1"), (1, "?", "2")),
+        "tenancy_documents": rows("tenantid", (1,), (1,), (9,)),
+    }
+    assert report("tenant_account_summary", tenants=[{"id": 1}, {"id": 2}], **books) == [
+        (1, 2, 30, 2, 4, datetime(2025, 5, 1), 26, 3, None, 2),
+        (2, 0, 0, 0, 0, None, 0, 0, None, 0),
+    ]
+
+
+def test_exactly_three_times_the_usual_water_is_no_leak(report):
+    bills = rows("tenantid water", *((1, amount) for amount in ("10", "10", "99", "30", "61")))
+    assert report("water_bill_outliers", utility_bills=bills) == [(5, 1, 61, 20.0, 3.05)]
+
+
+def test_of_two_equally_near_lines_the_earlier_is_suggested(report):
+    times = {"A1": "2025-06-03", "B1": "2025-06-01", "C1": "2025-06-03 00:00:01"}
+    usual = {"tenantid": 1, "amount": "5", "transactiontype": "Payment"}
+    lines = [{"mpesaid": code, "transactiondate": at, **usual} for code, at in times.items()]
+    columns = "tenancyid transactiondate receiptamount paymentmode"
+    entered = rows(columns, *((who, "2025-06-02", "5.00", "Mobile money") for who in (1, None)))
+    assert report("unreferenced_receipt_match", mpesa_statements=lines, receipts=entered) == [
+        (1, "B1", datetime(2025, 6, 1), 2),
+        (2, None, None, 0),
+    ]
+
+
+def test_a_selection_point_on_a_border_hits_the_earlier_receipt(report):
+    entered = rows("receiptamount", ("250000",), ("0.01",), ("-5",), ("999999.99",))
+    sample = report("receipt_audit_sample", receipts=entered)
+    assert sample == [(1, 250_000, 250_000, 1), (4, Decimal("999999.99"), 1_250_000, 2)]
+
+
 def test_unreadable_tenancy_dates_are_null_and_listed(spark, tmp_path, warehouse):
     tenants = rows("tenancyfrom tenancyto", (" 2025-04-01T08:00:00", "2025-02-30")) * 2
     loaded = dim_tenants_load(spark, write_store(tmp_path, tenants=tenants), warehouse)
