@@ -135,8 +135,8 @@ def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     pages = read_table(spark, corpus, "pages")
     has_unwanted_word = F.col("url").rlike(f"(?i)(?<![a-z])({'|'.join(UNWANTED_WORDS)})(?![a-z])")
     is_noisy = F.regexp_count("html", F.lit("[!#$%*]{2,}")) > F.octet_length("html") / 200
-    templates = learn_templates(pages, has_unwanted_word | is_noisy)
-    return with_url_verdicts(pages, templates, URL_RULES).select(
+    tree = learn_templates(pages, has_unwanted_word | is_noisy)
+    return with_url_verdicts(pages, tree, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "template", "purity"
     )
 

@@ -3,13 +3,14 @@
 The tree grows one level of the path at a time. Segments that look like numbers or keys, or that
 are rare, become wildcards. Branches whose share of unwanted pages cannot be told from that of
 their siblings are merged. A template is rejected if its labelled URLs, smoothed towards those of
-all hosts, are mostly unwanted. All of it is built-in aggregates and joins over counts per path,
-salted where one host or branch holds much of the crawl.
+all hosts, are mostly unwanted. A URL is judged by walking down the tree, so the wildcards also
+catch paths that were not in the crawl. All of it is built-in aggregates and joins over distinct
+paths, salted where one host or branch holds much of the crawl.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -27,6 +28,7 @@ RARE, ALIKE, DEEPER = "*", "{alike}", "**"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _KEY_LIKE = "(?<![0-9A-Za-z])(?=[A-Fa-f-]{0,32}[0-9])[0-9A-Fa-f][0-9A-Fa-f-]{15,}+"
 _COUNTS = ("urls", "labelled", "unwanted")
+_NODE = ["host", "template"]
 
 
 @dataclass(frozen=True)
@@ -60,63 +62,73 @@ class TreeSettings:
     levels: int = 6
 
 
+@dataclass(frozen=True)
+class TemplateTree:
+    """The trees of all hosts as stored tables. A node is a ``host`` and a ``template`` of path."""
+
+    settings: TreeSettings
+    # Per level, the ``name`` of the child that a ``segment`` leads to. Any other leads to ``RARE``.
+    branches: Sequence[DataFrame]
+    # The nodes at which paths end, with their ``purity`` and whether they are ``rejected``.
+    leaves: DataFrame
+
+
 def learn_templates(
     pages: DataFrame, unwanted: Column, settings: TreeSettings = TreeSettings()
-) -> DataFrame:
-    """The ``template``, its ``purity`` and ``rejected``, for each ``host`` and ``shape`` of path.
+) -> TemplateTree:
+    """Grow the tree of every host from the ``url`` of all pages.
 
     ``unwanted`` labels a row of ``pages`` true or false, or leaves it unlabelled with null. Every
     row counts, repeated or not. A template without any label is never rejected.
     """
-    host, path = host_and_path(F.col("url"))
-    shapes = pages.select(
-        host.alias("host"), _shape(path, settings).alias("shape"), unwanted.alias("label")
-    )
-    shapes = shapes.groupBy("host", "shape").agg(
+    labels = pages.select(*_host_and_shape(settings), unwanted.alias("label"))
+    shapes = labels.groupBy("host", "shape").agg(
         F.count("*").alias("urls"),
         F.count("label").alias("labelled"),
         F.count_if("label").alias("unwanted"),
     )
-    growing = materialize(shapes.withColumn("template", F.lit("")), "path-shapes")
-    depth = F.size(F.split("shape", "/")) - 1
+    shapes = materialize(shapes, "path-shapes")
     overall_share = F.zeroifnull(F.try_divide(F.sum("unwanted"), F.sum("labelled")))
-    deepest, share = growing.agg(F.zeroifnull(F.max(depth)), overall_share).first()
-    grown = [growing.where(depth == 0)]
-    for level in range(1, deepest + 1):
-        growing = materialize(_extended(growing.where(depth >= level), level, settings), "level")
-        grown.append(growing.where(depth == level))
+    deepest, share = shapes.agg(F.zeroifnull(F.max(_depth())), overall_share).first()
+    branches = []
+
+    def grow(arrived: DataFrame, level: int) -> DataFrame:
+        branches.append(_named_branches(arrived, settings))
+        return branches[level]
 
-    leaves, template = stacked(grown), ["host", "template"]
     labelled, weight = F.sum("labelled"), settings.smoothing
     purity = F.try_divide(F.sum("unwanted") + weight * share, labelled + weight)
     is_rejected = (labelled > 0) & (purity >= settings.least_purity)
-    judged = leaves.groupBy(*template).agg(purity.alias("purity"), is_rejected.alias("rejected"))
-    by_shape = lookup(leaves.drop(*_COUNTS), judged, template, spread_by="shape")
-    return materialize(by_shape, "templates")
+    by_leaf = _walk(shapes, deepest, grow).groupBy(*_NODE)
+    leaves = by_leaf.agg(purity.alias("purity"), is_rejected.alias("rejected"))
+    return TemplateTree(settings, branches, materialize(leaves, "templates"))
 
 
 def with_url_verdicts(
-    pages: DataFrame,
-    templates: DataFrame,
-    rules: Sequence[UrlRule] = (),
-    settings: TreeSettings = TreeSettings(),
+    pages: DataFrame, tree: TemplateTree, rules: Sequence[UrlRule] = ()
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` for each ``url``.
 
-    ``page_id`` only serves to spread the copies of one URL over tasks.
+    The pages need not be those that the tree was learnt from. ``page_id`` only serves to spread the
+    copies of one URL over tasks.
 
     The longest rule that fits decides, of equally long ones the first. Otherwise a URL is blocked
-    if its template is rejected, and allowed if not or if its shape was never seen. A null URL, or
-    one without ``://``, has an empty host and path. URLs of any length are read whole and repeated
-    rows are all returned. Columns with the added names are replaced, and no rows give no rows.
+    if its template is rejected, and allowed if not or if its host has no such template. A null URL,
+    or one without ``://``, has an empty host and path. URLs of any length are read whole, repeated
+    rows are all returned, columns with the added names are replaced, and no rows give no rows.
     """
-    host, path = host_and_path(F.col("url"))
+    shapes = materialize(pages.select(*_host_and_shape(tree.settings)).distinct(), "path-shapes")
+    reached = _walk(shapes, len(tree.branches), lambda _, level: tree.branches[level])
     key, found = free_name(pages, "key"), free_name(pages, "found")
-    judgement = F.struct("template", "purity", "rejected").alias(found)
-    by_key = templates.select(F.concat("host", "shape").alias(key), judgement)
-    located = pages.withColumns({"host": host, "path": path})
+    by_key = lookup(reached, tree.leaves, _NODE, spread_by="shape", how="inner").select(
+        F.concat("host", "shape").alias(key),
+        F.struct("template", "purity", "rejected").alias(found),
+    )
+    by_key = materialize(by_key, "judged-shapes")
+
+    located = pages.withColumns(dict(zip(("host", "path"), host_and_path(F.col("url")))))
     host, path = F.col("host"), F.col("path")
-    keyed = located.withColumn(key, F.concat(host, _shape(path, settings)))
+    keyed = located.withColumn(key, F.concat(host, _shape(path, tree.settings)))
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
     names = [F.when(rule.fits(host, path), rule.name) for rule in longest_first]
@@ -147,25 +159,48 @@ def _shape(path: Column, settings: TreeSettings) -> Column:
     return F.regexp_replace(F.regexp_replace(shallow, _KEY_LIKE, "{key}"), "[0-9]+", "{n}")
 
 
-def _extended(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """The shapes with one more segment, as it is or as a wildcard, added to their templates."""
-    parent = ["host", "template"]
-    shapes = shapes.withColumn("segment", F.split("shape", "/")[level])
-    branches = shapes.groupBy(*parent, "segment").agg(*(F.sum(n).alias(n) for n in _COUNTS))
+def _host_and_shape(settings: TreeSettings) -> tuple[Column, Column]:
+    host, path = host_and_path(F.col("url"))
+    return host.alias("host"), _shape(path, settings).alias("shape")
+
+
+def _depth() -> Column:
+    return F.size(F.split("shape", "/")) - 1
+
+
+def _walk(
+    shapes: DataFrame, levels: int, branches_at: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """The shapes of at most ``levels`` segments, each with the ``template`` that it leads to.
+
+    ``branches_at`` is given the shapes that go on at a level, counted from 0, each with its node
+    and its next ``segment``.
+    """
+    walking = shapes.withColumn("template", F.lit(""))
+    ended = [walking.where(_depth() == 0)]
+    child = F.concat("template", F.lit("/"), F.coalesce("name", F.lit(RARE)))
+    for level in range(levels):
+        segment = F.get(F.split("shape", "/"), level + 1)
+        arrived = walking.where(_depth() > level).withColumn("segment", segment)
+        named = lookup(arrived, branches_at(arrived, level), [*_NODE, "segment"], spread_by="shape")
+        walking = materialize(named.withColumn("template", child).drop("segment", "name"), "level")
+        ended.append(walking.where(_depth() == level + 1))
+    return stacked(ended)
+
+
+def _named_branches(arrived: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The frequent segments below each node, with their own ``name`` or that of a merged branch."""
+    branches = arrived.groupBy(*_NODE, "segment").agg(*(F.sum(n).alias(n) for n in _COUNTS))
     branches = materialize(branches.where(F.col("urls") >= settings.least_urls), "branches")
 
     is_tested = F.col("labelled") >= settings.least_labels
-    siblings = branches.where(is_tested).groupBy(*parent).agg(
+    siblings = branches.where(is_tested).groupBy(*_NODE).agg(
         F.count("*").alias("tested"), (F.sum("unwanted") / F.sum("labelled")).alias("share")
     )
     expected = F.col("labelled") * F.col("share")
     margin = settings.merge_within * F.sqrt(expected * (1 - F.col("share")))
     is_alike = is_tested & (F.col("tested") > 1) & (F.abs(F.col("unwanted") - expected) <= margin)
-    named = lookup(branches, siblings, parent, spread_by="segment").select(
-        *parent, "segment", F.when(is_alike, ALIKE).otherwise(F.col("segment")).alias("name")
-    )
-    return (
-        lookup(shapes, materialize(named, "branch-names"), [*parent, "segment"], spread_by="shape")
-        .withColumn("template", F.concat("template", F.lit("/"), F.coalesce("name", F.lit(RARE))))
-        .drop("segment", "name")
+    named = lookup(branches, siblings, _NODE, spread_by="segment").select(
+        *_NODE, "segment", F.when(is_alike, ALIKE).otherwise(F.col("segment")).alias("name")
     )
+    return materialize(named, "branch-names")

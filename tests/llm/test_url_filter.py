@@ -69,15 +69,28 @@ def test_templates_generalise_merge_and_reject(spark, as_on_a_cluster):
         ("", "allow"): [(None, False), ("http://d.test", None)],
     }
     pages = crawl(spark, [page for group in groups.values() for page in group])
-    templates = learn_templates(pages, F.col("label"), SHALLOW)
-    judged = rows_of(with_url_verdicts(pages, templates, (), SHALLOW), "url", "template", "verdict")
+    tree = learn_templates(pages, F.col("label"), SHALLOW)
+    judged = rows_of(with_url_verdicts(pages, tree), "url", "template", "verdict")
     expected = {url: outcome for outcome, group in groups.items() for url, _ in group}
     assert {url: tuple(outcome) for url, *outcome in judged} == expected
 
     share = 22 / 87
-    purity = templates.where("host = 'a.test' AND template = '/tag/*'").first().purity
+    purity = tree.leaves.where("host = 'a.test' AND template = '/tag/*'").first().purity
     assert purity == pytest.approx((9 + 2 * share) / (10 + 2))
 
+    next_crawl = {
+        "http://a.test/tag/never-seen": ("/tag/*", "block"),
+        "http://b.test/tag/never-seen": ("/tag/*", "allow"),
+        f"http://c.test/fr/{77:032x}/new/page": ("/{alike}/{key}/**", "block"),
+        "http://a.test/tag/never-seen/deeper": (None, "allow"),
+        "http://a.test/other/never-seen": (None, "allow"),
+        "http://c.test/": (None, "allow"),
+        "http://new.test/tag/aa": (None, "allow"),
+    }
+    judged = with_url_verdicts(crawl(spark, [(url, None) for url in next_crawl]), tree)
+    found = rows_of(judged, "url", "template", "verdict")
+    assert {url: tuple(outcome) for url, *outcome in found} == next_crawl
+
 
 def test_judging_reads_no_column_that_is_not_asked_for(
     spark, as_on_a_cluster, sample_store, no_templates
