@@ -49,10 +49,10 @@ def find_overlaps(
     entry_bytes = F.octet_length(F.concat_ws(",", "phrase", "item_ids")) + _BYTES_PER_ENTRY
     size, shortest = windows.agg(F.sum(entry_bytes), F.min("length")).first()
     shares = math.ceil((size or 1) / broadcast_bytes)
-    anchor_words = min(shortest or 1, _ANCHOR_WORDS)
+    short_anchor = min(shortest or _ANCHOR_WORDS, _ANCHOR_WORDS)
     share_of = F.pmod(F.xxhash64("phrase"), F.lit(shares))
     hits = stacked(
-        materialize(_hits(docs, windows.where(share_of == share), anchor_words), "hits")
+        materialize(_hits(docs, windows.where(share_of == share), short_anchor), "hits")
         for share in range(shares)
     )
     return materialize(_by_document(hits), "overlaps")
@@ -134,23 +134,38 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _hits(docs: DataFrame, windows: DataFrame, anchor_words: int) -> DataFrame:
-    """Every occurrence of a window.
+def _anchor(first: Column, count: int) -> Column:
+    return F.xxhash64(*_words_from(first, count))
 
-    A hash of the few words at a place tells whether any window starts like that, and how long it
-    is. Only such places are spelt out and verified against the windows' own words.
+
+def _candidates(docs: DataFrame, windows: DataFrame, short_anchor: int) -> DataFrame:
+    """The places in documents that start like a window, each with that window's ``length``.
+
+    A window's *anchor* is a hash of its first few words. Windows that have fewer are anchored by
+    ``short_anchor`` words, so that an item of one word does not make the others match everywhere.
     """
+    own_anchor = F.when(F.col("length") < _ANCHOR_WORDS, _anchor(F.lit(1), short_anchor))
     anchors = (
         windows.select(F.split("phrase", " ").alias("words"), "length")
-        .select(F.xxhash64(*_words_from(F.lit(1), anchor_words)).alias("anchor"), "length")
+        .select(own_anchor.otherwise(_anchor(F.lit(1), _ANCHOR_WORDS)).alias("anchor"), "length")
         .distinct()
     )
+    probe = _anchor(F.col("first"), _ANCHOR_WORDS)
+    if short_anchor < _ANCHOR_WORDS:
+        probe = F.explode(F.array(probe, _anchor(F.col("first"), short_anchor)))
     # Passing key and words through a generator has them computed once per document, not per place.
     return (
         docs.select(F.inline(F.array(F.struct(document_key().alias("key"), _words()))))
-        .select("*", _places(F.size("words") - anchor_words + 1))
-        .withColumn("anchor", F.xxhash64(*_words_from(F.col("first"), anchor_words)))
+        .select("*", _places(F.size("words") - short_anchor + 1))
+        .withColumn("anchor", probe)
         .join(F.broadcast(anchors), "anchor")
+    )
+
+
+def _hits(docs: DataFrame, windows: DataFrame, short_anchor: int) -> DataFrame:
+    """Every occurrence of a window, once or twice: the candidates that have the window's words."""
+    return (
+        _candidates(docs, windows, short_anchor)
         .withColumn("phrase", F.concat_ws(" ", F.slice("words", F.col("first"), F.col("length"))))
         .join(F.broadcast(windows), ["phrase", "length"])
         .selectExpr(

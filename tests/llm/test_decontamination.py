@@ -10,6 +10,9 @@ import pytest
 
 from rentmart.llm.decontamination import (
     BROADCAST_BYTES,
+    WINDOW_WORDS,
+    _candidates,
+    _windows,
     drop_contaminated,
     find_overlaps,
     remove_spans,
@@ -68,6 +71,12 @@ def test_hits_equal_a_plain_search(spark, as_on_a_cluster, broadcast_bytes):
     assert rows_of(result, "doc_id", *added) == contamination(rows, items)
 
 
+def test_an_item_of_one_word_does_not_widen_the_search_for_the_others(spark):
+    windows = _windows(benchmark(spark, [(1, "the rest of this item"), (2, "leak")]), WINDOW_WORDS)
+    docs = documents(spark, [(1, "the end " * 500 + "the rest of this leak")])
+    assert set(rows_of(_candidates(docs, windows, 1), "first", "length")) == {(1001, 5), (1005, 1)}
+
+
 def test_a_twentieth_of_the_words_is_enough(spark):
     rows = [(1, "Leak " + "x " * 19), (2, "Leak " + "x " * 20), (None, "LEAK!"), (3, None)]
     docs = documents(spark, rows)
