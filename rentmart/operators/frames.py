@@ -24,6 +24,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans with these rows. For a plain scan it is that of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def subtotals(
     cells: DataFrame, levels: Mapping[str, Sequence[str]], *aggregates: Column
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentmart.operators.frames import estimated_bytes
 from rentmart.runtime.session import shuffle_partitions
 
 ROWS_PER_SALT_SETTING = "spark.rentmart.rowsPerSalt"
@@ -138,9 +139,7 @@ def _salted(
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
-        return False
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return threshold >= 0 and estimated_bytes(rows) <= threshold
 
 
 def _has_key(keys: list[str]) -> Column:
