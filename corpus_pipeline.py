@@ -11,7 +11,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.llm.decontamination import drop_contaminated, find_overlaps
-from rentmart.llm.jobs import corpus_quality_model, read_table, training_sequences
+from rentmart.llm.jobs import corpus_quality_model, read_documents, read_table, training_sequences
 from rentmart.llm.quality_classifier import keep_good_quality
 from rentmart.llm.quality_rules import keep_within_rules
 from rentmart.llm.simhash import drop_near_duplicates
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     lost executor never repeats an earlier stage. A stage's other files are freed when it ends.
     Without ``output`` the sequences stay in the working space until the application ends.
     """
-    rows = read_table(spark, sf_dir, "documents")
+    rows = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         path = output if output and stage is pack else scratch_path(spark, name)
         with scratch_scope(spark):

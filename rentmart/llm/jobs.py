@@ -26,6 +26,7 @@ from rentmart.llm.token_counts import with_token_counts
 from rentmart.llm.token_files import read_token_files, write_token_files
 from rentmart.llm.tokenization import open_tokenizer
 from rentmart.llm.url_filter import ALLOW, BLOCK, UrlRule, learn_templates, with_url_verdicts
+from rentmart.operators.frames import estimated_bytes
 from rentmart.runtime.scratch import scratch_path
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
@@ -33,6 +34,8 @@ COUNTING_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
 CONTEXT_TOKENS = 4096
 HELD_OUT_ONE_IN = 5
+# The usual size of a Parquet row group, which is the least that a task can read.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -48,15 +51,26 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    return on_all_cores(read_table(spark, corpus, "documents"), "doc_id")
+
+
+def on_all_cores(table: DataFrame, key: str) -> DataFrame:
+    """The table, dealt out by ``key`` if it is one small file and would else be one task's work."""
+    if estimated_bytes(table) > ROW_GROUP_BYTES or len(table.inputFiles()) > 1:
+        return table
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def corpus_quality_model(spark: SparkSession, corpus: str) -> AdditiveModel:
     """The quality model, learnt from the labels of the documents that are not held out."""
     labels = read_table(spark, corpus, "labels").where(~_is_held_out())
-    return train_quality_model(read_table(spark, corpus, "documents"), labels)
+    return train_quality_model(read_documents(spark, corpus), labels)
 
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was held out."""
-    docs = read_table(spark, corpus, "documents")
+    docs = read_documents(spark, corpus)
     return with_quality_score(docs, corpus_quality_model(spark, corpus)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
@@ -67,7 +81,7 @@ def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and from which items."""
-    docs = read_table(spark, corpus, "documents")
+    docs = read_documents(spark, corpus)
     overlaps = find_overlaps(docs, read_table(spark, corpus, "benchmark"))
     return with_contamination(docs, overlaps).select(
         "doc_id",
@@ -82,7 +96,7 @@ def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, corpus: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and other furniture."""
     pages = read_table(spark, corpus, "pages")
-    return with_main_text(pages, train_block_labeller(pages)).select(
+    return with_main_text(on_all_cores(pages, "page_id"), train_block_labeller(pages)).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 
@@ -90,7 +104,7 @@ def page_main_texts(spark: SparkSession, corpus: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, and the rules that it breaks."""
     base_rules = F.lit([rule.name for rule in BASE_RULES])
-    return with_rule_verdicts(read_table(spark, corpus, "documents")).select(
+    return with_rule_verdicts(read_documents(spark, corpus)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -106,21 +120,21 @@ def quality_rule_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its near duplicates."""
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
-    groups = near_duplicate_groups(read_table(spark, corpus, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, corpus))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def token_file_contents(spark: SparkSession, corpus: str) -> DataFrame:
     """Write all documents as token files, and list what those hold for each when read back."""
     folder = scratch_path(spark, "token-files")
-    docs = read_table(spark, corpus, "documents")
+    docs = read_documents(spark, corpus)
     write_token_files(docs, folder, open_tokenizer(TRAINING_TOKENIZER), END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", _ids_crc32(spark))
 
 
 def document_token_counts(spark: SparkSession, corpus: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it exceeds the context."""
-    docs = read_table(spark, corpus, "documents")
+    docs = read_documents(spark, corpus)
     return with_token_counts(docs, open_tokenizer(COUNTING_TOKENIZER)).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     )
@@ -148,7 +162,7 @@ def training_sequences(docs: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
     """Pack all documents, and list each piece of a document as it lies in its sequence."""
-    pieces = document_pieces(training_sequences(read_table(spark, corpus, "documents")))
+    pieces = document_pieces(training_sequences(read_documents(spark, corpus)))
     crc32 = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", crc32, "doc_tokens", "sequence_id", "offset")
 

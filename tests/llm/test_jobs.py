@@ -18,7 +18,7 @@ from rentmart.llm.tokenization import open_tokenizer
 from tests.llm.test_decontamination import contamination
 from tests.llm.test_quality_rules import BASE_COUNTS, base_counts
 from tests.llm.test_simhash import plain_groups
-from tests.support.comparison import rows_of
+from tests.support.comparison import final_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,16 @@ def crc32(ids: list[int]) -> int:
     return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
 
 
+def test_only_a_corpus_of_one_file_is_dealt_out(spark, sample_store, docs, tmp_path):
+    dealt = jobs.read_documents(spark, sample_store)
+    assert rows_of(dealt, "doc_id", "text") == docs
+    tasks = dealt.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+    dealt.write.parquet(str(tmp_path / "documents.parquet"))
+    assert "Exchange" not in final_plan(jobs.read_documents(spark, str(tmp_path)))
+
+
 def test_quality_of_held_out_documents(spark, sample_store, table, docs):
     scored = rows_of(jobs.quality_scores(spark, sample_store))
     assert [row[:2] for row in scored] == [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n, _ in docs]
