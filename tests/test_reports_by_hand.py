@@ -350,3 +350,30 @@ def test_typed_tables_hold_the_values_and_the_rejects_the_rest(spark, tmp_path,
         ("2", "floorno", "1.0"),
         ("2", "monthlyrent", "1.005"),
     ]
+
+
+def test_a_curve_caps_overpayments_and_waits_for_its_last_day(report):
+    billed = invoices((1, "2025-04-01", "100"), (1, "2025-05-01", "100"))
+    paid = receipts(
+        (1, "2025-04-01 23:59:59", "25", 1), (1, "2025-05-01", "25", 1), (1, "2025-05-02", "80", 1)
+    )
+    assert report("collection_curves", **billed, **paid) == [
+        (APRIL_1, 1, 100, 0.25, 0.5, 1, 1),
+        (MAY_1, 1, 100, 0, 0, 0, None),
+    ]
+
+
+def test_a_refund_is_overdue_after_thirty_days(report):
+    exits = rows(
+        "tenancyid effectivedate netrefundable datepaid",
+        (1, "2025-05-31", "1"),
+        (1, "2025-05-30", "2"),
+        (1, "2025-07-01", "4"),
+        (1, "2025-01-01", "8", "2025-01-02"),
+        (1, "2025-01-01", "-16"),
+        (None, "2025-06-30", "32"),
+    )
+    assert report("deposit_refunds_due", **IN_BUILDING_7, exits=exits) == [
+        (None, 1, 32, 0, 0, 0),
+        (7, 2, 3, 1, 2, 31),
+    ]
