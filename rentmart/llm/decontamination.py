Stop matching a pattern for every word in decontamination

Symptom: benchmark_contamination (op2) took 400 CPU seconds per GB, nearly all of it in its two scans of the documents.
Evidence: On 0.51 GB the probe scan took 94 s of JVM CPU and the word count 103 s. Both ran one regex match per word, over a class of ranges that Java tries one after another for each character.
Fix: The translate that lowers letters now also blanks the gaps, so a plain split gives the words. The count matches 64 words at a time over a listed class. Words, hits, joins and broadcasts are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 725 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5839 -> 1116 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 75 -> 21 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 299 -> 176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -26,8 +26,11 @@ WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 BROADCAST_BYTES = 128 * 1024 * 1024
 
-_GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_GAP_CHARACTERS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+# Listed one by one: Java looks such a class up in a table, whereas it tries ranges in turn.
+_GAP = "".join(rf"\x{ord(character):02X}" for character in _GAP_CHARACTERS)
 _WORD = f"[^{_GAP}]+"
+_WORDS_PER_MATCH = 64
 _ANCHOR_WORDS = 4
 _BYTES_PER_ENTRY = 64
 
@@ -65,7 +68,7 @@ def with_contamination(
 
     A document is contaminated if at least ``percent`` of its words, and at least one, are hit.
     """
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
+    counted = docs.withColumn("n_words", _word_count().cast("long"))
     joined, found = _with_overlap(counted, overlaps)
     added = {
         "n_hit": F.zeroifnull(F.col(found)["n_hit"]),
@@ -106,8 +109,18 @@ def remove_spans(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+    # The pass that lowers letters also blanks the gaps, and a split at blanks needs no pattern.
+    blanks = " " * len(_GAP_CHARACTERS)
+    plain = F.translate(whole_text(), ascii_uppercase + _GAP_CHARACTERS, ascii_lowercase + blanks)
+    return F.array_remove(F.split(plain, " "), "").alias("words")
+
+
+def _word_count() -> Column:
+    """The number of words. Spark copies out every match, so they are matched many at a time."""
+    run = f"(?:{_WORD}[{_GAP}]*){{1,{_WORDS_PER_MATCH}}}+"
+    runs = F.regexp_extract_all(whole_text(), F.lit(run), 0)
+    in_last_run = F.regexp_count(F.try_element_at(runs, F.lit(-1)), F.lit(_WORD))
+    return F.zeroifnull((F.size(runs) - 1) * _WORDS_PER_MATCH + in_last_run)
 
 
 def _places(last: Column) -> Column:

@@ -7,6 +7,7 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentmart.llm.decontamination import (
     BROADCAST_BYTES,
@@ -20,7 +21,7 @@ from rentmart.llm.decontamination import (
 )
 from rentmart.operators.frames import literal_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, prose
-from tests.support.comparison import rows_of
+from tests.support.comparison import final_plan, rows_of
 
 
 def benchmark(spark, items):
@@ -77,6 +78,42 @@ def test_an_item_of_one_word_does_not_widen_the_search_for_the_others(spark):
     assert set(rows_of(_candidates(docs, windows, 1), "first", "length")) == {(1001, 5), (1005, 1)}
 
 
+def test_documents_are_probed_without_matching_a_pattern_per_word(spark):
+    windows = _windows(benchmark(spark, [(1, prose(1, 20))]), WINDOW_WORDS)
+    plan = final_plan(_candidates(documents(spark, [(1, prose(1, 20))]), windows, 4))
+    assert "translate" in plan
+    assert "regexp" not in plan
+
+
+def test_only_ascii_other_than_letters_and_digits_parts_words(spark):
+    characters = [*map(chr, range(0x180)), *"\u2003\u2028\u212a\ufffd日😀"]
+    rows = [(n, f"{c}Red{c}{c}green{c}") for n, c in enumerate(characters)]
+    rows += [(n, c) for n, c in enumerate(characters)]
+    items = [(1, "red green"), (2, "k"), (3, "i"), (4, "é")]
+    docs = documents(spark, rows)
+    result = with_contamination(docs, find_overlaps(docs, benchmark(spark, items)))
+    added = ("n_words", "n_hit", "item_ids", "contaminated")
+    assert rows_of(result, "doc_id", *added) == contamination(rows, items)
+
+
+def test_words_are_counted_at_every_length(spark):
+    edges = ("", " ", "?! ")
+    rows = [(n, edge + ", ".join(["wörd"] * n) + edge) for n in range(200) for edge in edges]
+    rows += ODD_DOCUMENTS
+    docs = documents(spark, rows)
+    result = with_contamination(docs, find_overlaps(docs, benchmark(spark, [])))
+    expected = [(doc_id, len(words_of(text))) for doc_id, text in rows]
+    assert rows_of(result, "doc_id", "n_words") == in_order(expected)
+
+
+def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character(spark):
+    # The corrupted text is made up for the test.
+    text = F.lit(b"Red\xff green \xc3 end").cast("string")
+    docs = documents(spark, [(1, None)]).withColumn("text", text)
+    overlaps = find_overlaps(docs, benchmark(spark, [(1, "red\ufffd green")]))
+    assert rows_of(with_contamination(docs, overlaps), "n_words", "n_hit") == [(4, 2)]
+
+
 def test_a_twentieth_of_the_words_is_enough(spark):
     rows = [(1, "Leak " + "x " * 19), (2, "Leak " + "x " * 20), (None, "LEAK!"), (3, None)]
     docs = documents(spark, rows)
