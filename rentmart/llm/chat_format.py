Look for chat markers only where one can begin

Symptom: Chat formatting with its read-back (formatted_conversation_digests, op10) took 517 CPU seconds per GB.
Evidence: On 0.05 GB, 22 of 23 s of JVM CPU lay in the stage that formats and parses. Escaping and unescaping tried all twelve markers at every character, and parsing tried the closing marker at every character.
Fix: The patterns test a marker's first character before anything else, and texts without such a character skip the replacement. Formatted text, parsed turns and digests are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 220 -> 152 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 788 -> 306 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 197 -> 161 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -9,7 +9,9 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import permutations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,15 +67,30 @@ class ChatTemplate:
 
         Text without markers stays as it is, its backslashes included.
         """
-        return F.regexp_replace(text, f"({self._marker_leads('')})", r"$1\\")
+        return self._replace_leads(text, "", r"$1\\")
 
     def unescape(self, text: Column) -> Column:
         """The exact inverse of ``escape``."""
-        leads = self._marker_leads(r"\\")
-        return F.regexp_replace(text, rf"({leads})\\", "$1")
+        return self._replace_leads(text, "\\", "$1")
+
+    @property
+    def _leads(self) -> list[str]:
+        """The characters that markers begin with."""
+        return sorted({marker[0] for marker in self.markers})
+
+    def _replace_leads(self, text: Column, then: str, replacement: str) -> Column:
+        """Replace the first character of each marker together with the ``then`` that follows it."""
+        after = re.escape(then)
+        replaced = F.regexp_replace(text, f"({self._marker_leads(after)}){after}", replacement)
+        has_lead = reduce(or_, (text.contains(lead + then) for lead in self._leads))
+        # Other texts are not decoded at all, unless they have broken bytes, which decoding mends.
+        return F.when(has_lead | ~F.is_valid_utf8(text), replaced).otherwise(text)
 
     def _marker_leads(self, then: str) -> str:
-        return "|".join(rf"{re.escape(m[0])}(?={then}\\*+{re.escape(m[1:])})" for m in self.markers)
+        """A pattern for the first character of a marker. Any other character costs it one test."""
+        leads = re.escape("".join(self._leads))
+        rests = (rf"(?<={re.escape(m[0])}){then}\\*+{re.escape(m[1:])}" for m in self.markers)
+        return f"[{leads}](?={'|'.join(rests)})"
 
 
 BRACKET_TEMPLATE = ChatTemplate(
@@ -141,8 +158,7 @@ def parse_turns(text: Column, template: ChatTemplate = BRACKET_TEMPLATE) -> Colu
     spelt_out, before_text, after_text = template.other_role
 
     def between(piece: Column, opening: str, closing: str) -> Column:
-        inside = F.substring_index(F.substring_index(piece, closing, 1), opening, -1)
-        return template.unescape(inside)
+        return F.substring_index(F.substring_index(piece, closing, 1), opening, -1)
 
     def turn(piece: Column) -> Column:
         def of(role: Column, opening: str, closing: str) -> Column:
@@ -152,14 +168,22 @@ def parse_turns(text: Column, template: ChatTemplate = BRACKET_TEMPLATE) -> Colu
             F.when(piece.startswith(role.opening), of(F.lit(name), role.opening, role.closing))
             for name, role in template.roles.items()
         )
-        other = of(between(piece, spelt_out, before_text), before_text, after_text)
-        return F.coalesce(*known, other)
+        other_role = template.unescape(between(piece, spelt_out, before_text))
+        return F.coalesce(*known, of(other_role, before_text, after_text))
+
+    def unescaped(turn: Column) -> Column:
+        return F.struct(turn["role"].alias("role"), template.unescape(turn["text"]).alias("text"))
 
     ends = [(role.opening, role.closing) for role in template.roles.values()]
-    whole_turn = "|".join(
-        ".*?".join(map(re.escape, pair)) for pair in [*ends, (spelt_out, after_text)]
-    )
-    return F.transform(F.regexp_extract_all(text, F.lit(f"(?s){whole_turn}"), 0), turn)
+    whole_turn = "|".join(_enclosed(*pair) for pair in [*ends, (spelt_out, after_text)])
+    turns = F.transform(F.regexp_extract_all(text, F.lit(whole_turn), 0), turn)
+    return F.transform(turns, unescaped)
+
+
+def _enclosed(opening: str, closing: str) -> str:
+    """A pattern from ``opening`` to the next ``closing``, tried only where that could begin."""
+    lead, rest = re.escape(closing[0]), re.escape(closing[1:])
+    return f"{re.escape(opening)}(?:[^{lead}]+|{lead}(?!{rest}))*+{lead}{rest}"
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:

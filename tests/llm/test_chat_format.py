@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
 from dataclasses import replace
 from random import Random
@@ -11,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentmart.llm.chat_audit import conversation_digests
-from rentmart.llm.chat_format import BRACKET_TEMPLATE, RoleFormat, format_conversations
+from rentmart.llm.chat_format import BRACKET_TEMPLATE, RoleFormat, format_conversations, parse_turns
 from rentmart.operators.frames import literal_rows
 from tests.llm.corpora import in_order
-from tests.support.comparison import rows_of
+from tests.support.comparison import final_plan, rows_of
 
 TRICKY = [*BRACKET_TEMPLATE.markers, *"\\\\[<>]/ \né😀$", "INST]", "s>", "[\\INST]", "<\\\\/s>"]
 
@@ -97,6 +98,50 @@ def test_another_template_can_put_the_end_marker_under_loss(spark):
     assert [segment["loss"] for segment in segments] == [False] * 5 + [True] * 2
 
 
+@pytest.mark.parametrize("marks", [("[USER]", "</u>"), ("^u.", "😀u"), ("-u", "&u")])
+def test_escaping_equals_a_search_for_each_marker_and_is_undone(spark, marks):
+    template = replace(BRACKET_TEMPLATE, roles={"user": RoleFormat(*marks)})
+    random = Random(7)
+    bits = [*"\\\\\\ é\n", *(bit for m in template.markers for bit in (m, m[0], m[1:]))]
+    texts = {"".join(random.choices(bits, k=random.randrange(7))) for _ in range(2_000)}
+    lead = "|".join(rf"{re.escape(m[0])}(?=\\*{re.escape(m[1:])})" for m in template.markers)
+    expected = [(None,) * 3, *((text, re.sub(lead, r"\g<0>\\", text), text) for text in texts)]
+    escaped = template.escape(F.col("text"))
+    result = literal_rows(spark, [row[:1] for row in expected], "text string").select(
+        "text", escaped.alias("escaped"), template.unescape(escaped).alias("undone")
+    )
+    assert rows_of(result) == in_order(expected)
+
+
+def test_a_turn_ends_at_its_first_closing_marker(spark):
+    cases = {
+        "<s>[INST][/INST[[/INST]b[/INST][ANSWER]</s>": [("user", "[/INST["), ("assistant", "")],
+        "[INST]never closed[ANSWER]1 <\n2</s>": [("assistant", "1 <\n2")],
+        r"[ROLE]<\s>[TEXT]<\\s>[/ROLE]": [("<s>", r"<\s>")],
+        "": [],
+    }
+    texts = literal_rows(spark, enumerate([*cases, None]), "n long, text string")
+    parsed = texts.orderBy("n").select(parse_turns(F.col("text"))).collect()
+    assert [turns for (turns,) in parsed] == [*cases.values(), None]
+
+
+def test_bytes_that_are_not_utf8_become_the_replacement_character(spark):
+    # The corrupted text is made up for the test.
+    text = F.lit(b"a\xffb").cast("string")
+    turns = turns_of(spark, [(1, 0, "assistant", None)]).withColumn("text", text)
+    formatted = format_conversations(turns)
+    assert rows_of(formatted, "text") == [("<s>[ANSWER]a\ufffdb</s>",)]
+    digests, mended = conversation_digests(formatted), [(1, 0, "assistant", "a\ufffdb")]
+    assert rows_of(digests, *digests.columns[:5]) == plain_digests(mended)
+
+
+def test_markers_are_only_sought_where_one_could_begin(spark):
+    formatted = format_conversations(turns_of(spark, [(1, 0, "user", "Hi")]))
+    plan = final_plan(conversation_digests(formatted))
+    assert plan.count("regexp_replace") == plan.count("THEN regexp_replace") > 0
+    assert ".*?" not in plan
+
+
 @pytest.mark.parametrize("beginning", ["", "<<s>", "[INST", "<\\s>"])
 def test_markers_that_could_not_be_told_apart_are_refused(beginning):
     with pytest.raises(ValueError, match="markers"):
