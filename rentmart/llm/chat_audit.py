Digest one-part conversations without Python

Symptom: The read-back of formatted conversations (formatted_conversation_digests, op10) sent the text of every conversation to Python workers.
Evidence: The plan had two MapInArrow steps and Python took 16 CPU seconds per GB, though only conversations in several parts need a digest that is fed piece by piece.
Fix: A conversation in one part now uses the built-in sha2 and length. Longer ones stream through Python as before. The digests are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 220 -> 152 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 788 -> 306 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 197 -> 161 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -31,6 +31,7 @@ def conversation_digests(
     ``turns_sha256`` covers role, line feed, text and line feed of each turn parsed from the text.
     ``loss_sha256`` covers the unescaped segments under the loss. A digest can only be taken in
     order, so the parts of a long conversation stream through one task, which holds none of them.
+    A conversation in one part is digested by built-in functions and never goes to Python.
     """
     turns = parse_turns(F.col("text"), template)
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
@@ -54,8 +55,16 @@ def conversation_digests(
             yield pa.RecordBatch.from_pylist(some, schema)
 
     long = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    short = parts.where("n_parts = 1")
-    return map_batches(short, digest, _SCHEMA).union(map_batches(long, digest, _SCHEMA))
+    short = parts.where("n_parts = 1").select(
+        "conv_id",
+        F.col("n_turns").cast("long"),
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.col("formatted_chars").cast("long"),
+        "fault",
+    )
+    return short.unionByName(map_batches(long, digest, _SCHEMA))
 
 
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:

@@ -142,6 +142,22 @@ def test_markers_are_only_sought_where_one_could_begin(spark):
     assert ".*?" not in plan
 
 
+def test_only_conversations_in_several_parts_are_digested_in_python(spark):
+    formatted = format_conversations(turns_of(spark, [(1, 0, "user", "Hi")]))
+    assert final_plan(conversation_digests(formatted)).count("MapInArrow") <= 1
+
+
+def test_digests_are_the_same_in_one_part_as_in_several(spark):
+    rows = [(None, None, None, None), (1, 0, "assistant", "é😀\x00</s>"), (2, 0, "user", "")] * 2
+    whole, in_parts = (
+        conversation_digests(format_conversations(turns_of(spark, rows), turns_per_part=size))
+        for size in (2, 1)
+    )
+    assert [kind for name, kind in whole.dtypes if kind != "string"] == ["bigint"] * 4
+    assert rows_of(whole) == rows_of(in_parts)
+    assert rows_of(whole, *whole.columns[:5]) == plain_digests(rows)
+
+
 @pytest.mark.parametrize("beginning", ["", "<<s>", "[INST", "<\\s>"])
 def test_markers_that_could_not_be_told_apart_are_refused(beginning):
     with pytest.raises(ValueError, match="markers"):
