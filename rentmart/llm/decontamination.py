Bound the memory of splitting a text into words

Symptom: Since benchmark_contamination (op2) splits texts at blanks, a huge text made mostly of gaps could exhaust a task's heap.
Evidence: A split holds an object for every blank. One such text ran a small heap out of memory, and passed on the same heap when matched word by word.
Fix: Only texts of up to 64 KiB are split. Longer ones are matched word by word, whole, and give the same words.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 725 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5839 -> 1116 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 75 -> 21 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 299 -> 176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -31,6 +31,8 @@ _GAP_CHARACTERS = "".join(chr(code) for code in range(128) if not chr(code).isal
 _GAP = "".join(rf"\x{ord(character):02X}" for character in _GAP_CHARACTERS)
 _WORD = f"[^{_GAP}]+"
 _WORDS_PER_MATCH = 64
+# A split holds an object for every blank, which up to this size of text is a few MB at most.
+_SPLIT_BYTES = 64 * 1024
 _ANCHOR_WORDS = 4
 _BYTES_PER_ENTRY = 64
 
@@ -112,7 +114,12 @@ def _words() -> Column:
     # The pass that lowers letters also blanks the gaps, and a split at blanks needs no pattern.
     blanks = " " * len(_GAP_CHARACTERS)
     plain = F.translate(whole_text(), ascii_uppercase + _GAP_CHARACTERS, ascii_lowercase + blanks)
-    return F.array_remove(F.split(plain, " "), "").alias("words")
+    is_short = F.octet_length(whole_text()) <= _SPLIT_BYTES
+    return (
+        F.when(is_short, F.array_remove(F.split(plain, " "), ""))
+        .otherwise(F.regexp_extract_all(plain, F.lit("[^ ]+"), 0))
+        .alias("words")
+    )
 
 
 def _word_count() -> Column:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentmart.llm.decontamination import (
+    _SPLIT_BYTES,
     BROADCAST_BYTES,
     WINDOW_WORDS,
     _candidates,
@@ -78,11 +79,11 @@ def test_an_item_of_one_word_does_not_widen_the_search_for_the_others(spark):
     assert set(rows_of(_candidates(docs, windows, 1), "first", "length")) == {(1001, 5), (1005, 1)}
 
 
-def test_documents_are_probed_without_matching_a_pattern_per_word(spark):
+def test_short_texts_are_split_and_only_long_ones_matched_word_by_word(spark):
     windows = _windows(benchmark(spark, [(1, prose(1, 20))]), WINDOW_WORDS)
     plan = final_plan(_candidates(documents(spark, [(1, prose(1, 20))]), windows, 4))
-    assert "translate" in plan
-    assert "regexp" not in plan
+    assert plan.count("split(translate") == plan.count("THEN array_remove(split(translate") > 0
+    assert plan.count("regexp") == plan.count("ELSE regexp_extract_all(translate") > 0
 
 
 def test_only_ascii_other_than_letters_and_digits_parts_words(spark):
@@ -96,6 +97,13 @@ def test_only_ascii_other_than_letters_and_digits_parts_words(spark):
     assert rows_of(result, "doc_id", *added) == contamination(rows, items)
 
 
+def test_a_long_gap_parts_words_as_a_short_one_does(spark):
+    sizes = (1, _SPLIT_BYTES - 9, _SPLIT_BYTES - 8, 2_000_000)
+    docs = documents(spark, [(size, "Red" + "-" * size + "green!") for size in sizes])
+    result = with_contamination(docs, find_overlaps(docs, benchmark(spark, [(1, "red green")])))
+    assert rows_of(result, "n_words", "n_hit") == [(2, 2)] * len(sizes)
+
+
 def test_words_are_counted_at_every_length(spark):
     edges = ("", " ", "?! ")
     rows = [(n, edge + ", ".join(["wörd"] * n) + edge) for n in range(200) for edge in edges]
